@@ -12,6 +12,9 @@ class ConfigurationError(OrderMartError):
 class EmptyStagingError(OrderMartError):
     """There are no staged lines, so a load would wipe the warehouse."""
 
+    def __init__(self, message: str = "The staging table is empty; there is nothing to load."):
+        super().__init__(message)
+
 
 class IntegrityError(OrderMartError):
     """What was written does not add up, so it was not published."""

@@ -1,20 +1 @@
-"""Scalar formulas of the mart.
-
-Each function takes column names or SQL expressions and returns a Spark SQL expression as text. The
-same formula therefore serves in ``selectExpr``, in filters and in the views kept in the catalog.
-"""
-
-from __future__ import annotations
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def named(**expressions: str) -> list[Column]:
-    """Columns from SQL expressions, each named by its keyword."""
-    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
-
-
-def quoted(text: str) -> str:
-    """Text as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+"""Column expressions of the mart. All are built from Spark's own functions; none is a UDF."""

@@ -6,26 +6,39 @@ columns without a sign. Here a field is either free of quotes or wholly enclosed
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # The quantifiers are possessive so that matching takes linear time and no stack, whatever the line.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_QUOTED = r'[^"]*+(?:""[^"]*+)*+'
+_BARE = r'[^",]*+'
+_FIELD = rf'(?:"{_QUOTED}"|{_BARE})'
+_WELL_QUOTED_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+# In a well-quoted line: a field and the comma after it, capturing the text within any quotes.
+_FIELD_CONTENT = rf'"?+((?<="){_QUOTED}|{_BARE})"?,'
+
+_FINAL_CARRIAGE_RETURN = r"\r\z"
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
 
 
-def split_fields(line: str) -> str:
-    """The unquoted fields of a line, or null if its quoting is broken.
+def split_fields(line: Column) -> Column:
+    """The fields of a line, or null if its quoting is broken. ``field_value`` reads one of them.
 
     One carriage return at the end of the line belongs to the line ending and is dropped.
     """
-    text = f"if(endswith({line}, chr(13)), left({line}, length({line}) - 1), {line})"
-    unquote = """f -> if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
-    return (
-        f"""CASE WHEN NOT contains({line}, '"') THEN split({text}, ',')"""
-        f" WHEN {text} RLIKE r'^{_FIELD}(?:,{_FIELD})*+\\z'"
-        f" THEN transform(regexp_extract_all({text} || ',', r'({_FIELD}),', 1), {unquote}) END"
+    text = F.when(line.endswith("\r"), F.regexp_replace(line, _FINAL_CARRIAGE_RETURN, ""))
+    text = text.otherwise(line)
+    return F.when(~line.contains('"'), F.split(text, ",")).when(
+        text.rlike(_WELL_QUOTED_LINE),
+        F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD_CONTENT)),
     )
 
 
-def split_header(line: str) -> str:
+def field_value(fields: str, position: int | str) -> Column:
+    """The text at a position, counted from 0, with doubled quotes made single; null if empty."""
+    return F.expr(f"""nullif(replace(get({fields}, int({position})), '""', '"'), '')""")
+
+
+def split_header(line: Column) -> Column:
     """The column names in a file's first line; none if it is missing or its quoting is broken."""
-    unmarked = f"regexp_replace({line}, r'{_BYTE_ORDER_MARK}', '')"
-    return f"coalesce({split_fields(unmarked)}, array())"
+    return F.coalesce(split_fields(F.regexp_replace(line, _BYTE_ORDER_MARK, "")), F.array())

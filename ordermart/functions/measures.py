@@ -1,58 +1,116 @@
-"""Sums and ratios that stay exact, so that a report does not depend on how rows were partitioned."""
+"""Sums and ratios that stay exact, so that no report depends on how rows were partitioned."""
 
 from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 TOTAL = "decimal(28,4)"
+WHOLE = "decimal(38,0)"
+
+# Measures have at most four decimals, so each is a whole number of these units.
+UNITS_IN_ONE = 10_000
+_LOW_BITS = 20
+
+
+def in_units(measure: str) -> Column:
+    """A measure of one line in ten-thousandths. Its twelve digits pass a double without loss."""
+    return F.expr(f"bigint(rint(double({measure}) * {UNITS_IN_ONE}))")
+
+
+def sum_of_units(units: Column) -> Column:
+    """The exact sum of whole numbers, as a decimal.
+
+    Spark adds wide decimals as heap objects, which makes a grouped report over twice as slow as
+    adding integers. High and low bits are added apart, so that trillions of lines cannot overflow.
+    """
+    high = F.sum(F.shiftright(units, _LOW_BITS))
+    low = F.sum(units.bitwiseAND((1 << _LOW_BITS) - 1))
+    return high.cast("decimal(20,0)") * (1 << _LOW_BITS) + low
+
+
+def total(measure: str) -> Column:
+    """The exact sum of a measure over order lines. Use ``F.sum`` to add such totals further."""
+    return (sum_of_units(in_units(measure)) * (Decimal(1) / UNITS_IN_ONE)).cast(TOTAL)
+
+
+def total_sales() -> Column:
+    return total("sales_amount").alias("total_sales")
+
+
+def total_profit() -> Column:
+    return total("profit").alias("total_profit")
+
 
+def total_quantity() -> Column:
+    return F.sum("quantity").alias("total_quantity")
 
-def total(amount: str) -> str:
-    """The exact sum of an amount of money."""
-    return f"cast(sum({amount}) AS {TOTAL})"
 
+def line_count(name: str = "line_count") -> Column:
+    return F.count("*").alias(name)
 
-def rounded_ratio(numerator: str, denominator: str, places: int = 2, digits: int = 18) -> str:
+
+def order_count(name: str = "order_count") -> Column:
+    """The exact number of orders. Unlike the totals, it cannot be added up across groups."""
+    return F.count_distinct("order_id").alias(name)
+
+
+def mean_discount() -> Column:
+    """The plain mean of the lines' discounts."""
+    return ratio(total("discount"), F.count("discount"))
+
+
+def weighted_discount() -> Column:
+    """The mean discount with each line weighted by its sales; null if they add up to 0."""
+    sales = in_units("sales_amount")
+    weighted = F.sum((in_units("discount") * sales).cast("decimal(18,0)"))
+    return ratio(weighted, sum_of_units(sales) * UNITS_IN_ONE)
+
+
+def profit_margin() -> Column:
+    """``total_profit`` as a percentage of ``total_sales``."""
+    return percent(F.col("total_profit"), F.col("total_sales")).alias("profit_margin_pct")
+
+
+def whole_quotient(numerator: Column, denominator: Column) -> Column:
+    """A quotient cut off towards zero, without passing through floating point."""
+    return F.call_function("div", numerator, denominator)
+
+
+def rounded_ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:
     """A quotient rounded half away from zero; null if the denominator is 0.
 
     Decimal division rounds to its own scale first, which can lift 0.0049999996 to 0.005 and then
     to 0.01. Cutting off after one spare digit leaves a single rounding.
     """
-    cut_off = f"(({numerator}) * {10 ** (places + 1)}) div nullif({denominator}, 0)"
-    unit = f"{Decimal(1).scaleb(-places - 1):f}"
-    return f"cast(({cut_off}) * {unit} AS decimal({digits},{places}))"
+    scale = 10 ** (places + 1)
+    cut_off = whole_quotient(numerator * scale, F.when(denominator != 0, denominator))
+    return (cut_off * (Decimal(1) / scale)).cast(f"decimal(18,{places})")
 
 
-def percent(part: str, whole: str) -> str:
+def percent(part: Column, whole: Column) -> Column:
     """``part`` as a percentage of ``whole``, to two places; null if ``whole`` is 0."""
-    return rounded_ratio(f"({part}) * 100", whole)
+    return rounded_ratio(part * 100, whole)
 
 
-def growth_percent(later: str, earlier: str) -> str:
+def growth_percent(later: str, earlier: str) -> Column:
     """The change from ``earlier`` to ``later`` in percent."""
-    return percent(f"{later} - {earlier}", earlier)
+    return percent(F.col(later) - F.col(earlier), F.col(earlier))
 
 
-def ratio(numerator: str, denominator: str) -> str:
+def ratio(numerator: Column, denominator: Column) -> Column:
     """An unrounded quotient of exact sums; null if the denominator is 0."""
-    return f"try_divide(double({numerator}), double({denominator}))"
+    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
-def centred_product(count: str, sum_x: str, sum_y: str, sum_xy: str) -> str:
-    """The sum of (x - mean x)(y - mean y), from exact sums over whole numbers x and y.
+def centred_product(count: str, sum_x: str, sum_y: str, sum_xy: str) -> Column:
+    """The sum of (x - mean x)(y - mean y), from columns of exact sums over whole numbers.
 
     The textbook formula subtracts two huge, almost equal doubles. Shifting x and y by the whole
     part of their means does that subtraction in exact arithmetic, so a true zero comes out as zero.
     """
-    shift_x, shift_y = f"({sum_x} div {count})", f"({sum_y} div {count})"
-    rest_x, rest_y = f"({sum_x} % {count})", f"({sum_y} % {count})"
-    shifted = f"{sum_xy} - {shift_x} * {sum_y} - {shift_y} * {rest_x}"
-    return f"(double({shifted}) - double({rest_x}) * double({rest_y}) / {count})"
-
-
-def in_ten_thousandths(value: str) -> str:
-    """A measure with four decimals as a whole number."""
-    return f"bigint({value} * 10000)"
-
-
-MARGIN = percent("total_profit", "total_sales")
+    n, x, y = F.col(count), F.col(sum_x), F.col(sum_y)
+    shifted = F.col(sum_xy) - whole_quotient(x, n) * y - whole_quotient(y, n) * (x % n)
+    return shifted.cast("double") - ratio((x % n) * (y % n), n)

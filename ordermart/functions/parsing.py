@@ -6,6 +6,9 @@ date. So a pattern decides what the text may look like, and the cast whether the
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Accepted spellings, each with optional spaces around it. There is no year 0.
 _ISO_DATE = r"^ *+(?!0000)\d{4}-\d\d-\d\d *+\z"
 _MONTH_FIRST_DATE = r"^ *+(\d\d?)/(\d\d?)/(?!0000)(\d{4}) *+\z"
@@ -13,26 +16,25 @@ _INTEGER = r"^ *+[+-]?\d++ *+\z"
 _NUMERAL = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++) *+\z"
 
 
-def read_date(text: str) -> str:
+def read_date(text: Column) -> Column:
     """The day written as ``yyyy-MM-dd`` or ``M/d/yyyy``."""
-    return (
-        f"try_cast(CASE WHEN {text} RLIKE r'{_ISO_DATE}' THEN {text}"
-        f" WHEN {text} RLIKE r'{_MONTH_FIRST_DATE}'"
-        f" THEN regexp_replace({text}, r'{_MONTH_FIRST_DATE}', '$3-$1-$2') END AS date)"
+    year_first = F.when(text.rlike(_ISO_DATE), text).when(
+        text.rlike(_MONTH_FIRST_DATE), F.regexp_replace(text, _MONTH_FIRST_DATE, "$3-$1-$2")
     )
+    return year_first.try_cast("date")
 
 
-def read_number(text: str, kind: str) -> str:
+def read_number(text: Column, kind: str) -> Column:
     """The number of SQL type ``kind``. Surplus decimals are rounded half away from zero."""
     pattern = _NUMERAL if kind.startswith("decimal") else _INTEGER
-    return f"try_cast(if({text} RLIKE r'{pattern}', {text}, NULL) AS {kind})"
+    return F.when(text.rlike(pattern), text).try_cast(kind)
 
 
-def read_value(text: str, kind: str) -> str:
+def read_value(text: Column, kind: str) -> Column:
     """The date or number of SQL type ``kind``."""
     return read_date(text) if kind == "date" else read_number(text, kind)
 
 
-def folded(text: str) -> str:
+def folded(text: Column | str) -> Column:
     """Text as a case-insensitive database compares it: lower case, without trailing spaces."""
-    return f"lower(rtrim({text}))"
+    return F.lower(F.rtrim(text))

@@ -1,10 +1,11 @@
-"""What the business accepts in an order line. Each rule is the condition that breaks it."""
+"""What the business accepts in an order line. Each rule is the SQL condition that breaks it."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from ordermart.functions import quoted
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 NON_POSITIVE_QUANTITY = "quantity <= 0"
 DISCOUNT_OUT_OF_RANGE = "(discount < 0 OR discount > 1)"
@@ -19,15 +20,25 @@ FACT_CONSTRAINTS = {
     "discount": DISCOUNT_OUT_OF_RANGE,
     "sales_amount": NEGATIVE_SALES,
 }
-BREAKS_CONSTRAINT = "(" + " OR ".join(FACT_CONSTRAINTS.values()) + ")"
+# The same constraints, under the names that they have among the reasons for a reject.
+OUT_OF_RANGE = {f"{name}_out_of_range": rule for name, rule in FACT_CONSTRAINTS.items()}
+
+
+def any_of(rules: Iterable[str]) -> str:
+    """The rule that is broken whenever one of ``rules`` is."""
+    return "(" + " OR ".join(rules) + ")"
 
 
 def any_null(columns: Iterable[str]) -> str:
-    """Whether one of the columns is null."""
-    return "(" + " OR ".join(f"{name} IS NULL" for name in columns) + ")"
+    """The rule that is broken by a null in one of the columns."""
+    return any_of(f"{name} IS NULL" for name in columns)
+
+
+def violations(rule: str) -> Column:
+    """The number of rows that break a rule."""
+    return F.count_if(F.expr(rule))
 
 
-def reasons(conditions: dict[str, str]) -> str:
-    """The names of the conditions that hold, joined by commas; empty text if none does."""
-    names = (f"if({condition}, {quoted(name)}, NULL)" for name, condition in conditions.items())
-    return f"concat_ws(',', {', '.join(names)})"
+def broken_rules(rules: Mapping[str, str]) -> Column:
+    """The names of the rules that a row breaks, joined by commas; empty text if there are none."""
+    return F.concat_ws(",", *(F.when(F.expr(rule), name) for name, rule in rules.items()))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 MONEY = "decimal(12,4)"
@@ -67,11 +68,24 @@ VALUE_TYPES = {
     "profit": MONEY,
 }
 MEASURES = ("quantity", "sales_amount", "discount", "profit")
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+
+# Of two feed messages about one line, the one that is greater in these columns is the later.
+VERSION_ORDER = ("changed_at", "feed_id")
 
 STAGED_LINE = {name: "bigint" if name == "row_id" else "string" for name in LINE_COLUMNS}
 TYPED_LINE = STAGED_LINE | VALUE_TYPES
 
 
+@dataclass(frozen=True)
+class Link:
+    """A foreign key of the fact: its ``column`` refers to ``key`` in ``table``."""
+
+    column: str
+    table: str
+    key: str
+
+
 @dataclass(frozen=True)
 class Dimension:
     """A dimension whose members are drawn from the text of order lines."""
@@ -98,15 +112,6 @@ class Dimension:
         return Link(self.key, self.table, self.key)
 
 
-@dataclass(frozen=True)
-class Link:
-    """A foreign key of the fact: its ``column`` refers to ``key`` in ``table``."""
-
-    column: str
-    table: str
-    key: str
-
-
 CUSTOMER = Dimension("customer", ("customer_id", "customer_name", "segment"), ("customer_id",))
 # Product ids get reused for other articles, so it takes all four attributes to identify one.
 PRODUCT = Dimension(
@@ -133,9 +138,9 @@ ORDER_DAY = Link("order_date_key", CALENDAR, "date_key")
 SHIP_DAY = Link("ship_date_key", CALENDAR, "date_key")
 LINKS = (*(dimension.link for dimension in DIMENSIONS), ORDER_DAY, SHIP_DAY)
 
-# A warehouse stores the fact in one partition per order month, so that date-bound reports and
-# corrections touch little of it.
-FACT_PARTITION = "order_month"
+# A warehouse stores the fact in one partition per order year, so that date-bound reports and
+# corrections touch little of it. The year is null for lines whose order day is unknown.
+ORDER_YEAR = "order_year"
 
 SCHEMAS: dict[str, dict[str, str]] = {
     EXPORT: STAGED_LINE,
@@ -175,6 +180,6 @@ NATURAL_KEYS = {
 }
 
 
-def ddl(columns: dict[str, str]) -> str:
+def ddl(columns: Mapping[str, str]) -> str:
     """The column list of a schema, as readers and ``CREATE TABLE`` take it."""
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.session import shuffle_partitions
 
 # Keys are counted in this many hash buckets, which bounds the count whatever the number of keys.
 _KEY_BUCKETS = 1 << 16
+# No key with a smaller share of the rows is salted; adaptive execution evens out such mild skew.
+_LEAST_HOT_SHARE = 0.001
 
 
-class Lookup(NamedTuple):
+@dataclass(frozen=True, eq=False)
+class Lookup:
     """A join to ``table`` on the columns ``on``, which have the same names and types on both sides.
 
     ``how`` is one of inner, left, left_semi and left_anti.
@@ -32,60 +35,49 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to one table; see ``lookup_all``."""
-    return lookup_all(rows, [Lookup(table, on, how)])
+def lookup(rows: DataFrame, *lookups: Lookup, keys_from: DataFrame | None = None) -> DataFrame:
+    """Join ``rows`` to each table, without sending a hot key to a single task.
 
+    Tables of checked size are broadcast, and go first so that rows they drop are not shuffled. For
+    the larger ones, one scan of the key columns finds the hot keys, null included. Their rows are
+    salted over as many tasks as their share calls for, and only their table rows are repeated.
 
-def lookup_all(
-    rows: DataFrame, lookups: Iterable[Lookup], keys_from: DataFrame | None = None
-) -> DataFrame:
-    """Join ``rows`` to each table in turn, without sending a hot key to a single task.
-
-    A table of checked size is broadcast. For the larger ones, one scan of the key columns finds the
-    hot keys, null included; their rows are salted over as many tasks as their share calls for, and
-    only their table rows are repeated. If ``rows`` is costly to compute, pass as ``keys_from`` a
-    stored frame in which the keys are spread alike.
+    If ``rows`` is costly to compute, pass as ``keys_from`` a stored frame with keys spread alike.
     """
-    lookups = list(lookups)
-    large = [place for place, join in enumerate(lookups) if not fits_broadcast(join.table)]
-    counted = rows if keys_from is None else keys_from
-    hot = _hot_buckets(counted, {place: lookups[place].on for place in large}) if large else {}
-    for place, join in enumerate(lookups):
-        if place not in large:
-            rows = rows.join(F.broadcast(join.table), list(join.on), join.how)
-        elif place in hot:
-            rows = _salted_join(rows, join, hot[place])
+    large = [join for join in lookups if not fits_broadcast(join.table)]
+    salts = _count_salts(rows if keys_from is None else keys_from, large) if large else {}
+    for join in sorted(lookups, key=lambda join: join in large):
+        if join in salts:
+            rows = _salted_join(rows, join, salts[join])
         else:
-            rows = rows.join(join.table, list(join.on), join.how)
+            table = join.table if join in large else F.broadcast(join.table)
+            rows = rows.join(table, list(join.on), join.how)
     return rows
 
 
-def _bucket(columns: Sequence[str]) -> str:
-    return f"int(pmod(xxhash64({', '.join(columns)}), {_KEY_BUCKETS}))"
+def _bucket(join: Lookup) -> Column:
+    return F.pmod(F.xxhash64(*join.on), F.lit(_KEY_BUCKETS)).cast("int")
 
 
-def _hot_buckets(rows: DataFrame, keys: dict[int, Sequence[str]]) -> dict[int, dict[int, int]]:
-    """Per key, the buckets with more than half a task's fair share, and the salts each needs."""
-    shares = 2 * shuffle_partitions(rows.sparkSession)
-    buckets = ", ".join(f"{place}, {_bucket(columns)}" for place, columns in keys.items())
-    counts = rows.selectExpr(f"stack({len(keys)}, {buckets}) AS (place, bucket)")
-    counts = counts.groupBy("place", "bucket").count()
-    counts = counts.selectExpr("*", "count / sum(count) OVER (PARTITION BY place) AS share")
-    hot: dict[int, dict[int, int]] = {}
-    # Fewer than ``shares`` buckets per key can exceed one share.
-    for row in counts.where(f"share * {shares} > 1").collect():
-        hot.setdefault(row.place, {})[row.bucket] = math.ceil(2 * row.share * shares)
-    return hot
+def _count_salts(rows: DataFrame, joins: Sequence[Lookup]) -> dict[Lookup, dict[int, int]]:
+    """Per join, the buckets with more than half a task's fair share, and the salts each needs."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    buckets = rows.select(F.posexplode(F.array(*map(_bucket, joins))).alias("join", "bucket"))
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("join"))
+    shares = buckets.groupBy("join", "bucket").count().withColumn("share", share)
+    # Shares add up to 1, so at most a thousand buckets per join are collected.
+    hot = shares.where(F.col("share") > max(0.5 / tasks, _LEAST_HOT_SHARE)).collect()
+    salts: dict[Lookup, dict[int, int]] = {}
+    for row in hot:
+        salts.setdefault(joins[row.join], {})[row.bucket] = math.ceil(8 * row.share * tasks)
+    return salts
 
 
 def _salted_join(rows: DataFrame, join: Lookup, salts: dict[int, int]) -> DataFrame:
-    by_bucket = ", ".join(f"{bucket}, {count}" for bucket, count in salts.items())
-    salt_count = f"coalesce(try_element_at(map({by_bucket}), {_bucket(join.on)}), 1)"
-    # The salt is not random, so a task that is run again sends each row where it went before. The
-    # partition id spreads rows that are exact copies.
-    salted = rows.selectExpr(
-        "*", f"int(pmod(xxhash64(*, spark_partition_id()), {salt_count})) AS _salt"
-    )
-    repeated = join.table.selectExpr("*", f"explode(sequence(0, {salt_count} - 1)) AS _salt")
+    by_bucket = F.create_map(*(F.lit(number) for entry in salts.items() for number in entry))
+    salt_count = F.coalesce(F.try_element_at(by_bucket, _bucket(join)), F.lit(1))
+    # The salt is the number of the task that reads the row. That spreads even exact copies, needs
+    # no further column from the scan, and is the same when a lost task is run again.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salt_count)
+    repeated = join.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return salted.join(repeated, [*join.on, "_salt"], join.how).drop("_salt")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.session import shuffle_partitions
@@ -12,22 +12,29 @@ from ordermart.session import shuffle_partitions
 _BUCKETS_PER_TASK = 16
 
 
-def number_rows(rows: DataFrame, unique_key: Sequence[str], name: str, after: int = 0) -> DataFrame:
+def number_rows(
+    rows: DataFrame,
+    name: str,
+    unique_key: Sequence[str],
+    after: int = 0,
+    together: Column | None = None,
+) -> DataFrame:
     """Add a first column ``name`` that takes each value from ``after + 1`` on exactly once.
 
-    Rows are hashed into buckets and ranked within each; a bucket starts where the ones before it
-    end. Only the bucket sizes meet in one task. The numbers follow from ``unique_key`` and the
-    session's number of shuffle partitions alone, so input order and repeated tasks do not change
-    them. ``rows`` is read twice and should be cheap to read.
+    Rows are numbered in the order of their key's hash. Ranges of hashes are ranked in parallel, and
+    each starts where the ones before it end, so only the sizes of the ranges meet in one task. The
+    numbers follow from the keys alone: not from input order, settings or repeated tasks.
+
+    Rows that agree in ``together``, which must be true of few, stay next to each other. ``rows`` is
+    read twice and should be cheap to read.
     """
-    key = ", ".join(unique_key)
-    buckets = _BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    bucketed = rows.selectExpr("*", f"pmod(xxhash64({key}), {buckets}) AS _bucket")
-    sizes = bucketed.groupBy("_bucket").count()
-    starts = sizes.selectExpr("_bucket", "sum(count) OVER (ORDER BY _bucket) - count AS _start")
-    ranked = bucketed.selectExpr(
-        "*", f"row_number() OVER (PARTITION BY _bucket ORDER BY {key}) AS _rank"
-    )
-    return ranked.join(F.broadcast(starts), "_bucket").selectExpr(
-        f"{after} + _start + _rank AS {name}", "* EXCEPT (_bucket, _start, _rank)"
-    )
+    bits = (_BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession)).bit_length()
+    key_hash = F.xxhash64(*unique_key) if together is None else F.xxhash64(together)
+    placed = rows.withColumns({"_hash": key_hash, "_bucket": F.shiftright(key_hash, 64 - bits)})
+
+    earlier_rows = F.sum("count").over(Window.orderBy("_bucket")) - F.col("count")
+    starts = placed.groupBy("_bucket").count().select("_bucket", earlier_rows.alias("_start"))
+    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy("_hash", *unique_key))
+    # There are at most 2 ** bits starts, whatever the number of rows.
+    ranked = placed.withColumn("_rank", rank).join(F.broadcast(starts), "_bucket")
+    return ranked.select((F.col("_start") + F.col("_rank") + after).alias(name), *rows.columns)

@@ -3,40 +3,50 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ordermart.functions import quoted
 
-
-def computed_once(rows: DataFrame, keep: Iterable[str], **columns: str) -> DataFrame:
-    """Select ``keep`` and add costly columns, evaluating each once per row.
+def computed_once(*columns: Column) -> Column:
+    """Costly named columns for a ``select``, each evaluated once per row.
 
     Spark copies the expression of an ordinary column into every later filter that mentions it. It
-    does not push filters through a generator, so the columns are produced by one.
+    does not push filters through a generator, so these columns are produced by one.
     """
-    fields = ", ".join(f"{expression} AS {name}" for name, expression in columns.items())
-    return rows.selectExpr(*keep, f"inline(array(struct({fields})))")
+    return F.inline(F.array(F.struct(*columns)))
 
 
-def stacked(label: str, columns: Sequence[str], values: Mapping[str, Sequence[str]]) -> str:
-    """An expression that turns each row into one row per entry of ``values``.
+def one_row_each(label: str, entries: Mapping[str, Sequence[Column]]) -> Column:
+    """Turn a row into one row per entry: its name as the column ``label``, then its named columns.
 
-    The entry's name goes into the column ``label`` and its expressions into ``columns``. Over
-    aggregates, it gives a report of fixed rows from a single scan.
+    Inside ``agg`` this gives a report with fixed rows from a single scan.
     """
-    cells = ", ".join(", ".join([quoted(name), *row]) for name, row in values.items())
-    return f"stack({len(values)}, {cells}) AS ({', '.join([label, *columns])})"
+    rows = (F.struct(F.lit(name).alias(label), *cells) for name, cells in entries.items())
+    return F.inline(F.array(*rows))
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, with columns matched by name."""
+    return reduce(lambda rows, more: rows.unionByName(more), frames)
+
 
+def add_up(totals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Sum all other columns per ``by``, each keeping its type."""
+    sums = (f"cast(sum({name}) AS {kind}) AS {name}" for name, kind in totals.drop(*by).dtypes)
+    return totals.groupBy(*by).agg(*map(F.expr, sums))
 
-def one_row_per(
-    rows: DataFrame, label: str, columns: Sequence[str], aggregates: Mapping[str, Sequence[str]]
+
+def latest_per(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column
 ) -> DataFrame:
-    """Aggregate all rows in one scan, into one result row per entry of ``aggregates``."""
-    entries = (
-        "struct("
-        + ", ".join(f"{cell} AS {column}" for cell, column in zip([quoted(name), *row], [label, *columns]))
-        + ")"
-        for name, row in aggregates.items()
-    )
-    return rows.selectExpr(f"array({', '.join(entries)}) AS entries").selectExpr("inline(entries)")
+    """Per key, the row that is greatest in ``order``; ``aggregates`` replace columns of that row.
+
+    It is an aggregate rather than a window, so each task sends on one row per key however many
+    versions the key has.
+    """
+    values = [name for name in rows.columns if name not in key and name not in aggregates]
+    latest = F.max_by(F.struct(*values), F.struct(*order)).alias("_latest")
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return rows.groupBy(*key).agg(latest, *named).select(*key, "_latest.*", *aggregates)

@@ -11,12 +11,13 @@ class Folder:
     """A folder on HDFS, an object store or a local disk. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        location = self._path_class(str(path))
+        self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._files.makeQualified(location).toString()
 
-    def _locate(self, name: str):
-        return self._path_class(f"{self.path}/{name}")
+    def exists(self) -> bool:
+        return self._files.exists(self._path_class(self.path))
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._locate(name))
@@ -30,9 +31,6 @@ class Folder:
         matches = self._matches(pattern)
         return matches[-1].getPath().getName() if matches else None
 
-    def _matches(self, pattern: str):
-        return self._files.globStatus(self._locate(pattern)) or []
-
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._locate(name))
         try:
@@ -51,9 +49,16 @@ class Folder:
         return not self.has(name) and self._files.rename(unfinished, self._locate(name))
 
     def make_folder(self, name: str) -> str:
+        """Create a folder in this one, unless it exists, and return its path."""
         self._files.mkdirs(self._locate(name))
         return f"{self.path}/{name}"
 
+    def _locate(self, name: str):
+        return self._path_class(f"{self.path}/{name}")
+
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._locate(pattern)) or []
+
 
 class OwnFolder(Folder):
     """A new folder under a random name: the only kind that this library ever removes."""

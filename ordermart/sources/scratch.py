@@ -46,7 +46,7 @@ def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
 
 
 class Scratch:
-    """Materialized frames that are needed only inside a ``with`` block."""
+    """Materialized frames that are needed only inside a ``with`` block, and removed after it."""
 
     def __init__(self, spark: SparkSession):
         self._folder = OwnFolder(spark, shared_folder(spark), "scratch")

@@ -52,3 +52,16 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     if folder.has(RELEASES):
         return Warehouse(spark, folder.path).current()
     return ParquetTables(spark, folder)
+
+
+def open_stream(spark: SparkSession, source: Source, name: str, files_per_batch: int) -> DataFrame:
+    """A table as a stream of the files that arrive in it, read with its declared schema.
+
+    If ``source`` gives frames by name, the frame is taken as it is, so it can be any stream.
+    """
+    if isinstance(source, Mapping):
+        return source[name]
+    reader = spark.readStream.schema(ddl(SCHEMAS[name]))
+    # A file stream refuses the path of a single file, but follows a pattern to a file or a folder.
+    pattern = f"{Folder(spark, source).path}/{{{name}.parquet}}"
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

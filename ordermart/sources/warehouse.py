@@ -1,12 +1,12 @@
 """A folder of Parquet tables that change together or not at all.
 
 Overwriting six tables in place lets readers see old fact rows against new dimension keys, and a
-failure leaves half a load behind. So every write goes to a new folder, and a *release*, one small
-JSON file, names the folders that make up each table. Publishing is creating the next such file::
+failure leaves half a load behind. So Spark writes every change to a new folder, and a *release*,
+one small JSON file, names the folders that make up each table. Publishing is creating that file::
 
     _releases/0000000002.json
     dim_customer/version=20170401T020000-1f0c9a7e/
-    fact_sales/version=20170401T020130-83d2b6c1/order_month=201703/
+    fact_sales/version=20170401T020130-83d2b6c1/order_year=2017/
 """
 
 from __future__ import annotations
@@ -14,23 +14,26 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timezone
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ordermart.errors import ConcurrentUpdateError
+from ordermart.model import ddl
 from ordermart.sources.files import Folder
 from ordermart.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
 RELEASES = "_releases"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+Partitions = Collection[int | None]
 
 
 @dataclass(frozen=True)
@@ -41,34 +44,31 @@ class StoredTable:
     partition_by: str | None
     folders: list[str]
 
-    def folders_of(self, partitions: Collection[int | None]) -> list[str]:
-        return [folder for folder in self.folders if partition_value(folder) in partitions]
-
 
 def partition_value(folder: str) -> int | None:
     """The value of the partition column, a whole number, for the rows in a folder."""
     value = folder.rpartition("=")[2]
-    return None if value == _NULL_PARTITION else int(value)
-
-
-def column_types(schema: StructType) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in schema}
+    return None if value == NULL_PARTITION else int(value)
 
 
 def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
-    """A frame with the given columns and no rows."""
+    """A frame with the given columns, of which the optimizer knows that it has no rows."""
     nulls = (f"cast(NULL AS {kind}) AS {name}" for name, kind in columns.items())
-    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 class Release(Mapping[str, DataFrame]):
-    """One unchanging state of a warehouse, as a mapping from table names to frames."""
+    """One unchanging state of a warehouse, as a mapping from table names to frames.
+
+    ``rows_written`` tells how many rows the job that made the release wrote to each table.
+    """
 
-    def __init__(self, warehouse: Warehouse, number: int, state: dict[str, Any]):
+    def __init__(self, warehouse: Warehouse, number: int, state: Mapping[str, Any]):
         self.warehouse = warehouse
         self.number = number
-        self.notes: dict[str, Any] = dict(state.get("notes", {}))
         self.tables = {name: StoredTable(**table) for name, table in state["tables"].items()}
+        self.rows_written: dict[str, int] = dict(state.get("rows_written", {}))
+        self.notes: dict[str, Any] = dict(state.get("notes", {}))
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
@@ -82,21 +82,21 @@ class Release(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.tables)
 
-    def read(self, name: str, partitions: Collection[int | None] | None = None) -> DataFrame:
+    def read(self, name: str, partitions: Partitions | None = None) -> DataFrame:
         """A table, or only some of its partitions without so much as listing the others."""
-        table, spark = self.tables[name], self.warehouse.spark
-        folders = table.folders if partitions is None else table.folders_of(partitions)
-        if not folders:
+        table, spark, base = self.tables[name], self.warehouse.spark, self.warehouse.location(name)
+        paths = [
+            f"{base}/{folder}"
+            for folder in table.folders
+            if partitions is None or partition_value(folder) in partitions
+        ]
+        if not paths:
             return empty_table(spark, table.columns)
-        base = self.warehouse.location(name)
-        reader = spark.read.schema(", ".join(map(" ".join, table.columns.items())))
-        paths = [f"{base}/{folder}" for folder in folders]
+        reader = spark.read.schema(ddl(table.columns))
+        if table.partition_by is None:
+            return reader.parquet(*paths)
         return reader.option("basePath", base).parquet(*paths).drop("version")
 
-    def to_json(self) -> str:
-        tables = {name: asdict(table) for name, table in self.tables.items()}
-        return json.dumps({"tables": tables, "notes": self.notes}, indent=1)
-
 
 class Draft(Release):
     """The next release while it is being written. Nobody else sees it until ``publish``.
@@ -104,6 +104,12 @@ class Draft(Release):
     Different tables may be written from several threads at once.
     """
 
+    def declare(
+        self, name: str, columns: Mapping[str, str], partition_by: str | None = None
+    ) -> None:
+        """Add a table without rows, unless it exists. A partition column goes last."""
+        self.tables.setdefault(name, StoredTable(dict(columns), partition_by, []))
+
     def write(
         self,
         name: str,
@@ -112,58 +118,28 @@ class Draft(Release):
         sort_by: Sequence[str] = (),
     ) -> int:
         """Replace the whole content of a table. Returns the number of rows written."""
-        self.tables[name], count = self._store(name, rows, partition_by, sort_by)
-        return count
+        self.tables[name] = self._store(name, rows, partition_by, sort_by)
+        return self.rows_written[name]
 
     def replace_partitions(
-        self,
-        name: str,
-        rows: DataFrame,
-        partitions: Collection[int | None],
-        sort_by: Sequence[str] = (),
-    ) -> int:
-        """Drop the given partitions of a table and add ``rows``. Other files are not touched."""
+        self, name: str, rows: DataFrame, partitions: Partitions, sort_by: Sequence[str] = ()
+    ) -> None:
+        """Put ``rows`` in the place of the given partitions. Other files are not touched."""
+        if not partitions:
+            return
         old = self.tables[name]
-        new, count = self._store(name, rows.select(*old.columns), old.partition_by, sort_by)
+        new = self._store(name, rows.select(*old.columns), old.partition_by, sort_by)
         kept = [folder for folder in old.folders if partition_value(folder) not in partitions]
-        self.tables[name] = StoredTable(old.columns, old.partition_by, kept + new.folders)
-        return count
-
-    def declare(self, name: str, columns: Mapping[str, str], partition_by: str | None = None) -> None:
-        """Add a table without rows, unless it exists. A partition column goes last."""
-        self.tables.setdefault(name, StoredTable(dict(columns), partition_by, []))
-
-    def _store(
-        self, name: str, rows: DataFrame, partition_by: str | None, sort_by: Sequence[str]
-    ) -> tuple[StoredTable, int]:
-        version = f"version={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
-        path = f"{self.warehouse.location(name)}/{version}"
-        columns, written = column_types(rows.schema), Observation()
-        counter = F.expr("count(*) AS rows")
-        if partition_by is None:
-            rows = rows.observe(written, counter)
-            (rows.sortWithinPartitions(*sort_by) if sort_by else rows).write.parquet(path)
-            folders = [version]
-        else:
-            # Rebalancing splits a large partition over many tasks and merges small ones.
-            rows = rows.hint("rebalance", partition_by).observe(written, counter)
-            rows = rows.sortWithinPartitions(partition_by, *sort_by)
-            rows.write.partitionBy(partition_by).parquet(path)
-            partitions = Folder(self.warehouse.spark, path).names(f"{partition_by}=*")
-            folders = [f"{version}/{partition}" for partition in partitions]
-            columns[partition_by] = columns.pop(partition_by)
-        count = written.get["rows"]
-        log.info("%s: %d rows written", name, count)
-        return StoredTable(columns, partition_by, folders), count
+        self.tables[name] = replace(old, folders=kept + new.folders)
 
     def save(self, run_id: str) -> None:
         """Record the work so far, for a restart of this run to take up."""
-        name = f"{_saved_drafts(self.number, run_id)}/{uuid4().hex}.json"
-        self.warehouse.folder.create_text(name, self.to_json())
+        name = f"{_saved_drafts(self.number, run_id)}/{_unique_name()}.json"
+        self.warehouse.folder.create_text(name, self._to_json())
 
     def publish(self) -> Release:
         """Make all that was written visible in one step."""
-        manifest = self.to_json()
+        manifest = self._to_json()
         if not self.warehouse.folder.create_text(_release_file(self.number), manifest):
             raise ConcurrentUpdateError(
                 f"Another job has published release {self.number} of {self.warehouse.root}."
@@ -171,13 +147,30 @@ class Draft(Release):
         log.info("published release %d of %s", self.number, self.warehouse.root)
         return Release(self.warehouse, self.number, json.loads(manifest))
 
+    def _store(
+        self, name: str, rows: DataFrame, partition_by: str | None, sort_by: Sequence[str]
+    ) -> StoredTable:
+        version = f"version={_unique_name()}"
+        partitioning = [partition_by] if partition_by else []
+        written = Observation()
+        rows = rows.observe(written, F.count("*").alias("rows"))
+        if sort_by:
+            rows = rows.sortWithinPartitions(*partitioning, *sort_by)
+        rows.write.parquet(f"{self.warehouse.location(name)}/{version}", partitionBy=partitioning)
+        self.rows_written[name] = written.get["rows"]
+        log.info("%s: %d rows written", name, self.rows_written[name])
+
+        columns = dict(rows.dtypes)
+        if partition_by is None:
+            return StoredTable(columns, None, [version])
+        columns[partition_by] = columns.pop(partition_by)
+        partitions = self.warehouse.folder.names(f"{name}/{version}/{partition_by}=*")
+        return StoredTable(columns, partition_by, [f"{version}/{part}" for part in partitions])
 
-def _release_file(number: int) -> str:
-    return f"{RELEASES}/{number:010d}.json"
-
-
-def _saved_drafts(number: int, run_id: str) -> str:
-    return f"_drafts/{number:010d}-{run_id.encode().hex()}"
+    def _to_json(self) -> str:
+        tables = {name: asdict(table) for name, table in self.tables.items()}
+        state = {"tables": tables, "rows_written": self.rows_written, "notes": self.notes}
+        return json.dumps(state, indent=1)
 
 
 class Warehouse:
@@ -196,50 +189,55 @@ class Warehouse:
 
     def current(self) -> Release:
         """The latest release; release 0, without tables, if nothing has been published."""
-        return Release(self, *self._latest())
+        return self.release(self._latest_number())
 
     def release(self, number: int) -> Release:
         """An earlier state, for as long as its folders have not been cleared away."""
-        return Release(self, number, json.loads(self.folder.read_text(_release_file(number))))
+        return Release(self, number, self._state(number))
 
     def draft(self, run_id: str | None = None) -> Draft:
         """Begin the next release from the current one, or from what run ``run_id`` has saved.
 
         Saved work counts only while nothing else has been published since.
         """
-        number, state = self._latest()
+        number = self._latest_number()
         if run_id is not None:
             drafts = _saved_drafts(number + 1, run_id)
             if saved := self.folder.last_name(f"{drafts}/*.json"):
                 state = json.loads(self.folder.read_text(f"{drafts}/{saved}"))
-        return Draft(self, number + 1, state)
-
-    def _latest(self) -> tuple[int, dict[str, Any]]:
+                return Draft(self, number + 1, state)
+        return Draft(self, number + 1, {"tables": self._state(number)["tables"]})
+
+    @contextmanager
+    def update(self) -> Iterator[Draft]:
+        """A draft that is published if the ``with`` block ends without an error."""
+        draft = self.draft()
+        yield draft
+        draft.publish()
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Publish new content for one table, and return it as read back."""
+        with self.update() as draft:
+            draft.write(name, rows)
+        return draft[name]
+
+    def _latest_number(self) -> int:
         name = self.folder.last_name(f"{RELEASES}/*.json")
-        if name is None:
-            return 0, {"tables": {}}
-        state = json.loads(self.folder.read_text(f"{RELEASES}/{name}"))
-        return int(name.removesuffix(".json")), {"tables": state["tables"]}
+        return int(name.removesuffix(".json")) if name else 0
 
-    def unused_folders(self, keep_releases: int = 2) -> list[str]:
-        """The folders that none of the latest releases needs, for a retention job to clear away.
+    def _state(self, number: int) -> dict[str, Any]:
+        if number == 0:
+            return {"tables": {}}
+        return json.loads(self.folder.read_text(_release_file(number)))
 
-        Ask while no job is writing: the folders of an unpublished draft are listed too.
-        """
-        latest = self.current().number
-        used = {
-            f"{name}/{folder}"
-            for number in range(max(1, latest - keep_releases + 1), latest + 1)
-            for name, table in self.release(number).tables.items()
-            for folder in table.folders
-        }
-        partly_used = {folder.rpartition("/")[0] for folder in used}
-        unused = []
-        for table in self.folder.names("[^_]*"):
-            for version in (f"{table}/{name}" for name in self.folder.names(f"{table}/version=*")):
-                if version in partly_used:
-                    parts = (f"{version}/{name}" for name in self.folder.names(f"{version}/*=*"))
-                    unused += [part for part in parts if part not in used]
-                elif version not in used:
-                    unused.append(version)
-        return [f"{self.root}/{folder}" for folder in unused]
+
+def _unique_name() -> str:
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+
+
+def _release_file(number: int) -> str:
+    return f"{RELEASES}/{number:010d}.json"
+
+
+def _saved_drafts(number: int, run_id: str) -> str:
+    return f"_drafts/{number:010d}-{run_id.encode().hex()}"
