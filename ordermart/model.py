@@ -98,6 +98,11 @@ class Dimension:
     def table(self) -> str:
         return f"dim_{self.name}"
 
+    @property
+    def conflict_table(self) -> str:
+        """The table that lists the natural keys which a load left out."""
+        return f"{self.name}_conflicts"
+
     @property
     def key(self) -> str:
         return f"{self.name}_key"

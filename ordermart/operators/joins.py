@@ -9,12 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.session import shuffle_partitions
+from ordermart.session import broadcast_limit, estimated_bytes, shuffle_partitions
 
 # Keys are counted in this many hash buckets, which bounds the count whatever the number of keys.
 _KEY_BUCKETS = 1 << 16
 # No key with a smaller share of the rows is salted; adaptive execution evens out such mild skew.
 _LEAST_HOT_SHARE = 0.001
+# Salts are hashed to tasks, so they spread evenly only if each is a small part of a task's load.
+_SALTS_PER_TASK = 8
 
 
 @dataclass(frozen=True, eq=False)
@@ -29,29 +31,31 @@ class Lookup:
     how: str = "inner"
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is known to be within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+def flag(table: DataFrame, on: Sequence[str], name: str) -> Lookup:
+    """The lookup that adds a column ``name``: true if the table has a row's key, else null."""
+    return Lookup(table.select(*on, F.lit(True).alias(name)), on, "left")
 
 
 def lookup(rows: DataFrame, *lookups: Lookup, keys_from: DataFrame | None = None) -> DataFrame:
     """Join ``rows`` to each table, without sending a hot key to a single task.
 
-    Tables of checked size are broadcast, and go first so that rows they drop are not shuffled. For
-    the larger ones, one scan of the key columns finds the hot keys, null included. Their rows are
-    salted over as many tasks as their share calls for, and only their table rows are repeated.
+    Tables within the session's broadcast limit are broadcast, and go first so that rows they drop
+    are not shuffled. For the larger ones, one scan of the key columns finds the hot keys, null
+    included. Their rows are salted over as many tasks as their share calls for, and only their
+    table rows are repeated.
 
     If ``rows`` is costly to compute, pass as ``keys_from`` a stored frame with keys spread alike.
     """
-    large = [join for join in lookups if not fits_broadcast(join.table)]
+    limit = broadcast_limit(rows.sparkSession)
+    large = [join for join in lookups if estimated_bytes(join.table) > limit]
     salts = _count_salts(rows if keys_from is None else keys_from, large) if large else {}
-    for join in sorted(lookups, key=lambda join: join in large):
-        if join in salts:
-            rows = _salted_join(rows, join, salts[join])
-        else:
-            table = join.table if join in large else F.broadcast(join.table)
-            rows = rows.join(table, list(join.on), join.how)
+
+    for join in lookups:
+        if join not in large:
+            rows = rows.join(F.broadcast(join.table), list(join.on), join.how)
+    # The widest key goes first, so that later shuffles need not carry its columns.
+    for join in sorted(large, key=lambda join: -len(join.on)):
+        rows = _shuffled_join(rows, join, salts.get(join))
     return rows
 
 
@@ -69,15 +73,23 @@ def _count_salts(rows: DataFrame, joins: Sequence[Lookup]) -> dict[Lookup, dict[
     hot = shares.where(F.col("share") > max(0.5 / tasks, _LEAST_HOT_SHARE)).collect()
     salts: dict[Lookup, dict[int, int]] = {}
     for row in hot:
-        salts.setdefault(joins[row.join], {})[row.bucket] = math.ceil(8 * row.share * tasks)
+        needed = math.ceil(_SALTS_PER_TASK * row.share * tasks)
+        salts.setdefault(joins[row.join], {})[row.bucket] = needed
     return salts
 
 
-def _salted_join(rows: DataFrame, join: Lookup, salts: dict[int, int]) -> DataFrame:
+def _shuffled_join(rows: DataFrame, join: Lookup, salts: dict[int, int] | None) -> DataFrame:
+    spark, table = rows.sparkSession, join.table
+    # If a task's part of the table is small enough to hash, the rows need not be sorted.
+    if estimated_bytes(table) <= broadcast_limit(spark) * shuffle_partitions(spark):
+        table = table.hint("shuffle_hash")
+    if not salts:
+        return rows.join(table, list(join.on), join.how)
+
     by_bucket = F.create_map(*(F.lit(number) for entry in salts.items() for number in entry))
     salt_count = F.coalesce(F.try_element_at(by_bucket, _bucket(join)), F.lit(1))
     # The salt is the number of the task that reads the row. That spreads even exact copies, needs
     # no further column from the scan, and is the same when a lost task is run again.
     salted = rows.withColumn("_salt", F.spark_partition_id() % salt_count)
-    repeated = join.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return salted.join(repeated, [*join.on, "_salt"], join.how).drop("_salt")

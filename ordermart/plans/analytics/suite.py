@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.concurrency import run_together
-from ordermart.model import STAR_TABLES
+from ordermart.functions.measures import line_count, total_profit, total_quantity, total_sales
+from ordermart.model import CUSTOMER, LOCATION, ORDER_DAY, PRODUCT, STAR_TABLES, Link
 from ordermart.operators.reshape import one_row_each
 from ordermart.plans.analytics import (
     customers,
@@ -20,6 +21,8 @@ from ordermart.plans.analytics import (
     shipping,
     trends,
 )
+from ordermart.plans.star import Star, summary_table
+from ordermart.sources.scratch import Scratch
 from ordermart.sources.tables import Source, open_tables
 from ordermart.sources.warehouse import Warehouse
 
@@ -62,17 +65,19 @@ def run_analysis_suite(spark: SparkSession, source: Source, target: str | None =
     """Run the 22 standard and 7 advanced analyses, writing each result to a table of its name.
 
     The star's files are listed once, so all results describe the same state, and they are published
-    together. Returns each analysis with its number of rows and the folder that holds them.
+    together. Eighteen of the analyses read sums per day, product, customer or place, which are
+    taken once for all of them. Returns each analysis with its number of rows and their folder.
     """
     tables = open_tables(spark, source)
     snapshot = {name: tables[name] for name in STAR_TABLES}
     analyses = STANDARD_ANALYSES + ADVANCED_ANALYSES
     warehouse = Warehouse(spark, target)
 
-    with warehouse.update() as results:
+    with Scratch(spark) as scratch, warehouse.update() as results:
+        summarised = snapshot | _summaries(Star(spark, snapshot), scratch)
 
         def write(analysis: Callable[[SparkSession, Source], DataFrame]) -> None:
-            results.write(analysis.__name__, analysis(spark, snapshot))
+            results.write(analysis.__name__, analysis(spark, summarised))
 
         run_together(spark, *(partial(write, analysis) for analysis in analyses))
 
@@ -84,3 +89,12 @@ def run_analysis_suite(spark: SparkSession, source: Source, target: str | None =
         for name in (analysis.__name__ for analysis in analyses)
     }
     return spark.range(1).select(one_row_each("analysis", written))
+
+
+def _summaries(star: Star, scratch: Scratch) -> dict[str, DataFrame]:
+    def summarise(link: Link) -> tuple[str, DataFrame]:
+        sums = total_sales(), total_profit(), total_quantity(), line_count()
+        return summary_table(link), scratch.keep(star.totals_per_key(link, *sums))
+
+    links = ORDER_DAY, PRODUCT.link, CUSTOMER.link, LOCATION.link
+    return dict(run_together(star.fact.sparkSession, *(partial(summarise, link) for link in links)))

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.measures import TOTAL
-from ordermart.model import DIMENSIONS, EXPORT, LINE_COLUMNS, MEASURES
-from ordermart.plans.staging.lines import IS_VALID, parse
+from ordermart.model import DIMENSIONS, EXPORT, MEASURES
+from ordermart.operators.joins import Lookup, lookup
+from ordermart.operators.repeats import mark_repeated
+from ordermart.plans.staging.lines import IS_VALID, as_staged, parse
 from ordermart.plans.star import Star
 from ordermart.sources.tables import Source
 
@@ -18,6 +20,7 @@ _THROUGH_KEYS = (
     *(name for dimension in DIMENSIONS for name in dimension.natural_key),
 )
 _COMPARED = ("order_id", *MEASURES, *_THROUGH_KEYS)
+_DELTAS = {"sales_delta": "sales_amount", "profit_delta": "profit"}
 
 
 def diff_export_against_warehouse(spark: SparkSession, source: Source) -> DataFrame:
@@ -25,43 +28,44 @@ def diff_export_against_warehouse(spark: SparkSession, source: Source) -> DataFr
 
     The deltas tell how sales and profit would move. Stored lines that the export lacks have no row.
     """
-    star = Star(spark, source)
-    export = star.tables[EXPORT].select(*LINE_COLUMNS).where("row_id IS NOT NULL")
-    line = F.struct(*_COMPARED)
-    offered = parse(export.distinct()).where(IS_VALID).select("row_id", line.alias("offered"))
-
-    # The fact is narrowed to the export's row ids first, so that only those rows take on text.
-    ids = export.selectExpr("row_id AS source_row_id").distinct()
-    restated = star.fact.join(ids, "source_row_id", "left_semi")
-    stored = star.lines(*_THROUGH_KEYS, of=restated, how="left")
-    stored = stored.select(F.col("source_row_id").alias("row_id"), line.alias("stored"))
-
-    pairs = (
-        offered.unionByName(stored, allowMissingColumns=True)
-        .groupBy("row_id")
-        .agg(
-            F.count("offered").alias("versions"),
-            F.min("offered").alias("offered"),
-            F.min("stored").alias("stored"),
-        )
-    )
-    is_conflict = F.col("versions") > 1
-    # A null on either side makes this null, which counts as a difference.
-    is_same = F.expr(" AND ".join(f"offered.{name} = stored.{name}" for name in _COMPARED))
+    deltas = [F.min(name).alias(name) for name in _DELTAS]
+    findings = F.every("is_new").alias("is_new"), F.every("is_same").alias("is_same"), *deltas
+    versions = _compare_lines(Star(spark, source)).groupBy("row_id", "version").agg(*findings)
+    ids = versions.groupBy("row_id").agg((F.count("*") > 1).alias("is_conflict"), *findings)
     kind = (
-        F.when(is_conflict, "conflict")
-        .when(F.isnull("stored"), "new")
-        .when(is_same, "unchanged")
+        F.when(F.col("is_conflict"), "conflict")
+        .when(F.col("is_new"), "new")
+        .when(F.col("is_same"), "unchanged")
         .otherwise("changed")
     )
+    known = (F.when(~F.col("is_conflict"), F.col(name)).cast(TOTAL).alias(name) for name in _DELTAS)
+    return ids.select("row_id", kind.alias("change_kind"), *known)
+
+
+def _compare_lines(star: Star) -> DataFrame:
+    """Each valid line set against the stored one. Its text is kept only if its id is repeated."""
+    export = star.tables[EXPORT].where("row_id IS NOT NULL")
+    version = F.when(F.col("is_repeated"), F.struct(*as_staged()))
+    offered = parse(mark_repeated(export, "row_id")).where(IS_VALID).withColumn("version", version)
+    stored = Lookup(_restated_lines(star, export), ["row_id"], "left")
 
     def delta(measure: str) -> Column:
-        change = F.col(f"offered.{measure}") - F.coalesce(f"stored.{measure}", F.lit(0))
-        return F.when(~is_conflict, change).cast(TOTAL)
+        return F.col(measure) - F.coalesce(f"stored.{measure}", F.lit(0))
 
-    return pairs.where("versions > 0").select(
+    # A null on either side counts as a difference.
+    all_equal = " AND ".join(f"{name} = stored.{name}" for name in _COMPARED)
+    return lookup(offered, stored, keys_from=export).select(
         "row_id",
-        kind.alias("change_kind"),
-        delta("sales_amount").alias("sales_delta"),
-        delta("profit").alias("profit_delta"),
+        "version",
+        F.isnull("stored").alias("is_new"),
+        F.expr(f"({all_equal}) IS TRUE").alias("is_same"),
+        *(delta(measure).alias(name) for name, measure in _DELTAS.items()),
     )
+
+
+def _restated_lines(star: Star, export: DataFrame) -> DataFrame:
+    """The fact is narrowed to the export's row ids first, so that only those rows take on text."""
+    ids = export.selectExpr("row_id AS source_row_id").distinct()
+    restated = star.fact.join(ids, "source_row_id", "left_semi")
+    lines = star.lines(*_THROUGH_KEYS, of=restated, how="left")
+    return lines.select(F.col("source_row_id").alias("row_id"), F.struct(*_COMPARED).alias("stored"))

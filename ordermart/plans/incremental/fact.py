@@ -59,7 +59,7 @@ def upsert_fact_from_feed(
         star = Star(spark, ChainMap(warehouse.release(draft.number - 1), tables))
         change, set_aside, greatest = run_together(
             spark,
-            lambda: feed.record_versions(draft, APPLIED, feed.usable(tables[FEED])),
+            lambda: feed.record_versions(draft, APPLIED, feed.usable(tables[FEED]), scratch),
             lambda: draft.write(UNUSABLE, feed.unusable(tables[FEED])),
             lambda: _greatest_keys(star.fact),
         )

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from ordermart.functions import rules
 from ordermart.model import FEED, SCHEMAS, VERSION_ORDER
 from ordermart.operators.reshape import latest_per
+from ordermart.sources.scratch import Scratch
 from ordermart.sources.upserts import Change, upsert
 from ordermart.sources.warehouse import Draft
 
@@ -25,11 +28,10 @@ def unusable(feed: DataFrame) -> DataFrame:
     return refused.withColumn("reject_reasons", rules.broken_rules(_UNUSABLE))
 
 
-def record_versions(draft: Draft, table: str, messages: DataFrame) -> Change:
+def record_versions(draft: Draft, table: str, messages: DataFrame, scratch: Scratch) -> Change:
     """Keep each line's latest version in a table, so that no later run applies an older one."""
-    return upsert(
-        draft, table, messages, "row_id", lambda rows: latest_per(rows, ["row_id"], VERSION_ORDER)
-    )
+    latest = partial(latest_per, key=["row_id"], order=VERSION_ORDER)
+    return upsert(draft, table, messages, "row_id", latest, scratch)
 
 
 def new_versions(change: Change) -> DataFrame:

@@ -12,6 +12,7 @@ from ordermart.model import FEED, VERSION_ORDER
 from ordermart.plans.incremental import feed
 from ordermart.plans.star import Star
 from ordermart.session import shuffle_partitions
+from ordermart.sources.scratch import Scratch
 from ordermart.sources.tables import Source
 from ordermart.sources.upserts import Change
 from ordermart.sources.warehouse import Warehouse
@@ -44,8 +45,9 @@ def refresh_sales_performance(
 
     month = {"sales_year": F.year("order_date"), "sales_month": F.month("order_date")}
     messages = feed.usable(star.tables[FEED]).withColumns(month).select(*_LINE, *VERSION_ORDER)
-    with warehouse.update() as draft:
-        periods = _affected_periods(star, feed.record_versions(draft, CORRECTIONS, messages))
+    with Scratch(spark) as scratch, warehouse.update() as draft:
+        change = feed.record_versions(draft, CORRECTIONS, messages, scratch)
+        periods = _affected_periods(star, change)
         log.info("the feed affects %d months", len(periods))
         if periods:
             corrections = draft[CORRECTIONS].select(*_LINE)

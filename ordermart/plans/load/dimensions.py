@@ -7,16 +7,18 @@ id with two names, is *in conflict*: nothing tells which is right, so it becomes
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.concurrency import run_together
-from ordermart.model import CUSTOMER, LOCATION, PRODUCT, SHIP_MODE, Dimension
+from ordermart.functions.measures import line_count
+from ordermart.model import CUSTOMER, EXPORT, LOCATION, PRODUCT, SHIP_MODE, Dimension
 from ordermart.operators.keys import number_rows
-from ordermart.plans.staging.lines import IS_CANDIDATE, parsed_export
+from ordermart.plans.staging.lines import IS_CANDIDATE, parse
 from ordermart.sources.scratch import Scratch
-from ordermart.sources.tables import Source
+from ordermart.sources.tables import Source, open_tables
 from ordermart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,16 +44,36 @@ def load_dim_ship_mode(spark: SparkSession, source: Source, target: str | None =
     return _load_dimension(spark, source, target, SHIP_MODE)
 
 
-def members(candidates: DataFrame, dimension: Dimension) -> DataFrame:
-    """One row per natural key of the candidates that is not in conflict."""
-    if not dimension.descriptions:
-        return candidates.select(*dimension.attributes).distinct()
-    return _versions(candidates, dimension).where("version_count = 1").select(*dimension.attributes)
+def member_versions(staged: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    """Each way in which candidates describe a member, with its ``line_count``, from one scan.
 
+    A row fills the attributes of one of the dimensions and leaves those of the others null.
+    """
+    sets = [list(dimension.attributes) for dimension in dimensions]
+    return parse(staged).where(IS_CANDIDATE).groupingSets(sets, *chain(*sets)).agg(line_count())
 
-def conflicts(candidates: DataFrame, dimension: Dimension) -> DataFrame:
-    """The natural keys in conflict, with the number of versions of each."""
-    return _versions(candidates, dimension).where("version_count > 1").drop(*dimension.descriptions)
+
+def members(versions: DataFrame, dimension: Dimension) -> DataFrame:
+    """One row per natural key that has a single version."""
+    if dimension.descriptions:
+        versions = _per_natural_key(versions, dimension).where("version_count = 1")
+    return versions.select(*dimension.attributes).dropna()
+
+
+def dimension_tables(versions: DataFrame, dimensions: Sequence[Dimension]) -> dict[str, DataFrame]:
+    """The members of each dimension with surrogate keys from 1 on, by table name."""
+    return {each.table: with_keys(members(versions, each), each) for each in dimensions}
+
+
+def conflict_tables(versions: DataFrame, dimensions: Sequence[Dimension]) -> dict[str, DataFrame]:
+    """The natural keys in conflict with their numbers of versions and lines, by table name."""
+    return {
+        each.conflict_table: (
+            _per_natural_key(versions, each).where("version_count > 1").drop(*each.descriptions)
+        )
+        for each in dimensions
+        if each.descriptions
+    }
 
 
 def with_keys(new_members: DataFrame, dimension: Dimension, after: int = 0) -> DataFrame:
@@ -59,30 +81,22 @@ def with_keys(new_members: DataFrame, dimension: Dimension, after: int = 0) -> D
     return number_rows(new_members, dimension.key, dimension.natural_key, after)
 
 
-def _versions(candidates: DataFrame, dimension: Dimension) -> DataFrame:
-    distinct = candidates.select(*dimension.attributes).distinct()
-    described = (F.min(name).alias(name) for name in dimension.descriptions)
-    return distinct.groupBy(*dimension.natural_key).agg(
-        F.count("*").alias("version_count"), *described
+def _per_natural_key(versions: DataFrame, dimension: Dimension) -> DataFrame:
+    own = versions.dropna(subset=dimension.attributes)
+    return own.groupBy(*dimension.natural_key).agg(
+        F.count("*").alias("version_count"),
+        F.sum("line_count").alias("line_count"),
+        *(F.min(name).alias(name) for name in dimension.descriptions),
     )
 
 
 def _load_dimension(
     spark: SparkSession, source: Source, target: str | None, dimension: Dimension
 ) -> DataFrame:
-    candidates = parsed_export(spark, source).where(IS_CANDIDATE)
-    warehouse, table = Warehouse(spark, target), dimension.table
-    if not dimension.descriptions:
-        return warehouse.replace(table, with_keys(members(candidates, dimension), dimension))
-
-    conflict_table = f"{dimension.name}_conflicts"
-    with Scratch(spark) as scratch, warehouse.update() as draft:
-        seen = scratch.keep(candidates.select(*dimension.attributes).distinct())
-        _, left_out = run_together(
-            spark,
-            lambda: draft.write(table, with_keys(members(seen, dimension), dimension)),
-            lambda: draft.write(conflict_table, conflicts(seen, dimension)),
-        )
-    if left_out:
-        log.warning("%s: left out %d keys in conflict; see %s", table, left_out, conflict_table)
-    return draft[table]
+    staged, only = open_tables(spark, source)[EXPORT], [dimension]
+    with Scratch(spark) as scratch, Warehouse(spark, target).update() as draft:
+        versions = scratch.keep(member_versions(staged, only))
+        draft.write_all(dimension_tables(versions, only) | conflict_tables(versions, only))
+    if left_out := draft.rows_written.get(dimension.conflict_table):
+        log.warning("left out %d keys in conflict; see %s", left_out, dimension.conflict_table)
+    return draft[dimension.table]

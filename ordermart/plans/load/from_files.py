@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermart.concurrency import run_together
 from ordermart.functions import measures
-from ordermart.model import CALENDAR, CSV_LINES, FACT
+from ordermart.model import CALENDAR, CSV_LINES, EXPORT, FACT
 from ordermart.plans.load.full_load import FullLoad
 from ordermart.plans.staging.files import (
     MALFORMED,
@@ -33,23 +33,24 @@ def load_star_from_files(
     """Check the files' headers, load the lines of the accepted ones, and report the totals.
 
     Fields are bound by header name, so columns may come in any order. The star is published
-    together with ``delivered_files``, which names the columns that each refused file lacks, and
-    with ``malformed_lines`` and ``rejected_lines``. The calendar spans the valid lines.
+    together with the staging table, ``malformed_lines``, ``rejected_lines`` and ``delivered_files``,
+    which names the columns that each refused file lacks. The calendar spans the valid lines.
     """
     lines = open_tables(spark, source)[CSV_LINES]
     load = FullLoad(Warehouse(spark, target), days_of_valid_lines=True, may_start_empty=True)
     delivered = load.draft.write(DELIVERED_FILES, judge_files(lines))
     files = load.draft[DELIVERED_FILES]
     bound = bind_by_header(lines, files)
-    refused, malformed = run_together(
+    refused, malformed, _ = run_together(
         spark,
         lambda: _report_refusals(files),
         lambda: load.draft.write(MALFORMED, malformed_lines(bound)),
+        lambda: load.draft.write(EXPORT, well_formed(bound)),
     )
     if malformed:
         log.warning("%d lines do not fit their file's header; see %s", malformed, MALFORMED)
 
-    report = load.run(well_formed(bound))
+    report = load.run(load.draft[EXPORT])
 
     def known(name: str, count: int) -> Column:
         return F.lit(count).cast("bigint").alias(name)

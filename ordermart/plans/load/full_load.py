@@ -4,27 +4,29 @@ from __future__ import annotations
 
 import logging
 from dataclasses import asdict, dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.concurrency import run_together
 from ordermart.errors import EmptyStagingError
-from ordermart.model import CALENDAR, DIMENSIONS, EXPORT, FACT, Dimension
+from ordermart.model import CALENDAR, DIMENSIONS, EXPORT, FACT
 from ordermart.plans.load.calendar import calendar_between
-from ordermart.plans.load.dimensions import members, with_keys
+from ordermart.plans.load.dimensions import conflict_tables, dimension_tables
 from ordermart.plans.load.fact import write_fact
-from ordermart.plans.load.screening import StagingFigures, contested_row_ids, resolve, screen
+from ordermart.plans.load.screening import (
+    REJECTS,
+    StagingFigures,
+    screen,
+    staging_figures,
+    take_stock,
+)
 from ordermart.plans.star import Star
-from ordermart.sources.files import Folder
-from ordermart.sources.scratch import Scratch, materialize
+from ordermart.sources.scratch import Scratch
 from ordermart.sources.tables import Source, open_tables
 from ordermart.sources.warehouse import Release, Warehouse
 
 log = logging.getLogger(__name__)
 
-REJECTS = "rejected_lines"
-
 
 def load_star_schema(
     spark: SparkSession, source: Source, target: str | None = None, run_id: str | None = None
@@ -32,7 +34,8 @@ def load_star_schema(
     """Load the staged export into five dimensions and the fact, and return the loaded lines.
 
     Lines that cannot be loaded go to the table ``rejected_lines`` with their reasons. A load that
-    fails changes nothing; started again under the same ``run_id``, it reuses finished dimensions.
+    fails changes nothing. A ``run_id`` stands for one export: started again under the same id, the
+    load reuses the dimensions that it had finished.
     """
     report = FullLoad(Warehouse(spark, target), run_id).run(open_tables(spark, source)[EXPORT])
     return Star(spark, report.release).order_lines()
@@ -46,15 +49,6 @@ class LoadReport:
     figures: StagingFigures
 
 
-@dataclass(frozen=True)
-class Screened:
-    """What loading the dimensions leaves behind for loading the fact."""
-
-    lines: DataFrame
-    contested: DataFrame
-    figures: StagingFigures
-
-
 class FullLoad:
     """One load into a warehouse. Other tables written to its ``draft`` are published with it.
 
@@ -71,72 +65,58 @@ class FullLoad:
         may_start_empty: bool = False,
     ):
         self.draft = warehouse.draft(run_id)
-        self.scratch = Scratch(warehouse.spark)
         self._spark = warehouse.spark
         self._run_id = run_id
         self._days_of_valid_lines = days_of_valid_lines
         self._needs_lines = not may_start_empty or FACT in self.draft
 
     def run(self, staged: DataFrame) -> LoadReport:
-        """Do the steps that no earlier attempt of this run has finished, and publish."""
-        try:
-            screened = self._resume() or self.load_dimensions(staged)
-            self.load_fact(screened)
-            release = self.draft.publish()
-        except BaseException:
-            # Saved work stays for the restart to take up.
-            if "screened" not in self.draft.notes:
-                self.scratch.close()
-            raise
-        self.scratch.close()
-        _reconcile(release, screened.figures)
-        return LoadReport(release, screened.figures)
-
-    def load_dimensions(self, staged: DataFrame) -> Screened:
-        """Screen the staged lines and write the five dimensions, side by side."""
-        paths = {"lines": self.scratch.new_path(), "contested": self.scratch.new_path()}
-        lines, figures = screen(staged, paths["lines"], self._days_of_valid_lines)
-        if self._needs_lines and figures.staged_lines == 0:
-            raise EmptyStagingError
-
-        def write(dimension: Dimension) -> None:
-            found = members(lines.where("is_candidate"), dimension)
-            self.draft.write(dimension.table, with_keys(found, dimension))
-
-        def write_calendar() -> None:
-            days = calendar_between(self._spark, figures.first_day, figures.last_day)
-            self.draft.write(CALENDAR, days)
-
-        *_, contested = run_together(
-            self._spark,
-            *(partial(write, dimension) for dimension in DIMENSIONS),
-            write_calendar,
-            lambda: materialize(contested_row_ids(lines), paths["contested"]),
-        )
+        """Do the steps that no earlier attempt has finished, and publish.
+
+        ``staged`` is read several times, so it should be a stored table.
+        """
+        figures = self._resume(staged) or self.load_dimensions(staged)
+        self.load_fact(staged, figures)
+        release = self.draft.publish()
+        _reconcile(release, figures)
+        return LoadReport(release, figures)
+
+    def load_dimensions(self, staged: DataFrame) -> StagingFigures:
+        """Write the five dimensions, and the lists of conflicts and of repeated row ids."""
+        with Scratch(self._spark) as scratch:
+            versions, figures = take_stock(staged, self.draft, scratch, self._days_of_valid_lines)
+            if self._needs_lines and figures.staged_lines == 0:
+                raise EmptyStagingError
+            self.draft.write_all(
+                dimension_tables(versions, DIMENSIONS)
+                | conflict_tables(versions, DIMENSIONS)
+                | {CALENDAR: calendar_between(self._spark, figures.first_day, figures.last_day)}
+            )
+        self.draft.notes["staging"] = asdict(figures)
         if self._run_id is not None:
-            self.draft.notes.update(screened=paths, figures=asdict(figures))
             self.draft.save(self._run_id)
-        return Screened(lines, contested, figures)
+        return figures
 
-    def load_fact(self, screened: Screened) -> None:
+    def load_fact(self, staged: DataFrame, figures: StagingFigures) -> None:
         """Write the loadable lines with the keys of the new dimensions, and the rest as rejects."""
-        fact, rejects = resolve(
-            screened.lines, screened.figures, screened.contested, self.draft, self.scratch
-        )
-        run_together(
-            self._spark,
-            lambda: write_fact(self.draft, fact),
-            lambda: self.draft.write(REJECTS, rejects),
-        )
-
-    def _resume(self) -> Screened | None:
-        """The saved work of an earlier attempt, unless the cluster has cleared it away since."""
-        paths = self.draft.notes.get("screened")
-        if not paths or not all(Folder(self._spark, path).exists() for path in paths.values()):
+        with Scratch(self._spark) as scratch:
+            outcome = screen(staged, figures, self.draft, scratch)
+            run_together(
+                self._spark,
+                lambda: write_fact(self.draft, outcome.fact),
+                lambda: self.draft.write(REJECTS, outcome.rejects),
+            )
+
+    def _resume(self, staged: DataFrame) -> StagingFigures | None:
+        """The figures of an earlier attempt that finished its dimensions, if they still hold."""
+        if "staging" not in self.draft.notes:
+            return None
+        figures = staging_figures(staged, self._days_of_valid_lines)
+        if asdict(figures) != self.draft.notes["staging"]:
+            log.warning("the export has changed since run %s stopped; starting over", self._run_id)
             return None
         log.info("run %s resumes after its dimensions", self._run_id)
-        frames = {name: self._spark.read.parquet(path) for name, path in paths.items()}
-        return Screened(**frames, figures=StagingFigures(**self.draft.notes["figures"]))
+        return figures
 
 
 def _reconcile(release: Release, figures: StagingFigures) -> None:

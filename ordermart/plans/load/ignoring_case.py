@@ -26,7 +26,7 @@ def load_star_ignoring_case(
     conflict. The member gets the spelling that most lines use.
     """
     with Scratch(spark) as scratch:
-        unified = with_usual_spellings(open_tables(spark, source)[EXPORT], scratch)
+        unified = scratch.keep(with_usual_spellings(open_tables(spark, source)[EXPORT], scratch))
         return load_star_schema(spark, {EXPORT: unified}, target)
 
 

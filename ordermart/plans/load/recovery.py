@@ -29,12 +29,10 @@ def reload_after_stop(spark: SparkSession, source: Source, target: str | None =
     warehouse, staged, run_id = Warehouse(spark, target), stored.tables[EXPORT], uuid4().hex
     before = copy_star(stored, warehouse)
 
-    stopped = FullLoad(warehouse, run_id)
-    with stopped.scratch:
-        stopped.load_dimensions(staged)
-        if warehouse.current().tables != before.tables:
-            raise IntegrityError("The stopped load has changed what readers see.")
-        reloaded = FullLoad(warehouse, run_id).run(staged).release
+    FullLoad(warehouse, run_id).load_dimensions(staged)
+    if warehouse.current().tables != before.tables:
+        raise IntegrityError("The stopped load has changed what readers see.")
+    reloaded = FullLoad(warehouse, run_id).run(staged).release
 
     month = "year_number", "month_number"
     lines = Star(spark, reloaded).lines(*month, "customer_id")

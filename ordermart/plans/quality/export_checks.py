@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ordermart.functions import rules
 from ordermart.functions.measures import line_count
 from ordermart.model import CUSTOMER, EXPORT, LINE_COLUMNS, LOCATION, MAX_LENGTHS
+from ordermart.operators.repeats import mark_repeated
 from ordermart.operators.reshape import one_row_each
 from ordermart.plans.quality.constraints import column_limits, value_constraints
 from ordermart.plans.staging import lines
@@ -59,9 +60,11 @@ def check_natural_key_conflicts(spark: SparkSession, source: Source) -> DataFram
         kind: [texts(key).alias("key"), texts(version).alias("version")]
         for kind, (key, version) in kinds.items()
     }
-    candidates = lines.parsed_export(spark, source).where(lines.IS_CANDIDATE)
+    staged = mark_repeated(open_tables(spark, source)[EXPORT], "row_id")
+    candidates = lines.parse(staged).where(lines.IS_CANDIDATE)
     return (
-        candidates.select(one_row_each("key_name", cells))
+        candidates.select("is_repeated", one_row_each("key_name", cells))
+        .where("key_name <> 'source_row' OR is_repeated")
         .groupBy("key_name", "key", "version")
         .count()
         .groupBy("key_name", "key")

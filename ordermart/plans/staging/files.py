@@ -12,7 +12,6 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.concurrency import run_together
 from ordermart.functions.csv import field_value, split_fields, split_header
 from ordermart.functions.parsing import read_number
 from ordermart.model import CSV_LINES, EXPORT, LINE_COLUMNS, SOURCE_HEADERS
@@ -34,12 +33,8 @@ def stage_csv_files(spark: SparkSession, source: Source, target: str | None = No
     """
     bound = bind_by_position(open_tables(spark, source)[CSV_LINES])
     with Warehouse(spark, target).update() as draft:
-        _, malformed = run_together(
-            spark,
-            lambda: draft.write(EXPORT, well_formed(bound)),
-            lambda: draft.write(MALFORMED, malformed_lines(bound)),
-        )
-    if malformed:
+        draft.write_all({EXPORT: well_formed(bound), MALFORMED: malformed_lines(bound)})
+    if malformed := draft.rows_written[MALFORMED]:
         log.warning("%d lines were not staged; see %s", malformed, MALFORMED)
     return draft[EXPORT]
 

@@ -32,6 +32,11 @@ _ATTRIBUTES: dict[str, tuple[Link, str]] = {
 }
 
 
+def summary_table(link: Link) -> str:
+    """The name under which a source can offer ready-made sums per value of a foreign key."""
+    return f"totals_per_{link.column}"
+
+
 class Star:
     """One state of the star schema.
 
@@ -58,9 +63,16 @@ class Star:
         return described.select("sales_key", "source_row_id", *delivered)
 
     def totals_per_key(self, link: Link, *sums: Column) -> DataFrame:
-        """Sums per value of a foreign key, whether or not the dimension has it."""
+        """Sums per value of a foreign key, whether or not the dimension has it.
+
+        If the source has a summary table with sums of these names, it is read instead of the fact.
+        """
         # A later join implies this filter. With it, other uses of the result share the same scan.
-        return self.fact.where(F.isnotnull(link.column)).groupBy(link.column).agg(*sums)
+        totals = self.fact.where(F.isnotnull(link.column)).groupBy(link.column).agg(*sums)
+        summary = self.tables.get(summary_table(link))
+        if summary is not None and set(totals.columns) <= set(summary.columns):
+            return summary.select(*totals.columns)
+        return totals
 
     def describe(self, totals: DataFrame, *attributes: str) -> DataFrame:
         """Add attributes to rows that are already summed per key, so that no key is hot."""

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from ordermart.sources.scratch import Scratch
 from ordermart.sources.warehouse import Draft
 
 SHARD = "shard"
@@ -18,24 +19,37 @@ _SHARDS = 256
 
 
 class Change(NamedTuple):
-    """The rows of the rewritten shards, before and after an upsert."""
+    """What a table holds under the keys of an upsert, before and after it."""
 
     before: DataFrame
     after: DataFrame
 
 
 def upsert(
-    draft: Draft, table: str, rows: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame]
+    draft: Draft,
+    table: str,
+    rows: DataFrame,
+    key: str,
+    combine: Callable[[DataFrame], DataFrame],
+    scratch: Scratch,
 ) -> Change:
     """Merge ``rows`` into a table with the whole-number ``key``, creating it if it is absent.
 
-    ``combine`` gets the stored and the new rows together, and returns the rows to keep.
+    ``combine`` gets the new rows together with the stored ones of the same keys, and returns one
+    row per key. The other rows of their shards are only copied: as long as the new keys are few
+    enough for Spark to broadcast, they are neither shuffled nor sorted.
     """
     shard = F.pmod(F.shiftright(key, _RUN_BITS), F.lit(_SHARDS)).cast("int")
+    found = Observation()
+    keys = rows.select(key).distinct().observe(found, F.collect_set(shard).alias("shards"))
+    keys, touched = scratch.keep(keys), set(found.get["shards"])
+
+    def stored(how: str) -> DataFrame:
+        return draft.read(table, touched).join(keys, key, how)
+
     draft.declare(table, {**dict(rows.dtypes), SHARD: "int"}, SHARD)
-    touched = set(rows.agg(F.collect_set(shard)).first()[0])
-    before = draft.read(table, touched).drop(SHARD)
-    merged = combine(before.unionByName(rows)).withColumn(SHARD, shard)
+    before = stored("left_semi").drop(SHARD)
     # Rebalancing splits a large shard over many tasks and gives a small one a single file.
-    draft.replace_partitions(table, merged.hint("rebalance", SHARD), touched)
-    return Change(before, draft.read(table, touched).drop(SHARD))
+    merged = combine(before.unionByName(rows)).withColumn(SHARD, shard).hint("rebalance", SHARD)
+    draft.replace_partitions(table, merged.unionByName(stored("left_anti")), touched)
+    return Change(before, stored("left_semi").drop(SHARD))

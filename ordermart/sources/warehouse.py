@@ -17,12 +17,14 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timezone
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.concurrency import run_together
 from ordermart.errors import ConcurrentUpdateError
 from ordermart.model import ddl
 from ordermart.sources.files import Folder
@@ -121,6 +123,11 @@ class Draft(Release):
         self.tables[name] = self._store(name, rows, partition_by, sort_by)
         return self.rows_written[name]
 
+    def write_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables side by side."""
+        steps = (partial(self.write, name, rows) for name, rows in tables.items())
+        run_together(self.warehouse.spark, *steps)
+
     def replace_partitions(
         self, name: str, rows: DataFrame, partitions: Partitions, sort_by: Sequence[str] = ()
     ) -> None:

@@ -13,6 +13,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from ordermart.sources.scratch import Scratch
 from ordermart.sources.upserts import upsert
 from ordermart.sources.warehouse import Draft, Warehouse, empty_table
 
@@ -32,7 +33,7 @@ def run_queries(writers: Mapping[str, DataStreamWriter], root: str, every: str |
 
 def fold_batches(
     stream: DataFrame,
-    apply: Callable[[Draft, DataFrame], None],
+    apply: Callable[[Draft, DataFrame, Scratch], None],
     warehouse: Warehouse,
     table: str,
     every: str | None,
@@ -40,8 +41,9 @@ def fold_batches(
     """Apply each batch to a draft of the warehouse and publish it. Returns ``table`` at the end."""
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        with Warehouse(batch.sparkSession, warehouse.root).update() as draft:
-            apply(draft, batch)
+        spark = batch.sparkSession
+        with Scratch(spark) as scratch, Warehouse(spark, warehouse.root).update() as draft:
+            apply(draft, batch, scratch)
 
     run_queries({table: stream.writeStream.foreachBatch(publish)}, warehouse.root, every)
     if table not in warehouse.current():
@@ -49,8 +51,8 @@ def fold_batches(
     return warehouse.current()[table]
 
 
-def first_deliveries(draft: Draft, table: str, messages: DataFrame) -> DataFrame:
+def first_deliveries(draft: Draft, table: str, messages: DataFrame, scratch: Scratch) -> DataFrame:
     """Each message once, unless an earlier batch for ``table`` has brought it."""
     ids = messages.select("feed_id")
-    seen = upsert(draft, f"{table}_seen", ids, "feed_id", lambda rows: rows.distinct())
-    return messages.dropDuplicates(["feed_id"]).join(seen.before, "feed_id", "left_anti")
+    seen = upsert(draft, f"{table}_seen", ids, "feed_id", lambda rows: rows.distinct(), scratch)
+    return messages.distinct().join(seen.before, "feed_id", "left_anti")

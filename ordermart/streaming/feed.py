@@ -9,9 +9,10 @@ from ordermart.functions import rules
 from ordermart.functions.dates import start_of_hour
 from ordermart.functions.measures import line_count, total_profit, total_sales
 from ordermart.model import CUSTOMER, FEED, LINE_COLUMNS, VERSION_ORDER
-from ordermart.operators.joins import Lookup, lookup
+from ordermart.operators.joins import flag, lookup
 from ordermart.operators.reshape import add_up, latest_per, union_all
 from ordermart.plans.incremental.feed import IS_INCOMPLETE, record_versions
+from ordermart.sources.scratch import Scratch
 from ordermart.sources.tables import Source, open_stream, open_tables
 from ordermart.sources.upserts import upsert
 from ordermart.sources.warehouse import Draft, Warehouse
@@ -78,28 +79,29 @@ def stream_hourly_rule_checks(
     Each batch is checked against the customer dimension as the source has it at that time.
     """
 
-    def count(draft: Draft, batch: DataFrame) -> None:
+    def count(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
         customers = open_tables(batch.sparkSession, source)[CUSTOMER.table]
-        add_hourly_counts(draft, batch, customers)
+        add_hourly_counts(draft, batch, scratch, customers)
 
     feed = open_stream(spark, source, FEED, files_per_batch)
     return fold_batches(feed, count, Warehouse(spark, target), HOURLY_CHECKS, every)
 
 
-def upsert_current_lines(draft: Draft, batch: DataFrame) -> None:
+def upsert_current_lines(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
     """Fold one batch into the current lines."""
 
     def combine(versions: DataFrame) -> DataFrame:
         return latest_per(versions, ["row_id"], VERSION_ORDER, version_count=F.sum("version_count"))
 
-    messages = first_deliveries(draft, CURRENT_LINES, batch).selectExpr("*", "1L AS version_count")
-    upsert(draft, CURRENT_LINES, messages, "row_id", combine)
+    messages = first_deliveries(draft, CURRENT_LINES, batch, scratch)
+    versions = messages.selectExpr("*", "1L AS version_count")
+    upsert(draft, CURRENT_LINES, versions, "row_id", combine, scratch)
 
 
-def adjust_daily_sales(draft: Draft, batch: DataFrame) -> None:
-    """Fold one batch into the daily totals, by the difference it makes to the lines near it."""
+def adjust_daily_sales(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
+    """Fold one batch into the daily totals, by the difference it makes to its lines."""
     amounts = batch.select("row_id", *VERSION_ORDER, *_DAY, "sales_amount", "profit")
-    lines = record_versions(draft, f"{DAILY_SALES}_lines", amounts)
+    lines = record_versions(draft, f"{DAILY_SALES}_lines", amounts, scratch)
     added, before = _daily_totals(lines.after), _daily_totals(lines.before)
     withdrawn = before.withColumns({name: -F.col(name) for name in before.drop(*_DAY).columns})
 
@@ -113,7 +115,9 @@ def adjust_daily_sales(draft: Draft, batch: DataFrame) -> None:
     draft.write(DAILY_SALES, totals.where("line_count > 0").withColumns(known))
 
 
-def add_hourly_counts(draft: Draft, batch: DataFrame, customers: DataFrame) -> None:
+def add_hourly_counts(
+    draft: Draft, batch: DataFrame, scratch: Scratch, customers: DataFrame
+) -> None:
     """Fold one batch into the hourly counts."""
     checked = batch.select(
         "feed_id",
@@ -121,12 +125,9 @@ def add_hourly_counts(draft: Draft, batch: DataFrame, customers: DataFrame) -> N
         start_of_hour("changed_at").alias("hour_start"),
         *(F.expr(rule).alias(name) for name, rule in MONITORED_RULES.items()),
     )
-    known = customers.selectExpr("customer_id", "true AS is_known").distinct()
-    messages = lookup(
-        first_deliveries(draft, HOURLY_CHECKS, checked),
-        Lookup(known, ["customer_id"], "left"),
-        keys_from=batch,
-    )
+    is_known = flag(customers.select("customer_id").distinct(), ["customer_id"], "is_known")
+    new = first_deliveries(draft, HOURLY_CHECKS, checked, scratch)
+    messages = lookup(new, is_known, keys_from=batch)
     counts = messages.groupBy("hour_start").agg(
         line_count("message_count"),
         *(F.count_if(name).alias(name) for name in MONITORED_RULES),
