@@ -8,17 +8,20 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ordermart import jobs
 from ordermart.errors import OrderMartError
 from ordermart.model import CSV_LINES
 from ordermart.session import get_session
 from ordermart.sources.csv_files import read_csv_lines
+from ordermart.sources.tables import Source
+from ordermart.sources.workbooks import read_workbook_lines
 
 # How each parameter that a job can have is given on the command line.
 _OPTIONS = {
     "target": {"help": "the warehouse to write to (default: a new one in the shared folder)"},
+    "warehouse": {"help": "the loaded warehouse to compare with"},
     "run_id": {"help": "a name under which a stopped load is taken up again"},
     "database": {"help": "the database in Spark's catalog"},
     "url": {"help": "the JDBC address of the database"},
@@ -36,14 +39,13 @@ _OPTIONS = {
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name. Returns the exit status."""
     options = vars(build_parser().parse_args(arguments))
-    job, source, output, show = (options.pop(name) for name in ("job", "source", "output", "show"))
+    job, output, show = (options.pop(name) for name in ("job", "output", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
     spark = get_session()
     try:
-        if options.pop("csv_files"):
-            source = {CSV_LINES: read_csv_lines(spark, source)}
+        source = _open(spark, *(options.pop(name) for name in ("source", "files", "sheet")))
         result = job(spark, source, **options)
     except OrderMartError as error:
         print(f"{job.__name__}: {error}", file=sys.stderr)
@@ -67,6 +69,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _open(spark: SparkSession, path: str, files: str | None, sheet: str | None) -> Source:
+    if files == "csv":
+        return {CSV_LINES: read_csv_lines(spark, path)}
+    if files == "xlsx":
+        return {CSV_LINES: read_workbook_lines(spark, path, sheet)}
+    return path
+
+
 def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     command.set_defaults(job=job)
     command.add_argument("source", help="a warehouse, or a folder of <table>.parquet tables")
@@ -77,6 +87,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
             default=argparse.SUPPRESS,
             **_OPTIONS[parameter.name],
         )
-    command.add_argument("--csv-files", action="store_true", help="the source is CSV files instead")
+    command.add_argument("--files", choices=("csv", "xlsx"), help="the source is delivered files")
+    command.add_argument("--sheet", help="the sheet to read from workbooks (default: the first)")
     command.add_argument("--output", help="write the whole result to this new Parquet folder")
     command.add_argument("--show", type=int, default=20, help="otherwise print this many rows")

@@ -6,7 +6,7 @@ class OrderMartError(Exception):
 
 
 class ConfigurationError(OrderMartError):
-    """The session lacks a setting that the job needs."""
+    """The session or its catalog is not set up as the job needs it."""
 
 
 class EmptyStagingError(OrderMartError):

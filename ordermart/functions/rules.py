@@ -39,6 +39,6 @@ def violations(rule: str) -> Column:
     return F.count_if(F.expr(rule))
 
 
-def broken_rules(rules: Mapping[str, str]) -> Column:
-    """The names of the rules that a row breaks, joined by commas; empty text if there are none."""
-    return F.concat_ws(",", *(F.when(F.expr(rule), name) for name, rule in rules.items()))
+def broken_rules(rules: Mapping[str, str], separator: str = ",") -> Column:
+    """The names of the rules that a row breaks, as one text; empty if there are none."""
+    return F.concat_ws(separator, *(F.when(F.expr(rule), name) for name, rule in rules.items()))

@@ -70,7 +70,7 @@ from ordermart.plans.profiling.structure import (
     profile_structure,
 )
 from ordermart.plans.profiling.values import profile_dates, profile_measures, profile_value_counts
-from ordermart.plans.quality.control_totals import validate_control_totals
+from ordermart.plans.quality.control_totals import recheck_control_totals, validate_control_totals
 from ordermart.plans.quality.export_checks import (
     check_column_limits,
     check_natural_key_conflicts,
@@ -81,6 +81,7 @@ from ordermart.plans.quality.warehouse_audits import (
     audit_fact_constraints,
     audit_warehouse_columns,
     audit_warehouse_keys,
+    faulty_fact_lines,
     validate_business_rules,
     validate_orphan_keys,
 )
@@ -129,6 +130,7 @@ __all__ = [
     "diff_export_against_warehouse",
     "discount_band_impact",
     "discount_profit_regression",
+    "faulty_fact_lines",
     "headline_kpis",
     "high_value_customers",
     "kpi_dashboard_refresh",
@@ -170,6 +172,7 @@ __all__ = [
     "profit_mix_by_category",
     "publish_fact_by_year",
     "publish_sales_performance",
+    "recheck_control_totals",
     "reconcile_load_counts",
     "refresh_sales_performance",
     "rejected_order_lines",

@@ -11,6 +11,7 @@ from ordermart.operators.joins import Lookup, lookup
 from ordermart.operators.repeats import mark_repeated
 from ordermart.plans.staging.lines import IS_VALID, as_staged, parse
 from ordermart.plans.star import Star
+from ordermart.sources.scratch import Scratch, materialize
 from ordermart.sources.tables import Source
 
 # What a fact row pins down through its keys. Names, segments and countries belong to the members.
@@ -64,8 +65,13 @@ def _compare_lines(star: Star) -> DataFrame:
 
 
 def _restated_lines(star: Star, export: DataFrame) -> DataFrame:
-    """The fact is narrowed to the export's row ids first, so that only those rows take on text."""
+    """The fact is narrowed to the export's row ids first, so that only those rows take on text.
+
+    The result is stored. If it then turns out to be small, the export is never shuffled.
+    """
     ids = export.selectExpr("row_id AS source_row_id").distinct()
-    restated = star.fact.join(ids, "source_row_id", "left_semi")
-    lines = star.lines(*_THROUGH_KEYS, of=restated, how="left")
-    return lines.select(F.col("source_row_id").alias("row_id"), F.struct(*_COMPARED).alias("stored"))
+    with Scratch(export.sparkSession) as scratch:
+        restated = scratch.keep(star.fact.join(ids, "source_row_id", "left_semi"))
+        lines = star.lines(*_THROUGH_KEYS, of=restated, how="left")
+        stored = F.struct(*_COMPARED).alias("stored")
+        return materialize(lines.select(F.col("source_row_id").alias("row_id"), stored))

@@ -26,7 +26,13 @@ def validate_control_totals(
     """Load the export, then compare its control totals with those of the loaded tables."""
     staged = open_tables(spark, source)[EXPORT]
     loaded = FullLoad(Warehouse(spark, target), may_start_empty=True).run(staged).release
-    return compare_totals(source_totals(staged), warehouse_totals(loaded))
+    return recheck_control_totals(spark, {EXPORT: staged}, loaded)
+
+
+def recheck_control_totals(spark: SparkSession, source: Source, warehouse: Source) -> DataFrame:
+    """Compare the export's control totals with those of a warehouse that was loaded earlier."""
+    staged = open_tables(spark, source)[EXPORT]
+    return compare_totals(source_totals(staged), warehouse_totals(open_tables(spark, warehouse)))
 
 
 def source_totals(staged: DataFrame) -> DataFrame:

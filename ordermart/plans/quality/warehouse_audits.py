@@ -11,10 +11,12 @@ from ordermart.functions import rules
 from ordermart.functions.measures import line_count
 from ordermart.functions.parsing import folded
 from ordermart.model import FACT, LINKS, NATURAL_KEYS, SCHEMAS, STAR_TABLES
+from ordermart.operators.joins import flag, lookup
 from ordermart.operators.reshape import one_row_each, union_all
 from ordermart.plans.quality.constraints import column_limits, value_constraints
 from ordermart.plans.star import Star
-from ordermart.sources.tables import Source, open_tables
+from ordermart.sources.scratch import materialize
+from ordermart.sources.tables import Source, Tables, open_tables
 
 # The names under which the audit reports each foreign key and each rule.
 ORPHAN_CHECKS = {
@@ -34,22 +36,12 @@ BUSINESS_RULES = {
 
 
 def validate_orphan_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Per foreign key of the fact, the lines whose key its dimension lacks.
-
-    One scan counts the lines per value of all six keys, and only those counts meet the dimensions.
-    """
-    tables = open_tables(spark, source)
-    keys = F.posexplode(F.array(*(link.column for link in LINKS))).alias("link", "key")
-    used = tables[FACT].select(keys).groupBy("link", "key").count()
-    known = union_all(
-        tables[link.table].selectExpr(f"{place} AS link", f"{link.key} AS key")
-        for place, link in enumerate(LINKS)
-    )
+    """Per foreign key of the fact, the lines whose key its dimension lacks."""
     findings = {
         ORPHAN_CHECKS[link.column]: [F.expr(f"sum(if(link = {place}, count, 0)) AS violations")]
         for place, link in enumerate(LINKS)
     }
-    orphans = used.join(known, ["link", "key"], "left_anti")
+    orphans = _orphan_keys(open_tables(spark, source))
     return orphans.agg(one_row_each("check_name", findings)).fillna(0)
 
 
@@ -62,6 +54,25 @@ def validate_business_rules(spark: SparkSession, source: Source) -> DataFrame:
     return lines.agg(one_row_each("check_name", findings))
 
 
+def faulty_fact_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """The lines behind the counts of orphan keys and broken rules, with their ``failed_checks``.
+
+    The fact meets only the lists of orphaned keys, so it is not shuffled while those are short.
+    """
+    star = Star(spark, source)
+    orphans = materialize(_orphan_keys(star.tables))
+    flags, checks = [], {}
+    for place, link in enumerate(LINKS):
+        keys = orphans.where(F.col("link") == place).withColumnRenamed("key", link.column)
+        flags.append(flag(keys, [link.column], f"orphan_{link.column}"))
+        checks[ORPHAN_CHECKS[link.column]] = f"orphan_{link.column}"
+    checks |= BUSINESS_RULES
+
+    lines = lookup(star.lines("order_date", "ship_date", how="left"), *flags, keys_from=star.fact)
+    failed = rules.broken_rules(checks, separator="; ").alias("failed_checks")
+    return lines.where(rules.any_of(checks.values())).select(*SCHEMAS[FACT], failed)
+
+
 def audit_fact_constraints(spark: SparkSession, source: Source) -> DataFrame:
     """Per value constraint, the stored lines that a checked load would have refused."""
     return value_constraints(open_tables(spark, source)[FACT], "source_row_id")
@@ -91,6 +102,20 @@ def audit_warehouse_keys(spark: SparkSession, source: Source) -> DataFrame:
     return counts.withColumns({"surplus_rows": surplus, "status": status})
 
 
+def _orphan_keys(tables: Tables) -> DataFrame:
+    """Each unknown ``key`` with its ``count`` of lines; ``link`` is its place in ``LINKS``.
+
+    One scan counts the lines per value of all six keys, and only those counts meet the dimensions.
+    """
+    keys = F.posexplode(F.array(*(link.column for link in LINKS))).alias("link", "key")
+    used = tables[FACT].select(keys).groupBy("link", "key").count()
+    known = union_all(
+        tables[link.table].selectExpr(f"{place} AS link", f"{link.key} AS key")
+        for place, link in enumerate(LINKS)
+    )
+    return used.join(known, ["link", "key"], "left_anti")
+
+
 def _count_keys(table: DataFrame, key: Sequence[str]) -> DataFrame:
     kinds = dict(table.dtypes)
     compared = (folded(name) if kinds[name] == "string" else name for name in key)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.sql import SparkSession
+
+from ordermart.errors import ConfigurationError
 from ordermart.model import ddl
 from ordermart.sources.warehouse import Release
 
@@ -40,6 +43,12 @@ def register_tables(release: Release, database: str, names: Iterable[str]) -> No
         entry.attach_partitions()
 
 
+def _require_external(spark: SparkSession, table: str) -> None:
+    """The catalog deletes the files of a managed table's partitions, so none is ever taken over."""
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ConfigurationError(f"{table} exists and is no external table; name another database.")
+
+
 class _Entry:
     """The catalog's entry for one table of a release."""
 
@@ -47,6 +56,7 @@ class _Entry:
         self.stored = release.tables[name]
         self._sql = release.warehouse.spark.sql
         self._table = quoted_name(database, name)
+        _require_external(release.warehouse.spark, self._table)
         self._base = release.warehouse.location(name)
         if self.stored.folders and not self.stored.partition_by:
             self._location = f"{self._base}/{self.stored.folders[0]}"

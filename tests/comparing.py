@@ -1,8 +1,12 @@
-"""Compare a job's result with what DuckDB computes from the same files."""
+"""Look at results, and compare them with what DuckDB computes from the same files."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pytest
@@ -33,6 +37,25 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(map(tuple, (frame.select(*columns) if columns else frame).collect()))
 
 
+def contents_of(tables: Mapping[str, DataFrame], *names: str) -> dict[str, list[tuple]]:
+    """The sorted rows of the named tables, or of all."""
+    return {name: rows_of(tables[name]) for name in names or tables}
+
+
+def files_of(frame: DataFrame) -> set[Path]:
+    """The files behind a frame, of which there must be some."""
+    files = {Path(urlparse(name).path) for name in frame.inputFiles()}
+    assert files
+    return files
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; after the frame has been collected, as it was really run."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str, ordered: bool = False):
     """Names, types and values must be equal; only doubles may differ, in their last digits."""
     columns, expected = run_sql(folder, sql)

@@ -3,11 +3,14 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
 
 from ordermart.session import get_session
+from ordermart.sources.scratch import Scratch
+from ordermart.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.building import write_tables
 
@@ -18,7 +21,8 @@ pytest.register_assert_rewrite("tests.comparing")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = get_session("local[*]", settings)
@@ -78,3 +82,20 @@ def source(tmp_path_factory) -> Callable[..., str]:
 @pytest.fixture
 def target(tmp_path) -> str:
     return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def warehouse(spark, target) -> Warehouse:
+    return Warehouse(spark, target)
+
+
+@pytest.fixture
+def scratch(spark) -> Iterator[Scratch]:
+    with Scratch(spark) as folder:
+        yield folder
+
+
+@pytest.fixture
+def database() -> str:
+    """A name that the session's catalog does not have yet."""
+    return f"mart_{uuid4().hex}"
