@@ -9,6 +9,14 @@ class ConfigurationError(OrderMartError):
     """The session or its catalog is not set up as the job needs it."""
 
 
+class MissingTableError(OrderMartError, KeyError):
+    """A source lacks a table that the job reads."""
+
+    def __str__(self) -> str:
+        table, folder = self.args
+        return f"{folder} has no table {table}."
+
+
 class EmptyStagingError(OrderMartError):
     """There are no staged lines, so a load would wipe the warehouse."""
 

@@ -3,6 +3,3 @@
 Money is summed exactly and text is compared exactly. Where a list is cut off, ties are decided by
 the names, so that the same data always gives the same rows.
 """
-
-# The length of a "top" list, unless the caller asks for another.
-TOP_N = 10

@@ -1,12 +1,23 @@
-"""Set totals against a figure of the whole table."""
+"""Set totals against each other, or against a figure of the whole table."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.errors import ReportArgumentError
 from ordermart.functions.measures import percent
 
+# The length of a top list, unless the caller asks for another.
+TOP_N = 10
+
+
+def top_list(totals: DataFrame, top_n: int, *order: Column | str) -> DataFrame:
+    """The first ``top_n`` rows in an order. Each task keeps that many, so nothing is sorted whole."""
+    if top_n < 1:
+        raise ReportArgumentError(f"top_n must be at least 1, but is {top_n}.")
+    return totals.orderBy(*order).limit(top_n)
+
 
 def share_of_sales() -> Column:
     """A row's share of the ``total_sales`` of all rows, for short lists such as the states."""

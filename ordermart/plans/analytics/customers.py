@@ -14,8 +14,7 @@ from ordermart.functions.measures import (
     total_sales,
 )
 from ordermart.model import CUSTOMER
-from ordermart.plans.analytics import TOP_N
-from ordermart.plans.analytics.comparisons import Average, share_of_sales
+from ordermart.plans.analytics.comparisons import TOP_N, Average, share_of_sales, top_list
 from ordermart.plans.star import Star
 from ordermart.sources.tables import Source
 
@@ -26,13 +25,13 @@ NAME_AND_SEGMENT = ("customer_name", "segment")
 def top_customers_by_sales(spark: SparkSession, source: Source, top_n: int = TOP_N) -> DataFrame:
     """The customers that bring the most revenue."""
     customers = Star(spark, source).totals(NAME_AND_SEGMENT, total_sales())
-    return customers.orderBy(F.desc("total_sales"), *NAME_AND_SEGMENT).limit(top_n)
+    return top_list(customers, top_n, F.desc("total_sales"), *NAME_AND_SEGMENT)
 
 
 def top_customers_by_profit(spark: SparkSession, source: Source, top_n: int = TOP_N) -> DataFrame:
     """The customers that bring the most profit."""
     customers = Star(spark, source).totals(NAME_AND_SEGMENT, total_profit())
-    return customers.orderBy(F.desc("total_profit"), *NAME_AND_SEGMENT).limit(top_n)
+    return top_list(customers, top_n, F.desc("total_profit"), *NAME_AND_SEGMENT)
 
 
 def sales_by_segment(spark: SparkSession, source: Source) -> DataFrame:

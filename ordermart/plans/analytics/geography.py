@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.measures import total_profit, total_sales
-from ordermart.plans.analytics import TOP_N
-from ordermart.plans.analytics.comparisons import share_of_sales
+from ordermart.plans.analytics.comparisons import TOP_N, share_of_sales, top_list
 from ordermart.plans.star import Star
 from ordermart.sources.tables import Source
 
@@ -22,4 +21,4 @@ def sales_by_state(spark: SparkSession, source: Source) -> DataFrame:
 def top_cities_by_sales(spark: SparkSession, source: Source, top_n: int = TOP_N) -> DataFrame:
     """The largest local markets. Cities of one name in different states stay apart."""
     cities = Star(spark, source).totals(["city", "state"], total_sales())
-    return cities.orderBy(F.desc("total_sales"), "city", "state").limit(top_n)
+    return top_list(cities, top_n, F.desc("total_sales"), "city", "state")

@@ -14,8 +14,7 @@ from ordermart.functions.measures import (
     total_sales,
 )
 from ordermart.model import PRODUCT
-from ordermart.plans.analytics import TOP_N
-from ordermart.plans.analytics.comparisons import Average
+from ordermart.plans.analytics.comparisons import TOP_N, Average, top_list
 from ordermart.plans.star import Star
 from ordermart.sources.tables import Source
 
@@ -30,19 +29,19 @@ HIGH_LINE_PROFIT = 20
 def top_products_by_sales(spark: SparkSession, source: Source, top_n: int = TOP_N) -> DataFrame:
     """The products that bring the most revenue."""
     articles = Star(spark, source).totals(ARTICLE, total_sales())
-    return articles.orderBy(F.desc("total_sales"), *ARTICLE).limit(top_n)
+    return top_list(articles, top_n, F.desc("total_sales"), *ARTICLE)
 
 
 def top_products_by_profit(spark: SparkSession, source: Source, top_n: int = TOP_N) -> DataFrame:
     """The products that bring the most profit."""
     articles = Star(spark, source).totals(ARTICLE, total_profit())
-    return articles.orderBy(F.desc("total_profit"), *ARTICLE).limit(top_n)
+    return top_list(articles, top_n, F.desc("total_profit"), *ARTICLE)
 
 
 def loss_making_products(spark: SparkSession, source: Source, top_n: int = TOP_N) -> DataFrame:
     """The products that lose the most money; fewer if fewer lose any."""
     articles = Star(spark, source).totals(ARTICLE, total_sales(), total_profit())
-    return articles.where("total_profit < 0").orderBy("total_profit", *ARTICLE).limit(top_n)
+    return top_list(articles.where("total_profit < 0"), top_n, "total_profit", *ARTICLE)
 
 
 def sales_by_category(spark: SparkSession, source: Source) -> DataFrame:

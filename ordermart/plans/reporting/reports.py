@@ -17,7 +17,7 @@ from ordermart.functions.measures import (
     total_sales,
 )
 from ordermart.model import CALENDAR, CUSTOMER
-from ordermart.plans.analytics import TOP_N
+from ordermart.plans.analytics.comparisons import TOP_N, top_list
 from ordermart.plans.analytics.customers import NAME_AND_SEGMENT
 from ordermart.plans.analytics.products import ARTICLE
 from ordermart.plans.star import Star
@@ -58,12 +58,10 @@ def most_profitable_products(
     spark: SparkSession, source: Source, top_n: int = TOP_N, category: str | None = None
 ) -> DataFrame:
     """The ``top_n`` products by profit with their sales, in one category or in all."""
-    if top_n < 1:
-        raise ReportArgumentError(f"top_n must be at least 1, but is {top_n}.")
     articles = Star(spark, source).totals(ARTICLE, total_sales(), total_profit())
     if category is not None:
         articles = articles.where(F.col("category") == category)
-    return articles.orderBy(F.desc("total_profit"), *ARTICLE).limit(top_n)
+    return top_list(articles, top_n, F.desc("total_profit"), *ARTICLE)
 
 
 def report_top_products_by_profit(

@@ -6,6 +6,7 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.errors import MissingTableError
 from ordermart.model import SCHEMAS, ddl
 from ordermart.sources.files import Folder
 from ordermart.sources.warehouse import RELEASES, Warehouse
@@ -27,6 +28,8 @@ class ParquetTables(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
+            if name not in self:
+                raise MissingTableError(name, self._folder.path)
             reader = self._spark.read.schema(ddl(SCHEMAS[name]))
             self._opened[name] = reader.parquet(f"{self._folder.path}/{name}.parquet")
         return self._opened[name]

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.concurrency import run_together
-from ordermart.errors import ConcurrentUpdateError
+from ordermart.errors import ConcurrentUpdateError, MissingTableError
 from ordermart.model import ddl
 from ordermart.sources.files import Folder
 from ordermart.sources.scratch import new_folder
@@ -86,6 +86,8 @@ class Release(Mapping[str, DataFrame]):
 
     def read(self, name: str, partitions: Partitions | None = None) -> DataFrame:
         """A table, or only some of its partitions without so much as listing the others."""
+        if name not in self.tables:
+            raise MissingTableError(name, self.warehouse.root)
         table, spark, base = self.tables[name], self.warehouse.spark, self.warehouse.location(name)
         paths = [
             f"{base}/{folder}"

@@ -57,12 +57,17 @@ def plan_of(frame: DataFrame) -> str:
 
 
 def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str, ordered: bool = False):
-    """Names, types and values must be equal; only doubles may differ, in their last digits."""
+    """Names, types and values must be equal."""
     columns, expected = run_sql(folder, sql)
     assert result.dtypes == columns
     found = [tuple(row) for row in result.collect()]
     if not ordered:
         found, expected = _sorted(found), _sorted(expected)
+    assert_same_rows(found, expected)
+
+
+def assert_same_rows(found: list[tuple], expected: list[tuple]):
+    """Only doubles may differ, in their last digits."""
     assert len(found) == len(expected)
     for row, wanted in zip(found, expected, strict=True):
         if row != wanted:

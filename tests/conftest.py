@@ -73,6 +73,13 @@ def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session", params=["sf0.001", "sf0.1", "awkward", "empty"])
+def any_tables(request) -> str:
+    if request.param.startswith("sf"):
+        return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def source(tmp_path_factory) -> Callable[..., str]:
     """Write the given rows as tables of a new folder; the other tables are empty."""
