@@ -23,6 +23,7 @@ _OPTIONS = {
     "target": {"help": "the warehouse to write to (default: a new one in the shared folder)"},
     "warehouse": {"help": "the loaded warehouse to compare with"},
     "run_id": {"help": "a name under which a stopped load is taken up again"},
+    "max_rejected_pct": {"type": float, "help": "the greatest share of rejected lines, in percent"},
     "database": {"help": "the database in Spark's catalog"},
     "url": {"help": "the JDBC address of the database"},
     "top_n": {"type": int, "help": "the length of the list"},

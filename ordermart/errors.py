@@ -17,6 +17,10 @@ class MissingTableError(OrderMartError, KeyError):
         return f"{folder} has no table {table}."
 
 
+class MissingColumnsError(OrderMartError, ValueError):
+    """Delivered data lacks required columns."""
+
+
 class EmptyStagingError(OrderMartError):
     """There are no staged lines, so a load would wipe the warehouse."""
 
@@ -24,6 +28,10 @@ class EmptyStagingError(OrderMartError):
         super().__init__(message)
 
 
+class TooManyRejectsError(OrderMartError):
+    """A load lost more of the staged lines than its caller allows, so it was not published."""
+
+
 class IntegrityError(OrderMartError):
     """What was written does not add up, so it was not published."""
 

@@ -106,6 +106,7 @@ from ordermart.plans.staging.lines import rejected_order_lines, typed_order_line
 from ordermart.streaming.export import stream_validate_export
 from ordermart.streaming.feed import (
     stream_daily_category_sales,
+    stream_fact_from_feed,
     stream_hourly_rule_checks,
     stream_latest_order_lines,
 )
@@ -193,6 +194,7 @@ __all__ = [
     "shipping_days_by_mode",
     "stage_csv_files",
     "stream_daily_category_sales",
+    "stream_fact_from_feed",
     "stream_hourly_rule_checks",
     "stream_latest_order_lines",
     "stream_validate_export",

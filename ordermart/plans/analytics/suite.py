@@ -71,9 +71,8 @@ def run_analysis_suite(spark: SparkSession, source: Source, target: str | None =
     tables = open_tables(spark, source)
     snapshot = {name: tables[name] for name in STAR_TABLES}
     analyses = STANDARD_ANALYSES + ADVANCED_ANALYSES
-    warehouse = Warehouse(spark, target)
 
-    with Scratch(spark) as scratch, warehouse.update() as results:
+    with Scratch(spark) as scratch, Warehouse(spark, target).update() as results:
         summarised = snapshot | _summaries(Star(spark, snapshot), scratch)
 
         def write(analysis: Callable[[SparkSession, Source], DataFrame]) -> None:
@@ -84,7 +83,7 @@ def run_analysis_suite(spark: SparkSession, source: Source, target: str | None =
     written = {
         name: [
             F.lit(results.rows_written[name]).cast("bigint").alias("row_count"),
-            F.lit(f"{warehouse.location(name)}/{results.tables[name].folders[0]}").alias("folder"),
+            F.lit(results.folder_of(name)).alias("folder"),
         ]
         for name in (analysis.__name__ for analysis in analyses)
     }

@@ -18,6 +18,7 @@ from ordermart.model import (
     MEASURES,
     ORDER_YEAR,
     SCHEMAS,
+    STAR_TABLES,
     Dimension,
 )
 from ordermart.operators.joins import Lookup, lookup
@@ -33,7 +34,8 @@ from ordermart.plans.load.fact import (
 )
 from ordermart.plans.star import Star
 from ordermart.sources.scratch import Scratch
-from ordermart.sources.tables import Source, open_tables
+from ordermart.sources.tables import Source, Tables, open_tables
+from ordermart.sources.upserts import upsert
 from ordermart.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
@@ -49,35 +51,49 @@ def upsert_fact_from_feed(
     """Insert the feed's new lines into the fact, and replace the lines that it corrects.
 
     The latest usable version of a line wins, and a replaced line keeps its ``sales_key``. Unknown
-    members and days are added first, and unusable messages go to ``unusable_feed_lines``. The first
-    run takes the star from the source; later ones rewrite only the order years that change.
+    members and days are added first, and unusable messages go to ``unusable_feed_lines``. A target
+    without a star gets the source's; after that only the order years that change are rewritten.
 
     Returns every line of the merged fact, marked as inserted, replaced or kept by this run.
     """
-    warehouse, tables = Warehouse(spark, target), open_tables(spark, source)
-    with Scratch(spark) as scratch, warehouse.update() as draft:
-        star = Star(spark, ChainMap(warehouse.release(draft.number - 1), tables))
-        change, set_aside, greatest = run_together(
-            spark,
-            lambda: feed.record_versions(draft, APPLIED, feed.usable(tables[FEED]), scratch),
-            lambda: draft.write(UNUSABLE, feed.unusable(tables[FEED])),
-            lambda: _greatest_keys(star.fact),
-        )
-        lines, fact = scratch.keep(feed.new_versions(change)), with_order_year(star)
-        _extend_dimensions(draft, star, lines, greatest)
-        matched = scratch.keep(
-            _as_fact_rows(lines, draft).join(_replaced_rows(fact, lines), "source_row_id", "left")
-        )
-        draft.write(LAST_MERGE, _with_actions(matched, greatest["sales_key"]))
-        _merge_fact(draft, fact, draft[LAST_MERGE])
-    if set_aside:
-        log.warning("%d messages could not be used; see %s", set_aside, UNUSABLE)
-
-    described = Star(spark, draft).lines("order_date", "customer_id", "product_id", how="left")
+    tables = open_tables(spark, source)
+    with Scratch(spark) as scratch, Warehouse(spark, target).update() as draft:
+        apply_feed(draft, tables[FEED], scratch, tables)
     actions = draft[LAST_MERGE].select("sales_key", "merge_action")
-    shown = "source_row_id", "order_id", "order_date", "customer_id", "product_id", *MEASURES
-    marked = described.join(actions, "sales_key", "left").fillna({"merge_action": "kept"})
-    return marked.select("sales_key", *shown, "merge_action")
+    marked = fact_with_ids(Star(spark, draft)).join(actions, "sales_key", "left")
+    return marked.fillna({"merge_action": "kept"})
+
+
+def apply_feed(draft: Draft, messages: DataFrame, scratch: Scratch, initial: Tables) -> None:
+    """Merge messages into the draft's star. Tables that it lacks are taken from ``initial``."""
+    spark = messages.sparkSession
+    star = Star(spark, {name: ChainMap(draft, initial)[name] for name in STAR_TABLES})
+    change, greatest, _ = run_together(
+        spark,
+        lambda: feed.record_versions(draft, APPLIED, feed.usable(messages), scratch),
+        lambda: _greatest_keys(star.fact),
+        lambda: _set_aside(draft, feed.unusable(messages), scratch),
+    )
+    lines = scratch.keep(feed.new_versions(change))
+    _extend_dimensions(draft, star, lines, greatest)
+
+    fact = with_order_year(star)
+    matched = _as_fact_rows(lines, draft).join(_replaced_rows(fact, lines), "source_row_id", "left")
+    draft.write(LAST_MERGE, _with_actions(scratch.keep(matched), greatest["sales_key"]))
+    _merge_fact(draft, fact, draft[LAST_MERGE])
+
+
+def fact_with_ids(star: Star) -> DataFrame:
+    """Every fact line with its order date and its customer and product ids, null if unknown."""
+    ids = "order_date", "customer_id", "product_id"
+    lines = star.lines(*ids, how="left")
+    return lines.select("sales_key", "source_row_id", "order_id", *ids, *MEASURES)
+
+
+def _set_aside(draft: Draft, unusable: DataFrame, scratch: Scratch) -> None:
+    change = upsert(draft, UNUSABLE, unusable, "feed_id", lambda rows: rows.distinct(), scratch)
+    if change.key_count:
+        log.warning("%d messages could not be used; see %s", change.key_count, UNUSABLE)
 
 
 def _greatest_keys(fact: DataFrame) -> Row:

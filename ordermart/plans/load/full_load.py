@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.concurrency import run_together
-from ordermart.errors import EmptyStagingError
+from ordermart.errors import EmptyStagingError, TooManyRejectsError
 from ordermart.model import CALENDAR, DIMENSIONS, EXPORT, FACT
 from ordermart.plans.load.calendar import calendar_between
 from ordermart.plans.load.dimensions import conflict_tables, dimension_tables
@@ -29,15 +29,21 @@ log = logging.getLogger(__name__)
 
 
 def load_star_schema(
-    spark: SparkSession, source: Source, target: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    run_id: str | None = None,
+    max_rejected_pct: float | None = None,
 ) -> DataFrame:
     """Load the staged export into five dimensions and the fact, and return the loaded lines.
 
-    Lines that cannot be loaded go to the table ``rejected_lines`` with their reasons. A load that
-    fails changes nothing. A ``run_id`` stands for one export: started again under the same id, the
-    load reuses the dimensions that it had finished.
+    Lines that cannot be loaded go to the table ``rejected_lines`` with their reasons. The load
+    fails if they are more than ``max_rejected_pct`` of the export, and a failed load changes
+    nothing. A ``run_id`` stands for one export: started again under the same id, the load reuses
+    the dimensions that it had finished.
     """
-    report = FullLoad(Warehouse(spark, target), run_id).run(open_tables(spark, source)[EXPORT])
+    load = FullLoad(Warehouse(spark, target), run_id)
+    report = load.run(open_tables(spark, source)[EXPORT], max_rejected_pct)
     return Star(spark, report.release).order_lines()
 
 
@@ -70,13 +76,15 @@ class FullLoad:
         self._days_of_valid_lines = days_of_valid_lines
         self._needs_lines = not may_start_empty or FACT in self.draft
 
-    def run(self, staged: DataFrame) -> LoadReport:
+    def run(self, staged: DataFrame, max_rejected_pct: float | None = None) -> LoadReport:
         """Do the steps that no earlier attempt has finished, and publish.
 
         ``staged`` is read several times, so it should be a stored table.
         """
         figures = self._resume(staged) or self.load_dimensions(staged)
         self.load_fact(staged, figures)
+        if max_rejected_pct is not None:
+            _limit_rejects(self.draft, figures, max_rejected_pct)
         release = self.draft.publish()
         _reconcile(release, figures)
         return LoadReport(release, figures)
@@ -119,6 +127,15 @@ class FullLoad:
         return figures
 
 
+def _limit_rejects(draft: Release, figures: StagingFigures, max_pct: float) -> None:
+    (rejected,) = draft[REJECTS].selectExpr("coalesce(sum(copies), 0)").first()
+    if 100 * rejected > max_pct * figures.staged_lines:
+        raise TooManyRejectsError(
+            f"{rejected} of {figures.staged_lines} lines were rejected, which is over {max_pct} %."
+            f" They are listed in {draft.folder_of(REJECTS)}."
+        )
+
+
 def _reconcile(release: Release, figures: StagingFigures) -> None:
     if figures.non_positive_quantity or figures.discount_out_of_range:
         log.warning(

@@ -59,7 +59,7 @@ class _Entry:
         _require_external(release.warehouse.spark, self._table)
         self._base = release.warehouse.location(name)
         if self.stored.folders and not self.stored.partition_by:
-            self._location = f"{self._base}/{self.stored.folders[0]}"
+            self._location = release.folder_of(name)
         else:
             self._location = release.warehouse.folder.make_folder(f"{name}/empty")
 

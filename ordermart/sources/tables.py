@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.errors import MissingTableError
-from ordermart.model import SCHEMAS, ddl
+from ordermart.errors import MissingColumnsError, MissingTableError
+from ordermart.model import EXPORT, SCHEMAS, ddl
 from ordermart.sources.files import Folder
 from ordermart.sources.warehouse import RELEASES, Warehouse
 
@@ -18,7 +18,7 @@ Source = str | Tables
 class ParquetTables(Mapping[str, DataFrame]):
     """The model's tables in a plain folder, each a file or folder called ``<table>.parquet``.
 
-    They are read with their declared schemas; nothing is inferred.
+    They are read with their declared schemas.
     """
 
     def __init__(self, spark: SparkSession, folder: Folder):
@@ -28,10 +28,7 @@ class ParquetTables(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            if name not in self:
-                raise MissingTableError(name, self._folder.path)
-            reader = self._spark.read.schema(ddl(SCHEMAS[name]))
-            self._opened[name] = reader.parquet(f"{self._folder.path}/{name}.parquet")
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
@@ -43,6 +40,21 @@ class ParquetTables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
+    def _open(self, name: str) -> DataFrame:
+        if name not in self:
+            raise MissingTableError(name, self._folder.path)
+        path = f"{self._folder.path}/{name}.parquet"
+        if name == EXPORT:
+            # A declared column that the files lack reads as null, which would reject every line.
+            require_columns(self._spark.read.parquet(path), SCHEMAS[name], path)
+        return self._spark.read.schema(ddl(SCHEMAS[name])).parquet(path)
+
+
+def require_columns(frame: DataFrame, columns: Iterable[str], origin: str) -> None:
+    """Stop with an error that names the columns which a frame lacks."""
+    if missing := [name for name in columns if name not in frame.columns]:
+        raise MissingColumnsError(f"{origin} lacks the columns {', '.join(missing)}.")
+
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
     """The tables in ``source``: a folder of Parquet tables, a warehouse, or frames by name.

@@ -23,6 +23,7 @@ class Change(NamedTuple):
 
     before: DataFrame
     after: DataFrame
+    key_count: int
 
 
 def upsert(
@@ -41,8 +42,9 @@ def upsert(
     """
     shard = F.pmod(F.shiftright(key, _RUN_BITS), F.lit(_SHARDS)).cast("int")
     found = Observation()
-    keys = rows.select(key).distinct().observe(found, F.collect_set(shard).alias("shards"))
-    keys, touched = scratch.keep(keys), set(found.get["shards"])
+    figures = F.collect_set(shard).alias("shards"), F.count("*").alias("keys")
+    keys = scratch.keep(rows.select(key).distinct().observe(found, *figures))
+    touched = set(found.get["shards"])
 
     def stored(how: str) -> DataFrame:
         return draft.read(table, touched).join(keys, key, how)
@@ -52,4 +54,4 @@ def upsert(
     # Rebalancing splits a large shard over many tasks and gives a small one a single file.
     merged = combine(before.unionByName(rows)).withColumn(SHARD, shard).hint("rebalance", SHARD)
     draft.replace_partitions(table, merged.unionByName(stored("left_anti")), touched)
-    return Change(before, stored("left_semi").drop(SHARD))
+    return Change(before, stored("left_semi").drop(SHARD), found.get["keys"])

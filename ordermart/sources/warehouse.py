@@ -84,6 +84,11 @@ class Release(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.tables)
 
+    def folder_of(self, name: str) -> str:
+        """The Parquet folder of a table that was written without partitions."""
+        (folder,) = self.tables[name].folders
+        return f"{self.warehouse.location(name)}/{folder}"
+
     def read(self, name: str, partitions: Partitions | None = None) -> DataFrame:
         """A table, or only some of its partitions without so much as listing the others."""
         if name not in self.tables:

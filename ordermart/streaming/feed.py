@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from ordermart.functions import rules
 from ordermart.functions.dates import start_of_hour
 from ordermart.functions.measures import line_count, total_profit, total_sales
-from ordermart.model import CUSTOMER, FEED, LINE_COLUMNS, VERSION_ORDER
+from ordermart.model import CUSTOMER, FACT, FEED, LINE_COLUMNS, VERSION_ORDER
 from ordermart.operators.joins import flag, lookup
 from ordermart.operators.reshape import add_up, latest_per, union_all
+from ordermart.plans.incremental.fact import apply_feed, fact_with_ids
 from ordermart.plans.incremental.feed import IS_INCOMPLETE, record_versions
+from ordermart.plans.star import Star
 from ordermart.sources.scratch import Scratch
 from ordermart.sources.tables import Source, open_stream, open_tables
 from ordermart.sources.upserts import upsert
@@ -87,6 +89,27 @@ def stream_hourly_rule_checks(
     return fold_batches(feed, count, Warehouse(spark, target), HOURLY_CHECKS, every)
 
 
+def stream_fact_from_feed(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Keep the star itself current, by applying each batch as ``upsert_fact_from_feed`` would.
+
+    A batch rewrites the order years that it touches, so batches should be few and large. Returns
+    every line of the merged fact.
+    """
+
+    def merge(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
+        apply_feed(draft, batch, scratch, open_tables(batch.sparkSession, source))
+
+    warehouse = Warehouse(spark, target)
+    fold_batches(open_stream(spark, source, FEED, files_per_batch), merge, warehouse, FACT, every)
+    return fact_with_ids(Star(spark, warehouse.current()))
+
+
 def upsert_current_lines(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:
     """Fold one batch into the current lines."""
 

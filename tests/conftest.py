@@ -25,7 +25,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = get_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = get_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

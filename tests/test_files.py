@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from xml.sax.saxutils import escape
@@ -11,8 +11,9 @@ from zipfile import ZipFile
 import pytest
 
 from ordermart import jobs
-from ordermart.errors import EmptyStagingError
+from ordermart.errors import EmptyStagingError, MissingColumnsError
 from ordermart.model import CSV_LINES, EXPORT
+from ordermart.plans.staging.frames import as_export
 from ordermart.plans.star import Star
 from ordermart.sources.csv_files import read_csv_lines
 from ordermart.sources.workbooks import read_workbook_lines
@@ -123,3 +124,20 @@ def test_the_first_sheet_is_read_unless_another_is_named(spark, tmp_path):
     write_workbook(tmp_path / "a.xlsx", {"Notes": [["Hello", None, 1]], "Orders": [["Row ID"]]})
     lines = read_workbook_lines(spark, str(tmp_path))
     assert rows_of(lines, "line_no", "line_text") == [(1, '"Hello","","1"')]
+
+
+def test_a_typed_frame_is_staged_as_readable_text(spark):
+    typed = {"order_date": datetime(2016, 3, 1, 9), "ship_date": date(2016, 3, 4), "quantity": 2.0}
+    typed |= {"row_id": "7", "sales_amount": 1e7, "discount": Decimal("0.2"), "profit": 5e-05}
+    delivered = spark.createDataFrame([(*(line(0) | typed).values(), 1)], [*HEADER.split(","), "X"])
+    expected = line(7, sales_amount="10000000", discount="0.2000", profit="0.0001")
+    assert as_export(delivered).first().asDict() == expected
+    with pytest.raises(MissingColumnsError, match="lacks the columns City, Sales"):
+        as_export(delivered.drop("Sales", "City"))
+
+
+def test_an_export_without_a_column_is_not_loaded(spark, awkward, tmp_path):
+    export = spark.read.parquet(f"{awkward}/{EXPORT}.parquet")
+    export.drop("segment").write.parquet(f"{tmp_path}/{EXPORT}.parquet")
+    with pytest.raises(MissingColumnsError, match="segment"):
+        jobs.load_star_schema(spark, str(tmp_path))

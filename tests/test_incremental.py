@@ -54,8 +54,8 @@ def test_an_upsert_keeps_all_keys_and_can_be_repeated(spark, awkward, warehouse)
 
 def test_upserts_in_parts_end_like_one(spark, source, awkward, target):
     merged = apply_feed_in_parts(jobs.upsert_fact_from_feed, spark, source, target)
-    sql = f"SELECT * EXCLUDE (merge_action) FROM ({expected_sql('merged_fact')})"
-    assert_matches_sql(merged.drop("sales_key", "merge_action"), awkward, sql)
+    lines = merged.drop("sales_key", "merge_action")
+    assert_matches_sql(lines, awkward, expected_sql("current_fact"))
 
 
 def test_an_upsert_rewrites_only_the_years_that_change(spark, source, warehouse):

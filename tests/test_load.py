@@ -6,9 +6,10 @@ import logging
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 
 from ordermart import jobs
-from ordermart.errors import EmptyStagingError, IntegrityError
+from ordermart.errors import EmptyStagingError, IntegrityError, TooManyRejectsError
 from ordermart.model import CUSTOMER, DIMENSIONS, EXPORT, FACT, LINE_COLUMNS, STAR_TABLES
 from ordermart.plans.load import full_load
 from ordermart.plans.load.full_load import FullLoad
@@ -112,6 +113,27 @@ def test_only_a_complete_load_replaces_the_star(spark, source, warehouse, failin
     assert warehouse.current().tables == before
 
 
+def test_too_many_rejects_keep_a_load_from_being_published(spark, source, warehouse):
+    folder = source(order_export=[line(1), line(2), *[line(3, quantity="x")] * 2])
+    with pytest.raises(TooManyRejectsError, match="2 of 4 lines"):
+        jobs.load_star_schema(spark, folder, warehouse.root, max_rejected_pct=49.9)
+    assert warehouse.current().number == 0
+    assert jobs.load_star_schema(spark, folder, warehouse.root, max_rejected_pct=50).count() == 2
+
+
+def test_tasks_that_die_after_their_last_row_change_nothing(spark, source, warehouse, loaded):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made to fail")
+
+    staged = open_tables(spark, source(order_export=MIXED))[EXPORT]
+    report = FullLoad(warehouse).run(staged.mapInArrow(die_once, staged.schema))
+    assert report.figures == loaded.figures
+    assert report.release.rows_written == loaded.release.rows_written
+    assert contents_of(report.release) == contents_of(loaded.release)
+
+
 def test_a_restart_reuses_the_dimensions_and_ends_like_an_unbroken_load(
     spark, source, warehouse, loaded, failing_fact, monkeypatch
 ):
