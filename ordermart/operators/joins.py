@@ -13,10 +13,13 @@ from ordermart.session import broadcast_limit, estimated_bytes, shuffle_partitio
 
 # Keys are counted in this many hash buckets, which bounds the count whatever the number of keys.
 _KEY_BUCKETS = 1 << 16
-# No key with a smaller share of the rows is salted; adaptive execution evens out such mild skew.
-_LEAST_HOT_SHARE = 0.001
 # Salts are hashed to tasks, so they spread evenly only if each is a small part of a task's load.
 _SALTS_PER_TASK = 8
+# Salting aims at no finer a spread than over this many tasks, so that it adds only about an eighth
+# to the table. Adaptive execution splits what skew is left on a larger cluster.
+_MOST_SALTED_TASKS = 1_000
+# The most bytes of a table, as stored, that one task of a shuffled join holds in a hash table.
+_MOST_HASHED_BYTES = 8 << 20
 
 
 @dataclass(frozen=True, eq=False)
@@ -65,12 +68,12 @@ def _bucket(join: Lookup) -> Column:
 
 def _count_salts(rows: DataFrame, joins: Sequence[Lookup]) -> dict[Lookup, dict[int, int]]:
     """Per join, the buckets with more than half a task's fair share, and the salts each needs."""
-    tasks = shuffle_partitions(rows.sparkSession)
+    tasks = min(shuffle_partitions(rows.sparkSession), _MOST_SALTED_TASKS)
     buckets = rows.select(F.posexplode(F.array(*map(_bucket, joins))).alias("join", "bucket"))
     share = F.col("count") / F.sum("count").over(Window.partitionBy("join"))
     shares = buckets.groupBy("join", "bucket").count().withColumn("share", share)
-    # Shares add up to 1, so at most a thousand buckets per join are collected.
-    hot = shares.where(F.col("share") > max(0.5 / tasks, _LEAST_HOT_SHARE)).collect()
+    # Shares add up to 1, so fewer than two buckets per task and join are collected.
+    hot = shares.where(F.col("share") > 0.5 / tasks).collect()
     salts: dict[Lookup, dict[int, int]] = {}
     for row in hot:
         needed = math.ceil(_SALTS_PER_TASK * row.share * tasks)
@@ -81,7 +84,8 @@ def _count_salts(rows: DataFrame, joins: Sequence[Lookup]) -> dict[Lookup, dict[
 def _shuffled_join(rows: DataFrame, join: Lookup, salts: dict[int, int] | None) -> DataFrame:
     spark, table = rows.sparkSession, join.table
     # If a task's part of the table is small enough to hash, the rows need not be sorted.
-    if estimated_bytes(table) <= broadcast_limit(spark) * shuffle_partitions(spark):
+    part = estimated_bytes(table) // shuffle_partitions(spark)
+    if part <= min(broadcast_limit(spark), _MOST_HASHED_BYTES):
         table = table.hint("shuffle_hash")
     if not salts:
         return rows.join(table, list(join.on), join.how)

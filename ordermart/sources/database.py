@@ -24,6 +24,7 @@ from ordermart.sources.scratch import new_folder
 log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.ordermart.jdbc.url"
+LOGIN_SETTINGS = {"user": "spark.ordermart.jdbc.user", "password": "spark.ordermart.jdbc.password"}
 
 _ROWS_PER_BATCH = 10_000
 _ATTEMPTS = 3
@@ -132,7 +133,8 @@ def open_database(spark: SparkSession, url: str | None = None) -> Iterator[Datab
     """
     url = url or spark.conf.get(URL_SETTING, None)
     if url:
-        yield Database(spark, url)
+        login = {name: spark.conf.get(setting, None) for name, setting in LOGIN_SETTINGS.items()}
+        yield Database(spark, url, {name: value for name, value in login.items() if value})
         return
     if not is_local(spark):
         raise ConfigurationError(f"Set {URL_SETTING} to a database that all executors can reach.")
