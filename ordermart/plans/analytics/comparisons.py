@@ -13,7 +13,7 @@ TOP_N = 10
 
 
 def top_list(totals: DataFrame, top_n: int, *order: Column | str) -> DataFrame:
-    """The first ``top_n`` rows in an order. Each task keeps that many, so nothing is sorted whole."""
+    """The first ``top_n`` rows in an order. No task passes on more than that many."""
     if top_n < 1:
         raise ReportArgumentError(f"top_n must be at least 1, but is {top_n}.")
     return totals.orderBy(*order).limit(top_n)

@@ -33,7 +33,7 @@ def load_star_from_files(
     """Check the files' headers, load the lines of the accepted ones, and report the totals.
 
     Fields are bound by header name, so columns may come in any order. The star is published
-    together with the staging table, ``malformed_lines``, ``rejected_lines`` and ``delivered_files``,
+    with the staging table, ``malformed_lines``, ``rejected_lines`` and ``delivered_files``,
     which names the columns that each refused file lacks. The calendar spans the valid lines.
     """
     lines = open_tables(spark, source)[CSV_LINES]

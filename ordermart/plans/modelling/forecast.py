@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.measures import TOTAL, line_count, total_sales
@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 
 FORECAST = "sales_forecast"
 
+_MONTH = ("year_number", "month_number")
 # The weight of a year relative to the year after it.
 _MEMORY = 0.8
 # A category with this many lines is trusted as much as all categories together.
@@ -38,28 +39,18 @@ def monthly_sales_forecast(
     The result is stored as ``sales_forecast``. Its error is logged and noted in the release,
     beside that of simply repeating the year before.
     """
-    star, month = Star(spark, source), ("year_number", "month_number")
-    by_product = star.lines(*month).groupBy("product_key", *month).agg(total_sales(), line_count())
+    star = Star(spark, source)
+    by_product = star.lines(*_MONTH).groupBy("product_key", *_MONTH)
+    totals = star.roll_up(by_product.agg(total_sales(), line_count()), ["category", *_MONTH])
     with Scratch(spark) as scratch, Warehouse(spark, target).update() as draft:
-        monthly = scratch.keep(star.roll_up(by_product, ["category", *month]))
+        monthly = scratch.keep(totals)
         (latest,) = monthly.agg(F.coalesce(F.max("year_number"), F.lit(0))).first()
-
-        def sold_in(year: int, name: str) -> Column:
-            return F.sum(F.when(F.col("year_number") == year, F.col("total_sales"))).alias(name)
-
-        sold = monthly.groupBy("category", "month_number").agg(
-            sold_in(latest, "actual_sales"), sold_in(latest - 1, "prior_year_sales")
-        )
-        amounts = (F.coalesce(name, F.lit(0)).cast(TOTAL).alias(name) for name in sold.columns[2:])
-        compared = forecast_year(monthly, latest).join(sold, ["category", "month_number"], "left")
-        errors = Observation()
-        result = compared.select("category", *month, *amounts, "forecast_sales").observe(
-            errors,
-            F.expr("sum(abs(forecast_sales - actual_sales)) AS forecast_error"),
-            F.expr("sum(abs(double(prior_year_sales - actual_sales))) AS prior_year_error"),
+        draft.write(FORECAST, _beside_sales(forecast_year(monthly, latest), monthly, latest))
+        errors = draft[FORECAST].selectExpr(
+            "sum(abs(forecast_sales - actual_sales)) AS forecast_error",
+            "sum(abs(double(prior_year_sales - actual_sales))) AS prior_year_error",
         )
-        draft.write(FORECAST, result)
-        draft.notes.update(errors.get)
+        draft.notes.update(errors.first().asDict())
     log.info("forecast off by %(forecast_error)s, prior year by %(prior_year_error)s", draft.notes)
     return draft[FORECAST]
 
@@ -69,40 +60,64 @@ def forecast_year(monthly: DataFrame, year: int) -> DataFrame:
     history = monthly.where(F.col("year_number") < year).selectExpr(
         "*", "double(total_sales) AS sales", "year_number * 12 + month_number AS period"
     )
-    months = F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month_number")
+    own = _own_forecasts(history, year)
+    by_common_season = F.sum("own").over(Window.partitionBy("category")) * F.col("share")
+    return own.join(_common_season(own), "month_number").select(
+        "category",
+        F.lit(year).alias("year_number"),
+        "month_number",
+        _blend(F.col("own"), by_common_season).alias("forecast_sales"),
+    )
+
+
+def _beside_sales(forecast: DataFrame, monthly: DataFrame, year: int) -> DataFrame:
+    """Add what was sold in each month of the year, and of the year before; 0 without lines."""
+    years = {"actual_sales": year, "prior_year_sales": year - 1}
+    sums = (
+        F.sum(F.when(F.col("year_number") == number, F.col("total_sales"))).alias(name)
+        for name, number in years.items()
+    )
+    sold = monthly.groupBy("category", "month_number").agg(*sums)
+    amounts = (F.coalesce(name, F.lit(0)).cast(TOTAL).alias(name) for name in years)
+    compared = forecast.join(sold, ["category", "month_number"], "left")
+    return compared.select("category", *_MONTH, *amounts, "forecast_sales")
+
+
+def _own_forecasts(history: DataFrame, year: int) -> DataFrame:
+    """Per category and month, the forecast ``own`` from that month's sales in earlier years.
+
+    It is their weighted sum, divided by the sum that a month would show which grows to sales of 1.
+    """
     memory = F.pow(F.lit(_MEMORY), year - F.col("year_number"))
     remembered = history.groupBy("category", "month_number").agg(
         F.sum(memory * F.col("sales")).alias("remembered")
     )
     # A month without lines counts as no sales only if other categories did trade in it, and this
     # one had already started. So a short first year is not taken for a bad one.
-    trading = history.groupBy("month_number").agg(F.sort_array(F.collect_set("year_number")))
-    exposure = F.expr(
-        "aggregate(filter(years, y -> y * 12 + month_number >= first_period), 0D,"
-        f" (sum, y) -> sum + pow({_MEMORY} / growth, {year} - y))"
+    trading = history.groupBy("month_number").agg(
+        F.sort_array(F.collect_set("year_number")).alias("years")
     )
-    own = (
+    counted = F.filter("years", lambda past: past * 12 + F.col("month_number") >= F.col("start"))
+    weight = _MEMORY / F.col("growth")
+    unit_sum = F.aggregate(counted, F.lit(0.0), lambda total, past: total + weight ** (year - past))
+    return (
         _categories(history)
-        .select("*", months)
-        .join(trading.toDF("month_number", "years"), "month_number", "left")
+        .withColumn("month_number", F.explode(F.sequence(F.lit(1), F.lit(12))))
+        .join(trading, "month_number", "left")
         .join(remembered, ["category", "month_number"], "left")
-        .withColumn("own", F.coalesce(F.try_divide("remembered", exposure), F.lit(0.0)))
+        .withColumn("own", F.coalesce(F.try_divide("remembered", unit_sum), F.lit(0.0)))
     )
 
+
+def _common_season(own: DataFrame) -> DataFrame:
+    """The ``share`` of each of the twelve months in the forecasts of all categories."""
     size = F.sum(F.abs("own"))
     share = F.try_divide(size, F.sum(size).over(Window.partitionBy()))
-    season = own.groupBy("month_number").agg(F.coalesce(share, F.lit(0.0)).alias("share"))
-    pooled = F.sum("own").over(Window.partitionBy("category")) * F.col("share")
-    return own.join(season, "month_number").select(
-        "category",
-        F.lit(year).alias("year_number"),
-        "month_number",
-        _blend(F.col("own"), pooled).alias("forecast_sales"),
-    )
+    return own.groupBy("month_number").agg(F.coalesce(share, F.lit(0.0)).alias("share"))
 
 
 def _categories(history: DataFrame) -> DataFrame:
-    """Per category: its first month, the ``trust`` in its own figures and its yearly ``growth``."""
+    """Per category: its ``start``, the ``trust`` in its own figures and its yearly ``growth``."""
     same_month = Window.partitionBy("category", "month_number").orderBy("year_number")
     year_before = F.sum("sales").over(same_month.rangeBetween(-1, -1))
     lines = F.sum("line_count")
@@ -110,7 +125,7 @@ def _categories(history: DataFrame) -> DataFrame:
         history.withColumn("year_before", year_before)
         .groupBy("category")
         .agg(
-            F.min("period").alias("first_period"),
+            F.min("period").alias("start"),
             (lines / (lines + _LINES_FOR_HALF_TRUST)).alias("trust"),
             F.sum(F.when(F.isnotnull("year_before"), F.col("sales"))).alias("later"),
             F.sum("year_before").alias("earlier"),

@@ -17,7 +17,9 @@ def as_export(delivered: DataFrame) -> DataFrame:
     """
     require_columns(delivered, SOURCE_HEADERS.values(), "The delivery")
     kinds = dict(delivered.dtypes)
-    texts = {name: _as_text(F.col(header), kinds[header]) for name, header in SOURCE_HEADERS.items()}
+    texts = {
+        name: _as_text(F.col(header), kinds[header]) for name, header in SOURCE_HEADERS.items()
+    }
     texts["row_id"] = read_number(texts["row_id"], "bigint")
     return delivered.select(*(text.alias(name) for name, text in texts.items()))
 

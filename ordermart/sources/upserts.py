@@ -16,6 +16,8 @@ SHARD = "shard"
 # shares a shard, and a batch touches few. Dealing the runs out in turn bounds the number of shards.
 _RUN_BITS = 22
 _SHARDS = 256
+# A task writes one file for each shard that it has rows of.
+_MOST_FILES_PER_TASK = 16
 
 
 class Change(NamedTuple):
@@ -51,7 +53,9 @@ def upsert(
 
     draft.declare(table, {**dict(rows.dtypes), SHARD: "int"}, SHARD)
     before = stored("left_semi").drop(SHARD)
-    # Rebalancing splits a large shard over many tasks and gives a small one a single file.
-    merged = combine(before.unionByName(rows)).withColumn(SHARD, shard).hint("rebalance", SHARD)
+    merged = combine(before.unionByName(rows)).withColumn(SHARD, shard)
+    if len(touched) > _MOST_FILES_PER_TASK:
+        # Rebalancing splits a large shard over many tasks and gives a small one a single file.
+        merged = merged.hint("rebalance", SHARD)
     draft.replace_partitions(table, merged.unionByName(stored("left_anti")), touched)
     return Change(before, stored("left_semi").drop(SHARD), found.get["keys"])

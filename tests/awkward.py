@@ -1,4 +1,4 @@
-"""A small mart in which edge cases are the rule. Everything is made up, much of it broken on purpose.
+"""A small mart in which edge cases are the rule. All is made up, and much is broken on purpose.
 
 Few distinct values make ties and repeats common, a third of the lines share one customer, and the
 calendar's keys say nothing about their days.
@@ -13,10 +13,11 @@ from ordermart.model import CUSTOMER, DIMENSIONS, LINE_COLUMNS, LOCATION, PRODUC
 from tests.building import HEADER, calendar_day, csv_file, csv_text, fact_row, line, member, message
 
 _NAMES = ["Åsa", "åsa", "Åsa", "Åsa ", " Åsa", "", "Zed", 'Say "hi", all', "\U0001f600", "～"]
+_AROUND_THE_LIMIT = ["99999999.99994", "99999999.99995"]
 _ODD_VALUES = {
     "order_date": [" 3/7/2016 ", "2016-2-3", "2015-02-29", "0000-01-01", "2016", "", "13/1/2016"],
     "ship_date": ["02/29/2016", "2011-12-30", "2016-03-04T00:00", "2016-03-04\n", "1/1/16"],
-    "sales_amount": ["+.5", "7.", " 0 ", "-1", "99999999.99994", "99999999.99995", "1e2", "1,2", "."],
+    "sales_amount": ["+.5", "7.", " 0 ", "-1", *_AROUND_THE_LIMIT, "1e2", "1,2", "."],
     "quantity": ["+3", "0", "-1", "2147483647", "2147483648", "3.0", "٣", " 007 ", "\t1"],
     "discount": ["1", "1.00004", "1.00005", "-0.00004", "-0.00005", "9.99995", "20%", "NaN"],
     "profit": ["-99999999.9999", "0.123456789012345678901234567890123456789012", "$1", "--1"],
@@ -65,10 +66,12 @@ def _dimensions(random: Random) -> dict[str, list[dict]]:
             member(LOCATION, n, city=city, state=state) for n, (city, state) in enumerate(places)
         ],
         SHIP_MODE.table: [
-            member(SHIP_MODE, n, ship_mode=mode) for n, mode in enumerate(["Ground", "GROUND", "Air"])
+            member(SHIP_MODE, n, ship_mode=mode)
+            for n, mode in enumerate(["Ground", "GROUND", "Air"])
         ],
         "dim_date": [
-            calendar_day(day, date_key=(7 * n) % 17) for n, day in enumerate([*_DAYS, date(2017, 1, 2)])
+            calendar_day(day, date_key=(7 * n) % 17)
+            for n, day in enumerate([*_DAYS, date(2017, 1, 2)])
         ],
     }
 

@@ -126,14 +126,16 @@ def csv_file(name: str, *texts: str, first_line: int = 1) -> list[dict]:
 
 
 def append_file(folder: str | Path, table: str, rows: Iterable[dict]) -> None:
-    """Add one Parquet file to a table."""
+    """Add one Parquet file to a table, so that a running stream sees it whole or not at all."""
     rows, path = list(rows), Path(folder) / f"{table}.parquet"
     columns = {
         name: pa.array([_typed(row[name], kind) for row in rows], _ARROW_TYPES[kind])
         for name, kind in SCHEMAS[table].items()
     }
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.table(columns), path / f"part-{len(list(path.iterdir())):03d}.parquet")
+    name, hidden = f"part-{len(list(path.iterdir())):03d}.parquet", path / "_unfinished"
+    pq.write_table(pa.table(columns), hidden)
+    hidden.rename(path / name)
 
 
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:

@@ -48,7 +48,8 @@ def test_quartiles_are_within_one_percent_of_their_ranks(spark, any_tables):
     assert sorted(row[:2] for row in found) == sorted(groups)
     for row in found:
         values = groups[row[:2]]
-        assert (row.value_count, row.min_value, row.max_value) == (len(values), values[0], values[-1])
+        assert row.value_count == len(values)
+        assert (row.min_value, row.max_value) == (values[0], values[-1])
         assert row.p25 <= row.p50 <= row.p75
         for name, share in QUARTILES.items():
             below, up_to = bisect_left(values, row[name]), bisect_right(values, row[name])

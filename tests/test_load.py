@@ -21,7 +21,7 @@ from tests.comparing import contents_of, files_of, rows_of
 LOADABLE = [
     line(1),
     line(2, sales_amount="0", discount="1", ship_date="2016-02-27"),
-    line(3, product_name="Round Cable", order_date="12/31/2015"),
+    line(3, product_name="Coiled Cable", order_date="12/31/2015"),
     line(4),
     line(5),
 ]
@@ -175,8 +175,9 @@ def test_a_dimension_gets_dense_keys(spark, sample, dimension, caplog):
 
 def test_the_calendar_can_span_all_years(spark, source):
     folder = source(order_export=[line(1, order_date="0001-01-01", ship_date="12/31/9999")])
-    days = jobs.load_dim_date(spark, folder).selectExpr("count(*)", "min(date_key)", "max(date_key)")
-    assert tuple(days.first()) == (date.max.toordinal(), 1_01_01, 9999_12_31)
+    days = jobs.load_dim_date(spark, folder)
+    extent = days.selectExpr("count(*)", "min(date_key)", "max(date_key)")
+    assert tuple(extent.first()) == (date.max.toordinal(), 1_01_01, 9999_12_31)
 
 
 def test_ignoring_case_merges_spellings_into_the_usual_one(spark, source):

@@ -76,7 +76,8 @@ def test_the_classifier_beats_both_baselines(spark, each_size, warehouse):
 def test_held_out_profits_change_no_probability_of_the_saved_model(spark, sample, warehouse):
     columns = "sales_key", "loss_probability"
     expected = rows_of(jobs.loss_line_classifier(spark, sample), *columns)
-    jobs.loss_line_classifier(spark, with_other_latest_year(spark, sample, "profit"), warehouse.root)
+    changed = with_other_latest_year(spark, sample, "profit")
+    jobs.loss_line_classifier(spark, changed, warehouse.root)
     lines = Star(spark, sample).lines("year_number", "category", "sub_category")
     scored = score(saved_model(warehouse), lines.where("year_number = 2016"))
     assert rows_of(scored, *columns) == expected

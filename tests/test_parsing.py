@@ -19,9 +19,8 @@ from ordermart.functions.parsing import folded, read_date, read_number
 from tests.building import calendar_day
 
 few_examples = settings(max_examples=5, deadline=None, derandomize=True, database=None)
-padding = st.text(" ", max_size=2)
-numerals = st.tuples(padding, st.from_regex(r"[+-]?[0-9]{0,11}\.?[0-9]{0,7}", fullmatch=True), padding)
-numeral_like = numerals.map("".join) | st.text("0123456789+-., eE\t", max_size=8)
+numerals = st.from_regex(r" {0,2}[+-]?[0-9]{0,11}\.?[0-9]{0,7} {0,2}", fullmatch=True)
+numeral_like = numerals | st.text("0123456789+-., eE\t", max_size=8)
 
 
 def evaluate(spark, expression, texts: list[str | None]) -> list:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from itertools import count
 
@@ -58,10 +60,36 @@ def test_a_correction_takes_back_what_the_earlier_version_added(spark, source, t
     days = jobs.stream_daily_category_sales(spark, folder, target)
     assert rows_of(days) == [(first, "Technology", 3, 300, 20)]
 
+    moved, emptied = message(8, 1, order_date=second), message(9, 3, category=None)
     late = message(1, 2, profit="99")
-    append_file(folder, FEED, [message(8, 1, order_date=second), message(9, 3, category=None), late])
+    append_file(folder, FEED, [moved, emptied, late])
     days = jobs.stream_daily_category_sales(spark, folder, target)
-    assert rows_of(days) == [(first, "Technology", 1, 100, None), (second, "Technology", 1, 100, 10)]
+    assert rows_of(days) == [
+        (first, "Technology", 1, 100, None),
+        (second, "Technology", 1, 100, 10),
+    ]
+
+
+def test_with_an_interval_a_stream_follows_new_files_until_it_is_stopped(spark, source, warehouse):
+    def wait_for_release(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while warehouse.current().number < number:
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+
+    folder = source(order_feed=[message(1, 1)])
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(
+            jobs.stream_daily_category_sales, spark, folder, warehouse.root, every="1 second"
+        )
+        try:
+            wait_for_release(1)
+            append_file(folder, FEED, [message(2, 2)])
+            wait_for_release(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(job.result(), "line_count") == [(2,)]
 
 
 def test_validation_resumes_without_repeating_rows(spark, source, target):
@@ -78,6 +106,7 @@ def test_validation_resumes_without_repeating_rows(spark, source, target):
 def test_the_quarantine_holds_lines_unchanged(spark, source, target):
     bad = line(2, quantity="3.5", profit=None, postal_code=" 0 ")
     jobs.stream_validate_export(spark, source(order_export=[line(1), bad]), target)
-    assert rows_of(spark.read.parquet(f"{target}/quarantine")) == [(*bad.values(), "quantity,profit")]
+    quarantined = spark.read.parquet(f"{target}/quarantine")
+    assert rows_of(quarantined) == [(*bad.values(), "quantity,profit")]
     clean = spark.read.parquet(f"{target}/clean_lines")
     assert rows_of(clean, "row_id", "order_date", "quantity") == [(1, date(2016, 3, 1), 2)]
