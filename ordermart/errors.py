@@ -33,7 +33,7 @@ class TooManyRejectsError(OrderMartError):
 
 
 class IntegrityError(OrderMartError):
-    """What was written does not add up, so it was not published."""
+    """The tables would not fit together, so nothing was published."""
 
 
 class ConcurrentUpdateError(OrderMartError):

@@ -138,6 +138,8 @@ FEED = "order_feed"
 FACT = "fact_sales"
 CALENDAR = "dim_date"
 STAR_TABLES = (*(dimension.table for dimension in DIMENSIONS), CALENDAR, FACT)
+# The latest version of each line that the feed has brought into the fact since its last full load.
+APPLIED_FEED = "applied_feed_lines"
 
 ORDER_DAY = Link("order_date_key", CALENDAR, "date_key")
 SHIP_DAY = Link("ship_date_key", CALENDAR, "date_key")

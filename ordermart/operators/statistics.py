@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.measures import WHOLE, centred_product, ratio
-from ordermart.sources.scratch import materialize
+from ordermart.sources.scratch import Scratch, materialize
 
 # Values have three digits of 16 bits, so no histogram has more than 65,536 rows.
 _DIGIT_BITS = 16
@@ -28,8 +28,9 @@ def describe_exactly(rows: DataFrame, quantiles: Mapping[str, float]) -> DataFra
     linearly between neighbours.
     """
     values = rows.unpivot([], rows.columns, "name", "value").dropna()
-    counts = materialize(values.groupBy("name", "value").count())
-    return _moments(counts).join(_quantiles(counts, quantiles), "name")
+    with Scratch(rows.sparkSession) as scratch:
+        counts = scratch.keep(values.groupBy("name", "value").count())
+        return materialize(_moments(counts).join(_quantiles(counts, quantiles), "name"))
 
 
 def _moments(counts: DataFrame) -> DataFrame:

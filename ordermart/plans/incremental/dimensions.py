@@ -32,7 +32,8 @@ _DATE_KEY_SPAN = 100_000_000
 def merge_dim_customer(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Add the feed's new customers, and overwrite names and segments with the latest it has seen.
 
-    Returns the merged dimension, each member marked as inserted, updated or kept.
+    The dimension does not record when a member last changed, so merge feeds in their order. Returns
+    the merged dimension, each member marked as inserted, updated or kept.
     """
     return _merge_dimension(spark, source, target, CUSTOMER)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermart.concurrency import run_together
 from ordermart.model import (
+    APPLIED_FEED,
     CALENDAR,
     DIMENSIONS,
     FACT,
@@ -40,7 +41,6 @@ from ordermart.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
-APPLIED = "applied_feed_lines"
 UNUSABLE = "unusable_feed_lines"
 LAST_MERGE = "last_merged_lines"
 
@@ -70,17 +70,19 @@ def apply_feed(draft: Draft, messages: DataFrame, scratch: Scratch, initial: Tab
     star = Star(spark, {name: ChainMap(draft, initial)[name] for name in STAR_TABLES})
     change, greatest, _ = run_together(
         spark,
-        lambda: feed.record_versions(draft, APPLIED, feed.usable(messages), scratch),
+        lambda: feed.record_versions(draft, APPLIED_FEED, feed.usable(messages), scratch),
         lambda: _greatest_keys(star.fact),
         lambda: _set_aside(draft, feed.unusable(messages), scratch),
     )
-    lines = scratch.keep(feed.new_versions(change))
-    _extend_dimensions(draft, star, lines, greatest)
-
-    fact = with_order_year(star)
-    matched = _as_fact_rows(lines, draft).join(_replaced_rows(fact, lines), "source_row_id", "left")
-    draft.write(LAST_MERGE, _with_actions(scratch.keep(matched), greatest["sales_key"]))
-    _merge_fact(draft, fact, draft[LAST_MERGE])
+    lines, fact = scratch.keep(feed.new_versions(change)), with_order_year(star)
+    replaced, _ = run_together(
+        spark,
+        lambda: scratch.keep(_replaced_rows(fact, lines)),
+        lambda: _extend_dimensions(draft, star, lines, greatest),
+    )
+    matched = scratch.keep(_as_fact_rows(lines, draft).join(replaced, "source_row_id", "left"))
+    draft.write(LAST_MERGE, _with_actions(matched, greatest["sales_key"]))
+    _merge_fact(draft, fact, draft[LAST_MERGE], replaced)
 
 
 def fact_with_ids(star: Star) -> DataFrame:
@@ -141,15 +143,15 @@ def _with_actions(matched: DataFrame, greatest_key: int) -> DataFrame:
     )
 
 
-def _merge_fact(draft: Draft, fact: DataFrame, changes: DataFrame) -> None:
+def _merge_fact(draft: Draft, fact: DataFrame, changes: DataFrame, replaced: DataFrame) -> None:
     def merged(stored: DataFrame) -> DataFrame:
-        kept = stored.join(changes, "sales_key", "left_anti")
+        kept = stored.join(replaced, "sales_key", "left_anti")
         return kept.unionByName(changes.select(*stored.columns))
 
     if FACT not in draft:
         write_fact(draft, merged(fact))
         return
     # A corrected order date can move a line out of one year and into another.
-    left = changes.where("merge_action = 'replaced'").select("former_year")
-    years = {year for (year,) in changes.select(ORDER_YEAR).union(left).distinct().collect()}
+    affected = changes.select(ORDER_YEAR).union(replaced.select("former_year")).distinct()
+    years = {year for (year,) in affected.collect()}
     draft.replace_partitions(FACT, merged(draft.read(FACT, years)), years, FACT_ORDER)

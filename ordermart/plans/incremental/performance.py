@@ -1,4 +1,9 @@
-"""Keep a stored table of monthly totals in step with the feed."""
+"""Keep a stored table of monthly totals in step with the feed.
+
+Sums move by the difference between a line's new and old version. Order counts do not, since an
+order stays in a group for as long as any of its lines does. But only an order with a changed line
+can enter or leave a group, so those orders are counted again, and no month is summed anew.
+"""
 
 from __future__ import annotations
 
@@ -8,13 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.measures import order_count, total_profit, total_quantity, total_sales
-from ordermart.model import FEED, VERSION_ORDER
+from ordermart.model import FEED, ORDER_DAY, PRODUCT, VERSION_ORDER
+from ordermart.operators.joins import Lookup, lookup
+from ordermart.operators.reshape import add_up
 from ordermart.plans.incremental import feed
 from ordermart.plans.star import Star
-from ordermart.session import shuffle_partitions
 from ordermart.sources.scratch import Scratch
 from ordermart.sources.tables import Source
-from ordermart.sources.upserts import Change
 from ordermart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,8 +30,9 @@ CORRECTIONS = "monthly_performance_corrections"
 PERIOD = "period"
 
 _GRAIN = ("sales_year", "sales_month", "category", "sub_category")
+_AMOUNTS = ("quantity", "sales_amount", "profit")
 # All that the totals depend on in a line.
-_LINE = ("row_id", *_GRAIN, "order_id", "quantity", "sales_amount", "profit")
+_LINE = ("row_id", *_GRAIN, "order_id", *_AMOUNTS)
 
 
 def refresh_sales_performance(
@@ -35,57 +41,89 @@ def refresh_sales_performance(
     """Apply the feed to the table ``monthly_performance``, rewriting only the months it affects.
 
     The first run builds the table from the source's star, which later runs expect to be the same.
-    Order counts cannot be adjusted by differences, so an affected month is summed anew from the
-    star's lines and all corrections so far. The result equals a full recomputation.
+    The result equals a full recomputation from that star and all messages so far.
     """
     star, warehouse = Star(spark, source), Warehouse(spark, target)
     if MONTHLY not in warehouse.current():
+        totals = _with_grain(star, _fact_lines(star)).groupBy(*_GRAIN).agg(order_count(), *_sums())
         with warehouse.update() as draft:
-            draft.write(MONTHLY, _totals(_stored_lines(star, star.fact)), partition_by=PERIOD)
+            draft.write(MONTHLY, _one_file_per_month(totals), partition_by=PERIOD)
 
     month = {"sales_year": F.year("order_date"), "sales_month": F.month("order_date")}
     messages = feed.usable(star.tables[FEED]).withColumns(month).select(*_LINE, *VERSION_ORDER)
     with Scratch(spark) as scratch, warehouse.update() as draft:
-        change = feed.record_versions(draft, CORRECTIONS, messages, scratch)
-        periods = _affected_periods(star, change)
+        counted = _CountedLines(star, draft.get(CORRECTIONS, messages.limit(0)), scratch)
+        new = feed.new_versions(feed.record_versions(draft, CORRECTIONS, messages, scratch))
+        changes = scratch.keep(_differences(new, counted.sharing("row_id", new)))
+        (periods,) = changes.agg(F.collect_set(_period())).first()
         log.info("the feed affects %d months", len(periods))
-        if periods:
-            corrections = draft[CORRECTIONS].select(*_LINE)
-            nearby = star.fact_of_years({period // 100 for period in periods})
-            stored = _stored_lines(star, nearby, periods).join(corrections, "row_id", "left_anti")
-            lines = stored.unionByName(corrections.where(_period().isin(periods)))
-            draft.replace_partitions(MONTHLY, _totals(lines), periods)
+
+        shifts = _shifts(changes, counted.sharing("order_id", changes))
+        totals = add_up(draft.read(MONTHLY, periods).drop(PERIOD).unionByName(shifts), _GRAIN)
+        remaining = _one_file_per_month(totals.where("order_count > 0"))
+        draft.replace_partitions(MONTHLY, remaining, periods)
     return draft[MONTHLY].drop(PERIOD)
 
 
-def _period() -> Column:
-    return (F.col("sales_year") * 100 + F.col("sales_month")).alias(PERIOD)
+class _CountedLines:
+    """The lines behind the stored totals: earlier corrections, and the star's other lines."""
+
+    def __init__(self, star: Star, corrections: DataFrame, scratch: Scratch):
+        self._star = star
+        self._corrections = corrections.select(*_LINE)
+        self._scratch = scratch
+
+    def sharing(self, column: str, others: DataFrame) -> DataFrame:
+        """Those that have the same value in a column as one of ``others``."""
+        values = self._scratch.keep(others.select(column).distinct())
+        wanted = Lookup(values, [column], "left_semi")
+        stored = self._scratch.keep(lookup(_fact_lines(self._star), wanted))
+        uncorrected = _with_grain(self._star, stored).join(self._corrections, "row_id", "left_anti")
+        return uncorrected.unionByName(lookup(self._corrections, wanted))
+
+
+def _fact_lines(star: Star) -> DataFrame:
+    keys = ORDER_DAY.column, PRODUCT.key
+    return star.fact.selectExpr("source_row_id AS row_id", *keys, "order_id", *_AMOUNTS)
+
 
+def _with_grain(star: Star, fact_lines: DataFrame) -> DataFrame:
+    lines = star.lines("year_number", "month_number", "category", "sub_category", of=fact_lines)
+    names = {"year_number": "sales_year", "month_number": "sales_month"}
+    return lines.withColumnsRenamed(names).select(*_LINE)
 
-def _stored_lines(star: Star, rows: DataFrame, periods: list[int] | None = None) -> DataFrame:
-    dated = star.lines("year_number", "month_number", of=rows).withColumnsRenamed(
-        {"source_row_id": "row_id", "year_number": "sales_year", "month_number": "sales_month"}
+
+def _differences(new: DataFrame, old: DataFrame) -> DataFrame:
+    """The lines that come, with ``sign`` 1, and those that go, with -1. Equal ones cancel out."""
+    signed = new.selectExpr(*_LINE, "1L AS sign").union(old.selectExpr(*_LINE, "-1L"))
+    return add_up(signed, _LINE).where("sign <> 0")
+
+
+def _shifts(changes: DataFrame, orders_before: DataFrame) -> DataFrame:
+    """What each changed order adds to a group's figures, given all its former lines."""
+    moves = changes.selectExpr(
+        *_GRAIN, "order_id", "sign AS lines", *(f"sign * {name} AS {name}" for name in _AMOUNTS)
     )
-    if periods is not None:
-        dated = dated.where(_period().isin(periods))
-    return star.lines("category", "sub_category", of=dated).select(*_LINE)
-
-
-def _affected_periods(star: Star, change: Change) -> list[int]:
-    """The months that gain, lose or change a line. The calendar bounds their number."""
-    new = feed.new_versions(change).select(*_LINE)
-    first_corrected = new.join(change.before, "row_id", "left_anti")
-    ids = first_corrected.selectExpr("row_id AS source_row_id")
-    old = _stored_lines(star, star.fact.join(ids, "source_row_id", "left_semi")).unionByName(
-        change.before.select(*_LINE).join(new, "row_id", "left_semi")
+    former = orders_before.selectExpr(*_GRAIN, "order_id", "1 AS lines", "true AS was_counted")
+    entered_or_left = F.expr("bigint(sum(lines) > 0) - bigint(count(was_counted) > 0)")
+    orders = (
+        moves.unionByName(former, allowMissingColumns=True)
+        .groupBy(*_GRAIN, "order_id")
+        .agg(entered_or_left.alias("order_count"), *_sums())
     )
-    signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
-    differing = signed.groupBy(*_LINE).agg(F.sum("sign").alias("net")).where("net <> 0")
-    return differing.agg(F.collect_set(_period())).first()[0]
+    # An order's lines in groups without any change have no amounts here.
+    return orders.where("total_quantity IS NOT NULL").drop("order_id")
+
+
+def _sums() -> list[Column]:
+    return [total_quantity(), total_sales(), total_profit()]
+
+
+def _period() -> Column:
+    return (F.col("sales_year") * 100 + F.col("sales_month")).alias(PERIOD)
 
 
-def _totals(lines: DataFrame) -> DataFrame:
-    sums = order_count(), total_quantity(), total_sales(), total_profit()
-    totals = lines.groupBy(*_GRAIN).agg(*sums).select("*", _period())
-    # One file per month, written side by side.
-    return totals.repartition(shuffle_partitions(lines.sparkSession), PERIOD)
+def _one_file_per_month(totals: DataFrame) -> DataFrame:
+    """A fixed number of tasks keeps Spark from writing all the small files in one."""
+    tasks = totals.sparkSession.sparkContext.defaultParallelism
+    return totals.select("*", _period()).repartition(tasks, PERIOD)

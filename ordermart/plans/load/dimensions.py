@@ -13,8 +13,9 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.errors import IntegrityError
 from ordermart.functions.measures import line_count
-from ordermart.model import CUSTOMER, EXPORT, LOCATION, PRODUCT, SHIP_MODE, Dimension
+from ordermart.model import CUSTOMER, EXPORT, FACT, LOCATION, PRODUCT, SHIP_MODE, Dimension
 from ordermart.operators.keys import number_rows
 from ordermart.plans.staging.lines import IS_CANDIDATE, parse
 from ordermart.sources.scratch import Scratch
@@ -95,6 +96,11 @@ def _load_dimension(
 ) -> DataFrame:
     staged, only = open_tables(spark, source)[EXPORT], [dimension]
     with Scratch(spark) as scratch, Warehouse(spark, target).update() as draft:
+        if FACT in draft and not draft[FACT].isEmpty():
+            raise IntegrityError(
+                f"New keys in {dimension.table} would not match the target's fact. Load the whole"
+                " star, or merge into the dimension."
+            )
         versions = scratch.keep(member_versions(staged, only))
         draft.write_all(dimension_tables(versions, only) | conflict_tables(versions, only))
     if left_out := draft.rows_written.get(dimension.conflict_table):

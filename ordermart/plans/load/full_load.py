@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.concurrency import run_together
 from ordermart.errors import EmptyStagingError, TooManyRejectsError
-from ordermart.model import CALENDAR, DIMENSIONS, EXPORT, FACT
+from ordermart.model import APPLIED_FEED, CALENDAR, DIMENSIONS, EXPORT, FACT
 from ordermart.plans.load.calendar import calendar_between
 from ordermart.plans.load.dimensions import conflict_tables, dimension_tables
 from ordermart.plans.load.fact import write_fact
@@ -107,6 +107,7 @@ class FullLoad:
 
     def load_fact(self, staged: DataFrame, figures: StagingFigures) -> None:
         """Write the loadable lines with the keys of the new dimensions, and the rest as rejects."""
+        self.draft.forget(APPLIED_FEED)
         with Scratch(self._spark) as scratch:
             outcome = screen(staged, figures, self.draft, scratch)
             run_together(

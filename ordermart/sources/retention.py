@@ -1,26 +1,27 @@
-"""Tell which folders of a warehouse have been superseded. The library itself never removes them."""
+"""Tell what in a warehouse has been superseded. The library itself never removes it."""
 
 from __future__ import annotations
 
-from ordermart.sources.warehouse import Warehouse
+from ordermart.sources.warehouse import RELEASES, Warehouse
 
 
-def superseded_folders(warehouse: Warehouse, keep_releases: int = 2) -> list[str]:
-    """The folders that none of the latest releases needs, for a retention job to clear away.
+def superseded_paths(warehouse: Warehouse, keep_releases: int = 2) -> list[str]:
+    """The earlier releases and the folders that only they need, for a retention job to clear away.
 
     Ask while no job is writing: the folders of an unpublished draft are listed too.
     """
     if keep_releases < 1:
         raise ValueError("The current release has to be kept.")
-    latest, root = warehouse.current().number, warehouse.folder
+    root = warehouse.folder
+    releases = root.names(f"{RELEASES}/*.json")
     used = {
         f"{name}/{folder}"
-        for number in range(max(1, latest - keep_releases + 1), latest + 1)
-        for name, table in warehouse.release(number).tables.items()
+        for release in releases[-keep_releases:]
+        for name, table in warehouse.release(int(release.removesuffix(".json"))).tables.items()
         for folder in table.folders
     }
     partly_used = {folder.rpartition("/")[0] for folder in used}
-    unused = []
+    unused = [f"{RELEASES}/{release}" for release in releases[:-keep_releases]]
     for table in root.names("[^_]*"):
         for version in (f"{table}/{name}" for name in root.names(f"{table}/version=*")):
             if version in partly_used:
@@ -28,4 +29,4 @@ def superseded_folders(warehouse: Warehouse, keep_releases: int = 2) -> list[str
                 unused += [partition for partition in partitions if partition not in used]
             elif version not in used:
                 unused.append(version)
-    return [f"{warehouse.root}/{folder}" for folder in unused]
+    return [f"{warehouse.root}/{path}" for path in unused]

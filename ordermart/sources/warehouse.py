@@ -119,6 +119,10 @@ class Draft(Release):
         """Add a table without rows, unless it exists. A partition column goes last."""
         self.tables.setdefault(name, StoredTable(dict(columns), partition_by, []))
 
+    def forget(self, name: str) -> None:
+        """Leave a table out of this release. Its files stay where they are."""
+        self.tables.pop(name, None)
+
     def write(
         self,
         name: str,

@@ -73,6 +73,26 @@ def test_an_upsert_rewrites_only_the_years_that_change(spark, source, warehouse)
     assert rows_of(jobs.validate_orphan_keys(spark, merged), "violations") == [(0,)] * 6
 
 
+def test_after_a_full_load_the_feed_applies_again(spark, source, target):
+    folder = source(order_export=[line(1)], order_feed=[message(1, 1, profit="7")])
+    for _ in range(2):
+        jobs.load_star_schema(spark, folder, target)
+        merged = jobs.upsert_fact_from_feed(spark, folder, target)
+        assert rows_of(merged, "profit", "merge_action") == [(7, "replaced")]
+
+
+def test_an_order_leaves_a_month_only_with_its_last_line(spark, source, target):
+    def refresh(*feed: dict) -> list[tuple]:
+        folder = source(**star([fact_row(1), fact_row(2)]), order_feed=feed)
+        months = jobs.refresh_sales_performance(spark, folder, target)
+        return rows_of(months, "sales_month", "order_count", "total_sales")
+
+    april = date(2016, 4, 1)
+    assert refresh(message(1, 1, order_date=april)) == [(3, 1, 100), (4, 1, 100)]
+    assert refresh(message(2, 2, order_date=april)) == [(4, 1, 200)]
+    assert refresh(message(3, 1, order_date=april, order_id="SO-2"), message(0, 2)) == [(4, 2, 200)]
+
+
 def test_refreshes_in_parts_end_like_one(spark, source, awkward, target):
     refreshed = apply_feed_in_parts(jobs.refresh_sales_performance, spark, source, target)
     assert_matches_sql(refreshed, awkward, expected_sql("monthly_performance"))

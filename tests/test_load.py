@@ -173,6 +173,14 @@ def test_a_dimension_gets_dense_keys(spark, sample, dimension, caplog):
     assert f"{dimension.table}: {len(keys)} rows written" in caplog.text
 
 
+def test_a_dimension_is_replaced_only_where_no_fact_depends_on_it(spark, source, target, loaded):
+    jobs.load_dim_customer(spark, source(order_export=[line(1)]), target)
+    later = source(order_export=[line(1, customer_id="C-2")])
+    assert rows_of(jobs.load_dim_customer(spark, later, target), "customer_id") == [("C-2",)]
+    with pytest.raises(IntegrityError, match="would not match the target's fact"):
+        jobs.load_dim_customer(spark, later, loaded.release.warehouse.root)
+
+
 def test_the_calendar_can_span_all_years(spark, source):
     folder = source(order_export=[line(1, order_date="0001-01-01", ship_date="12/31/9999")])
     days = jobs.load_dim_date(spark, folder)

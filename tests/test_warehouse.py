@@ -11,7 +11,7 @@ from ordermart.concurrency import run_together
 from ordermart.errors import ConcurrentUpdateError, ConfigurationError
 from ordermart.operators.reshape import add_up
 from ordermart.sources.catalog import register_tables
-from ordermart.sources.retention import superseded_folders
+from ordermart.sources.retention import superseded_paths
 from ordermart.sources.scratch import Scratch, shared_folder
 from ordermart.sources.tables import open_tables
 from ordermart.sources.upserts import upsert
@@ -74,9 +74,9 @@ def test_replacing_partitions_leaves_other_files_alone(spark, warehouse):
     assert rows_of(second["a"], "year") == [(None,), (None,), (2015,), (2016,)]
     assert files_of(second.read("a", [2015, 2016])) == files_of(first.read("a", [2015, 2016]))
 
-    assert superseded_folders(warehouse, keep_releases=2) == []
-    superseded = [Path(folder).name for folder in superseded_folders(warehouse, keep_releases=1)]
-    assert superseded == ["year=2017", "year=__HIVE_DEFAULT_PARTITION__"]
+    assert superseded_paths(warehouse, keep_releases=2) == []
+    superseded = [Path(folder).name for folder in superseded_paths(warehouse, keep_releases=1)]
+    assert superseded == ["0000000001.json", "year=2017", "year=__HIVE_DEFAULT_PARTITION__"]
 
 
 def test_an_upsert_rewrites_only_the_shards_of_its_keys(spark, warehouse, scratch):
