@@ -1,10 +1,11 @@
-"""The pairs of items that share at least two baskets, without listing all pairs of each basket.
+"""The pairs of items that share at least two baskets, exactly, however large a basket is.
 
-A pair that shares two baskets shares one that is the largest basket of neither item (the prefix
-filter of Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data Cleaning", ICDE
-2006). So every item is first taken out of its largest basket. That empties a giant basket, and
-leaves in any other only items that it has in common with larger ones. The baskets left out are
-accounted for afterwards, with one lookup per pair, so the counts are exact.
+A basket of bounded size is paired directly. A large one would have far too many pairs, nearly all
+of them seen only once. But a pair that shares two baskets shares one that is the largest basket of
+neither item (the prefix filter of Chaudhuri et al., "A Primitive Operator for Similarity Joins in
+Data Cleaning", ICDE 2006). So each item of a large basket is taken out of its largest one. That
+empties a giant basket, and leaves in any other only what it has in common with larger ones. The
+baskets left out are accounted for afterwards, with one lookup per pair.
 """
 
 from __future__ import annotations
@@ -12,57 +13,88 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import Lookup, lookup
+from ordermart.operators.joins import Lookup, flag, lookup
 from ordermart.sources.scratch import Scratch
 
-# What remains of a large basket is paired in blocks of about this many items, each on its own task.
+# No larger basket is ever gathered. What remains of one is paired in blocks of about this size.
 _BLOCK_ITEMS = 256
 
 
-def repeated_pairs(contents: DataFrame, scratch: Scratch) -> DataFrame:
-    """Find the pairs in ``contents``, a stored frame of distinct ``basket`` and ``item`` rows.
+def repeated_pairs(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """Find the pairs in ``lines``, a stored frame of ``basket`` and ``item`` that may repeat rows.
 
-    Returns ``item_a`` < ``item_b``, the number of baskets with both as ``shared``, and the numbers
-    with each as ``baskets_a`` and ``baskets_b``.
+    Returns ``item_a`` < ``item_b``, the number of baskets with both as ``shared``, the numbers with
+    each as ``baskets_a`` and ``baskets_b``, and the number of ``all_baskets``.
     """
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    sized = scratch.keep(lookup(contents, Lookup(sizes, ["basket"])))
-    items = scratch.keep(
-        sized.groupBy("item").agg(
-            F.count("*").alias("baskets"), F.max(F.struct("size", "basket")).alias("largest")
-        )
+    small, large = _split_by_size(lines, scratch)
+    if large.isEmpty():
+        counts = _count(_pairs_of_small(small))
+    else:
+        counts = _count_with_large(_pairs_of_small(small), large, scratch)
+
+    items = small.select(F.explode("items").alias("item")).union(large.select("item"))
+    pairs, per_item = scratch.keep_all(
+        counts.where("shared >= 2"), items.groupBy("item").agg(F.count("*").alias("baskets"))
+    )
+    all_baskets = small.agg(F.count("*")).scalar() + large.agg(F.count_distinct("basket")).scalar()
+    return _for_both_items(pairs, per_item).select(
+        "item_a", "item_b", "shared", "baskets_a", "baskets_b", all_baskets.alias("all_baskets")
     )
-    remaining = lookup(sized.where("size > 1"), Lookup(items, ["item"]))
-    pairs = scratch.keep(_count_pairs(remaining.where("basket <> largest.basket")))
+
+
+def _split_by_size(lines: DataFrame, scratch: Scratch) -> list[DataFrame]:
+    """The sorted ``items`` of each small basket, and the large ones' rows with their ``size``."""
+    sizes = lines.groupBy("basket").agg(F.count("*").alias("size"))
+    large_sizes = scratch.keep(sizes.where(F.col("size") > _BLOCK_ITEMS))
+    sized = lookup(lines, Lookup(large_sizes, ["basket"], "left"))
+    items = F.sort_array(F.collect_set("item")).alias("items")
+    small = sized.where("size IS NULL").groupBy("basket").agg(items).drop("basket")
+    large = sized.where("size IS NOT NULL").distinct()
+    return scratch.keep_all(small, large)
+
+
+def _pairs_of_small(small: DataFrame) -> DataFrame:
+    firsts = small.select("items", F.posexplode("items").alias("place", "item_a"))
+    return firsts.selectExpr("item_a", "explode(slice(items, place + 2, size(items))) AS item_b")
+
+
+def _count(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("shared"))
+
+
+def _count_with_large(pairs_of_small: DataFrame, large: DataFrame, scratch: Scratch) -> DataFrame:
+    """The full counts of the pairs in small baskets and in what remains of the large ones."""
+    by_size = F.struct("size", "basket")
+    largest = scratch.keep(large.groupBy("item").agg(F.max(by_size).alias("largest")))
+    remaining = lookup(large, Lookup(largest, ["item"])).where("basket <> largest.basket")
+    pairs_of_large = _pairs_in_blocks(scratch.keep(remaining.select("basket", "item")))
+    counts = scratch.keep(_count(pairs_of_small.union(pairs_of_large)))
 
     # Of the two baskets left out for a pair, only the smaller can hold the other item as well.
-    left_out = pairs.withColumns(
+    a_is_smaller = F.col("largest_a") <= F.col("largest_b")
+    left_out = _for_both_items(counts, largest).withColumns(
         {
-            "basket": F.expr("least(largest_a, largest_b).basket"),
-            "item": F.expr("if(largest_a <= largest_b, item_b, item_a)"),
+            "basket": F.when(a_is_smaller.isNotNull(), F.least("largest_a", "largest_b")["basket"]),
+            "item": F.when(a_is_smaller, F.col("item_b")).otherwise(F.col("item_a")),
         }
     )
-    present = Lookup(contents.withColumn("found", F.lit(1)), ["basket", "item"], "left")
-    completed = lookup(left_out, present).selectExpr(
-        "item_a", "item_b", "shared + coalesce(found, 0) AS shared", "baskets_a", "baskets_b"
-    )
-    return completed.where("shared >= 2")
+    checked = lookup(left_out, flag(large, ["basket", "item"], "holds_both"))
+    return checked.selectExpr("item_a", "item_b", "shared + int(holds_both IS TRUE) AS shared")
 
 
-def _count_pairs(remaining: DataFrame) -> DataFrame:
-    blocks = F.ceil(F.col("size") / _BLOCK_ITEMS)
-    facts = ("item", "baskets", "largest")
-    in_every_block = remaining.select(
-        "basket",
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
-        *(F.col(name).alias(f"{name}_a") for name in facts),
-    )
-    in_own_block = remaining.select(
-        "basket",
-        F.pmod(F.xxhash64("item"), blocks).alias("block"),
-        *(F.col(name).alias(f"{name}_b") for name in facts),
-    )
+def _pairs_in_blocks(remaining: DataFrame) -> DataFrame:
+    """Each block of a basket meets the basket's items on a task of its own."""
+    counts = remaining.groupBy("basket").agg(F.ceil(F.count("*") / _BLOCK_ITEMS).alias("blocks"))
+    rows = lookup(remaining, Lookup(counts, ["basket"]))
+    every_block = "explode(sequence(0, blocks - 1)) AS block"
+    firsts = rows.selectExpr("basket", every_block, "item AS item_a")
+    seconds = rows.selectExpr("basket", "pmod(xxhash64(item), blocks) AS block", "item AS item_b")
     # Few rows can make many pairs, so the blocks are shuffled apart however small the input is.
-    paired = in_every_block.join(in_own_block.hint("merge"), ["basket", "block"])
-    pair = [f"{name}_{side}" for name in facts for side in "ab"]
-    return paired.where("item_a < item_b").groupBy(*pair).agg(F.count("*").alias("shared"))
+    paired = firsts.join(seconds.hint("merge"), ["basket", "block"])
+    return paired.where("item_a < item_b").select("item_a", "item_b")
+
+
+def _for_both_items(pairs: DataFrame, per_item: DataFrame) -> DataFrame:
+    """Add the columns of ``per_item`` twice, ending in ``_a`` and ``_b``; null if it lacks one."""
+    sides = (per_item.toDF(*(f"{name}_{side}" for name in per_item.columns)) for side in "ab")
+    return lookup(pairs, *(Lookup(side, side.columns[:1], "left") for side in sides))

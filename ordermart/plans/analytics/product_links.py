@@ -19,16 +19,17 @@ def order_product_pairs(spark: SparkSession, source: Source) -> DataFrame:
     Every order counts, however large. A lift of 1 is what independent purchases would give.
     """
     fact = open_tables(spark, source)[FACT]
+    bought = fact.selectExpr("order_id AS basket", "product_key AS item")
     with Scratch(spark) as scratch:
-        bought = fact.selectExpr("order_id AS basket", "product_key AS item")
-        contents = scratch.keep(bought.distinct())
-        all_orders = contents.agg(F.count_distinct("basket")).scalar()
-        pairs = repeated_pairs(contents, scratch).toDF(
-            "product_key_a", "product_key_b", "pair_orders", "orders_a", "orders_b"
+        pairs = repeated_pairs(bought, scratch).selectExpr(
+            "item_a AS product_key_a",
+            "item_b AS product_key_b",
+            "shared AS pair_orders",
+            "baskets_a AS orders_a",
+            "baskets_b AS orders_b",
+            "double(shared) * all_baskets / (double(baskets_a) * baskets_b) AS lift",
         )
-        by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
-        lift = F.col("pair_orders").cast("double") * all_orders / by_chance
-        return materialize(pairs.withColumn("lift", lift))
+        return materialize(pairs)
 
 
 def product_identity_groups(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,8 +6,12 @@ SELECT row_id AS source_row_id,
        customer_key, product_key, location_key, ship_mode_key,
        units AS quantity, amount AS sales_amount, rebate AS discount, gain AS profit
 FROM parsed_lines
-LEFT JOIN dim_customer USING (customer_id)
-LEFT JOIN dim_product USING (product_id, product_name, category, sub_category)
-LEFT JOIN dim_location USING (city, state, postal_code, sales_region)
-LEFT JOIN dim_ship_mode USING (ship_mode)
+LEFT JOIN (SELECT customer_id, min(customer_key) AS customer_key
+           FROM dim_customer GROUP BY ALL) USING (customer_id)
+LEFT JOIN (SELECT * EXCLUDE (product_key), min(product_key) AS product_key
+           FROM dim_product GROUP BY ALL) USING (product_id, product_name, category, sub_category)
+LEFT JOIN (SELECT * EXCLUDE (location_key, country), min(location_key) AS location_key
+           FROM dim_location GROUP BY ALL) USING (city, state, postal_code, sales_region)
+LEFT JOIN (SELECT ship_mode, min(ship_mode_key) AS ship_mode_key
+           FROM dim_ship_mode GROUP BY ALL) USING (ship_mode)
 WHERE is_valid

@@ -39,7 +39,7 @@ SELECT wanted_year AS report_year, *
 FROM (SELECT {sales}, {profit}, sum(quantity) AS total_quantity,
              count(DISTINCT order_id) AS order_count, {margin}
       FROM {db}.fact_sales JOIN {db}.dim_date ON date_key = order_date_key
-      WHERE year_number = wanted_year)
+      WHERE year_number = wanted_year AND order_year = wanted_year)
 UNION ALL
 SELECT NULL, NULL, NULL, NULL, NULL, NULL
 FROM (SELECT count(*) AS days FROM {db}.dim_date WHERE year_number = wanted_year)
@@ -49,9 +49,13 @@ WHERE if(days > 0, false, raise_error('The calendar has no year ' || wanted_year
 _MOST_PROFITABLE_PRODUCTS = """
 CREATE OR REPLACE FUNCTION {db}.most_profitable_products(
     top_n INT DEFAULT 10, only_category STRING DEFAULT NULL) RETURNS TABLE RETURN
-WITH articles AS (
+WITH per_key AS (
+    SELECT product_key, sum(sales_amount) AS sales_amount, sum(profit) AS profit
+    FROM {db}.fact_sales
+    GROUP BY product_key
+), articles AS (
     SELECT product_name, category, sub_category, {sales}, {profit}
-    FROM {db}.fact_sales JOIN {db}.dim_product USING (product_key)
+    FROM per_key JOIN {db}.dim_product USING (product_key)
     WHERE category = coalesce(only_category, category)
     GROUP BY product_name, category, sub_category
 ), placed AS (
@@ -65,12 +69,13 @@ SELECT NULL, NULL, NULL, NULL, NULL
 WHERE if(top_n >= 1, false, raise_error('top_n must be at least 1'))
 """
 
+# An id has one member. Saying so with a limit lets Spark broadcast it, however large the dimension.
 _CUSTOMER_SUMMARY = """
 CREATE OR REPLACE FUNCTION {db}.customer_summary(wanted_id STRING) RETURNS TABLE RETURN
 SELECT customer_name, segment, count(DISTINCT order_id) AS total_orders,
        sum(quantity) AS total_quantity, {sales}, {profit}
-FROM {db}.fact_sales JOIN {db}.dim_customer USING (customer_key)
-WHERE customer_id = wanted_id
+FROM {db}.fact_sales
+JOIN (SELECT * FROM {db}.dim_customer WHERE customer_id = wanted_id LIMIT 1) USING (customer_key)
 GROUP BY customer_name, segment
 UNION ALL
 SELECT NULL, NULL, NULL, NULL, NULL, NULL

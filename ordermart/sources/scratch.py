@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.concurrency import run_together
 from ordermart.errors import ConfigurationError
 from ordermart.session import is_local
 from ordermart.sources.files import OwnFolder
@@ -49,6 +51,7 @@ class Scratch:
     """Materialized frames that are needed only inside a ``with`` block, and removed after it."""
 
     def __init__(self, spark: SparkSession):
+        self._spark = spark
         self._folder = OwnFolder(spark, shared_folder(spark), "scratch")
 
     def new_path(self) -> str:
@@ -57,11 +60,12 @@ class Scratch:
     def keep(self, frame: DataFrame) -> DataFrame:
         return materialize(frame, self.new_path())
 
-    def close(self) -> None:
-        self._folder.remove()
+    def keep_all(self, *frames: DataFrame) -> list[DataFrame]:
+        """Keep several frames, computing them side by side."""
+        return run_together(self._spark, *(partial(self.keep, frame) for frame in frames))
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self.close()
+        self._folder.remove()

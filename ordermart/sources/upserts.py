@@ -15,7 +15,7 @@ SHARD = "shard"
 # Keys are serial numbers, and a batch mostly brings recent ones. So each run of four million keys
 # shares a shard, and a batch touches few. Dealing the runs out in turn bounds the number of shards.
 _RUN_BITS = 22
-_SHARDS = 256
+_SHARDS = 1_024
 # A task writes one file for each shard that it has rows of.
 _MOST_FILES_PER_TASK = 16
 

@@ -35,8 +35,8 @@ _DAYS = [
 ]
 
 
-def awkward_tables() -> dict[str, list[dict]]:
-    random = Random(11)
+def awkward_tables(seed: int = 11) -> dict[str, list[dict]]:
+    random = Random(seed)
     tables = _dimensions(random)
     tables["fact_sales"] = _fact(random, tables)
     tables["order_export"] = _export(random, tables)

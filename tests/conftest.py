@@ -21,8 +21,8 @@ pytest.register_assert_rewrite("tests.comparing")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-Xms3g -XX:+UseTransparentHugePages -XX:+UseParallelGC",
+        "spark.driver.memory": "2g",
+        "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseTransparentHugePages -XX:+UseParallelGC",
         "spark.sql.ui.explainMode": "simple",
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -67,6 +69,11 @@ def test_the_top_list_is_cut_before_it_is_gathered(deployed, select):
     assert "TakeOrderedAndProject" in plan or "WindowGroupLimit" in plan
 
 
+def test_the_year_report_reads_one_partition(deployed, select):
+    plan = plan_of(select(deployed.database, "year_summary(2017)"))
+    assert re.search(r"PartitionFilters: .*order_year#\d+ = 2017", plan)
+
+
 def test_the_findings_of_the_checks_are_stored(deployed):
     findings = deployed.warehouse.current()
     names = "control_totals", "orphan_keys", "business_rules"

@@ -15,7 +15,7 @@ from ordermart.plans.load import full_load
 from ordermart.plans.load.full_load import FullLoad
 from ordermart.sources.tables import open_tables
 from ordermart.sources.warehouse import Warehouse
-from tests.building import fact_row, line, star, write_tables
+from tests.building import fact_row, line, member, star, write_tables
 from tests.comparing import contents_of, files_of, rows_of
 
 LOADABLE = [
@@ -181,6 +181,13 @@ def test_a_dimension_is_replaced_only_where_no_fact_depends_on_it(spark, source,
         jobs.load_dim_customer(spark, later, loaded.release.warehouse.root)
 
 
+def test_a_member_that_is_stored_twice_multiplies_no_line(spark, source):
+    twins = [member(CUSTOMER, 5), member(CUSTOMER, 2)]
+    folder = source(**star([], dim_customer=twins), order_export=[line(1)])
+    assert rows_of(jobs.lookup_fact_keys(spark, folder), "customer_key") == [(2,)]
+    assert rows_of(jobs.reconcile_load_counts(spark, folder)) == [(1, 1, 1, 0, 0, 0, 0, "PASS")]
+
+
 def test_the_calendar_can_span_all_years(spark, source):
     folder = source(order_export=[line(1, order_date="0001-01-01", ship_date="12/31/9999")])
     days = jobs.load_dim_date(spark, folder)

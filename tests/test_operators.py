@@ -109,24 +109,30 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark, scratch, no_b
     assert rows_of(connected_components(frame, scratch)) == expected
 
 
-def test_repeated_pairs_equal_counting_all_pairs(spark, scratch):
+@pytest.mark.parametrize("large_sizes", [[], [256, 257, 300, 300, 600]])
+def test_repeated_pairs_equal_counting_all_pairs(spark, scratch, no_broadcast, large_sizes):
     random = Random(3)
-    sizes = [1] * 30 + [2, 3, 5] * 40 + [40, 40, 300, 300, 600]
+    sizes = [1] * 30 + [2, 3, 5] * 40 + [40, 40, *large_sizes]
     baskets = [sorted(random.sample(range(30 if size < 9 else 900), size)) for size in sizes]
     together = Counter(pair for items in baskets for pair in combinations(items, 2))
     alone = Counter(item for items in baskets for item in items)
-    expected = sorted((a, b, n, alone[a], alone[b]) for (a, b), n in together.items() if n > 1)
+    expected = [
+        (a, b, n, alone[a], alone[b], len(baskets)) for (a, b), n in together.items() if n > 1
+    ]
 
     rows = [(f"basket {n}", item) for n, items in enumerate(baskets) for item in items]
-    contents = scratch.keep(spark.createDataFrame(rows, "basket string, item bigint"))
-    assert rows_of(repeated_pairs(contents, scratch)) == expected
+    # Repeated rows change nothing, even if they alone make a basket large.
+    rows += rows[:50] + rows[32:33] * sum(large_sizes)
+    lines = scratch.keep(spark.createDataFrame(rows, "basket string, item bigint"))
+    assert rows_of(repeated_pairs(lines, scratch)) == sorted(expected)
 
 
-def test_a_giant_basket_counts_without_being_paired(spark, scratch):
-    giant = spark.range(200_000).selectExpr("'giant' AS basket", "id AS item")
+def test_giant_baskets_count_without_being_paired(spark, scratch):
+    first = spark.range(200_000).selectExpr("'first' AS basket", "id AS item")
+    second = spark.range(199_998, 300_000).selectExpr("'second' AS basket", "id AS item")
     small = spark.range(10).selectExpr("string(id div 2) AS basket", "id AS item")
-    found = repeated_pairs(scratch.keep(giant.union(small)), scratch)
-    assert rows_of(found) == [(item, item + 1, 2, 2, 2) for item in range(0, 10, 2)]
+    found = repeated_pairs(scratch.keep(first.union(second).union(small)), scratch)
+    assert rows_of(found) == [(item, item + 1, 2, 2, 2, 7) for item in (0, 2, 4, 6, 8, 199_998)]
 
 
 def test_exact_statistics_equal_those_of_numpy(spark):
