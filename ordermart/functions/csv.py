@@ -34,9 +34,10 @@ def split_fields(line: Column) -> Column:
     )
 
 
-def field_value(fields: str, position: int | str) -> Column:
+def field_value(fields: Column | str, position: Column | int) -> Column:
     """The text at a position, counted from 0, with doubled quotes made single; null if empty."""
-    return F.expr(f"""nullif(replace(get({fields}, int({position})), '""', '"'), '')""")
+    field = F.get(fields, position)
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
 
 
 def split_header(line: Column) -> Column:

@@ -53,6 +53,7 @@ def judge_files(lines: DataFrame) -> DataFrame:
     header, required = F.col("header"), F.lit(list(SOURCE_HEADERS.values()))
     missing = F.array_except(required, header)
     known = F.size(F.filter(header, lambda name: F.array_contains(required, name)))
+    positions = F.transform(required, lambda name: F.array_position(header, name) - 1)
     return files.select(
         "file_name",
         F.array_join(missing, ",").alias("missing_headers"),
@@ -61,18 +62,16 @@ def judge_files(lines: DataFrame) -> DataFrame:
         (header == required).alias("in_order"),
         "data_lines",
         F.size(header).alias("field_count"),
-        F.transform(required, lambda name: F.array_position(header, name) - 1).alias("positions"),
+        positions.cast("array<int>").alias("positions"),
     )
 
 
 def bind_by_position(lines: DataFrame) -> DataFrame:
     """The data lines with their fields as staged columns, or else with their ``problem``."""
-    text = field_value("fields", 0)
-    row_id = read_number(text, "bigint")
-    problem = _shape_problem(F.lit(len(LINE_COLUMNS)))
-    problem = problem.when(text.isNotNull() & row_id.isNull(), "bad_row_id")
-    columns = {name: field_value("fields", place) for place, name in enumerate(LINE_COLUMNS)}
-    return _split(lines).withColumns(columns | {"row_id": row_id, "problem": problem})
+    first = field_value("fields", 0)
+    has_bad_row_id = first.isNotNull() & read_number(first, "bigint").isNull()
+    problem = _shape_problem(F.lit(len(LINE_COLUMNS))).when(has_bad_row_id, "bad_row_id")
+    return _bind(lines, F.lit(list(range(len(LINE_COLUMNS))))).withColumn("problem", problem)
 
 
 def bind_by_header(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -81,14 +80,9 @@ def bind_by_header(lines: DataFrame, files: DataFrame) -> DataFrame:
     A row id that is no number becomes null, and postal codes lose the spaces around them.
     """
     layouts = files.where("accepted").select("file_name", "field_count", "positions")
-    columns = {
-        name: field_value("fields", f"positions[{place}]")
-        for place, name in enumerate(LINE_COLUMNS)
-    }
-    columns["row_id"] = read_number(columns["row_id"], "bigint")
-    columns["postal_code"] = F.trim(columns["postal_code"])
-    columns["problem"] = _shape_problem(F.col("field_count"))
-    return _split(lookup(lines, Lookup(layouts, ["file_name"]))).withColumns(columns)
+    bound = _bind(lookup(lines, Lookup(layouts, ["file_name"])), F.col("positions"))
+    problem = _shape_problem(F.col("field_count"))
+    return bound.withColumns({"postal_code": F.trim("postal_code"), "problem": problem})
 
 
 def well_formed(bound: DataFrame) -> DataFrame:
@@ -101,9 +95,15 @@ def malformed_lines(bound: DataFrame) -> DataFrame:
     return bound.where("problem IS NOT NULL").select("file_name", "line_no", "problem", "line_text")
 
 
-def _split(lines: DataFrame) -> DataFrame:
+def _bind(lines: DataFrame, positions: Column) -> DataFrame:
+    """The data lines with their ``fields``, and those at the positions as staged columns."""
     fields = split_fields(F.col("line_text")).alias("fields")
-    return lines.where("line_no <> 1").select("*", computed_once(fields))
+    split = lines.where("line_no <> 1").select("*", computed_once(fields))
+    # An expression per column would generate a method too long for the JVM to compile.
+    values = F.transform(positions, lambda position: field_value("fields", position))
+    columns = {name: F.get("values", place) for place, name in enumerate(LINE_COLUMNS)}
+    columns["row_id"] = read_number(columns["row_id"], "bigint")
+    return split.withColumn("values", values).withColumns(columns)
 
 
 def _shape_problem(field_count: Column) -> Column:

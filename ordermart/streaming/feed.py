@@ -116,8 +116,10 @@ def upsert_current_lines(draft: Draft, batch: DataFrame, scratch: Scratch) -> No
     def combine(versions: DataFrame) -> DataFrame:
         return latest_per(versions, ["row_id"], VERSION_ORDER, version_count=F.sum("version_count"))
 
-    messages = first_deliveries(draft, CURRENT_LINES, batch, scratch)
-    versions = messages.selectExpr("*", "1L AS version_count")
+    # A resend cannot change which version is the latest, so only the count has to leave it out.
+    ids = first_deliveries(draft, CURRENT_LINES, batch.select("row_id", "feed_id"), scratch)
+    tallies = ids.selectExpr("row_id", "1L AS version_count")
+    versions = batch.unionByName(tallies, allowMissingColumns=True)
     upsert(draft, CURRENT_LINES, versions, "row_id", combine, scratch)
 
 

@@ -7,10 +7,12 @@ import re
 import pytest
 
 from ordermart import jobs
-from ordermart.model import FACT
+from ordermart.model import CSV_LINES, FACT
 from ordermart.plans.analytics.suite import ADVANCED_ANALYSES, STANDARD_ANALYSES
 from ordermart.plans.load.recovery import copy_star
+from ordermart.plans.staging.files import bind_by_header, bind_by_position, judge_files, well_formed
 from ordermart.plans.star import Star
+from ordermart.sources.tables import open_tables
 from tests.comparing import plan_of
 
 
@@ -79,3 +81,14 @@ def test_staged_text_is_parsed_once_and_without_a_shuffle(spark, sample):
 
 def test_ranks_are_limited_before_a_category_is_gathered(spark, sample):
     assert re.search(r"rank\(.*, 3, Partial", plan_of(jobs.product_profit_rank(spark, sample)))
+
+
+def test_wide_lines_get_methods_that_the_jvm_compiles(spark, sample, setting, capsys):
+    setting("spark.sql.adaptive.enabled", "false")
+    lines = open_tables(spark, sample)[CSV_LINES]
+    well_formed(bind_by_position(lines)).explain("codegen")
+    well_formed(bind_by_header(lines, judge_files(lines))).explain("codegen")
+    jobs.lookup_fact_keys(spark, sample).explain("codegen")
+    jobs.diff_export_against_warehouse(spark, sample).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8_000
