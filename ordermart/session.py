@@ -25,10 +25,14 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     return builder.getOrCreate()
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run inside this process."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
+def is_one_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine, and so see its disk."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def is_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

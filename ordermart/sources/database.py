@@ -17,7 +17,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.errors import ConfigurationError, IntegrityError
-from ordermart.session import is_local
+from ordermart.session import is_one_process
 from ordermart.sources.files import Folder
 from ordermart.sources.scratch import new_folder
 
@@ -136,7 +136,7 @@ def open_database(spark: SparkSession, url: str | None = None) -> Iterator[Datab
         login = {name: spark.conf.get(setting, None) for name, setting in LOGIN_SETTINGS.items()}
         yield Database(spark, url, {name: value for name, value in login.items() if value})
         return
-    if not is_local(spark):
+    if not is_one_process(spark):
         raise ConfigurationError(f"Set {URL_SETTING} to a database that all executors can reach.")
     folder = urlparse(Folder(spark, new_folder(spark, "database")).make_folder("derby")).path
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.concurrency import run_together
 from ordermart.errors import ConfigurationError
-from ordermart.session import is_local
+from ordermart.session import is_one_machine
 from ordermart.sources.files import OwnFolder
 
 
@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not is_local(spark):
+    if not is_one_machine(spark):
         raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ordermart-"))
     return context.getCheckpointDir()

@@ -54,6 +54,14 @@ def test_a_feed_stream_survives_stops_before_and_after_publishing(
     assert next(attempts) == 6
 
 
+@pytest.mark.parametrize("job", [*FEED_STREAMS.values(), jobs.stream_validate_export])
+def test_a_stream_can_start_before_its_first_file(spark, tmp_path, job):
+    append_file(tmp_path, "dim_customer", [])
+    for name in (EXPORT, FEED):
+        (tmp_path / f"{name}.parquet").mkdir()
+    assert job(spark, str(tmp_path)).collect() == []
+
+
 def test_a_correction_takes_back_what_the_earlier_version_added(spark, source, target):
     first, second = date(2016, 3, 1), date(2016, 3, 2)
     folder = source(order_feed=[message(5, 1), message(6, 2, profit=None), message(7, 3)])
