@@ -6,13 +6,15 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.session import broadcast_limit, estimated_bytes, shuffle_partitions
 
 # Keys are counted in this many hash buckets, which bounds the count whatever the number of keys.
 _KEY_BUCKETS = 1 << 16
+# Among very few rows any key has a large share, so it takes more than this many to be hot.
+_FEW_ROWS = 20
 # Salts are hashed to tasks, so they spread evenly only if each is a small part of a task's load.
 _SALTS_PER_TASK = 8
 # Salting aims at no finer a spread than over this many tasks, so that it adds only about an eighth
@@ -52,13 +54,16 @@ def lookup(rows: DataFrame, *lookups: Lookup, keys_from: DataFrame | None = None
     limit = broadcast_limit(rows.sparkSession)
     large = [join for join in lookups if estimated_bytes(join.table) > limit]
     salts = _count_salts(rows if keys_from is None else keys_from, large) if large else {}
+    # A row's salt must be the same when a lost task is run again, so it cannot be random. It comes
+    # from the first column, usually the row's id, and from the task, which spreads even copies.
+    seed = F.hash(rows.columns[0], F.spark_partition_id())
 
     for join in lookups:
         if join not in large:
             rows = rows.join(F.broadcast(join.table), list(join.on), join.how)
     # The widest key goes first, so that later shuffles need not carry its columns.
     for join in sorted(large, key=lambda join: -len(join.on)):
-        rows = _shuffled_join(rows, join, salts.get(join))
+        rows = _shuffled_join(rows, join, salts.get(join), seed)
     return rows
 
 
@@ -70,10 +75,11 @@ def _count_salts(rows: DataFrame, joins: Sequence[Lookup]) -> dict[Lookup, dict[
     """Per join, the buckets with more than half a task's fair share, and the salts each needs."""
     tasks = min(shuffle_partitions(rows.sparkSession), _MOST_SALTED_TASKS)
     buckets = rows.select(F.posexplode(F.array(*map(_bucket, joins))).alias("join", "bucket"))
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("join"))
-    shares = buckets.groupBy("join", "bucket").count().withColumn("share", share)
+    counts = buckets.groupBy("join", "bucket").count()
+    row_count = counts.agg(F.sum("count") / len(joins)).scalar()
+    shares = counts.withColumn("share", F.col("count") / row_count)
     # Shares add up to 1, so fewer than two buckets per task and join are collected.
-    hot = shares.where(F.col("share") > 0.5 / tasks).collect()
+    hot = shares.where((F.col("share") > 0.5 / tasks) & (F.col("count") > _FEW_ROWS)).collect()
     salts: dict[Lookup, dict[int, int]] = {}
     for row in hot:
         needed = math.ceil(_SALTS_PER_TASK * row.share * tasks)
@@ -81,7 +87,9 @@ def _count_salts(rows: DataFrame, joins: Sequence[Lookup]) -> dict[Lookup, dict[
     return salts
 
 
-def _shuffled_join(rows: DataFrame, join: Lookup, salts: dict[int, int] | None) -> DataFrame:
+def _shuffled_join(
+    rows: DataFrame, join: Lookup, salts: dict[int, int] | None, seed: Column
+) -> DataFrame:
     spark, table = rows.sparkSession, join.table
     # If a task's part of the table is small enough to hash, the rows need not be sorted.
     part = estimated_bytes(table) // shuffle_partitions(spark)
@@ -92,8 +100,6 @@ def _shuffled_join(rows: DataFrame, join: Lookup, salts: dict[int, int] | None)
 
     by_bucket = F.create_map(*(F.lit(number) for entry in salts.items() for number in entry))
     salt_count = F.coalesce(F.try_element_at(by_bucket, _bucket(join)), F.lit(1))
-    # The salt is the number of the task that reads the row. That spreads even exact copies, needs
-    # no further column from the scan, and is the same when a lost task is run again.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salt_count)
+    salted = rows.withColumn("_salt", F.pmod(seed, salt_count))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return salted.join(repeated, [*join.on, "_salt"], join.how).drop("_salt")

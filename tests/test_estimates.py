@@ -5,26 +5,15 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 
 from ordermart import jobs
-from ordermart.model import MEASURES, QUARTILES
+from ordermart.expected import expected_sql
+from ordermart.model import QUARTILES
 from ordermart.plans.reporting.estimates import roll_up_sketches
 from tests.comparing import rows_of, run_sql
 
-EXACT_COUNTS = """
-SELECT period, category, count(*), count(DISTINCT order_id), count(DISTINCT customer_key)
-FROM (SELECT *, unnest([strftime(full_date, '%Y-%m'), strftime(full_date, '%Y'), 'all']) AS period
-      FROM fact_sales JOIN dim_product USING (product_key)
-      JOIN dim_date ON date_key = order_date_key)
-GROUP BY ALL
-"""
-SORTED_VALUES = """
-SELECT category, list({0} ORDER BY {0})
-FROM fact_sales JOIN dim_product USING (product_key) GROUP BY ALL
-"""
-
 
 def test_distinct_counts_are_within_five_percent(spark, any_tables):
     found = rows_of(jobs.approx_distinct_rollup(spark, any_tables))
-    expected = sorted(run_sql(any_tables, EXACT_COUNTS)[1])
+    expected = sorted(run_sql(any_tables, expected_sql("exact_distinct_rollup"))[1])
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     for estimates, counts in zip(found, expected, strict=True):
         for estimate, count in zip(estimates[3:], counts[3:], strict=True):
@@ -39,11 +28,8 @@ def test_stored_sketches_of_repeated_lines_change_only_the_line_count(spark, awk
 
 
 def test_quartiles_are_within_one_percent_of_their_ranks(spark, any_tables):
-    groups = {
-        (category, name): values
-        for name in MEASURES
-        for category, values in run_sql(any_tables, SORTED_VALUES.format(name))[1]
-    }
+    _, lists = run_sql(any_tables, expected_sql("sorted_measures"))
+    groups = {(category, name): values for category, name, values in lists}
     found = jobs.approx_measure_quartiles(spark, any_tables).collect()
     assert sorted(row[:2] for row in found) == sorted(groups)
     for row in found:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -10,13 +11,15 @@ from pyspark import TaskContext
 
 from ordermart import jobs
 from ordermart.errors import EmptyStagingError, IntegrityError, TooManyRejectsError
+from ordermart.expected import expected_sql
 from ordermart.model import CUSTOMER, DIMENSIONS, EXPORT, FACT, LINE_COLUMNS, STAR_TABLES
 from ordermart.plans.load import full_load
 from ordermart.plans.load.full_load import FullLoad
 from ordermart.sources.tables import open_tables
 from ordermart.sources.warehouse import Warehouse
+from tests.awkward import awkward_tables
 from tests.building import fact_row, line, member, star, write_tables
-from tests.comparing import contents_of, files_of, rows_of
+from tests.comparing import assert_matches_sql, contents_of, files_of, rows_of
 
 LOADABLE = [
     line(1),
@@ -210,6 +213,19 @@ def test_ignoring_case_merges_spellings_into_the_usual_one(spark, source):
     ]
 
 
+def test_ignoring_case_equals_loading_an_export_that_was_respelt_by_hand(spark, source, awkward):
+    rows = [dict(row) for row in awkward_tables()[EXPORT]]
+    for name in (name for dimension in DIMENSIONS for name in dimension.attributes):
+        counts = Counter(row[name] for row in rows if row[name] is not None)
+        by_use = sorted(sorted(counts), key=counts.get, reverse=True)
+        usual = {text.rstrip(" ").lower(): text for text in reversed(by_use)}
+        for row in rows:
+            if row[name] is not None:
+                row[name] = usual[row[name].rstrip(" ").lower()]
+    found = jobs.load_star_ignoring_case(spark, awkward).drop("sales_key")
+    assert_matches_sql(found, source(order_export=rows), expected_sql("loadable_lines"))
+
+
 def test_control_totals_pass_for_a_clean_export_and_fail_for_another(spark, source, target):
     clean = source(order_export=LOADABLE)
     statuses = dict(rows_of(jobs.validate_control_totals(spark, clean, target), "metric", "status"))

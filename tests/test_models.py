@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart import jobs
+from ordermart.expected import expected_sql
 from ordermart.model import CUSTOMER, FACT, STAR_TABLES
 from ordermart.plans.modelling.loss_lines import saved_model, score
 from ordermart.plans.star import Star
@@ -17,28 +18,9 @@ from ordermart.sources.tables import open_tables
 from tests.building import fact_row, member, star
 from tests.comparing import assert_matches_sql, rows_of, run_sql
 
-LINES = """
-WITH lines AS (
-    SELECT *, max(year_number) OVER () AS latest
-    FROM fact_sales JOIN dim_product USING (product_key) JOIN dim_date ON date_key = order_date_key)
-"""
-HELD_OUT = f"{LINES} SELECT sales_key, profit < 0 AS is_loss FROM lines WHERE year_number = latest"
-USUAL_LOSS_RATE = f"{LINES} SELECT avg((profit < 0)::INT) FROM lines WHERE year_number < latest"
-MONTHS = f"""{LINES}
-SELECT category, latest AS year_number, month::INT AS month_number,
-       sum(if(month_number = month AND year_number = latest, sales_amount, 0))::DECIMAL(28, 4)
-           AS actual_sales,
-       sum(if(month_number = month AND year_number = latest - 1, sales_amount, 0))::DECIMAL(28, 4)
-           AS prior_year_sales
-FROM (SELECT *, unnest(range(1, 13)) AS month FROM lines) AS lines
-GROUP BY category, latest, month
-HAVING min(lines.year_number) < latest
-"""
-CUSTOMERS = """
-SELECT customer_key, count(DISTINCT order_id) AS order_count,
-       sum(sales_amount)::DECIMAL(28, 4) AS total_sales, avg(discount) AS avg_discount
-FROM fact_sales SEMI JOIN dim_customer USING (customer_key) GROUP BY ALL
-"""
+HELD_OUT = expected_sql("held_out_labels")
+MONTHS = expected_sql("held_out_months")
+CUSTOMERS = expected_sql("customer_figures")
 
 
 def with_other_latest_year(spark, folder: str, measure: str) -> dict:
@@ -59,7 +41,7 @@ def test_the_classifier_beats_both_baselines(spark, each_size, warehouse):
     lines = result.toPandas().merge(pd.read_parquet(Path(each_size) / "fact_sales.parquet"))
     assert lines.loss_probability.between(0, 1).all()
 
-    [(usual_rate,)] = run_sql(each_size, USUAL_LOSS_RATE)[1]
+    [(usual_rate,)] = run_sql(each_size, expected_sql("usual_loss_rate"))[1]
     area = area_under_roc(lines.is_loss, lines.loss_probability)
     discount_area = area_under_roc(lines.is_loss, lines.discount.astype(float))
     error = ((lines.loss_probability - lines.is_loss) ** 2).mean()

@@ -53,7 +53,8 @@ def test_a_salted_lookup_equals_the_plain_join(skewed, names, no_broadcast, how)
 
 def test_a_lookup_spreads_hot_and_null_keys(skewed, names, no_broadcast, forty_tasks):
     assert largest_share(skewed.join(names, "key", "left")) > 1 / 3
-    assert largest_share(lookup(skewed, Lookup(names, ["key"], "left"))) < 0.08
+    for rows in (skewed, skewed.coalesce(1), skewed.select("key")):
+        assert largest_share(lookup(rows, Lookup(names, ["key"], "left"))) < 0.08
 
 
 @pytest.mark.parametrize(
