@@ -23,8 +23,8 @@ def in_units(measure: str) -> Column:
 def sum_of_units(units: Column) -> Column:
     """The exact sum of whole numbers, as a decimal.
 
-    Spark adds wide decimals as heap objects, which makes a grouped report over twice as slow as
-    adding integers. High and low bits are added apart, so that trillions of lines cannot overflow.
+    Spark adds wide decimals as heap objects, with which a grouped report takes up to half as long
+    again. High and low bits are added apart, so that trillions of lines cannot overflow.
     """
     high = F.sum(F.shiftright(units, _LOW_BITS))
     low = F.sum(units.bitwiseAND((1 << _LOW_BITS) - 1))

@@ -44,10 +44,9 @@ def flag(table: DataFrame, on: Sequence[str], name: str) -> Lookup:
 def lookup(rows: DataFrame, *lookups: Lookup, keys_from: DataFrame | None = None) -> DataFrame:
     """Join ``rows`` to each table, without sending a hot key to a single task.
 
-    Tables within the session's broadcast limit are broadcast, and go first so that rows they drop
-    are not shuffled. For the larger ones, one scan of the key columns finds the hot keys, null
-    included. Their rows are salted over as many tasks as their share calls for, and only their
-    table rows are repeated.
+    Tables within the session's broadcast limit are broadcast. For the larger ones, one scan of the
+    key columns finds the hot keys, null included. Their rows are salted over as many tasks as their
+    share calls for, and only their table rows are repeated.
 
     If ``rows`` is costly to compute, pass as ``keys_from`` a stored frame with keys spread alike.
     """
@@ -58,15 +57,22 @@ def lookup(rows: DataFrame, *lookups: Lookup, keys_from: DataFrame | None = None
     # from the first column, usually the row's id, and from the task, which spreads even copies.
     seed = F.hash(rows.columns[0], F.spark_partition_id())
 
-    for join in lookups:
-        if join not in large:
+    for join in _in_cheapest_order(lookups, large):
+        if join in large:
+            rows = _shuffled_join(rows, join, salts.get(join), seed)
+        else:
             rows = rows.join(F.broadcast(join.table), list(join.on), join.how)
-    # The widest key goes first, so that later shuffles need not carry its columns.
-    for join in sorted(large, key=lambda join: -len(join.on)):
-        rows = _shuffled_join(rows, join, salts.get(join), seed)
     return rows
 
 
+def _in_cheapest_order(lookups: Sequence[Lookup], large: Sequence[Lookup]) -> list[Lookup]:
+    """Keep the shuffled rows narrow: get rid of wide keys early, and add descriptions late."""
+    small = [join for join in lookups if join not in large]
+    widening = [join for join in small if len(join.table.columns) > 2 * len(join.on)]
+    narrowing = [join for join in small if join not in widening]
+    return [*narrowing, *sorted(large, key=lambda join: -len(join.on)), *widening]
+
+
 def _bucket(join: Lookup) -> Column:
     return F.pmod(F.xxhash64(*join.on), F.lit(_KEY_BUCKETS)).cast("int")
 

@@ -94,6 +94,14 @@ def test_growth_reaches_across_a_year_without_orders(spark, source):
     ]
 
 
+def test_the_newest_rows_reach_back_as_far_as_needed(spark, source):
+    months = [(year, month) for year in (2013, 2015, 2016) for month in range(1, 10)]
+    days = [year * 10_000 + month * 100 + 1 for year, month in months]
+    folder = source(**star([fact_row(day, order_date_key=day) for day in days]))
+    newest = jobs.performance_recent_top20(spark, folder).collect()
+    assert [row[:2] for row in newest] == months[::-1][:20]
+
+
 def test_a_flat_line_has_no_break_even_discount(spark, source):
     points = [("0.1", "99999999.1"), ("0.2", "99999999.7"), ("0.3", "99999999.1")]
     fact = [fact_row(key, discount=x, profit=y) for key, (x, y) in enumerate(points)]
