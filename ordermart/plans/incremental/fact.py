@@ -151,7 +151,7 @@ def _merge_fact(draft: Draft, fact: DataFrame, changes: DataFrame, replaced: Dat
     if FACT not in draft:
         write_fact(draft, merged(fact))
         return
-    # A corrected order date can move a line out of one year and into another.
+    # A corrected order date can move a line between years. The calendar bounds their number.
     affected = changes.select(ORDER_YEAR).union(replaced.select("former_year")).distinct()
     years = {year for (year,) in affected.collect()}
     draft.replace_partitions(FACT, merged(draft.read(FACT, years)), years, FACT_ORDER)

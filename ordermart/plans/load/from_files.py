@@ -28,13 +28,17 @@ _REFUSALS_IN_LOG = 20
 
 
 def load_star_from_files(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    max_rejected_pct: float | None = None,
 ) -> DataFrame:
     """Check the files' headers, load the lines of the accepted ones, and report the totals.
 
     Fields are bound by header name, so columns may come in any order. The star is published
     with the staging table, ``malformed_lines``, ``rejected_lines`` and ``delivered_files``,
     which names the columns that each refused file lacks. The calendar spans the valid lines.
+    Nothing is published if more than ``max_rejected_pct`` of the staged lines are rejected.
     """
     lines = open_tables(spark, source)[CSV_LINES]
     load = FullLoad(Warehouse(spark, target), days_of_valid_lines=True, may_start_empty=True)
@@ -50,7 +54,7 @@ def load_star_from_files(
     if malformed:
         log.warning("%d lines do not fit their file's header; see %s", malformed, MALFORMED)
 
-    report = load.run(load.draft[EXPORT])
+    report = load.run(load.draft[EXPORT], max_rejected_pct)
 
     def known(name: str, count: int) -> Column:
         return F.lit(count).cast("bigint").alias(name)

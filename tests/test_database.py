@@ -62,6 +62,16 @@ def test_rows_that_a_repeated_task_sent_twice_are_stored_once(spark, derby):
     assert rows_of(derby.read("numbers", "id", 2)) == [(0,), (1,), (2,)]
 
 
+@pytest.mark.usefixtures("derby")
+def test_address_and_login_come_from_the_session(spark, setting, source):
+    url = "jdbc:derby:memory:named;create=true"
+    # A made-up user. Derby keeps each user's tables in a schema of that name.
+    setting("spark.ordermart.jdbc.user", "loader")
+    setting("spark.ordermart.jdbc.url", url)
+    jobs.load_star_into_database(spark, source(order_export=[line(1)]))
+    assert Database(spark, url).count(f"loader.{FACT}") == 1
+
+
 def test_an_unknown_kind_of_database_is_refused(spark):
     with pytest.raises(ConfigurationError, match="madeup"):
         Database(spark, "jdbc:madeup:mart")

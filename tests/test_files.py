@@ -11,7 +11,7 @@ from zipfile import ZipFile
 import pytest
 
 from ordermart import jobs
-from ordermart.errors import EmptyStagingError, MissingColumnsError
+from ordermart.errors import EmptyStagingError, MissingColumnsError, TooManyRejectsError
 from ordermart.model import CSV_LINES, EXPORT
 from ordermart.plans.staging.frames import as_export
 from ordermart.plans.star import Star
@@ -94,6 +94,8 @@ def test_the_file_loader_names_what_it_refuses(spark, source, warehouse, caplog)
 
     with pytest.raises(EmptyStagingError):
         jobs.load_star_from_files(spark, source(export_csv_lines=bad), warehouse.root)
+    with pytest.raises(TooManyRejectsError):
+        jobs.load_star_from_files(spark, source(export_csv_lines=good), warehouse.root, 10)
     assert warehouse.current().number == 1
 
 

@@ -7,11 +7,12 @@ import re
 import pytest
 
 from ordermart import jobs
-from ordermart.model import CSV_LINES, FACT
+from ordermart.functions.measures import total_sales
+from ordermart.model import CSV_LINES, FACT, LOCATION
 from ordermart.plans.analytics.suite import ADVANCED_ANALYSES, STANDARD_ANALYSES
 from ordermart.plans.load.recovery import copy_star
 from ordermart.plans.staging.files import bind_by_header, bind_by_position, judge_files, well_formed
-from ordermart.plans.star import Star
+from ordermart.plans.star import Star, summary_table
 from ordermart.sources.tables import open_tables
 from tests.comparing import plan_of
 
@@ -73,6 +74,14 @@ def test_the_fact_is_scanned_once(spark, sample, setting, capsys, job):
     assert executed_plan(job(spark, sample), capsys).count(f"/{FACT}.parquet") == 1
 
 
+def test_a_summary_table_stands_in_for_the_fact_only_if_it_has_the_sums(spark, sample, scratch):
+    star = Star(spark, sample)
+    summary = scratch.keep(star.totals_per_key(LOCATION.link, total_sales()))
+    tables = {**star.tables, summary_table(LOCATION.link): summary}
+    assert not scans_of(plan_of(jobs.top_cities_by_sales(spark, tables)), FACT)
+    assert scans_of(plan_of(jobs.sales_by_state(spark, tables)), FACT)
+
+
 def test_staged_text_is_parsed_once_and_without_a_shuffle(spark, sample):
     plan = plan_of(jobs.typed_order_lines(spark, sample))
     assert "Exchange" not in plan
