@@ -48,7 +48,7 @@ def awkward_tables(seed: int = 11) -> dict[str, list[dict]]:
 
 
 def _dimensions(random: Random) -> dict[str, list[dict]]:
-    ids = ["WC-10000", "wc-10000", "WC-10000 ", *(f"C-{n}" for n in range(22))]
+    ids = ["WC-10000", "wc-10000", "WC-10000 ", *(f"K-{n}" for n in range(22))]
     places = [("Elmby", "Eastmark"), ("Elmby", "Westmark"), ("ELMBY ", "Eastmark"), ("A|B", "C")]
     return {
         CUSTOMER.table: [
