@@ -27,8 +27,6 @@ _MONTH = ("year_number", "month_number")
 _MEMORY = 0.8
 # A category with this many lines is trusted as much as all categories together.
 _LINES_FOR_HALF_TRUST = 10_000
-# No yearly growth factor outside these bounds is carried forward.
-_LEAST_GROWTH, _MOST_GROWTH = 0.5, 2.0
 
 
 def monthly_sales_forecast(
@@ -137,8 +135,8 @@ def _categories(history: DataFrame) -> DataFrame:
 
 
 def _growth(later: Column, earlier: Column) -> Column:
-    factor = F.when(earlier > 0, later / earlier).otherwise(1.0)
-    return F.least(F.greatest(factor, F.lit(_LEAST_GROWTH)), F.lit(_MOST_GROWTH))
+    """The factor from one total to the other. Totals of zero or less show no trend."""
+    return F.when((earlier > 0) & (later > 0), later / earlier).otherwise(1.0)
 
 
 def _blend(own: Column, pooled: Column) -> Column:

@@ -108,6 +108,17 @@ def test_steady_growth_and_season_are_carried_forward(spark, source):
     assert found == pytest.approx({month: 270 * month for month in range(1, 13)})
 
 
+@pytest.mark.parametrize("growth", [0.1, 0.25, 5])
+def test_steep_changes_are_carried_forward_too(spark, source, growth):
+    fact = [
+        fact_row(day, order_date_key=day, sales_amount=round(6_400 * growth ** (year - 2013), 4))
+        for year in range(2013, 2017)
+        for day in range(year * 10_000 + 101, year * 10_000 + 1_301, 100)
+    ]
+    months = jobs.monthly_sales_forecast(spark, source(**star(fact)))
+    assert rows_of(months, "forecast_sales") == [(pytest.approx(6_400 * growth**3),)] * 12
+
+
 def test_clusters_are_tight_and_customers_lie_in_their_nearest(spark, each_size, warehouse):
     result = jobs.customer_value_clusters(spark, each_size, warehouse.root)
     assert_matches_sql(result.drop("cluster_id"), each_size, CUSTOMERS)
