@@ -13,11 +13,9 @@ from ordermart.functions.measures import (
     total_sales,
     weighted_discount,
 )
-from ordermart.model import ORDER_DAY
 from ordermart.plans.analytics.comparisons import top_list
 from ordermart.plans.star import Star
 from ordermart.sources.catalog import register_tables
-from ordermart.sources.scratch import materialize
 from ordermart.sources.tables import Source
 from ordermart.sources.warehouse import Warehouse
 
@@ -38,8 +36,16 @@ def sales_performance(spark: SparkSession, source: Source) -> DataFrame:
 
     An order can have lines in several rows, so ``order_count`` does not add up across them.
     """
-    star = Star(spark, source)
-    return _performance(star, star.fact)
+    grain = [*_PERIOD, "category", "sub_category"]
+    groups = Star(spark, source).lines(*grain).groupBy(*grain)
+    figures = groups.agg(
+        order_count(),
+        total_quantity(),
+        total_sales(),
+        weighted_discount().alias("weighted_avg_discount"),
+        total_profit(),
+    )
+    return figures.withColumnsRenamed(_PERIOD).select("*", profit_margin())
 
 
 def publish_sales_performance(
@@ -57,19 +63,10 @@ def publish_sales_performance(
 
 
 def performance_recent_top20(spark: SparkSession, source: Source) -> DataFrame:
-    """The first twenty rows of the performance view: newest month first, then best-selling.
-
-    Earlier years sort after the latest one, so they are summed only if it has fewer rows than that.
-    """
-    star = Star(spark, source)
-    order_days = star.describe(star.fact.select(ORDER_DAY.column).distinct(), "year_number")
-    (latest,) = order_days.agg(F.max("year_number")).first()
-    rows = materialize(_performance(star, star.fact_of_years([latest])))
-    if rows.count() < RECENT_ROWS:
-        rows = _performance(star, star.fact)
+    """The first twenty rows of the performance view: newest month first, then best-selling."""
     newest_and_best = (F.desc(name) for name in ("sales_year", "sales_month", "total_sales"))
     ties = "category", "sub_category", "sales_month_name", "sales_quarter"
-    return top_list(rows, RECENT_ROWS, *newest_and_best, *ties)
+    return top_list(sales_performance(spark, source), RECENT_ROWS, *newest_and_best, *ties)
 
 
 def performance_category_for_year(
@@ -83,16 +80,3 @@ def performance_category_for_year(
     by_product = star.fact_of_years([year]).groupBy("product_key")
     categories = star.roll_up(by_product.agg(total_sales(), total_profit()), ["category"])
     return categories.orderBy(F.desc("total_sales"), "category")
-
-
-def _performance(star: Star, lines: DataFrame) -> DataFrame:
-    grain = [*_PERIOD, "category", "sub_category"]
-    groups = star.lines(*grain, of=lines).groupBy(*grain)
-    figures = groups.agg(
-        order_count(),
-        total_quantity(),
-        total_sales(),
-        weighted_discount().alias("weighted_avg_discount"),
-        total_profit(),
-    )
-    return figures.withColumnsRenamed(_PERIOD).select("*", profit_margin())
