@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import Lookup, flag, lookup
+from ordermart.session import shuffle_partitions
 from ordermart.sources.scratch import Scratch
 
 # No larger basket is ever gathered. What remains of one is paired in blocks of about this size.
@@ -67,7 +68,7 @@ def _count_with_large(pairs_of_small: DataFrame, large: DataFrame, scratch: Scra
     by_size = F.struct("size", "basket")
     largest = scratch.keep(large.groupBy("item").agg(F.max(by_size).alias("largest")))
     remaining = lookup(large, Lookup(largest, ["item"])).where("basket <> largest.basket")
-    pairs_of_large = _pairs_in_blocks(scratch.keep(remaining.select("basket", "item")))
+    pairs_of_large = pairs_in_blocks(scratch.keep(remaining.select("basket", "item")))
     counts = scratch.keep(_count(pairs_of_small.union(pairs_of_large)))
 
     # Of the two baskets left out for a pair, only the smaller can hold the other item as well.
@@ -82,15 +83,17 @@ def _count_with_large(pairs_of_small: DataFrame, large: DataFrame, scratch: Scra
     return checked.selectExpr("item_a", "item_b", "shared + int(holds_both IS TRUE) AS shared")
 
 
-def _pairs_in_blocks(remaining: DataFrame) -> DataFrame:
+def pairs_in_blocks(remaining: DataFrame) -> DataFrame:
     """Each block of a basket meets the basket's items on a task of its own."""
     counts = remaining.groupBy("basket").agg(F.ceil(F.count("*") / _BLOCK_ITEMS).alias("blocks"))
     rows = lookup(remaining, Lookup(counts, ["basket"]))
     every_block = "explode(sequence(0, blocks - 1)) AS block"
     firsts = rows.selectExpr("basket", every_block, "item AS item_a")
     seconds = rows.selectExpr("basket", "pmod(xxhash64(item), blocks) AS block", "item AS item_b")
-    # Few rows can make many pairs, so the blocks are shuffled apart however small the input is.
-    paired = firsts.join(seconds.hint("merge"), ["basket", "block"])
+    # Few rows can make many pairs. Given a number of tasks, Spark does not merge the small ones.
+    tasks, block = shuffle_partitions(remaining.sparkSession), ["basket", "block"]
+    firsts, seconds = (side.repartition(tasks, *block) for side in (firsts, seconds))
+    paired = firsts.join(seconds.hint("merge"), block)
     return paired.where("item_a < item_b").select("item_a", "item_b")
 
 
