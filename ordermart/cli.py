@@ -26,6 +26,15 @@ _OPTIONS = {
     "max_rejected_pct": {"type": float, "help": "the greatest share of rejected lines, in percent"},
     "database": {"help": "the database in Spark's catalog"},
     "url": {"help": "the JDBC address of the database"},
+    "connections": {"type": int, "help": "the most streams that fill one table of the database"},
+    "stated": {
+        "nargs": 2,
+        "action": "append",
+        "metavar": ("METRIC", "VALUE"),
+        "help": "a control total that the sender has stated; repeat the option for each",
+    },
+    "cutoffs": {"nargs": "*", "help": "the ascending times at which a new delivery begins"},
+    "sheet_name": {"help": "the sheet that holds the order lines"},
     "top_n": {"type": int, "help": "the length of the list"},
     "ranks": {"type": int, "help": "the number of ranks per category"},
     "year": {"type": int, "help": "the order year"},

@@ -42,6 +42,7 @@ from ordermart.plans.analytics.trends import (
     sales_by_year,
     yoy_sales_growth,
 )
+from ordermart.plans.incremental.cycle import compact_warehouse, run_feed_cycle
 from ordermart.plans.incremental.diff import diff_export_against_warehouse
 from ordermart.plans.incremental.dimensions import merge_dim_customer, merge_dim_product
 from ordermart.plans.incremental.fact import upsert_fact_from_feed
@@ -60,6 +61,7 @@ from ordermart.plans.load.full_load import load_star_schema
 from ordermart.plans.load.ignoring_case import load_star_ignoring_case
 from ordermart.plans.load.into_database import load_star_into_database
 from ordermart.plans.load.recovery import reload_after_stop
+from ordermart.plans.load.under_fact import reload_dimensions_under_fact
 from ordermart.plans.modelling.customer_clusters import customer_value_clusters
 from ordermart.plans.modelling.forecast import monthly_sales_forecast
 from ordermart.plans.modelling.loss_lines import loss_line_classifier
@@ -70,7 +72,11 @@ from ordermart.plans.profiling.structure import (
     profile_structure,
 )
 from ordermart.plans.profiling.values import profile_dates, profile_measures, profile_value_counts
-from ordermart.plans.quality.control_totals import recheck_control_totals, validate_control_totals
+from ordermart.plans.quality.control_totals import (
+    recheck_control_totals,
+    validate_control_totals,
+    validate_stated_totals,
+)
 from ordermart.plans.quality.export_checks import (
     check_column_limits,
     check_natural_key_conflicts,
@@ -103,6 +109,7 @@ from ordermart.plans.reporting.reports import (
 )
 from ordermart.plans.staging.files import check_file_headers, stage_csv_files
 from ordermart.plans.staging.lines import rejected_order_lines, typed_order_lines
+from ordermart.plans.staging.workbooks import stage_workbooks
 from ordermart.streaming.export import stream_validate_export
 from ordermart.streaming.feed import (
     stream_daily_category_sales,
@@ -124,6 +131,7 @@ __all__ = [
     "check_natural_key_conflicts",
     "check_staged_types",
     "check_value_constraints",
+    "compact_warehouse",
     "customer_account_summaries",
     "customer_value_clusters",
     "customers_above_avg_sales",
@@ -178,10 +186,12 @@ __all__ = [
     "refresh_sales_performance",
     "rejected_order_lines",
     "reload_after_stop",
+    "reload_dimensions_under_fact",
     "report_customer_summary",
     "report_sales_by_year",
     "report_top_products_by_profit",
     "run_analysis_suite",
+    "run_feed_cycle",
     "sales_by_category",
     "sales_by_category_and_year",
     "sales_by_month",
@@ -193,6 +203,7 @@ __all__ = [
     "sales_performance",
     "shipping_days_by_mode",
     "stage_csv_files",
+    "stage_workbooks",
     "stream_daily_category_sales",
     "stream_fact_from_feed",
     "stream_hourly_rule_checks",
@@ -212,6 +223,7 @@ __all__ = [
     "validate_business_rules",
     "validate_control_totals",
     "validate_orphan_keys",
+    "validate_stated_totals",
     "year_summary",
     "yoy_sales_growth",
 ]

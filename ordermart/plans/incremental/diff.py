@@ -29,9 +29,14 @@ def diff_export_against_warehouse(spark: SparkSession, source: Source) -> DataFr
 
     The deltas tell how sales and profit would move. Stored lines that the export lacks have no row.
     """
+    with Scratch(spark) as scratch:
+        return materialize(_verdicts(_compare_lines(Star(spark, source), scratch)))
+
+
+def _verdicts(compared: DataFrame) -> DataFrame:
     deltas = [F.min(name).alias(name) for name in _DELTAS]
     findings = F.every("is_new").alias("is_new"), F.every("is_same").alias("is_same"), *deltas
-    versions = _compare_lines(Star(spark, source)).groupBy("row_id", "version").agg(*findings)
+    versions = compared.groupBy("row_id", "version").agg(*findings)
     ids = versions.groupBy("row_id").agg((F.count("*") > 1).alias("is_conflict"), *findings)
     kind = (
         F.when(F.col("is_conflict"), "conflict")
@@ -43,12 +48,13 @@ def diff_export_against_warehouse(spark: SparkSession, source: Source) -> DataFr
     return ids.select("row_id", kind.alias("change_kind"), *known)
 
 
-def _compare_lines(star: Star) -> DataFrame:
+def _compare_lines(star: Star, scratch: Scratch) -> DataFrame:
     """Each valid line set against the stored one. Its text is kept only if its id is repeated."""
     export = star.tables[EXPORT].where("row_id IS NOT NULL")
     version = F.when(F.col("is_repeated"), F.struct(*as_staged()))
-    offered = parse(mark_repeated(export, "row_id")).where(IS_VALID).withColumn("version", version)
-    stored = Lookup(_restated_lines(star, export), ["row_id"], "left")
+    marked = mark_repeated(export, "row_id", scratch)
+    offered = parse(marked).where(IS_VALID).withColumn("version", version)
+    stored = Lookup(_restated_lines(star, export, scratch), ["row_id"], "left")
 
     def delta(measure: str) -> Column:
         return F.col(measure) - F.coalesce(f"stored.{measure}", F.lit(0))
@@ -64,14 +70,13 @@ def _compare_lines(star: Star) -> DataFrame:
     )
 
 
-def _restated_lines(star: Star, export: DataFrame) -> DataFrame:
+def _restated_lines(star: Star, export: DataFrame, scratch: Scratch) -> DataFrame:
     """The fact is narrowed to the export's row ids first, so that only those rows take on text.
 
     The result is stored. If it then turns out to be small, the export is never shuffled.
     """
     ids = export.selectExpr("row_id AS source_row_id").distinct()
-    with Scratch(export.sparkSession) as scratch:
-        restated = scratch.keep(star.fact.join(ids, "source_row_id", "left_semi"))
-        lines = star.lines(*_THROUGH_KEYS, of=restated, how="left")
-        stored = F.struct(*_COMPARED).alias("stored")
-        return materialize(lines.select(F.col("source_row_id").alias("row_id"), stored))
+    restated = scratch.keep(star.fact.join(ids, "source_row_id", "left_semi"))
+    lines = star.lines(*_THROUGH_KEYS, of=restated, how="left")
+    stored = F.struct(*_COMPARED).alias("stored")
+    return scratch.keep(lines.select(F.col("source_row_id").alias("row_id"), stored))

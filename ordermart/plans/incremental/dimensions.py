@@ -1,6 +1,7 @@
 """Merge what the feed has seen into the dimensions. Stored members always keep their keys.
 
 Each job starts from the target warehouse's own table once it has one, and else from the source's.
+New members are numbered above all keys of the fact too, so that they inherit no orphaned line.
 """
 
 from __future__ import annotations
@@ -10,18 +11,11 @@ from collections import ChainMap
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.model import (
-    CUSTOMER,
-    FEED,
-    ORDER_DAY,
-    PRODUCT,
-    SHIP_DAY,
-    VERSION_ORDER,
-    Dimension,
-)
+from ordermart.model import CUSTOMER, FACT, FEED, PRODUCT, VERSION_ORDER, Dimension
 from ordermart.operators.reshape import latest_per
 from ordermart.plans.load.calendar import calendar_between, day_bounds
 from ordermart.plans.load.dimensions import with_keys
+from ordermart.plans.quality.foreign_keys import greatest_keys_of
 from ordermart.sources.tables import Source, open_tables
 from ordermart.sources.warehouse import Warehouse
 
@@ -61,24 +55,21 @@ def new_members(stored: DataFrame, seen: DataFrame, dimension: Dimension, floor:
     return with_keys(unknown, dimension, after=greatest)
 
 
-def extend_calendar(calendar: DataFrame, lines: DataFrame, fact: DataFrame) -> DataFrame:
-    """The calendar without gaps over its own days and those of the lines.
-
-    A new day gets the key yyyyMMdd, unless another day or an orphaned fact line already uses it.
-    """
+def missing_days(calendar: DataFrame, lines: DataFrame) -> DataFrame:
+    """The days that the calendar lacks to be without gaps over its own and those of the lines."""
     both = lines.select("order_date", "ship_date").union(calendar.select("full_date", "full_date"))
     days = calendar_between(calendar.sparkSession, *both.agg(*day_bounds()).first())
+    return days.join(calendar, "full_date", "left_anti").select(*days.columns)
+
 
-    in_fact = fact.select(F.explode(F.array(ORDER_DAY.column, SHIP_DAY.column)))
-    used = calendar.select("date_key").union(in_fact).distinct()
-    free_range = used.selectExpr(f"(max(date_key) div {_DATE_KEY_SPAN} + 1) * {_DATE_KEY_SPAN}")
+def with_free_keys(days: DataFrame, taken: DataFrame, floor: int = 0) -> DataFrame:
+    """The days under their keys yyyyMMdd. One that is ``taken`` moves above these and ``floor``."""
+    used = taken.toDF("date_key").distinct()
+    greatest = f"greatest(max(date_key), {floor})"
+    free_range = used.selectExpr(f"({greatest} div {_DATE_KEY_SPAN} + 1) * {_DATE_KEY_SPAN}")
     shift = F.when(F.col("is_used"), free_range.scalar()).otherwise(0)
-    new_days = (
-        days.join(calendar, "full_date", "left_anti")
-        .join(used.withColumn("is_used", F.lit(True)), "date_key", "left")
-        .withColumn("date_key", F.col("date_key") + shift)
-    )
-    return calendar.unionByName(new_days.drop("is_used"))
+    marked = days.join(used.withColumn("is_used", F.lit(True)), "date_key", "left")
+    return marked.withColumn("date_key", F.col("date_key") + shift).drop("is_used")
 
 
 def _merge_dimension(
@@ -94,7 +85,9 @@ def _merge_dimension(
             latest = (F.coalesce(seen[name], stored[name]) for name in dimension.descriptions)
             known = stored.join(seen, key, "left").select(dimension.key, *key, *latest)
             known = known.toDF(dimension.key, *key, *dimension.descriptions)
-        merged = known.unionByName(new_members(stored, seen, dimension, floor=0))
+        fact = ChainMap(draft, tables).get(FACT)
+        floor = 0 if fact is None else greatest_keys_of(draft, fact)[dimension.key]
+        merged = known.unionByName(new_members(stored, seen, dimension, floor))
         draft.write(dimension.table, merged.select(*stored.columns))
 
     member = F.struct(*dimension.attributes)

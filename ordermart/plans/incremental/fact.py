@@ -6,10 +6,11 @@ import logging
 from collections import ChainMap
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.concurrency import run_together
+from ordermart.functions import rules
 from ordermart.model import (
     APPLIED_FEED,
     CALENDAR,
@@ -17,32 +18,34 @@ from ordermart.model import (
     FACT,
     FEED,
     MEASURES,
+    ORDER_DAY,
     ORDER_YEAR,
     SCHEMAS,
+    SHIP_DAY,
     STAR_TABLES,
     Dimension,
 )
 from ordermart.operators.joins import Lookup, lookup
 from ordermart.plans.incremental import feed
-from ordermart.plans.incremental.dimensions import extend_calendar, new_members, seen_members
-from ordermart.plans.load.fact import (
-    FACT_ORDER,
-    MEMBER_KEYS,
-    member_keys,
-    with_order_year,
-    with_sales_keys,
-    write_fact,
+from ordermart.plans.incremental.dimensions import (
+    missing_days,
+    new_members,
+    seen_members,
+    with_free_keys,
 )
+from ordermart.plans.incremental.feed import LAST_MERGE, LAST_REPLACED
+from ordermart.plans.load.fact import member_keys, with_order_year, with_sales_keys, write_fact
+from ordermart.plans.quality.foreign_keys import GREATEST_KEYS, greatest_keys, greatest_keys_of
 from ordermart.plans.star import Star
 from ordermart.sources.scratch import Scratch
 from ordermart.sources.tables import Source, Tables, open_tables
-from ordermart.sources.upserts import upsert
+from ordermart.sources.upserts import apply_changes, upsert
 from ordermart.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
 UNUSABLE = "unusable_feed_lines"
-LAST_MERGE = "last_merged_lines"
+_DAY_KEYS = (ORDER_DAY.column, SHIP_DAY.column)
 
 
 def upsert_fact_from_feed(
@@ -52,37 +55,55 @@ def upsert_fact_from_feed(
 
     The latest usable version of a line wins, and a replaced line keeps its ``sales_key``. Unknown
     members and days are added first, and unusable messages go to ``unusable_feed_lines``. A target
-    without a star gets the source's; after that only the order years that change are rewritten.
+    without a star gets the source's; after that, only what has changed is written.
 
     Returns every line of the merged fact, marked as inserted, replaced or kept by this run.
     """
     tables = open_tables(spark, source)
     with Scratch(spark) as scratch, Warehouse(spark, target).update() as draft:
-        apply_feed(draft, tables[FEED], scratch, tables)
+        apply_feed(draft, tables[FEED], scratch, initial=tables)
     actions = draft[LAST_MERGE].select("sales_key", "merge_action")
     marked = fact_with_ids(Star(spark, draft)).join(actions, "sales_key", "left")
     return marked.fillna({"merge_action": "kept"})
 
 
-def apply_feed(draft: Draft, messages: DataFrame, scratch: Scratch, initial: Tables) -> None:
-    """Merge messages into the draft's star. Tables that it lacks are taken from ``initial``."""
+def apply_feed(
+    draft: Draft,
+    messages: DataFrame,
+    scratch: Scratch,
+    initial: Tables | None = None,
+    adopt_days: bool = False,
+) -> None:
+    """Merge messages into the draft's star. Tables that it lacks are taken from ``initial``.
+
+    The fact is read once, and nothing that is stored is rewritten but dimensions that grow. If an
+    orphaned line has the key of a new day, it gets that day only with ``adopt_days``.
+    """
     spark = messages.sparkSession
-    star = Star(spark, {name: ChainMap(draft, initial)[name] for name in STAR_TABLES})
-    change, greatest, _ = run_together(
+    star = Star(spark, {name: ChainMap(draft, initial or {})[name] for name in STAR_TABLES})
+    change, _ = run_together(
         spark,
         lambda: feed.record_versions(draft, APPLIED_FEED, feed.usable(messages), scratch),
-        lambda: _greatest_keys(star.fact),
         lambda: _set_aside(draft, feed.unusable(messages), scratch),
     )
     lines, fact = scratch.keep(feed.new_versions(change)), with_order_year(star)
-    replaced, _ = run_together(
-        spark,
-        lambda: scratch.keep(_replaced_rows(fact, lines)),
-        lambda: _extend_dimensions(draft, star, lines, greatest),
-    )
-    matched = scratch.keep(_as_fact_rows(lines, draft).join(replaced, "source_row_id", "left"))
+    days = scratch.keep(missing_days(star.tables[CALENDAR], lines))
+    greatest, affected = greatest_keys_of(draft, fact), _search_fact(fact, lines, days, scratch)
+    draft.write(LAST_REPLACED, affected.where("is_replaced").drop("is_replaced"))
+
+    taken = star.tables[CALENDAR].select("date_key")
+    if not adopt_days:
+        taken = taken.union(affected.select(F.explode(F.array(*_DAY_KEYS))))
+    days = with_free_keys(days, taken, floor=max(greatest[key] for key in _DAY_KEYS))
+    _extend_dimensions(draft, star, lines, days, greatest, scratch)
+
+    sales_keys = draft[LAST_REPLACED].select("source_row_id", "sales_key")
+    matched = scratch.keep(_as_fact_rows(lines, draft).join(sales_keys, "source_row_id", "left"))
     draft.write(LAST_MERGE, _with_actions(matched, greatest["sales_key"]))
-    _merge_fact(draft, fact, draft[LAST_MERGE], replaced)
+    _merge_fact(draft, fact)
+    added = draft[LAST_MERGE].agg(*greatest_keys()).first()
+    greatest = {key: max(value, added[key]) for key, value in greatest.items()}
+    draft.amend(FACT, notes={GREATEST_KEYS: greatest})
 
 
 def fact_with_ids(star: Star) -> DataFrame:
@@ -98,22 +119,43 @@ def _set_aside(draft: Draft, unusable: DataFrame, scratch: Scratch) -> None:
         log.warning("%d messages could not be used; see %s", change.key_count, UNUSABLE)
 
 
-def _greatest_keys(fact: DataFrame) -> Row:
-    """New keys go above these, so that no orphaned line is taken for that of a new member."""
-    keys = "sales_key", *MEMBER_KEYS
-    return fact.selectExpr(*(f"coalesce(max({key}), 0) AS {key}" for key in keys)).first()
-
+def _search_fact(
+    fact: DataFrame, lines: DataFrame, new_days: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """The stored rows that a line replaces, marked ``is_replaced``, or that have a new day's key.
 
-def _extend_dimensions(draft: Draft, star: Star, lines: DataFrame, greatest: Row) -> None:
-    def extend(dimension: Dimension) -> None:
+    A small feed finds them without a shuffle.
+    """
+    ids, days = lines.selectExpr("row_id AS source_row_id"), new_days.select("date_key")
+    marked = fact.join(ids.withColumn("is_replaced", F.lit(True)), "source_row_id", "left")
+    for key in _DAY_KEYS:
+        # The years 1 to 9999 have under four million days.
+        new = F.broadcast(days.toDF(key).withColumn(f"is_new_{key}", F.lit(True)))
+        marked = marked.join(new, key, "left")
+    flags = ["is_replaced", *(f"is_new_{key}" for key in _DAY_KEYS)]
+    return scratch.keep(marked.where(rules.any_of(flags)).select(*fact.columns, "is_replaced"))
+
+
+def _extend_dimensions(
+    draft: Draft,
+    star: Star,
+    lines: DataFrame,
+    new_days: DataFrame,
+    greatest: dict[str, int],
+    scratch: Scratch,
+) -> None:
+    def extend(table: str, added: DataFrame) -> None:
+        if table not in draft or not (added := scratch.keep(added)).isEmpty():
+            draft.write(table, star.tables[table].unionByName(added))
+
+    def add_members(dimension: Dimension) -> None:
         stored, seen = star.tables[dimension.table], seen_members(lines, dimension)
-        added = new_members(stored, seen, dimension, floor=greatest[dimension.key])
-        draft.write(dimension.table, stored.unionByName(added))
+        extend(dimension.table, new_members(stored, seen, dimension, floor=greatest[dimension.key]))
 
     run_together(
         lines.sparkSession,
-        lambda: draft.write(CALENDAR, extend_calendar(star.tables[CALENDAR], lines, star.fact)),
-        *(partial(extend, dimension) for dimension in DIMENSIONS),
+        partial(extend, CALENDAR, new_days),
+        *(partial(add_members, dimension) for dimension in DIMENSIONS),
     )
 
 
@@ -143,15 +185,12 @@ def _with_actions(matched: DataFrame, greatest_key: int) -> DataFrame:
     )
 
 
-def _merge_fact(draft: Draft, fact: DataFrame, changes: DataFrame, replaced: DataFrame) -> None:
-    def merged(stored: DataFrame) -> DataFrame:
-        kept = stored.join(replaced, "sales_key", "left_anti")
-        return kept.unionByName(changes.select(*stored.columns))
+def _merge_fact(draft: Draft, fact: DataFrame) -> None:
+    def merged(*actions: str) -> DataFrame:
+        return draft[LAST_MERGE].where(F.col("merge_action").isin(*actions)).select(*fact.columns)
 
-    if FACT not in draft:
-        write_fact(draft, merged(fact))
-        return
-    # A corrected order date can move a line between years. The calendar bounds their number.
-    affected = changes.select(ORDER_YEAR).union(replaced.select("former_year")).distinct()
-    years = {year for (year,) in affected.collect()}
-    draft.replace_partitions(FACT, merged(draft.read(FACT, years)), years, FACT_ORDER)
+    if FACT in draft:
+        apply_changes(draft, FACT, "sales_key", merged("inserted"), merged("replaced"))
+    else:
+        kept = fact.join(draft[LAST_REPLACED], "sales_key", "left_anti")
+        write_fact(draft, kept.unionByName(merged("inserted", "replaced")))

@@ -13,6 +13,10 @@ from ordermart.sources.scratch import Scratch
 from ordermart.sources.upserts import Change, upsert
 from ordermart.sources.warehouse import Draft
 
+# The fact rows that the latest batch wrote, and the earlier versions of those that it replaced.
+LAST_MERGE = "last_merged_lines"
+LAST_REPLACED = "last_replaced_lines"
+
 IS_INCOMPLETE = rules.any_null(SCHEMAS[FEED])
 _UNUSABLE = {"missing_value": IS_INCOMPLETE, **rules.OUT_OF_RANGE}
 

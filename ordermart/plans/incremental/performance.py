@@ -3,6 +3,9 @@
 Sums move by the difference between a line's new and old version. Order counts do not, since an
 order stays in a group for as long as any of its lines does. But only an order with a changed line
 can enter or leave a group, so those orders are counted again, and no month is summed anew.
+
+The table notes a checksum of the star that it rests on. That tells whether the star has stayed as it
+was, has moved by exactly its last upsert, or has to be summed again.
 """
 
 from __future__ import annotations
@@ -12,15 +15,22 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.measures import order_count, total_profit, total_quantity, total_sales
-from ordermart.model import FEED, ORDER_DAY, PRODUCT, VERSION_ORDER
+from ordermart.functions.measures import (
+    order_count,
+    sum_of_units,
+    total_profit,
+    total_quantity,
+    total_sales,
+)
+from ordermart.model import FACT, FEED, ORDER_DAY, PRODUCT, TYPED_LINE, VERSION_ORDER
 from ordermart.operators.joins import Lookup, lookup
-from ordermart.operators.reshape import add_up
+from ordermart.operators.reshape import add_up, union_all
 from ordermart.plans.incremental import feed
+from ordermart.plans.incremental.feed import LAST_MERGE, LAST_REPLACED
 from ordermart.plans.star import Star
 from ordermart.sources.scratch import Scratch
-from ordermart.sources.tables import Source
-from ordermart.sources.warehouse import Warehouse
+from ordermart.sources.tables import Source, open_tables
+from ordermart.sources.warehouse import Draft, Warehouse, empty_table
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +39,7 @@ CORRECTIONS = "monthly_performance_corrections"
 # The table's partition column: the order month as the number yyyyMM.
 PERIOD = "period"
 
+_CHECKSUM = "star_checksum"
 _GRAIN = ("sales_year", "sales_month", "category", "sub_category")
 _AMOUNTS = ("quantity", "sales_amount", "profit")
 # All that the totals depend on in a line.
@@ -40,51 +51,144 @@ def refresh_sales_performance(
 ) -> DataFrame:
     """Apply the feed to the table ``monthly_performance``, rewriting only the months it affects.
 
-    The first run builds the table from the source's star, which later runs expect to be the same.
-    The result equals a full recomputation from that star and all messages so far.
+    The star is the source's, or else the target's. The result equals a full recomputation from that
+    star as it is now, and from all messages given since it last changed.
     """
-    star, warehouse = Star(spark, source), Warehouse(spark, target)
+    warehouse, tables = Warehouse(spark, target), open_tables(spark, source)
+    star = Star(spark, tables if FACT in tables else warehouse.current())
+    checksum = _checksum(star, star.fact)
     if MONTHLY not in warehouse.current():
-        totals = _with_grain(star, _fact_lines(star)).groupBy(*_GRAIN).agg(order_count(), *_sums())
         with warehouse.update() as draft:
-            draft.write(MONTHLY, _one_file_per_month(totals), partition_by=PERIOD)
+            _build(draft, star, checksum)
 
     month = {"sales_year": F.year("order_date"), "sales_month": F.month("order_date")}
-    messages = feed.usable(star.tables[FEED]).withColumns(month).select(*_LINE, *VERSION_ORDER)
+    messages = feed.usable(tables[FEED]).withColumns(month).select(*_LINE, *VERSION_ORDER)
     with Scratch(spark) as scratch, warehouse.update() as draft:
-        counted = _CountedLines(star, draft.get(CORRECTIONS, messages.limit(0)), scratch)
-        new = feed.new_versions(feed.record_versions(draft, CORRECTIONS, messages, scratch))
-        changes = scratch.keep(_differences(new, counted.sharing("row_id", new)))
-        (periods,) = changes.agg(F.collect_set(_period())).first()
-        log.info("the feed affects %d months", len(periods))
+        _update(draft, star, checksum, messages, scratch)
+    return draft[MONTHLY].drop(PERIOD)
+
 
-        shifts = _shifts(changes, counted.sharing("order_id", changes))
+def follow_star(draft: Draft, star: Star, scratch: Scratch) -> None:
+    """Make the draft's monthly totals those of the star, rewriting only the months that differ."""
+    checksum = _checksum(star, star.fact)
+    if MONTHLY in draft:
+        _update(draft, star, checksum, None, scratch)
+    else:
+        _build(draft, star, checksum)
+
+
+def _build(draft: Draft, star: Star, checksum: int) -> None:
+    totals = _totals(_with_grain(star, _fact_lines(star.fact)))
+    draft.write(MONTHLY, _one_file_per_month(totals), partition_by=PERIOD)
+    draft.amend(MONTHLY, notes={_CHECKSUM: checksum})
+
+
+def _update(
+    draft: Draft, star: Star, checksum: int, messages: DataFrame | None, scratch: Scratch
+) -> None:
+    """Bring the table to the star plus the messages. Earlier ones last while the star stays put."""
+    basis, nothing = draft.tables[MONTHLY].notes.get(_CHECKSUM), _no_lines(star)
+    earlier = draft.get(CORRECTIONS, nothing).select(*_LINE)
+    withdrawn = new = nothing
+    if basis != checksum or messages is None:
+        draft.forget(CORRECTIONS)
+        withdrawn = earlier
+    if messages is not None:
+        new = feed.new_versions(feed.record_versions(draft, CORRECTIONS, messages, scratch))
+    after = _CountedLines(star, star.fact, draft.get(CORRECTIONS, nothing), scratch)
+
+    if moved := _move_since(basis, checksum, star):
+        merged, replaced = moved
+        former_fact = star.fact.join(merged, "sales_key", "left_anti").unionByName(replaced)
+        before = _CountedLines(star, former_fact, earlier, scratch)
+        ids = union_all(rows.select("row_id") for rows in (new, withdrawn, _fact_lines(merged)))
+        # While nothing else moves, the new versions need not be looked up.
+        only_feed = basis == checksum and messages is not None
+        came = new if only_feed else after.sharing("row_id", ids)
+        _shift(draft, scratch.keep(_differences(came, before.sharing("row_id", ids))), before)
+    else:
+        log.info("the star was reloaded or changed several times, so it is summed again")
+        _replace_differing(draft, scratch.keep(_totals(after.all())))
+    draft.amend(MONTHLY, notes={_CHECKSUM: checksum})
+
+
+def _checksum(star: Star, fact_rows: DataFrame) -> int:
+    """A sum over lines of all that the totals depend on. The lines are not shuffled for it."""
+    dated = star.lines("year_number", "month_number", of=_fact_lines(fact_rows))
+    line = F.xxhash64("row_id", "order_id", "year_number", "month_number", *_AMOUNTS)
+    sums = dated.groupBy(PRODUCT.key).agg(sum_of_units(F.shiftright(line, 24)).alias("lines"))
+    weighted = F.sum(F.col("lines") * F.hash("category", "sub_category"))
+    return int(star.describe(sums, "category", "sub_category").agg(weighted).first()[0] or 0)
+
+
+def _move_since(basis: int | None, checksum: int, star: Star) -> tuple[DataFrame, DataFrame] | None:
+    """The fact rows that came and went since the star had the checksum ``basis``, if known."""
+    if basis == checksum:
+        return star.fact.limit(0), star.fact.limit(0)
+    if LAST_MERGE not in star.tables or LAST_REPLACED not in star.tables:
+        return None
+    merged, replaced = star.tables[LAST_MERGE], star.tables[LAST_REPLACED]
+    former = checksum - _checksum(star, merged) + _checksum(star, replaced)
+    return (merged, replaced.select(*star.fact.columns)) if former == basis else None
+
+
+def _shift(draft: Draft, changes: DataFrame, before: _CountedLines) -> None:
+    if periods := _periods(changes):
+        shifts = _shifts(changes, before.sharing("order_id", changes))
         totals = add_up(draft.read(MONTHLY, periods).drop(PERIOD).unionByName(shifts), _GRAIN)
         remaining = _one_file_per_month(totals.where("order_count > 0"))
         draft.replace_partitions(MONTHLY, remaining, periods)
-    return draft[MONTHLY].drop(PERIOD)
+
+
+def _replace_differing(draft: Draft, totals: DataFrame) -> None:
+    both = totals.unionByName(draft[MONTHLY].drop(PERIOD))
+    periods = _periods(both.groupBy(*totals.columns).count().where("count = 1"))
+    differing = _one_file_per_month(totals).where(F.col(PERIOD).isin(periods))
+    draft.replace_partitions(MONTHLY, differing, periods)
+
+
+def _periods(rows: DataFrame) -> list[int]:
+    """The months of the rows. The calendar bounds their number."""
+    (periods,) = rows.agg(F.collect_set(_period())).first()
+    log.info("%d months change", len(periods))
+    return periods
 
 
 class _CountedLines:
-    """The lines behind the stored totals: earlier corrections, and the star's other lines."""
+    """The lines behind the totals at one time: corrections, and the other rows of a fact."""
 
-    def __init__(self, star: Star, corrections: DataFrame, scratch: Scratch):
+    def __init__(self, star: Star, fact: DataFrame, corrections: DataFrame, scratch: Scratch):
         self._star = star
+        self._stored = _fact_lines(fact)
         self._corrections = corrections.select(*_LINE)
         self._scratch = scratch
 
+    def all(self) -> DataFrame:
+        return self._uncorrected(self._stored).unionByName(self._corrections)
+
     def sharing(self, column: str, others: DataFrame) -> DataFrame:
         """Those that have the same value in a column as one of ``others``."""
         values = self._scratch.keep(others.select(column).distinct())
         wanted = Lookup(values, [column], "left_semi")
-        stored = self._scratch.keep(lookup(_fact_lines(self._star), wanted))
-        uncorrected = _with_grain(self._star, stored).join(self._corrections, "row_id", "left_anti")
-        return uncorrected.unionByName(lookup(self._corrections, wanted))
+        stored = self._scratch.keep(lookup(self._stored, wanted))
+        return self._uncorrected(stored).unionByName(lookup(self._corrections, wanted))
+
+    def _uncorrected(self, stored: DataFrame) -> DataFrame:
+        return _with_grain(self._star, stored).join(self._corrections, "row_id", "left_anti")
 
 
-def _fact_lines(star: Star) -> DataFrame:
+def _fact_lines(fact: DataFrame) -> DataFrame:
     keys = ORDER_DAY.column, PRODUCT.key
-    return star.fact.selectExpr("source_row_id AS row_id", *keys, "order_id", *_AMOUNTS)
+    return fact.selectExpr("source_row_id AS row_id", *keys, "order_id", *_AMOUNTS)
+
+
+def _no_lines(star: Star) -> DataFrame:
+    kinds = {name: TYPED_LINE.get(name, "int") for name in _LINE}
+    return empty_table(star.fact.sparkSession, kinds)
+
+
+def _totals(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(*_GRAIN).agg(order_count(), *_sums())
 
 
 def _with_grain(star: Star, fact_lines: DataFrame) -> DataFrame:

@@ -18,9 +18,11 @@ from ordermart.plans.quality.control_totals import compare_totals, source_totals
 from ordermart.plans.quality.warehouse_audits import validate_business_rules, validate_orphan_keys
 from ordermart.plans.reporting.catalog_objects import create_view_and_reports
 from ordermart.plans.reporting.performance import SALES_PERFORMANCE
+from ordermart.plans.staging.lines import parse
 from ordermart.sources.catalog import quoted_name, register_tables
 from ordermart.sources.scratch import new_folder
 from ordermart.sources.tables import Source, open_tables
+from ordermart.sources.upserts import fold
 from ordermart.sources.warehouse import Release, Warehouse
 
 log = logging.getLogger(__name__)
@@ -70,12 +72,16 @@ class Deployment:
 
     def refresh_catalog(self) -> None:
         """Show SQL users the latest releases. Call it after other jobs have changed the star."""
+        if self.warehouse.current().tables[FACT].changes:
+            with self.warehouse.update() as star:
+                fold(star, FACT)
         register_tables(self.staging.current(), self.staging_database, [EXPORT])
         register_tables(self.warehouse.current(), self.database, STAR_TABLES)
 
     def validate(self) -> Release:
         """Store the findings of the three checks and the row counts. Findings are only warnings."""
-        spark, staged, star = self.spark, self.staging.current()[EXPORT], self.warehouse.current()
+        spark, star = self.spark, self.warehouse.current()
+        staged = parse(self.staging.current()[EXPORT])
         reports = {
             "control_totals": lambda: compare_totals(source_totals(staged), warehouse_totals(star)),
             "orphan_keys": lambda: validate_orphan_keys(spark, star),

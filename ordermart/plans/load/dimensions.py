@@ -45,13 +45,13 @@ def load_dim_ship_mode(spark: SparkSession, source: Source, target: str | None =
     return _load_dimension(spark, source, target, SHIP_MODE)
 
 
-def member_versions(staged: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+def member_versions(parsed: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     """Each way in which candidates describe a member, with its ``line_count``, from one scan.
 
     A row fills the attributes of one of the dimensions and leaves those of the others null.
     """
     sets = [list(dimension.attributes) for dimension in dimensions]
-    return parse(staged).where(IS_CANDIDATE).groupingSets(sets, *chain(*sets)).agg(line_count())
+    return parsed.where(IS_CANDIDATE).groupingSets(sets, *chain(*sets)).agg(line_count())
 
 
 def members(versions: DataFrame, dimension: Dimension) -> DataFrame:
@@ -101,7 +101,7 @@ def _load_dimension(
                 f"New keys in {dimension.table} would not match the target's fact. Load the whole"
                 " star, or merge into the dimension."
             )
-        versions = scratch.keep(member_versions(staged, only))
+        versions = scratch.keep(member_versions(parse(staged), only))
         draft.write_all(dimension_tables(versions, only) | conflict_tables(versions, only))
     if left_out := draft.rows_written.get(dimension.conflict_table):
         log.warning("left out %d keys in conflict; see %s", left_out, dimension.conflict_table)

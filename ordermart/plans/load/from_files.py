@@ -12,10 +12,12 @@ from ordermart.functions import measures
 from ordermart.model import CALENDAR, CSV_LINES, EXPORT, FACT
 from ordermart.plans.load.full_load import FullLoad
 from ordermart.plans.staging.files import (
+    DELIVERED_FILES,
     MALFORMED,
     bind_by_header,
     judge_files,
     malformed_lines,
+    report_refusals,
     well_formed,
 )
 from ordermart.sources.tables import Source, open_tables
@@ -23,9 +25,6 @@ from ordermart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-DELIVERED_FILES = "delivered_files"
-_REFUSALS_IN_LOG = 20
-
 
 def load_star_from_files(
     spark: SparkSession,
@@ -47,7 +46,7 @@ def load_star_from_files(
     bound = bind_by_header(lines, files)
     refused, malformed, _ = run_together(
         spark,
-        lambda: _report_refusals(files),
+        lambda: report_refusals(files),
         lambda: load.draft.write(MALFORMED, malformed_lines(bound)),
         lambda: load.draft.write(EXPORT, well_formed(bound)),
     )
@@ -71,14 +70,3 @@ def load_star_from_files(
         measures.order_count(),
         known("calendar_days", report.release.rows_written[CALENDAR]),
     )
-
-
-def _report_refusals(files: DataFrame) -> int:
-    refused = files.where("NOT accepted")
-    count = refused.count()
-    if count:
-        log.warning("%d files were refused; all are listed in %s", count, DELIVERED_FILES)
-        for file in refused.orderBy("file_name").take(_REFUSALS_IN_LOG):
-            fault = f"lacks {file.missing_headers}" if file.missing_headers else "repeats a column"
-            log.warning("%s %s", file.file_name, fault)
-    return count

@@ -15,9 +15,10 @@ from ordermart.plans.load.dimensions import conflict_tables, dimension_tables
 from ordermart.plans.load.fact import write_fact
 from ordermart.plans.load.screening import (
     REJECTS,
+    ParsedExport,
     StagingFigures,
+    parse_once,
     screen,
-    staging_figures,
     take_stock,
 )
 from ordermart.plans.star import Star
@@ -39,8 +40,8 @@ def load_star_schema(
 
     Lines that cannot be loaded go to the table ``rejected_lines`` with their reasons. The load
     fails if they are more than ``max_rejected_pct`` of the export, and a failed load changes
-    nothing. A ``run_id`` stands for one export: started again under the same id, the load reuses
-    the dimensions that it had finished.
+    nothing. Started again under the same ``run_id`` and on the same content, the load reuses the
+    dimensions that it had finished.
     """
     load = FullLoad(Warehouse(spark, target), run_id)
     report = load.run(open_tables(spark, source)[EXPORT], max_rejected_pct)
@@ -77,24 +78,33 @@ class FullLoad:
         self._needs_lines = not may_start_empty or FACT in self.draft
 
     def run(self, staged: DataFrame, max_rejected_pct: float | None = None) -> LoadReport:
-        """Do the steps that no earlier attempt has finished, and publish.
-
-        ``staged`` is read several times, so it should be a stored table.
-        """
-        figures = self._resume(staged) or self.load_dimensions(staged)
-        self.load_fact(staged, figures)
+        """Do the steps that no earlier attempt has finished, and publish."""
+        with Scratch(self._spark) as scratch:
+            return self.run_parsed(self.parse(staged, scratch), max_rejected_pct)
+
+    def parse(self, staged: DataFrame, scratch: Scratch) -> ParsedExport:
+        """Read the staged lines, once for all steps."""
+        parsed = parse_once(staged, scratch, self._days_of_valid_lines)
+        if self._needs_lines and parsed.figures.staged_lines == 0:
+            raise EmptyStagingError
+        return parsed
+
+    def run_parsed(self, parsed: ParsedExport, max_rejected_pct: float | None = None) -> LoadReport:
+        """Like ``run``, for a caller who has more uses for the parsed lines."""
+        if not self._has_dimensions_for(parsed.figures):
+            self.load_dimensions(parsed)
+        self.load_fact(parsed)
         if max_rejected_pct is not None:
-            _limit_rejects(self.draft, figures, max_rejected_pct)
+            _limit_rejects(self.draft, parsed.figures, max_rejected_pct)
         release = self.draft.publish()
-        _reconcile(release, figures)
-        return LoadReport(release, figures)
+        _reconcile(release, parsed.figures)
+        return LoadReport(release, parsed.figures)
 
-    def load_dimensions(self, staged: DataFrame) -> StagingFigures:
+    def load_dimensions(self, parsed: ParsedExport) -> None:
         """Write the five dimensions, and the lists of conflicts and of repeated row ids."""
+        figures = parsed.figures
         with Scratch(self._spark) as scratch:
-            versions, figures = take_stock(staged, self.draft, scratch, self._days_of_valid_lines)
-            if self._needs_lines and figures.staged_lines == 0:
-                raise EmptyStagingError
+            versions = take_stock(parsed, self.draft, scratch)
             self.draft.write_all(
                 dimension_tables(versions, DIMENSIONS)
                 | conflict_tables(versions, DIMENSIONS)
@@ -103,29 +113,27 @@ class FullLoad:
         self.draft.notes["staging"] = asdict(figures)
         if self._run_id is not None:
             self.draft.save(self._run_id)
-        return figures
 
-    def load_fact(self, staged: DataFrame, figures: StagingFigures) -> None:
+    def load_fact(self, parsed: ParsedExport) -> None:
         """Write the loadable lines with the keys of the new dimensions, and the rest as rejects."""
         self.draft.forget(APPLIED_FEED)
         with Scratch(self._spark) as scratch:
-            outcome = screen(staged, figures, self.draft, scratch)
+            outcome = screen(parsed, self.draft, scratch)
             run_together(
                 self._spark,
                 lambda: write_fact(self.draft, outcome.fact),
                 lambda: self.draft.write(REJECTS, outcome.rejects),
             )
 
-    def _resume(self, staged: DataFrame) -> StagingFigures | None:
-        """The figures of an earlier attempt that finished its dimensions, if they still hold."""
+    def _has_dimensions_for(self, figures: StagingFigures) -> bool:
+        """Whether an earlier attempt has finished the dimensions of the very same export."""
         if "staging" not in self.draft.notes:
-            return None
-        figures = staging_figures(staged, self._days_of_valid_lines)
+            return False
         if asdict(figures) != self.draft.notes["staging"]:
             log.warning("the export has changed since run %s stopped; starting over", self._run_id)
-            return None
+            return False
         log.info("run %s resumes after its dimensions", self._run_id)
-        return figures
+        return True
 
 
 def _limit_rejects(draft: Release, figures: StagingFigures, max_pct: float) -> None:

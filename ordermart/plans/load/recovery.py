@@ -15,6 +15,7 @@ from ordermart.model import EXPORT, FACT, STAR_TABLES
 from ordermart.plans.load.fact import with_order_year, write_fact
 from ordermart.plans.load.full_load import FullLoad
 from ordermart.plans.star import Star
+from ordermart.sources.scratch import Scratch
 from ordermart.sources.tables import Source
 from ordermart.sources.warehouse import Release, Warehouse
 
@@ -29,7 +30,9 @@ def reload_after_stop(spark: SparkSession, source: Source, target: str | None =
     warehouse, staged, run_id = Warehouse(spark, target), stored.tables[EXPORT], uuid4().hex
     before = copy_star(stored, warehouse)
 
-    FullLoad(warehouse, run_id).load_dimensions(staged)
+    with Scratch(spark) as scratch:
+        stopped = FullLoad(warehouse, run_id)
+        stopped.load_dimensions(stopped.parse(staged, scratch))
     if warehouse.current().tables != before.tables:
         raise IntegrityError("The stopped load has changed what readers see.")
     reloaded = FullLoad(warehouse, run_id).run(staged).release

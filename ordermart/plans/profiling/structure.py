@@ -7,29 +7,15 @@ from pyspark.sql import functions as F
 
 from ordermart.model import EXPORT, LINE_COLUMNS
 from ordermart.operators.repeats import mark_repeated
+from ordermart.sources.scratch import Scratch, materialize
 from ordermart.sources.tables import Source, open_tables
 
 
 def profile_structure(spark: SparkSession, source: Source) -> DataFrame:
     """The export's size, repeated rows and row ids, and cells that are null or empty."""
-    lines = mark_repeated(open_tables(spark, source)[EXPORT], "row_id")
-    missing = " + ".join(f"int(coalesce(string({name}), '') = '')" for name in LINE_COLUMNS)
-    # Only a line without an id of its own can be a copy. The others are counted without their text.
-    line = F.when(F.col("is_repeated") | F.isnull("row_id"), F.struct(*LINE_COLUMNS))
-    groups = (
-        lines.withColumn("missing", F.expr(missing))
-        .groupBy(line.alias("line"), "missing")
-        .agg(F.count("*").alias("size"))
-    )
-    figures = groups.selectExpr(
-        "sum(size) AS row_count",
-        f"{len(LINE_COLUMNS)} AS column_count",
-        "sum(if(line IS NULL, 0, size - 1)) AS duplicate_rows",
-        "sum(if(line.row_id IS NULL, 0, size)) - count(DISTINCT line.row_id) AS duplicate_row_ids",
-        "sum(missing * size) AS missing_values",
-        "sum(if(missing > 0, size, 0)) AS incomplete_rows",
-    )
-    return figures.fillna(0)
+    with Scratch(spark) as scratch:
+        lines = mark_repeated(open_tables(spark, source)[EXPORT], "row_id", scratch)
+        return materialize(_structure(lines))
 
 
 def profile_columns(spark: SparkSession, source: Source) -> DataFrame:
@@ -76,3 +62,23 @@ def profile_order_grain(spark: SparkSession, source: Source) -> DataFrame:
         F.sum("surplus").alias("surplus_lines"),
     )
     return grain.fillna(0, ["line_count", "repeated_pairs", "surplus_lines"])
+
+
+def _structure(lines: DataFrame) -> DataFrame:
+    missing = " + ".join(f"int(coalesce(string({name}), '') = '')" for name in LINE_COLUMNS)
+    # Only a line without an id of its own can be a copy. The others are counted without their text.
+    line = F.when(F.col("is_repeated") | F.isnull("row_id"), F.struct(*LINE_COLUMNS))
+    groups = (
+        lines.withColumn("missing", F.expr(missing))
+        .groupBy(line.alias("line"), "missing")
+        .agg(F.count("*").alias("size"))
+    )
+    figures = groups.selectExpr(
+        "sum(size) AS row_count",
+        f"{len(LINE_COLUMNS)} AS column_count",
+        "sum(if(line IS NULL, 0, size - 1)) AS duplicate_rows",
+        "sum(if(line.row_id IS NULL, 0, size)) - count(DISTINCT line.row_id) AS duplicate_row_ids",
+        "sum(missing * size) AS missing_values",
+        "sum(if(missing > 0, size, 0)) AS incomplete_rows",
+    )
+    return figures.fillna(0)

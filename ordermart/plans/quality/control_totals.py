@@ -2,46 +2,68 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.errors import ReportArgumentError
 from ordermart.functions.measures import rounded_ratio, total
 from ordermart.model import CUSTOMER, EXPORT, FACT, PRODUCT
 from ordermart.operators.reshape import one_row_each, union_all
 from ordermart.plans.load.full_load import FullLoad
-from ordermart.plans.staging.lines import IS_VALID, parse
+from ordermart.plans.staging.lines import IS_VALID, parsed_export
+from ordermart.sources.scratch import Scratch, materialize
 from ordermart.sources.tables import Source, Tables, open_tables
 from ordermart.sources.warehouse import Warehouse
 
 CUSTOMERS = "Distinct Customers"
 PRODUCTS = "Distinct Products (natural ProductID count)"
 TOLERANCE = Decimal("0.01")
+_FIGURE = "decimal(30,6)"
 
 
 def validate_control_totals(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
     """Load the export, then compare its control totals with those of the loaded tables."""
-    staged = open_tables(spark, source)[EXPORT]
-    loaded = FullLoad(Warehouse(spark, target), may_start_empty=True).run(staged).release
-    return recheck_control_totals(spark, {EXPORT: staged}, loaded)
+    load = FullLoad(Warehouse(spark, target), may_start_empty=True)
+    with Scratch(spark) as scratch:
+        parsed = load.parse(open_tables(spark, source)[EXPORT], scratch)
+        loaded = load.run_parsed(parsed).release
+        return materialize(compare_totals(source_totals(parsed.lines), warehouse_totals(loaded)))
 
 
 def recheck_control_totals(spark: SparkSession, source: Source, warehouse: Source) -> DataFrame:
     """Compare the export's control totals with those of a warehouse that was loaded earlier."""
-    staged = open_tables(spark, source)[EXPORT]
-    return compare_totals(source_totals(staged), warehouse_totals(open_tables(spark, warehouse)))
+    in_export = source_totals(parsed_export(spark, source))
+    return compare_totals(in_export, warehouse_totals(open_tables(spark, warehouse)))
 
 
-def source_totals(staged: DataFrame) -> DataFrame:
+def validate_stated_totals(
+    spark: SparkSession, source: Source, stated: Iterable[tuple[str, Decimal | int | str]]
+) -> DataFrame:
+    """Compare a loaded star with control totals that its sender has stated, as (metric, value).
+
+    Figures from outside the load show a delivery that was cut short, which the export's own totals
+    cannot. A metric that fails, or that is not among the eight, gets the status FAIL but no error.
+    """
+    figures = {metric: [F.lit(str(value)).cast(_FIGURE).alias("value")] for metric, value in stated}
+    if not figures:
+        raise ReportArgumentError("State at least one control total.")
+    expected = spark.range(1, numPartitions=1).select(one_row_each("metric", figures))
+    compared = compare_totals(expected, warehouse_totals(open_tables(spark, source)))
+    return compared.withColumnRenamed("source_value", "stated_value")
+
+
+def source_totals(parsed: DataFrame) -> DataFrame:
     """``metric`` and ``value`` over all valid staged lines, whether or not they can be loaded."""
     members = {
         CUSTOMERS: F.count_distinct("customer_id"),
         PRODUCTS: F.count_distinct("product_id"),
     }
-    return _measure(parse(staged).where(IS_VALID), _line_metrics() | members)
+    return _measure(parsed.where(IS_VALID), _line_metrics() | members)
 
 
 def warehouse_totals(tables: Tables) -> DataFrame:
@@ -86,5 +108,5 @@ def _line_metrics() -> dict[str, Column]:
 
 
 def _measure(rows: DataFrame, metrics: dict[str, Column]) -> DataFrame:
-    cells = {name: [value.cast("decimal(30,6)").alias("value")] for name, value in metrics.items()}
+    cells = {name: [value.cast(_FIGURE).alias("value")] for name, value in metrics.items()}
     return rows.agg(one_row_each("metric", cells))

@@ -14,6 +14,7 @@ from ordermart.operators.repeats import mark_repeated
 from ordermart.operators.reshape import one_row_each
 from ordermart.plans.quality.constraints import column_limits, value_constraints
 from ordermart.plans.staging import lines
+from ordermart.sources.scratch import Scratch, materialize
 from ordermart.sources.tables import Source, open_tables
 
 
@@ -47,7 +48,12 @@ def check_natural_key_conflicts(spark: SparkSession, source: Source) -> DataFram
 
     Such a key cannot be loaded: a lookup would find two members for it, or the fact two lines.
     """
+    with Scratch(spark) as scratch:
+        marked = mark_repeated(open_tables(spark, source)[EXPORT], "row_id", scratch)
+        return materialize(_conflicts(marked))
 
+
+def _conflicts(marked: DataFrame) -> DataFrame:
     def texts(names: Sequence[str]) -> Column:
         return F.expr(f"array({', '.join(f'string({lines.text_of(name)})' for name in names)})")
 
@@ -60,8 +66,7 @@ def check_natural_key_conflicts(spark: SparkSession, source: Source) -> DataFram
         kind: [texts(key).alias("key"), texts(version).alias("version")]
         for kind, (key, version) in kinds.items()
     }
-    staged = mark_repeated(open_tables(spark, source)[EXPORT], "row_id")
-    candidates = lines.parse(staged).where(lines.IS_CANDIDATE)
+    candidates = lines.parse(marked).where(lines.IS_CANDIDATE)
     return (
         candidates.select("is_repeated", one_row_each("key_name", cells))
         .where("key_name <> 'source_row' OR is_repeated")

@@ -15,7 +15,7 @@ from ordermart.operators.joins import flag, lookup
 from ordermart.operators.reshape import one_row_each, union_all
 from ordermart.plans.quality.constraints import column_limits, value_constraints
 from ordermart.plans.star import Star
-from ordermart.sources.scratch import materialize
+from ordermart.sources.scratch import Scratch, materialize
 from ordermart.sources.tables import Source, Tables, open_tables
 
 # The names under which the audit reports each foreign key and each rule.
@@ -27,6 +27,7 @@ ORPHAN_CHECKS = {
     "order_date_key": "Orphan OrderDateKey",
     "ship_date_key": "Orphan ShipDateKey",
 }
+ORPHAN_FLAGS = {link.column: f"orphan_{link.column}" for link in LINKS}
 BUSINESS_RULES = {
     "Negative or zero Sales": rules.NO_SALES,
     "Non-positive Quantity": rules.NON_POSITIVE_QUANTITY,
@@ -55,22 +56,26 @@ def validate_business_rules(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def faulty_fact_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """The lines behind the counts of orphan keys and broken rules, with their ``failed_checks``.
+    """The lines behind the counts of orphan keys and broken rules, with their ``failed_checks``."""
+    star = Star(spark, source)
+    checks = {ORPHAN_CHECKS[column]: name for column, name in ORPHAN_FLAGS.items()} | BUSINESS_RULES
+    failed = rules.broken_rules(checks, separator="; ").alias("failed_checks")
+    with Scratch(spark) as scratch:
+        dated = star.lines("order_date", "ship_date", how="left")
+        faulty = flag_orphans(dated, star.tables, scratch).where(rules.any_of(checks.values()))
+        return materialize(faulty.select(*SCHEMAS[FACT], failed))
+
+
+def flag_orphans(lines: DataFrame, tables: Tables, scratch: Scratch) -> DataFrame:
+    """Add the ``ORPHAN_FLAGS`` to lines of the fact: true where a key is unknown, else null.
 
-    The fact meets only the lists of orphaned keys, so it is not shuffled while those are short.
+    The lines meet only the lists of orphaned keys, so they are not shuffled while those are short.
     """
-    star = Star(spark, source)
-    orphans = materialize(_orphan_keys(star.tables))
-    flags, checks = [], {}
+    orphans, flags = scratch.keep(_orphan_keys(tables)), []
     for place, link in enumerate(LINKS):
         keys = orphans.where(F.col("link") == place).withColumnRenamed("key", link.column)
-        flags.append(flag(keys, [link.column], f"orphan_{link.column}"))
-        checks[ORPHAN_CHECKS[link.column]] = f"orphan_{link.column}"
-    checks |= BUSINESS_RULES
-
-    lines = lookup(star.lines("order_date", "ship_date", how="left"), *flags, keys_from=star.fact)
-    failed = rules.broken_rules(checks, separator="; ").alias("failed_checks")
-    return lines.where(rules.any_of(checks.values())).select(*SCHEMAS[FACT], failed)
+        flags.append(flag(keys, [link.column], ORPHAN_FLAGS[link.column]))
+    return lookup(lines, *flags, keys_from=tables[FACT])
 
 
 def audit_fact_constraints(spark: SparkSession, source: Source) -> DataFrame:

@@ -39,13 +39,14 @@ SELECT wanted_year AS report_year, *
 FROM (SELECT {sales}, {profit}, sum(quantity) AS total_quantity,
              count(DISTINCT order_id) AS order_count, {margin}
       FROM {db}.fact_sales JOIN {db}.dim_date ON date_key = order_date_key
-      WHERE year_number = wanted_year AND order_year = wanted_year)
+      WHERE year_number = wanted_year AND (order_year = wanted_year OR order_year IS NULL))
 UNION ALL
 SELECT NULL, NULL, NULL, NULL, NULL, NULL
 FROM (SELECT count(*) AS days FROM {db}.dim_date WHERE year_number = wanted_year)
 WHERE if(days > 0, false, raise_error('The calendar has no year ' || wanted_year))
 """
 
+# LIMIT takes no argument. So articles are ranked in heats, and only the best of each are gathered.
 _MOST_PROFITABLE_PRODUCTS = """
 CREATE OR REPLACE FUNCTION {db}.most_profitable_products(
     top_n INT DEFAULT 10, only_category STRING DEFAULT NULL) RETURNS TABLE RETURN
@@ -58,10 +59,16 @@ WITH per_key AS (
     FROM per_key JOIN {db}.dim_product USING (product_key)
     WHERE category = coalesce(only_category, category)
     GROUP BY product_name, category, sub_category
-), placed AS (
+), heats AS (
     SELECT *, row_number() OVER (
-        ORDER BY total_profit DESC, product_name, category, sub_category) AS place
+        PARTITION BY pmod(xxhash64(product_name, category, sub_category), 256)
+        ORDER BY total_profit DESC, product_name, category, sub_category) AS place_in_heat
     FROM articles
+), placed AS (
+    SELECT * EXCEPT (place_in_heat), row_number() OVER (
+        ORDER BY total_profit DESC, product_name, category, sub_category) AS place
+    FROM heats
+    WHERE place_in_heat <= top_n
 )
 SELECT * EXCEPT (place) FROM placed WHERE place <= top_n
 UNION ALL

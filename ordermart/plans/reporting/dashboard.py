@@ -5,15 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.measures import (
-    order_count,
-    profit_margin,
-    total_profit,
-    total_quantity,
-    total_sales,
-)
-from ordermart.operators.reshape import one_row_each
-from ordermart.plans.star import Star
+from ordermart.functions.measures import profit_margin, total_profit, total_quantity, total_sales
+from ordermart.operators.reshape import add_up, one_row_each, union_all
+from ordermart.plans.star import Star, link_to
 from ordermart.sources.tables import Source
 from ordermart.sources.warehouse import Warehouse
 
@@ -27,6 +21,7 @@ PANELS = {
     "state": "state",
     "ship_mode": "ship_mode",
 }
+_CELL = ["panel", "member_name"]
 
 
 def kpi_dashboard_refresh(
@@ -34,16 +29,37 @@ def kpi_dashboard_refresh(
 ) -> DataFrame:
     """Replace the table ``kpi_dashboard``: the key figures overall and per member of each panel.
 
-    All panels come from one scan of the fact. A line whose key one dimension lacks is missing from
-    that panel only.
+    A line whose key one dimension lacks is missing from that panel only.
     """
-    members = {"total": F.lit("all")} | {panel: F.col(name) for panel, name in PANELS.items()}
-    cells = {panel: [name.cast("string").alias("member_name")] for panel, name in members.items()}
-    lines = Star(spark, source).lines(*PANELS.values(), how="left")
-    figures = (
-        lines.select("*", one_row_each("panel", cells))
-        .where("member_name IS NOT NULL")
-        .groupBy("panel", "member_name")
-        .agg(order_count(), total_quantity(), total_sales(), total_profit())
-    )
+    star = Star(spark, source)
+    figures = _order_counts(star).join(_sums(star), _CELL)
     return Warehouse(spark, target).replace(DASHBOARD, figures.select("*", profit_margin()))
+
+
+def _order_counts(star: Star) -> DataFrame:
+    """Each task sends on one row per order, with the few members that its lines there have."""
+    sets = (F.collect_set(F.col(name).cast("string")).alias(name) for name in PANELS.values())
+    orders = star.lines(*PANELS.values(), how="left").groupBy("order_id").agg(*sets)
+    members = {"total": F.lit(["all"])} | {panel: F.col(name) for panel, name in PANELS.items()}
+    cells = {panel: [names.alias("members")] for panel, names in members.items()}
+    panels = orders.select(one_row_each("panel", cells))
+    counted = panels.select("panel", F.explode("members").alias("member_name"))
+    return counted.groupBy(*_CELL).agg(F.count("*").alias("order_count"))
+
+
+def _sums(star: Star) -> DataFrame:
+    """One scan sums the fact per value of each key, and only these sums meet the dimensions."""
+    links = {panel: link_to(name) for panel, name in PANELS.items()}
+    keys = {panel: [F.col(link.column).alias("key")] for panel, link in links.items()}
+    keys["total"] = [F.lit(None).cast("bigint").alias("key")]
+    per_key = star.fact.select("*", one_row_each("panel", keys)).groupBy("panel", "key")
+    members = union_all(
+        star.tables[link.table].selectExpr(
+            f"'{panel}' AS panel", f"{link.key} AS key", f"string({PANELS[panel]}) AS member_name"
+        )
+        for panel, link in links.items()
+    )
+    sums = per_key.agg(total_quantity(), total_sales(), total_profit())
+    named = sums.join(members, ["panel", "key"], "left").drop("key")
+    name = F.expr("if(panel = 'total', 'all', member_name)")
+    return add_up(named.withColumn("member_name", name), _CELL)

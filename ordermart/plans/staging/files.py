@@ -22,7 +22,9 @@ from ordermart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+DELIVERED_FILES = "delivered_files"
 MALFORMED = "malformed_lines"
+_REFUSALS_IN_LOG = 20
 
 
 def stage_csv_files(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -48,8 +50,12 @@ def judge_files(lines: DataFrame) -> DataFrame:
     """One verdict per file, with the ``positions`` at which its lines hold the required columns."""
     sizes = lines.groupBy("file_name").agg(F.count_if(F.col("line_no") != 1).alias("data_lines"))
     files = sizes.join(lines.where("line_no = 1"), "file_name", "left")
-    files = files.withColumn("header", split_header(F.col("line_text")))
+    header = split_header(F.col("line_text")).alias("header")
+    return judge_headers(files.select("file_name", header, "data_lines"))
 
+
+def judge_headers(files: DataFrame) -> DataFrame:
+    """Put the verdict of ``judge_files`` in the place of each file's ``header``, a list of names."""
     header, required = F.col("header"), F.lit(list(SOURCE_HEADERS.values()))
     missing = F.array_except(required, header)
     known = F.size(F.filter(header, lambda name: F.array_contains(required, name)))
@@ -60,12 +66,24 @@ def judge_files(lines: DataFrame) -> DataFrame:
         (F.size(F.array_remove(header, "")) - known).alias("extra_count"),
         ((F.size(missing) == 0) & (known == len(SOURCE_HEADERS))).alias("accepted"),
         (header == required).alias("in_order"),
-        "data_lines",
+        *files.drop("file_name", "header").columns,
         F.size(header).alias("field_count"),
         positions.cast("array<int>").alias("positions"),
     )
 
 
+def report_refusals(files: DataFrame) -> int:
+    """Warn of the judged files that were refused, and count them."""
+    refused = files.where("NOT accepted")
+    count = refused.count()
+    if count:
+        log.warning("%d files were refused; all are listed in %s", count, DELIVERED_FILES)
+        for file in refused.orderBy("file_name").take(_REFUSALS_IN_LOG):
+            fault = f"lacks {file.missing_headers}" if file.missing_headers else "repeats a column"
+            log.warning("%s %s", file.file_name, fault)
+    return count
+
+
 def bind_by_position(lines: DataFrame) -> DataFrame:
     """The data lines with their fields as staged columns, or else with their ``problem``."""
     first = field_value("fields", 0)

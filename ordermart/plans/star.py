@@ -32,6 +32,11 @@ _ATTRIBUTES: dict[str, tuple[Link, str]] = {
 }
 
 
+def link_to(attribute: str) -> Link:
+    """The foreign key of the fact that leads to an attribute."""
+    return _ATTRIBUTES[attribute][0]
+
+
 def summary_table(link: Link) -> str:
     """The name under which a source can offer ready-made sums per value of a foreign key."""
     return f"totals_per_{link.column}"
@@ -83,7 +88,7 @@ class Star:
     def roll_up(self, totals: DataFrame, by: Sequence[str]) -> DataFrame:
         """Add up sums per key into sums per attribute; ``by`` may also name columns of theirs."""
         attributes = [name for name in by if name not in totals.columns]
-        keys = {_ATTRIBUTES[name][0].column for name in attributes}
+        keys = {link_to(name).column for name in attributes}
         return add_up(self.describe(totals, *attributes).drop(*keys), by)
 
     def totals(self, by: Sequence[str], *sums: Column) -> DataFrame:
@@ -92,14 +97,15 @@ class Star:
         The fact is summed per key before the join. So its lines are never shuffled, a hot key is
         one row per task, and it does not matter whether the dimension is too large to broadcast.
         """
-        (link,) = {_ATTRIBUTES[name][0] for name in by}
+        (link,) = {link_to(name) for name in by}
         return self.roll_up(self.totals_per_key(link, *sums), by)
 
     def fact_of_years(self, years: Collection[int]) -> DataFrame:
         """The lines ordered in the given years, read from as little of the fact as possible."""
         days = self.tables[CALENDAR].where(F.col("year_number").isin(list(years)))
         if ORDER_YEAR in self.fact.columns:
-            nearby = F.col(ORDER_YEAR).isin(list(years))
+            # The calendar may since have got the day of a line that was stored without a year.
+            nearby = F.col(ORDER_YEAR).isin(list(years)) | F.isnull(ORDER_YEAR)
         else:
             # Parquet's statistics let the scan skip row groups outside this range of keys.
             first, last = days.agg(F.min("date_key"), F.max("date_key")).first()

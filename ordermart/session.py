@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
@@ -49,3 +52,13 @@ def broadcast_limit(spark: SparkSession) -> int:
 def estimated_bytes(frame: DataFrame) -> int:
     """The size that Spark's planner gives a frame, from the sizes of its files. Runs no job."""
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def split_count(stored: DataFrame) -> int:
+    """The number of tasks that read a stored frame."""
+    return stored._jdf.queryExecution().toRdd().getNumPartitions()
+
+
+def send_with_tasks(module: str) -> None:
+    """Have tasks carry the code of a module or package, so that executors need not have it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])

@@ -24,8 +24,9 @@ def register_tables(release: Release, database: str, names: Iterable[str]) -> No
     """Create the database and the named tables where absent, and point them at the release.
 
     The tables are external, so the catalog never touches their files. It cannot switch several
-    tables in one step. Partitioned tables, such as the fact, are therefore emptied first and filled
-    last, so that their old rows are never shown against new dimension keys.
+    tables in one step. Partitioned tables, such as the fact, are therefore built under another name,
+    and lack their own while the others are switched. Whenever this stops, a query on the fact gives
+    the old star, the new one or an error. Tables must have no changes waiting to be folded in.
     """
     warehouse = release.warehouse
     warehouse.spark.sql(
@@ -34,17 +35,18 @@ def register_tables(release: Release, database: str, names: Iterable[str]) -> No
     entries = [_Entry(release, database, name) for name in names]
     partitioned = [entry for entry in entries if entry.stored.partition_by]
     for entry in partitioned:
-        entry.point_at_folder()
-        entry.detach_partitions()
+        entry.build_successor()
+    for entry in partitioned:
+        entry.withdraw()
     for entry in entries:
         if entry not in partitioned:
             entry.point_at_folder()
     for entry in partitioned:
-        entry.attach_partitions()
+        entry.promote_successor()
 
 
 def _require_external(spark: SparkSession, table: str) -> None:
-    """The catalog deletes the files of a managed table's partitions, so none is ever taken over."""
+    """The catalog deletes the files of a managed table that is dropped, so none is ever taken over."""
     if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
         raise ConfigurationError(f"{table} exists and is no external table; name another database.")
 
@@ -56,7 +58,11 @@ class _Entry:
         self.stored = release.tables[name]
         self._sql = release.warehouse.spark.sql
         self._table = quoted_name(database, name)
-        _require_external(release.warehouse.spark, self._table)
+        self._successor = quoted_name(database, f"{name}__next")
+        if self.stored.changes:
+            raise ConfigurationError(f"{name} has changes waiting; run compact_warehouse first.")
+        for table in (self._table, self._successor):
+            _require_external(release.warehouse.spark, table)
         self._base = release.warehouse.location(name)
         if self.stored.folders and not self.stored.partition_by:
             self._location = release.folder_of(name)
@@ -64,26 +70,30 @@ class _Entry:
             self._location = release.warehouse.folder.make_folder(f"{name}/empty")
 
     def point_at_folder(self) -> None:
-        column, location = self.stored.partition_by, _literal(self._location)
-        partitioning = f"PARTITIONED BY ({column})" if column else ""
-        self._sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table} ({ddl(self.stored.columns)})"
-            f" USING parquet {partitioning} LOCATION {location}"
-        )
-        self._sql(f"ALTER TABLE {self._table} SET LOCATION {location}")
+        self._create(self._table)
+        self._sql(f"ALTER TABLE {self._table} SET LOCATION {_literal(self._location)}")
 
-    def detach_partitions(self) -> None:
-        if attached := self._sql(f"SHOW PARTITIONS {self._table}").collect():
-            partitions = ", ".join(self._partition(row.partition) for row in attached)
-            self._sql(f"ALTER TABLE {self._table} DROP {partitions}")
-
-    def attach_partitions(self) -> None:
+    def build_successor(self) -> None:
+        self._sql(f"DROP TABLE IF EXISTS {self._successor}")
+        self._create(self._successor, f"PARTITIONED BY ({self.stored.partition_by})")
         if self.stored.folders:
             partitions = " ".join(
                 f"{self._partition(folder)} LOCATION {_literal(f'{self._base}/{folder}')}"
                 for folder in self.stored.folders
             )
-            self._sql(f"ALTER TABLE {self._table} ADD {partitions}")
+            self._sql(f"ALTER TABLE {self._successor} ADD {partitions}")
+
+    def withdraw(self) -> None:
+        self._sql(f"DROP TABLE IF EXISTS {self._table}")
+
+    def promote_successor(self) -> None:
+        self._sql(f"ALTER TABLE {self._successor} RENAME TO {self._table}")
+
+    def _create(self, table: str, partitioning: str = "") -> None:
+        self._sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({ddl(self.stored.columns)})"
+            f" USING parquet {partitioning} LOCATION {_literal(self._location)}"
+        )
 
     def _partition(self, folder: str) -> str:
         return f"PARTITION ({self.stored.partition_by} = {_literal(folder.rpartition('=')[2])})"

@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 URL_SETTING = "spark.ordermart.jdbc.url"
 LOGIN_SETTINGS = {"user": "spark.ordermart.jdbc.user", "password": "spark.ordermart.jdbc.password"}
 
+CONNECTIONS = 8
 _ROWS_PER_BATCH = 10_000
 _ATTEMPTS = 3
 
@@ -54,7 +55,7 @@ class Database:
         spark: SparkSession,
         url: str,
         properties: Mapping[str, str] | None = None,
-        connections: int = 8,
+        connections: int = CONNECTIONS,
     ):
         kind = url.removeprefix("jdbc:").partition(":")[0]
         if kind not in DIALECTS:
@@ -125,7 +126,9 @@ class Database:
 
 
 @contextmanager
-def open_database(spark: SparkSession, url: str | None = None) -> Iterator[Database]:
+def open_database(
+    spark: SparkSession, url: str | None = None, connections: int = CONNECTIONS
+) -> Iterator[Database]:
     """The database at ``url``, or else at the address in ``spark.ordermart.jdbc.url``.
 
     Without either, a local session gets a trial database in a new folder, from the Derby library
@@ -134,7 +137,8 @@ def open_database(spark: SparkSession, url: str | None = None) -> Iterator[Datab
     url = url or spark.conf.get(URL_SETTING, None)
     if url:
         login = {name: spark.conf.get(setting, None) for name, setting in LOGIN_SETTINGS.items()}
-        yield Database(spark, url, {name: value for name, value in login.items() if value})
+        properties = {name: value for name, value in login.items() if value}
+        yield Database(spark, url, properties, connections)
         return
     if not is_one_process(spark):
         raise ConfigurationError(f"Set {URL_SETTING} to a database that all executors can reach.")
@@ -142,7 +146,7 @@ def open_database(spark: SparkSession, url: str | None = None) -> Iterator[Datab
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
     log.info("no database is named, so a trial one is made in %s", folder)
     try:
-        yield Database(spark, f"jdbc:derby:{folder}/mart;create=true")
+        yield Database(spark, f"jdbc:derby:{folder}/mart;create=true", connections=connections)
     finally:
         # Derby confirms a shutdown by raising an error.
         with suppress(Py4JJavaError):

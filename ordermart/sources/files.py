@@ -68,3 +68,7 @@ class OwnFolder(Folder):
 
     def remove(self) -> None:
         self._files.delete(self._path_class(self.path), True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder, which must exist by now, when the application ends."""
+        self._files.deleteOnExit(self._path_class(self.path))

@@ -35,16 +35,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute a frame once, and return it as read back from Parquet.
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once, and return it as read back from Parquet files that last for this run.
 
     Besides cutting lineage, this tells Spark the true size of the result and lets each later reader
     pick its columns, neither of which ``checkpoint()`` does.
     """
     spark = frame.sparkSession
-    path = path or new_folder(spark, "result")
+    folder = OwnFolder(spark, shared_folder(spark), "result")
+    stored = _store(frame, folder.path)
+    folder.remove_at_exit()
+    return stored
+
+
+def _store(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 class Scratch:
@@ -58,7 +64,7 @@ class Scratch:
         return f"{self._folder.path}/{uuid4().hex}"
 
     def keep(self, frame: DataFrame) -> DataFrame:
-        return materialize(frame, self.new_path())
+        return _store(frame, self.new_path())
 
     def keep_all(self, *frames: DataFrame) -> list[DataFrame]:
         """Keep several frames, computing them side by side."""

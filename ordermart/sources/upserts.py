@@ -1,7 +1,12 @@
-"""Fold new rows into a large keyed table by rewriting only the partitions that hold their keys."""
+"""Change some rows of a large keyed table at a cost that follows the change, not the table.
+
+New rows are appended. Rows that replace stored ones wait in a small table beside it, which readers
+lay over the stored rows. Every so many changes, that table is folded in.
+"""
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -9,11 +14,13 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordermart.sources.scratch import Scratch
-from ordermart.sources.warehouse import Draft
+from ordermart.sources.warehouse import Draft, corrections_of, partition_value
 
 SHARD = "shard"
+# This bounds both the waiting corrections and the small files that appending leaves.
+CHANGES_PER_FOLD = 64
 # Keys are serial numbers, and a batch mostly brings recent ones. So each run of four million keys
-# shares a shard, and a batch touches few. Dealing the runs out in turn bounds the number of shards.
+# shares a shard, and a batch reads few. Dealing the runs out in turn bounds the number of shards.
 _RUN_BITS = 22
 _SHARDS = 1_024
 # A task writes one file for each shard that it has rows of.
@@ -39,8 +46,7 @@ def upsert(
     """Merge ``rows`` into a table with the whole-number ``key``, creating it if it is absent.
 
     ``combine`` gets the new rows together with the stored ones of the same keys, and returns one
-    row per key. The other rows of their shards are only copied: as long as the new keys are few
-    enough for Spark to broadcast, they are neither shuffled nor sorted.
+    row per key. Only the shards of these keys are read, once.
     """
     shard = F.pmod(F.shiftright(key, _RUN_BITS), F.lit(_SHARDS)).cast("int")
     found = Observation()
@@ -48,14 +54,45 @@ def upsert(
     keys = scratch.keep(rows.select(key).distinct().observe(found, *figures))
     touched = set(found.get["shards"])
 
-    def stored(how: str) -> DataFrame:
-        return draft.read(table, touched).join(keys, key, how)
-
     draft.declare(table, {**dict(rows.dtypes), SHARD: "int"}, SHARD)
-    before = stored("left_semi").drop(SHARD)
-    merged = combine(before.unionByName(rows)).withColumn(SHARD, shard)
+    before = draft.read(table, touched).join(keys, key, "left_semi").drop(SHARD)
+    if not touched:
+        return Change(before, before, 0)
+    if draft.tables[table].folders:
+        before = scratch.keep(before)
+    after = scratch.keep(combine(before.unionByName(rows)).withColumn(SHARD, shard))
+    inserted = after.join(before, key, "left_anti")
     if len(touched) > _MOST_FILES_PER_TASK:
         # Rebalancing splits a large shard over many tasks and gives a small one a single file.
-        merged = merged.hint("rebalance", SHARD)
-    draft.replace_partitions(table, merged.unionByName(stored("left_anti")), touched)
-    return Change(before, stored("left_semi").drop(SHARD), found.get["keys"])
+        inserted = inserted.hint("rebalance", SHARD)
+    apply_changes(draft, table, key, inserted, after.join(before, key, "left_semi"))
+    return Change(before, after.drop(SHARD), found.get["keys"])
+
+
+def apply_changes(
+    draft: Draft, table: str, key: str, inserted: DataFrame, replacing: DataFrame
+) -> None:
+    """Add rows with new keys to a partitioned table, and rows in place of those with their keys."""
+    draft.append(table, inserted)
+    if not replacing.isEmpty():
+        draft.correct(table, replacing, key)
+    if draft.tables[table].changes >= CHANGES_PER_FOLD:
+        fold(draft, table)
+
+
+def fold(draft: Draft, table: str) -> None:
+    """Rewrite the partitions that have waiting corrections or several folders. No row changes."""
+    stored = draft.tables[table]
+    if not stored.changes:
+        return
+    folders = Counter(map(partition_value, stored.folders))
+    partitions = {partition for partition, count in folders.items() if count > 1}
+    if stored.corrected_by:
+        corrections = draft[corrections_of(table)]
+        # A correction can move a row, so the partition that it leaves is rewritten too.
+        left = draft.read_uncorrected(table).join(corrections, stored.corrected_by, "left_semi")
+        both = left.unionByName(corrections).select(stored.partition_by).distinct()
+        partitions |= {partition for (partition,) in both.collect()}
+    draft.replace_partitions(table, draft.read(table, partitions), partitions)
+    draft.forget(corrections_of(table))
+    draft.amend(table, corrected_by=None, changes=0)

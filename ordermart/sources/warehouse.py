@@ -15,7 +15,7 @@ import json
 import logging
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 from functools import partial
 from typing import Any
@@ -40,11 +40,25 @@ Partitions = Collection[int | None]
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where the rows of a table lie. ``folders`` are relative to the table's own folder."""
+    """Where the rows of a table lie. ``folders`` are relative to the table's own folder.
+
+    If corrections are waiting, ``corrected_by`` is the key under which they replace these rows.
+    ``changes`` counts appends and corrections since the last fold. ``notes`` are what jobs know
+    about the content; they go when the table is replaced.
+    """
 
     columns: dict[str, str]
     partition_by: str | None
     folders: list[str]
+    sort_by: list[str] = field(default_factory=list)
+    corrected_by: str | None = None
+    changes: int = 0
+    notes: dict[str, Any] = field(default_factory=dict)
+
+
+def corrections_of(table: str) -> str:
+    """The name of the table in which corrections to a table wait."""
+    return f"{table}_pending"
 
 
 def partition_value(folder: str) -> int | None:
@@ -91,6 +105,19 @@ class Release(Mapping[str, DataFrame]):
 
     def read(self, name: str, partitions: Partitions | None = None) -> DataFrame:
         """A table, or only some of its partitions without so much as listing the others."""
+        rows, table = self.read_uncorrected(name, partitions), self.tables[name]
+        if table.corrected_by is None:
+            return rows
+        corrections = self[corrections_of(name)]
+        kept = rows.join(corrections, table.corrected_by, "left_anti").select(*table.columns)
+        if partitions is not None:
+            column = F.col(table.partition_by)
+            wanted = F.coalesce(column.isin(list(set(partitions) - {None})), F.lit(False))
+            corrections = corrections.where(wanted | (column.isNull() & F.lit(None in partitions)))
+        return kept.unionByName(corrections)
+
+    def read_uncorrected(self, name: str, partitions: Partitions | None = None) -> DataFrame:
+        """Like ``read``, but without the corrections that are waiting to be folded in."""
         if name not in self.tables:
             raise MissingTableError(name, self.warehouse.root)
         table, spark, base = self.tables[name], self.warehouse.spark, self.warehouse.location(name)
@@ -122,6 +149,11 @@ class Draft(Release):
     def forget(self, name: str) -> None:
         """Leave a table out of this release. Its files stay where they are."""
         self.tables.pop(name, None)
+        self.tables.pop(corrections_of(name), None)
+
+    def amend(self, name: str, **fields: Any) -> None:
+        """Change what the release says about a table."""
+        self.tables[name] = replace(self.tables[name], **fields)
 
     def write(
         self,
@@ -132,6 +164,7 @@ class Draft(Release):
     ) -> int:
         """Replace the whole content of a table. Returns the number of rows written."""
         self.tables[name] = self._store(name, rows, partition_by, sort_by)
+        self.forget(corrections_of(name))
         return self.rows_written[name]
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
@@ -139,16 +172,26 @@ class Draft(Release):
         steps = (partial(self.write, name, rows) for name, rows in tables.items())
         run_together(self.warehouse.spark, *steps)
 
-    def replace_partitions(
-        self, name: str, rows: DataFrame, partitions: Partitions, sort_by: Sequence[str] = ()
-    ) -> None:
+    def replace_partitions(self, name: str, rows: DataFrame, partitions: Partitions) -> None:
         """Put ``rows`` in the place of the given partitions. Other files are not touched."""
-        if not partitions:
-            return
+        if partitions:
+            old = self.tables[name].folders
+            kept = [folder for folder in old if partition_value(folder) not in partitions]
+            self.amend(name, folders=kept + self._store_more(name, rows))
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a partitioned table, in files of their own."""
         old = self.tables[name]
-        new = self._store(name, rows.select(*old.columns), old.partition_by, sort_by)
-        kept = [folder for folder in old.folders if partition_value(folder) not in partitions]
-        self.tables[name] = replace(old, folders=kept + new.folders)
+        if added := self._store_more(name, rows):
+            self.amend(name, folders=old.folders + added, changes=old.changes + 1)
+
+    def correct(self, name: str, rows: DataFrame, key: str) -> None:
+        """Have rows replace those with their keys, without rewriting the table's own files."""
+        old, waiting = self.tables[name], corrections_of(name)
+        if waiting in self:
+            rows = rows.unionByName(self[waiting].join(rows, key, "left_anti"))
+        self.write(waiting, rows.select(*old.columns).hint("rebalance"))
+        self.amend(name, corrected_by=key, changes=old.changes + 1)
 
     def save(self, run_id: str) -> None:
         """Record the work so far, for a restart of this run to take up."""
@@ -165,6 +208,10 @@ class Draft(Release):
         log.info("published release %d of %s", self.number, self.warehouse.root)
         return Release(self.warehouse, self.number, json.loads(manifest))
 
+    def _store_more(self, name: str, rows: DataFrame) -> list[str]:
+        old = self.tables[name]
+        return self._store(name, rows.select(*old.columns), old.partition_by, old.sort_by).folders
+
     def _store(
         self, name: str, rows: DataFrame, partition_by: str | None, sort_by: Sequence[str]
     ) -> StoredTable:
@@ -183,7 +230,8 @@ class Draft(Release):
             return StoredTable(columns, None, [version])
         columns[partition_by] = columns.pop(partition_by)
         partitions = self.warehouse.folder.names(f"{name}/{version}/{partition_by}=*")
-        return StoredTable(columns, partition_by, [f"{version}/{part}" for part in partitions])
+        folders = [f"{version}/{partition}" for partition in partitions]
+        return StoredTable(columns, partition_by, folders, list(sort_by))
 
     def _to_json(self) -> str:
         tables = {name: asdict(table) for name, table in self.tables.items()}

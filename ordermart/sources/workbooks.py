@@ -1,12 +1,13 @@
-"""Read delivered spreadsheets (.xlsx) as numbered lines of text, just like delivered CSV files.
+"""Read delivered spreadsheets (.xlsx) as rows of cells, or as lines like those of CSV files.
 
 A workbook is a zip archive and cannot be split, so each is unpacked by one task; the format limits
-a sheet to about a million rows. Checking headers and typing values is left to the usual jobs.
+a sheet to about a million rows. Checking headers and binding columns is left to Spark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Collection, Iterable, Iterator
 from datetime import date, timedelta
 from decimal import Decimal
 from functools import partial
@@ -17,14 +18,39 @@ from zipfile import ZipFile
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ordermart.model import CSV_LINES, SCHEMAS, SOURCE_HEADERS, ddl
+from ordermart.model import SOURCE_HEADERS
+from ordermart.session import send_with_tasks
 from ordermart.sources.scratch import materialize
 
-_LINES_PER_BATCH = 10_000
-_DATE_HEADERS = {SOURCE_HEADERS["order_date"], SOURCE_HEADERS["ship_date"]}
+send_with_tasks(__name__)
+
+_SHEET_ROWS = "file_name string, sheet_row bigint, cells array<string>, number_cells array<int>"
+_ROWS_PER_BATCH = 10_000
+_DATE_HEADERS = (SOURCE_HEADERS["order_date"], SOURCE_HEADERS["ship_date"])
 # A sheet stores a date as the number of days since one of these, as its workbook says.
 _USUAL_EPOCH, _1904_EPOCH = date(1899, 12, 30), date(1904, 1, 1)
+# The built-in number formats that show a date.
+_DATE_FORMATS = {"14", "15", "16", "17", "22"}
+
+
+def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` and ``content`` of each file at a path or glob pattern."""
+    return spark.read.format("binaryFile").load(path).selectExpr("path AS file_name", "content")
+
+
+def read_sheet_rows(
+    workbooks: DataFrame, sheet: str | None = None, date_headers: Collection[str] = ()
+) -> DataFrame:
+    """Each ``sheet_row`` of one sheet per workbook, by default the first.
+
+    ``cells`` has the values as text, empty where blank, and ``number_cells`` the places of those
+    that are numbers. A number is a date if it is formatted as one or stands under one of the
+    ``date_headers``. A workbook that lacks the sheet has only a row 1, with null for its cells.
+    """
+    unpack = partial(_unpack, sheet=sheet, date_headers=date_headers)
+    return workbooks.select("file_name", "content").mapInPandas(unpack, _SHEET_ROWS)
 
 
 def read_workbook_lines(spark: SparkSession, path: str, sheet: str | None = None) -> DataFrame:
@@ -32,19 +58,23 @@ def read_workbook_lines(spark: SparkSession, path: str, sheet: str | None = None
 
     A workbook that lacks the sheet gets an empty header, so that a load lists it as refused.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return materialize(files.mapInPandas(partial(_unpack, sheet=sheet), ddl(SCHEMAS[CSV_LINES])))
+    rows = read_sheet_rows(read_workbooks(spark, path), sheet, _DATE_HEADERS)
+    quoted = F.expr("""transform(cells, cell -> '"' || replace(cell, '"', '""') || '"')""")
+    lines = rows.select("file_name", "sheet_row", F.concat_ws(",", quoted))
+    return materialize(lines.toDF("file_name", "line_no", "line_text"))
 
 
-def _unpack(batches: Iterable[pd.DataFrame], sheet: str | None) -> Iterator[pd.DataFrame]:
-    lines = (
-        (name, number, ",".join('"' + text.replace('"', '""') + '"' for text in texts))
+def _unpack(
+    batches: Iterable[pd.DataFrame], sheet: str | None, date_headers: Collection[str]
+) -> Iterator[pd.DataFrame]:
+    rows = (
+        (name, *row)
         for files in batches
         for name, content in files.itertuples(index=False)
-        for number, texts in _Workbook(content).rows(sheet)
+        for row in _Workbook(content).rows(sheet, date_headers)
     )
-    while chunk := list(islice(lines, _LINES_PER_BATCH)):
-        yield pd.DataFrame(chunk, columns=list(SCHEMAS[CSV_LINES]))
+    while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+        yield pd.DataFrame(chunk)
 
 
 class _Workbook:
@@ -53,34 +83,40 @@ class _Workbook:
         self._texts = [_text(entry) for entry in self._elements("xl/sharedStrings.xml", "si")]
         systems = {each.get("date1904") for each in self._elements("xl/workbook.xml", "workbookPr")}
         self._epoch = _1904_EPOCH if systems & {"1", "true"} else _USUAL_EPOCH
-
-    def rows(self, sheet: str | None) -> Iterator[tuple[int, list[str]]]:
-        """Each row's number and cells, at least as many as the header has."""
-        header, number = [], 0
-        for row in self._elements(self._sheet_part(sheet), "row"):
-            number, texts = int(row.get("r", number + 1)), []
+        sheets = self._elements("xl/styles.xml", "styleSheet")
+        self._date_styles = {style for styles in sheets for style in _date_styles(styles)}
+
+    def rows(self, sheet: str | None, date_headers: Collection[str]) -> Iterator[tuple]:
+        """Each row's number, its cells, at least as many as the header has, and its number cells."""
+        part, header, number = self._sheet_part(sheet), [], 0
+        for row in self._elements(part, "row"):
+            number, texts, numbers = int(row.get("r", number + 1)), [], []
             for cell in row.iterfind("{*}c"):
                 texts += [""] * (_column_number(cell.get("r", "")) - 1 - len(texts))
-                is_date = len(texts) < len(header) and header[len(texts)] in _DATE_HEADERS
-                texts.append(self._value(cell, is_date))
+                under_date = len(texts) < len(header) and header[len(texts)] in date_headers
+                value = self._value(cell, under_date or cell.get("s") in self._date_styles)
+                if isinstance(value, Decimal):
+                    numbers.append(len(texts))
+                    value = f"{value.normalize():f}"
+                texts.append(value)
             if number == 1:
                 header = texts
-            yield number, texts + [""] * (len(header) - len(texts))
+            yield number, texts + [""] * (len(header) - len(texts)), numbers
         if number == 0:
-            yield 1, []
+            yield 1, [] if part else None, []
 
-    def _value(self, cell: Element, is_date: bool) -> str:
+    def _value(self, cell: Element, is_date: bool) -> str | Decimal:
         kind, value = cell.get("t", "n"), cell.findtext("{*}v", "")
         if kind == "inlineStr":
             return "".join(map(_text, cell.iterfind("{*}is")))
         if not value or kind not in ("s", "n"):
-            return value
+            return value.partition("T")[0] if kind == "d" else value
         if kind == "s":
             return self._texts[int(value)]
         number = Decimal(value)
         if is_date and 0 <= number <= (date.max - self._epoch).days:
             return (self._epoch + timedelta(int(number))).isoformat()
-        return f"{number:f}"
+        return number
 
     def _sheet_part(self, sheet: str | None) -> str | None:
         links = self._elements("xl/_rels/workbook.xml.rels", "Relationship")
@@ -100,10 +136,22 @@ class _Workbook:
                         element.clear()
 
 
+def _date_styles(styles: Element) -> list[str]:
+    """The cell styles whose format has a day or a year outside its literal parts."""
+    formats = _DATE_FORMATS | {
+        own.get("numFmtId")
+        for own in styles.iterfind("{*}numFmts/{*}numFmt")
+        if re.search("[dyDY]", re.sub(r'"[^"]*"|\[[^]]*]|\\.', "", own.get("formatCode", "")))
+    }
+    numbered = enumerate(styles.iterfind("{*}cellXfs/{*}xf"))
+    return [str(number) for number, style in numbered if style.get("numFmtId") in formats]
+
+
 def _text(entry: Element) -> str:
-    """A cell's text, which comes in several runs if parts of it are formatted differently."""
+    """A cell's text, which can come in several runs, with ``_x000D_`` for a control character."""
     runs = *entry.iterfind("{*}t"), *entry.iterfind("{*}r/{*}t")
-    return "".join(run.text or "" for run in runs)
+    text = "".join(run.text or "" for run in runs)
+    return re.sub("_x([0-9A-Fa-f]{4})_", lambda code: chr(int(code[1], 16)), text)
 
 
 def _column_number(address: str) -> int:

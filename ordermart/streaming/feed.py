@@ -98,8 +98,7 @@ def stream_fact_from_feed(
 ) -> DataFrame:
     """Keep the star itself current, by applying each batch as ``upsert_fact_from_feed`` would.
 
-    A batch rewrites the order years that it touches, so batches should be few and large. Returns
-    every line of the merged fact.
+    Returns every line of the merged fact.
     """
 
     def merge(draft: Draft, batch: DataFrame, scratch: Scratch) -> None:

@@ -17,6 +17,12 @@ from tests.building import write_tables
 pytest.register_assert_rewrite("tests.comparing")
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 2)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
@@ -59,12 +65,12 @@ def no_broadcast(setting) -> None:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """Tables with some fifteen thousand order lines."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session", params=["sf0.001", "sf0.01", "sf0.1"])
 def each_size(request) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return _sample_folder(request.param)
 
 
 @pytest.fixture(scope="session")
@@ -82,7 +88,7 @@ def empty(tmp_path_factory) -> str:
 @pytest.fixture(scope="session", params=["sf0.001", "sf0.1", "awkward", "empty"])
 def any_tables(request) -> str:
     if request.param.startswith("sf"):
-        return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+        return _sample_folder(request.param)
     return request.getfixturevalue(request.param)
 
 

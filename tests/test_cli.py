@@ -23,6 +23,8 @@ def test_from_a_csv_file_to_a_report(spark, tmp_path, target, capsys):
     assert main(load) == 0
     assert main(["report_customer_summary", target, "--customer-id", "C-1"]) == 0
     assert "Odra Venn" in capsys.readouterr().out
+    assert main(["validate_stated_totals", target, "--stated", "Total Sales", "200"]) == 0
+    assert "FAIL" in capsys.readouterr().out
 
 
 def test_a_result_can_be_written(spark, sample, target):

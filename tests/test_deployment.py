@@ -11,7 +11,7 @@ from ordermart import jobs
 from ordermart.errors import EmptyStagingError
 from ordermart.model import EXPORT, SCHEMAS, STAR_TABLES
 from ordermart.plans.load.deployment import Deployment
-from tests.building import line
+from tests.building import line, message
 from tests.comparing import assert_same_rows, contents_of, plan_of, rows_of
 
 ANSWERS = {
@@ -69,6 +69,11 @@ def test_the_top_list_is_cut_before_it_is_gathered(deployed, select):
     assert "TakeOrderedAndProject" in plan or "WindowGroupLimit" in plan
 
 
+def test_a_long_top_list_is_cut_before_it_is_gathered_too(deployed, select):
+    plan = plan_of(select(deployed.database, "most_profitable_products(1001)"))
+    assert re.search(r"place_in_heat#\d+ <= 1001.*SinglePartition", plan, re.DOTALL)
+
+
 def test_the_year_report_reads_one_partition(deployed, select):
     plan = plan_of(select(deployed.database, "year_summary(2017)"))
     assert re.search(r"PartitionFilters: .*order_year#\d+ = 2017", plan)
@@ -98,3 +103,26 @@ def test_deploying_again_gives_the_same_warehouse(spark, source, target, databas
     lines = line(1), line(2, customer_id="C-2", order_date="2015-12-31")
     assert deploy(*lines) == deploy(*lines)
     assert len(deploy(line(1))["fact_sales"]) == 1
+
+
+def test_a_failed_catalog_switch_shows_no_empty_fact(spark, source, target, database, monkeypatch):
+    def fail(entry):
+        if entry.stored.partition_by:
+            raise OSError("made to fail")
+
+    folder = source(order_export=[line(1)], order_feed=[message(1, 1, profit="7"), message(2, 2)])
+    jobs.deploy_and_load(spark, folder, target, database)
+    deployment = Deployment(spark, target, database)
+    jobs.upsert_fact_from_feed(spark, folder, deployment.warehouse.root)
+
+    def profits_after_failure(step: str) -> list[tuple]:
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="made to fail"):
+            patch.setattr(f"ordermart.sources.catalog._Entry.{step}", fail)
+            deployment.refresh_catalog()
+        return rows_of(spark.table(f"{database}.fact_sales"), "profit")
+
+    assert profits_after_failure("withdraw") == [(10,)]
+    with pytest.raises(PySparkException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        profits_after_failure("promote_successor")
+    deployment.refresh_catalog()
+    assert rows_of(spark.table(f"{database}.fact_sales"), "profit") == [(7,), (10,)]

@@ -33,6 +33,8 @@ def write_workbook(path: Path, sheets: dict[str, list[list]], properties: str =
     texts: list[str] = []
 
     def cell(address: str, value: object) -> str:
+        if isinstance(value, date):
+            return f'<c r="{address}" s="1"><v>{(value - date(1899, 12, 30)).days}</v></c>'
         if not isinstance(value, str):
             return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
         texts.append("".join(f"<r><t>{escape(run)}</t></r>" for run in (value[:1], value[1:])))
@@ -53,6 +55,9 @@ def write_workbook(path: Path, sheets: dict[str, list[list]], properties: str =
         book = f"<workbookPr {properties}/><sheets>{names}</sheets>"
         archive.writestr("xl/workbook.xml", f"<workbook {_MAIN} {_LINKS}>{book}</workbook>")
         archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
+        formats = '<numFmts><numFmt numFmtId="164" formatCode="d/m/yy"/></numFmts>'
+        styles = '<cellXfs><xf numFmtId="0"/><xf numFmtId="164"/></cellXfs>'
+        archive.writestr("xl/styles.xml", f"<styleSheet {_MAIN}>{formats}{styles}</styleSheet>")
         shared = "".join(f"<si>{text}</si>" for text in texts)
         archive.writestr("xl/sharedStrings.xml", f"<sst {_MAIN}>{shared}</sst>")
 
@@ -122,6 +127,23 @@ def test_workbooks_load_like_csv_files(spark, tmp_path, warehouse):
     ]
 
 
+def test_workbooks_are_staged_by_header_and_kind_of_cell(spark, tmp_path, warehouse, caplog):
+    names, day = HEADER.split(","), date(2016, 3, 1)
+    cells = {"order_date": day, "ship_date": 42433, "city": day, "state": " a_x000D_", "profit": None}
+    rows = [names, line(1, **cells).values(), [None] * 21, line("2").values()]
+    reordered = [["Remark", *reversed(list(row))] for row in rows]
+    write_workbook(tmp_path / "a.xlsx", {"Cover": [["Hello"]], "Orders": reordered})
+    write_workbook(tmp_path / "b.xlsx", {"Orders": [names[:-1], list(line(3).values())]})
+    write_workbook(tmp_path / "c.xlsx", {"Returns": reordered})
+
+    staged = jobs.stage_workbooks(spark, f"{tmp_path}/*.xlsx", warehouse.root)
+    read = line(1, ship_date="42433", city="2016-03-01", state=" a\r", profit=None)
+    assert rows_of(staged.drop("file_name")) == [(2, *read.values()), (4, *line(None).values())]
+    files = rows_of(warehouse.current()["delivered_files"], "file_name", "accepted", "has_sheet")
+    assert [verdict[1:] for verdict in files] == [(True, True), (False, True), (False, False)]
+    assert "b.xlsx lacks Profit" in caplog.text
+
+
 def test_the_first_sheet_is_read_unless_another_is_named(spark, tmp_path):
     write_workbook(tmp_path / "a.xlsx", {"Notes": [["Hello", None, 1]], "Orders": [["Row ID"]]})
     lines = read_workbook_lines(spark, str(tmp_path))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date
+import logging
+from datetime import date, datetime
 
 import pytest
 
 from ordermart import jobs
 from ordermart.expected import expected_sql
-from ordermart.model import CUSTOMER, FACT, PRODUCT, STAR_TABLES
+from ordermart.model import CUSTOMER, FACT, FEED, PRODUCT, STAR_TABLES
+from ordermart.plans.incremental.performance import MONTHLY
 from ordermart.sources.tables import open_tables
 from tests.awkward import awkward_tables
 from tests.building import fact_row, line, message, star
@@ -58,19 +60,27 @@ def test_upserts_in_parts_end_like_one(spark, source, awkward, target):
     assert_matches_sql(lines, awkward, expected_sql("current_fact"))
 
 
-def test_an_upsert_rewrites_only_the_years_that_change(spark, source, warehouse):
-    export = [line(year, order_date=f"{year}-03-01") for year in (2014, 2015, 2016)]
+def test_an_upsert_writes_only_what_changes_and_a_fold_only_those_years(spark, source, warehouse):
+    export = [line(row_id, order_date=f"{2014 + row_id % 3}-03-01") for row_id in range(6)]
     jobs.load_star_schema(spark, source(order_export=export), warehouse.root)
-    untouched = files_of(warehouse.current().read(FACT, [2014, 2016]))
+    loaded = warehouse.current()
 
-    moved = message(1, 2015, order_date=date(2018, 1, 1), city="Oakby")
+    moved = message(1, 1, order_date=date(2018, 1, 1), city="Oakby")
     jobs.upsert_fact_from_feed(spark, source(order_feed=[moved, message(2, None)]), warehouse.root)
     merged = warehouse.current()
-    years = rows_of(merged[FACT], "source_row_id", "order_year")
-    assert years == [(2014, 2014), (2015, 2018), (2016, 2016)]
-    assert files_of(merged.read(FACT, [2014, 2016])) == untouched
+    rewritten = [name for name in STAR_TABLES if not files_of(loaded[name]) <= files_of(merged[name])]
+    assert rewritten == ["dim_location", "dim_date"]
+    assert merged.rows_written[FACT] + merged.rows_written["fact_sales_pending"] == 1
     assert rows_of(merged["unusable_feed_lines"], "reject_reasons") == [("missing_value",)]
-    assert rows_of(jobs.validate_orphan_keys(spark, merged), "violations") == [(0,)] * 6
+
+    jobs.compact_warehouse(spark, warehouse.root)
+    folded = warehouse.current()
+    assert files_of(folded.read(FACT, [2014, 2016])) == files_of(loaded.read(FACT, [2014, 2016]))
+    for release in (merged, folded):
+        years = [year for _, year in rows_of(release[FACT], "source_row_id", "order_year")]
+        assert years == [2014, 2018, 2016, 2014, 2015, 2016]
+        assert rows_of(release.read(FACT, [2015, None]), "source_row_id") == [(4,)]
+        assert rows_of(jobs.validate_orphan_keys(spark, release), "violations") == [(0,)] * 6
 
 
 def test_after_a_full_load_the_feed_applies_again(spark, source, target):
@@ -110,6 +120,49 @@ def test_a_refresh_rewrites_only_the_months_that_change(spark, source, warehouse
     assert files_of(again) == files_of(refreshed)
 
 
+def test_a_refresh_follows_upserts_and_reloads_of_the_star(spark, source, warehouse, caplog):
+    def load(*months: int) -> None:
+        export = [line(month, order_date=f"2016-{month:02}-01") for month in months]
+        jobs.load_star_schema(spark, source(order_export=export), warehouse.root)
+
+    def upsert(*feed: dict) -> str:
+        folder = source(order_feed=feed)
+        jobs.upsert_fact_from_feed(spark, folder, warehouse.root)
+        return folder
+
+    def refresh(folder: str) -> dict:
+        feed = {FEED: open_tables(spark, folder)[FEED]}
+        months = jobs.refresh_sales_performance(spark, feed, warehouse.root)
+        return dict(rows_of(months, "sales_month", "total_sales"))
+
+    caplog.set_level(logging.INFO, "ordermart")
+    load(1, 2)
+    assert refresh(upsert(message(1, 2))) == {1: 100, 3: 100}
+    january = files_of(warehouse.current().read(MONTHLY, [201601]))
+    later = upsert(message(2, 9, sales_amount="1000"), message(3, 2, sales_amount="5"))
+    assert refresh(later) == {1: 100, 3: 1005}
+    assert "summed again" not in caplog.text
+
+    load(1, 4)
+    assert refresh(source()) == {1: 100, 4: 100}
+    assert files_of(warehouse.current().read(MONTHLY, [201601])) == january
+
+
+def test_a_cycle_records_each_delivery_and_can_be_repeated(spark, source, warehouse, caplog):
+    fact = [fact_row(1), fact_row(2, product_key=2), fact_row(3, order_date_key=20170110)]
+    late = {"changed_at": datetime(2017, 3, 1), "order_date": date(2017, 2, 1)}
+    feed = [message(1, 1), message(2, 4, quantity=0), message(3, 5, product_id="P-2", **late)]
+    folder = source(**star(fact), order_feed=feed * 2)
+    for _ in range(2):
+        assert rows_of(jobs.run_feed_cycle(spark, folder, warehouse.root)) == [
+            (1, 0, 1, 3, 2, 1, 100, 10),
+            (2, 0, 0, 3, 2, 1, 100, 10),
+            (3, 1, 0, 4, 1, 3, 300, 30),
+        ]
+    assert "the months sum to" not in caplog.text
+    assert rows_of(jobs.year_summary(spark, warehouse.root, 2017), "total_sales") == [(200,)]
+
+
 def test_the_diff_tells_the_four_kinds_of_lines_apart(spark, source):
     export = [
         *[line(1, customer_name="Renamed", sales_amount="100.00")] * 2,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark import TaskContext
@@ -151,21 +152,39 @@ def test_a_restart_reuses_the_dimensions_and_ends_like_an_unbroken_load(
     assert contents_of(warehouse.current()) == contents_of(loaded.release)
 
 
-def test_a_restart_with_another_export_starts_over(spark, source, warehouse):
-    first = open_tables(spark, source(order_export=[line(1)]))[EXPORT]
-    FullLoad(warehouse, "night").load_dimensions(first)
-    second = source(order_export=[line(1), line(2, customer_id="C-2")])
-    lines = jobs.load_star_schema(spark, second, warehouse.root, "night")
-    assert rows_of(lines, "customer_id") == [("C-1",), ("C-2",)]
+def test_a_restart_on_an_edited_export_with_equal_counts_starts_over(
+    spark, source, warehouse, scratch
+):
+    first = open_tables(spark, source(order_export=[line(1), line(2), line(3)]))[EXPORT]
+    stopped = FullLoad(warehouse, "night")
+    stopped.load_dimensions(stopped.parse(first, scratch))
+    edited = source(order_export=[line(row_id, customer_name="Renamed") for row_id in (1, 1, 3)])
+    lines = jobs.load_star_schema(spark, edited, warehouse.root, "night")
+    assert rows_of(lines, "source_row_id", "customer_name") == [(1, "Renamed"), (3, "Renamed")]
+
+
+@pytest.mark.parametrize("job", [jobs.load_star_schema, jobs.validate_control_totals])
+def test_a_load_reads_each_staged_line_once(spark, source, job):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    staged = open_tables(spark, source(order_export=MIXED))[EXPORT]
+    job(spark, {EXPORT: staged.mapInArrow(count, staged.schema)}).collect()
+    assert read.value == len(MIXED)
 
 
 @pytest.mark.parametrize("damage", [lambda rows: rows.union(rows), lambda rows: rows.limit(0)])
-def test_a_key_without_exactly_one_member_stops_the_load(spark, source, warehouse, damage):
+def test_a_key_without_exactly_one_member_stops_the_load(spark, source, warehouse, scratch, damage):
     load, staged = FullLoad(warehouse), open_tables(spark, source(order_export=[line(1)]))[EXPORT]
-    figures = load.load_dimensions(staged)
+    parsed = load.parse(staged, scratch)
+    load.load_dimensions(parsed)
     load.draft.write(CUSTOMER.table, damage(load.draft[CUSTOMER.table]))
     with pytest.raises(IntegrityError, match="one member each"):
-        load.load_fact(staged, figures)
+        load.load_fact(parsed)
 
 
 @pytest.mark.parametrize("dimension", DIMENSIONS, ids=lambda dimension: dimension.name)
@@ -237,6 +256,19 @@ def test_control_totals_pass_for_a_clean_export_and_fail_for_another(spark, sour
     assert dict(rows_of(rechecked, "metric", "status")) == statuses | changed
 
 
+def test_stated_totals_show_an_export_that_was_cut_short(spark, source, target):
+    stated = {"Row Count (FactSales)": 3, "Total Sales": "300", "Average Discount": "0.2099"}
+    stated |= {"Distinct Orders": 1, "No such metric": 0}
+    jobs.load_star_schema(spark, source(order_export=[line(1), line(2)]), target)
+    assert rows_of(jobs.validate_stated_totals(spark, target, stated.items())) == [
+        ("Average Discount", Decimal("0.2099"), Decimal("0.2"), "PASS (rounding)"),
+        ("Distinct Orders", 1, 1, "PASS"),
+        ("No such metric", 0, None, "FAIL"),
+        ("Row Count (FactSales)", 3, 2, "FAIL"),
+        ("Total Sales", 300, 200, "FAIL"),
+    ]
+
+
 def test_the_fact_by_year_keeps_every_line_once(spark, source, warehouse):
     days = [20150101, 20160101, 20161231, 7]
     folder = source(**star([fact_row(n, order_date_key=day) for n, day in enumerate(days)]))

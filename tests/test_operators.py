@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ordermart.operators.components import connected_components
 from ordermart.operators.joins import Lookup, lookup
 from ordermart.operators.keys import number_rows
-from ordermart.operators.pairs import repeated_pairs
+from ordermart.operators.pairs import pairs_in_blocks, repeated_pairs
 from ordermart.operators.repeats import mark_repeated
 from ordermart.operators.reshape import latest_per
 from ordermart.operators.statistics import describe_exactly
@@ -81,10 +81,10 @@ def test_numbers_depend_on_neither_input_order_nor_settings(names, setting):
     assert rows_of(number_rows(reordered, "number", ["name"])) == expected
 
 
-def test_repeated_values_are_marked_but_nulls_are_not(spark):
+def test_repeated_values_are_marked_but_nulls_are_not(spark, scratch):
     rows = spark.createDataFrame([(1,), (1,), (2,), (None,), (None,)], "id bigint")
     expected = [(None, None), (None, None), (1, True), (1, True), (2, None)]
-    assert rows_of(mark_repeated(rows, "id")) == expected
+    assert rows_of(mark_repeated(rows, "id", scratch)) == expected
 
 
 def test_the_latest_row_is_taken_whole(spark):
@@ -163,3 +163,10 @@ def test_exact_statistics_equal_those_of_numpy(spark):
             **{quantile: np.quantile(values, share) for quantile, share in shares.items()},
         }
         assert {key: found[name][key] for key in expected} == pytest.approx(expected, rel=1e-13)
+
+
+def test_a_large_basket_is_paired_by_many_tasks(spark, scratch, setting):
+    setting("spark.sql.shuffle.partitions", 40)
+    basket = scratch.keep(spark.range(4_000).selectExpr("'SO-1' AS basket", "id AS item"))
+    per_task = dict(rows_of(pairs_in_blocks(basket).groupBy(F.spark_partition_id()).count()))
+    assert sum(per_task.values()) == 4_000 * 3_999 // 2 > 3 * max(per_task.values())

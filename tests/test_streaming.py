@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from ordermart import jobs
 from ordermart.expected import expected_sql
-from ordermart.model import EXPORT, FEED
+from ordermart.model import EXPORT, FACT, FEED
 from ordermart.sources.warehouse import Draft
 from tests.awkward import awkward_tables
 from tests.building import append_file, line, message
@@ -23,13 +23,14 @@ FEED_STREAMS = {
     "daily_category_sales": jobs.stream_daily_category_sales,
     "hourly_rule_checks": jobs.stream_hourly_rule_checks,
 }
+RESTARTED = FEED_STREAMS | {FACT: jobs.stream_fact_from_feed}
 
 
-@pytest.mark.parametrize("table", FEED_STREAMS)
+@pytest.mark.parametrize("table", RESTARTED)
 def test_a_feed_stream_survives_stops_before_and_after_publishing(
     spark, source, warehouse, monkeypatch, table
 ):
-    tables, job = awkward_tables(), FEED_STREAMS[table]
+    tables, job = awkward_tables(), RESTARTED[table]
     folder = source(**tables | {FEED: tables[FEED][:100]})
     append_file(folder, FEED, tables[FEED][100:200])
     attempts, publish = count(1), Draft.publish
@@ -50,7 +51,8 @@ def test_a_feed_stream_survives_stops_before_and_after_publishing(
 
     append_file(folder, FEED, tables[FEED][200:])
     result = job(spark, folder, warehouse.root, files_per_batch=1)
-    assert_matches_sql(result, folder, expected_sql(table))
+    statement = expected_sql("current_fact" if table == FACT else table)
+    assert_matches_sql(result.drop("sales_key"), folder, statement)
     assert next(attempts) == 6
 
 

@@ -7,9 +7,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from ordermart import jobs
 from ordermart.concurrency import run_together
 from ordermart.errors import ConcurrentUpdateError, ConfigurationError
 from ordermart.operators.reshape import add_up
+from ordermart.sources import upserts
 from ordermart.sources.catalog import register_tables
 from ordermart.sources.retention import superseded_paths
 from ordermart.sources.scratch import Scratch, shared_folder
@@ -79,19 +81,27 @@ def test_replacing_partitions_leaves_other_files_alone(spark, warehouse):
     assert superseded == ["0000000001.json", "year=2017", "year=__HIVE_DEFAULT_PARTITION__"]
 
 
-def test_an_upsert_rewrites_only_the_shards_of_its_keys(spark, warehouse, scratch):
+def test_upserts_rewrite_nothing_until_they_are_folded(spark, warehouse, scratch, monkeypatch):
     def add(*rows):
         frame = spark.createDataFrame(rows, "id bigint, n bigint")
         with warehouse.update() as draft:
             return upsert(draft, "a", frame, "id", lambda both: add_up(both, ["id"]), scratch)
 
     far = 5 << 22
+    monkeypatch.setattr(upserts, "CHANGES_PER_FOLD", 4)
     add((1, 1), (2, 1), (2, 1), (far, 1))
     far_files = files_of(warehouse.current().read("a", [5]))
+    first_files = files_of(warehouse.current()["a"])
     change = add((2, 10), (3, 10))
     assert (rows_of(change.before), rows_of(change.after)) == ([(2, 2)], [(2, 12), (3, 10)])
     assert rows_of(warehouse.current()["a"], "id", "n") == [(1, 1), (2, 12), (3, 10), (far, 1)]
-    assert files_of(warehouse.current().read("a", [5])) == far_files
+    assert first_files < files_of(warehouse.current()["a"])
+
+    add((1, 5))
+    folded = warehouse.current()
+    assert rows_of(folded["a"], "id", "n") == [(1, 6), (2, 12), (3, 10), (far, 1)]
+    assert list(folded) == ["a"] and len(folded.tables["a"].folders) == 2
+    assert files_of(folded.read("a", [5])) == far_files
 
 
 def test_a_warehouse_path_may_hold_spaces_and_quotes(spark, tmp_path, database):
@@ -119,6 +129,13 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own(spark):
     assert set(shared.iterdir()) == before
 
 
+def test_a_job_leaves_only_its_own_result_in_the_shared_folder(spark, awkward):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
+    result = jobs.diff_export_against_warehouse(spark, awkward)
+    assert set(shared.iterdir()) - before == {path.parent for path in files_of(result)}
+
+
 def cluster_session(settings: dict[str, str]):
     """A made-up stand-in for a session on a cluster."""
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
