@@ -3,7 +3,8 @@
 The method is from Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator"
 (NeurIPS 2017). The unlabelled examples hold positives in a known share, the prior. So the loss on
 negatives is that on the unlabelled less the prior times that on the positives. This estimate can
-only fall below zero by overfitting, and is held at zero.
+only fall below zero by overfitting, and is held at zero. The loss is the paper's sigmoid loss: the
+probability that the model gives to the wrong class.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import numpy as np
 
 
 class Examples(NamedTuple):
-    """``count`` examples with binary features, as the ``row`` and ``feature`` of each one present."""
+    """``count`` examples as the ``row`` and ``feature`` of each occurrence of a feature."""
 
     count: int
     row: np.ndarray
@@ -25,41 +26,39 @@ class LinearModel(NamedTuple):
     weights: np.ndarray
     bias: float
 
-    def margins(self, examples: Examples) -> np.ndarray:
-        return self.bias + np.bincount(examples.row, self.weights[examples.feature], examples.count)
-
     def probabilities(self, examples: Examples) -> np.ndarray:
-        return _sigmoid(self.margins(examples))
+        evidence = np.bincount(examples.row, self.weights[examples.feature], examples.count)
+        return 0.5 + 0.5 * np.tanh((self.bias + evidence) / 2)
 
 
 def negative_risk(on_positive: np.ndarray, on_unlabelled: np.ndarray, prior: float) -> float:
-    """From the margins, an unbiased estimate of the negatives' part of the logistic loss."""
-    return np.logaddexp(0, on_unlabelled).mean() - prior * np.logaddexp(0, on_positive).mean()
+    """From the probabilities, an unbiased estimate of the negatives' part of the loss."""
+    return on_unlabelled.mean() - prior * on_positive.mean()
 
 
 def fit(
     positive: Examples,
     unlabelled: Examples,
-    features: int,
     prior: float,
-    penalty: float = 0.3,
-    steps: int = 400,
-    step_size: float = 0.1,
+    penalties: np.ndarray,
+    ridge: float = 0.003,
+    steps: int = 250,
+    first_step: float = 0.2,
 ) -> LinearModel:
     """Minimise the non-negative risk with Adam, over weights that are not negative either.
 
-    A feature can thus only add evidence, so harmless text around a passage does not hide it. Each
-    unit of weight costs as much as ``penalty`` units of loss on a single positive example.
+    A feature can thus only add evidence, so harmless text around a passage does not hide it.
+    ``penalties`` on each weight and ``ridge`` on their squares are in units of one missed positive.
     """
-    values = np.append(np.zeros(features), np.log(prior / (1 - prior)))
+    values = np.append(np.zeros(len(penalties)), np.log(prior / (1 - prior)))
     momentum, scale = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
         gradient = _gradient(LinearModel(values[:-1], values[-1]), positive, unlabelled, prior)
-        gradient[:-1] += penalty * prior / positive.count
+        gradient[:-1] += (penalties + ridge * values[:-1]) * prior / positive.count
         momentum += 0.1 * (gradient - momentum)
         scale += 0.01 * (gradient**2 - scale)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-12)
-        values -= step_size * direction
+        values -= first_step * (1 - step / steps) * direction
         np.maximum(values[:-1], 0, out=values[:-1])
     return LinearModel(values[:-1], float(values[-1]))
 
@@ -67,17 +66,13 @@ def fit(
 def _gradient(
     model: LinearModel, positive: Examples, unlabelled: Examples, prior: float
 ) -> np.ndarray:
-    def through(examples: Examples, slopes: np.ndarray) -> np.ndarray:
+    def of_mean(examples: Examples, probabilities: np.ndarray) -> np.ndarray:
+        slopes = probabilities * (1 - probabilities)
         by_feature = np.bincount(examples.feature, slopes[examples.row], len(model.weights))
         return np.append(by_feature, slopes.sum()) / examples.count
 
-    on_positive, on_unlabelled = model.margins(positive), model.margins(unlabelled)
-    gradient = -prior * through(positive, _sigmoid(-on_positive))
-    if negative_risk(on_positive, on_unlabelled, prior) > 0:
-        gradient += through(unlabelled, _sigmoid(on_unlabelled))
-        gradient -= prior * through(positive, _sigmoid(on_positive))
-    return gradient
-
-
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(margins / 2)
+    on_positive, on_unlabelled = model.probabilities(positive), model.probabilities(unlabelled)
+    of_positives = prior * of_mean(positive, on_positive)
+    if negative_risk(on_positive, on_unlabelled, prior) <= 0:
+        return -of_positives
+    return of_mean(unlabelled, on_unlabelled) - 2 * of_positives

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm import pu_learning
-from ordermart.llm.arrays import lists, sorted_distinct
+from ordermart.llm.arrays import lists
 from ordermart.llm.columns import boxed, unboxed
 from ordermart.llm.pu_learning import Examples, LinearModel
 from ordermart.llm.runtime import limit_batches, map_slabs, slabs, text_function
@@ -35,6 +35,10 @@ _MIN_EVIDENCE = 4.0
 _MIN_PRECISION = 0.3
 # So many of the confirmed examples' words are counted in the corpus for each feature wanted.
 _CANDIDATES_PER_FEATURE = 128
+# A weight is penalised by this over its word's evidence squared, so doubtful words are used last.
+_PENALTY = 3.0
+# Further occurrences of a word in one text add nothing to its score.
+_SATURATION = 3
 
 
 class ToxicityModel(NamedTuple):
@@ -70,13 +74,15 @@ def fit_toxicity(
         if not n_positives:
             constant = LinearModel(np.zeros(0), np.log(prior / (1 - prior)))
             return ToxicityModel(pd.Index([], np.int64), constant)
-        vocabulary = _choose_features(positives, docs, n_positives / n_docs, prior, max_features)
+        words = _telling_words(positives, docs, n_positives / n_docs, prior, max_features)
+        vocabulary = pd.Index(words["word"].to_numpy())
         sample = docs.where(_lot() < max_unlabelled / n_docs)
         examples = (
             _collect_examples(positives, vocabulary, max_positives),
             _collect_examples(sample, vocabulary, max_unlabelled),
         )
-    return ToxicityModel(vocabulary, pu_learning.fit(*examples, len(vocabulary), prior))
+    penalties = _PENALTY / words["evidence"].to_numpy() ** 2
+    return ToxicityModel(vocabulary, pu_learning.fit(*examples, prior, penalties))
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, **bounds: int) -> ToxicityModel:
@@ -108,18 +114,18 @@ def _lot() -> Column:
     return F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
 
 
-def _choose_features(
+def _telling_words(
     positives: DataFrame, docs: DataFrame, confirmed_share: float, prior: float, most: int
-) -> pd.Index:
-    def hashes_of(rows: DataFrame) -> pd.Index:
-        return pd.Index(np.sort(rows.select("word").toArrow()["word"].to_numpy()))
+) -> pa.Table:
+    """The hash ``word`` and the ``evidence`` of the words that most mark the confirmed examples."""
 
     def excess(seen: Column, share: float) -> Column:
         return F.nvl(seen * F.log(F.try_divide(seen, F.col("documents") * share)), F.lit(0.0))
 
     in_positives = map_slabs(positives, _distinct_words, "word long").groupBy("word").count()
     candidates = in_positives.where("count > 1").orderBy(F.desc("count"), "word")
-    counter = partial(_count_documents, hashes_of(candidates.limit(most * _CANDIDATES_PER_FEATURE)))
+    hashes = candidates.limit(most * _CANDIDATES_PER_FEATURE).toArrow()["word"].to_numpy()
+    counter = partial(_count_documents, pd.Index(hashes))
     limit_batches(docs.sparkSession)
     in_corpus = docs.select("text").mapInArrow(counter, "word long, documents long")
     in_corpus = in_corpus.groupBy("word").agg(F.sum("documents").alias("documents"))
@@ -129,25 +135,27 @@ def _choose_features(
     precision = prior * hits / F.col("documents") / confirmed_share
     telling = (evidence >= _MIN_EVIDENCE) & (precision > max(_MIN_PRECISION, prior))
     words = in_positives.join(in_corpus, "word").where(telling)
-    return hashes_of(words.orderBy(evidence.desc(), "word").limit(most))
+    ranked = words.select("word", evidence.alias("evidence")).orderBy(F.desc("evidence"), "word")
+    return ranked.limit(most).toArrow()
 
 
-def _present(words: Words, feature: np.ndarray) -> Examples:
-    """Each text's distinct features, given the number of each word's feature or -1."""
+def _occurrences(words: Words, feature: np.ndarray, most: int) -> Examples:
+    """Each text's features, ``most`` times each at most, given every word's feature or -1."""
     known = feature >= 0
-    pairs = sorted_distinct(words.text_of[known] << 32 | feature[known])
+    pairs = np.sort(words.text_of[known] << 32 | feature[known])
+    pairs = np.append(pairs[:most], pairs[most:][pairs[most:] != pairs[:-most]])
     return Examples(len(words.counts), pairs >> 32, pairs & 0xFFFFFFFF)
 
 
-def _examples(vocabulary: pd.Index, texts: pa.Array) -> Examples:
+def _examples(vocabulary: pd.Index, texts: pa.Array, most: int = _SATURATION) -> Examples:
     words = Words(texts, LETTERS_AND_DIGITS)
-    return _present(words, vocabulary.get_indexer(words.hashes().view(np.int64)))
+    return _occurrences(words, vocabulary.get_indexer(words.hashes().view(np.int64)), most)
 
 
 def _distinct_words(rows: pa.RecordBatch) -> pa.RecordBatch:
     words = Words(rows["text"], LETTERS_AND_DIGITS)
     number, hashes = pd.factorize(words.hashes().view(np.int64))
-    return pa.record_batch({"word": hashes[_present(words, number).feature]})
+    return pa.record_batch({"word": hashes[_occurrences(words, number, 1).feature]})
 
 
 def _count_documents(
@@ -156,7 +164,7 @@ def _count_documents(
     counts = np.zeros(len(vocabulary), np.int64)
     for batch in batches:
         for slab in slabs(batch["text"]):
-            np.add.at(counts, _examples(vocabulary, batch["text"][slab]).feature, 1)
+            np.add.at(counts, _examples(vocabulary, batch["text"][slab], 1).feature, 1)
     seen = counts > 0
     yield pa.record_batch({"word": vocabulary.to_numpy()[seen], "documents": counts[seen]})
 

@@ -59,9 +59,9 @@ def test_held_out_labels_do_not_reach_the_model(spark):
 
 
 def test_the_risk_on_negatives_is_recovered_without_any():
-    positive, negative = np.linspace(-1, 3, 20), np.linspace(-4, 1, 80)
+    positive, negative = np.linspace(0.3, 1, 20), np.linspace(0, 0.6, 80)
     estimate = pu_learning.negative_risk(positive, np.append(positive, negative), prior=0.2)
-    assert estimate == pytest.approx(0.8 * np.logaddexp(0, negative).mean())
+    assert estimate == pytest.approx(0.8 * negative.mean())
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "none"])
