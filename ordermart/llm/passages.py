@@ -33,7 +33,7 @@ from ordermart.llm.columns import (
     unboxed,
     with_text,
 )
-from ordermart.llm.runtime import Steps, deal, map_slabs, text_function
+from ordermart.llm.runtime import Steps, deal, map_slabs, sift, text_function
 from ordermart.llm.suffixes import Geometry, Suffixes
 from ordermart.llm.words import BETWEEN_SPACES, Words
 from ordermart.sources.scratch import materialize
@@ -69,20 +69,21 @@ def find_repeated_passages(
     with Steps(spark) as steps:
         anchors = steps.keep(map_slabs(texts, partial(_anchors, geometry), _ANCHORS))
         wanted = steps.keep(_recurring(anchors, part_suffixes))
-        sources = texts.join(wanted, _DOCUMENT).dropDuplicates(_DOCUMENT)
+        sources, _ = sift(texts, wanted.select(*_DOCUMENT))
+        sources = sources.join(wanted, _DOCUMENT).dropDuplicates(_DOCUMENT)
         sparse = deal(map_slabs(sources, partial(_suffixes, geometry), _SUFFIXES), "anchor", "part")
         ordered = sparse.sortWithinPartitions("anchor", "part", "right")
         matches = steps.keep(ordered.mapInArrow(partial(_match_all, geometry), _MATCHES))
         found = materialize(_word_spans(matches))
 
-    rows = rows.join(found, _DOCUMENT, "left")
+    suspects, clean = sift(rows, found.select(*_DOCUMENT))
     in_chars = text_function(spark, _char_spans, SPANS)
-    added = {}
+    added, nothing = {}, {}
     for kind in ("repeated", "copied"):
         words = F.nvl(F.col(kind), no_spans())
-        added[f"n_{kind}_words"] = covered(words)
-        added[f"{kind}_spans"] = in_chars(F.when(F.size(words) > 0, F.col("row.text")), words)
-    return unboxed(rows, **added)
+        added |= {f"n_{kind}_words": covered(words), f"{kind}_spans": in_chars("row.text", words)}
+        nothing |= {f"n_{kind}_words": F.lit(0), f"{kind}_spans": no_spans()}
+    return unboxed(suspects.join(found, _DOCUMENT, "left"), **added).union(unboxed(clean, **nothing))
 
 
 def cut_repeated_passages(docs: DataFrame, **options: int) -> DataFrame:
