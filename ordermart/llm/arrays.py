@@ -7,7 +7,7 @@ import pyarrow as pa
 
 
 def bounds_of(counts: np.ndarray) -> np.ndarray:
-    """Where each of several arrays starts when they are laid end to end, and where the last ends."""
+    """Where each of several arrays laid end to end starts, and where the last ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
 

@@ -11,7 +11,7 @@ _STAIRCASES = 20
 
 
 def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> np.ndarray:
-    """The bin of each item, from 0: largest first, each into the fullest bin that still takes it."""
+    """The bin of each item, from 0: largest first, each into the fullest bin that takes it."""
     bins_with_room: dict[int, list[int]] = defaultdict(list)
     rooms: list[int] = []
     placed, opened = np.empty(len(sizes), np.int64), 0

@@ -112,7 +112,8 @@ def format_conversations(
 
     def text_span(one: Column, end: Column) -> Column:
         text_end = end - len(template.turn_end)
-        return F.when(one.source.role == learner, span(text_end - F.length(one.safe.text), text_end))
+        text_start = text_end - F.length(one.safe.text)
+        return F.when(one.source.role == learner, span(text_start, text_end))
 
     ends = running_totals(F.transform(rendered, lambda text: F.length(text)))
     return entries.select(

@@ -128,7 +128,7 @@ def match_spans(text: Column, pattern: str) -> Column:
 
 
 def with_text(rows: DataFrame, text: Column) -> DataFrame:
-    """Unbox documents with a new ``text``. Where it differs, ``n_chars`` follows, if they have it."""
+    """Unbox documents with a new ``text``. Where it differs, any ``n_chars`` follows."""
     rows = rows.select("row", text.alias("text"))
     added = {"text": F.col("text")}
     if "n_chars" in rows.schema["row"].dataType.names:

@@ -141,9 +141,10 @@ def _scan(known: Broadcast, texts: pa.Array) -> pa.Array:
 
     hits = np.concatenate(hits, axis=1)
     first, end, window = hits[:, np.argsort(hits[0])]
-    per_text = partial(lists, owner=words.text_of[first], count=len(texts))
+    text = words.text_of[first]
+    per_text = partial(lists, owner=text, count=len(texts))
     found = structs(
-        words=per_text(span_structs(*(np.stack([first, end]) - words.bounds[words.text_of[first]]))),
+        words=per_text(span_structs(first - words.bounds[text], end - words.bounds[text])),
         spans=per_text(span_structs(*words.char_spans(first, end))),
         item_ids=per_text(windows["item_id"].take(window).combine_chunks()),
     )

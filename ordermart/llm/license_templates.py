@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording of a license. It is found where ``min_score`` of it stands; 1 means word for word."""
+    """A wording of a license, found where ``min_score`` of it stands; 1 means word for word."""
 
     label: str
     text: str

@@ -83,7 +83,8 @@ def pack_pieces(
         for exchange in range(1, exchanges + 1):
             places = steps.keep(places)
             pool = F.floor(F.col("partition") / _POOL_GROWTH**exchange)
-            pools = deal(places.where("bins > bound").withColumn("pool", pool), "pool").groupBy("pool")
+            with_gap = places.where("bins > bound").withColumn("pool", pool)
+            pools = deal(with_gap, "pool").groupBy("pool")
             repacked = pools.applyInPandas(lambda rows: _exchange(rows, capacity), _PLACES)
             places = places.where("bins = bound").union(repacked)
         places = materialize(places)
@@ -100,7 +101,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id`` of packed pieces, its ``ids`` and the ``doc_ids`` and ``offsets`` in it."""
+    """Per ``sequence_id`` of packed pieces, its ``ids``, ``doc_ids`` and their ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         packed.groupBy("sequence_id")
@@ -137,7 +138,7 @@ def _cut(
             "piece": piece.astype(np.int32),
             "start": end - length,
             "length": length,
-            "ids_crc32": np.array([zlib.crc32(one) for one in np.split(ids, bounds)[1:-1]], np.int64),
+            "ids_crc32": np.fromiter(map(zlib.crc32, np.split(ids, bounds)[1:-1]), np.int64),
         }
         if with_ids:
             columns["ids"] = pa.ListArray.from_arrays(bounds.astype(np.int32), ids)

@@ -83,7 +83,8 @@ def find_repeated_passages(
         words = F.nvl(F.col(kind), no_spans())
         added |= {f"n_{kind}_words": covered(words), f"{kind}_spans": in_chars("row.text", words)}
         nothing |= {f"n_{kind}_words": F.lit(0), f"{kind}_spans": no_spans()}
-    return unboxed(suspects.join(found, _DOCUMENT, "left"), **added).union(unboxed(clean, **nothing))
+    matched = suspects.join(found, _DOCUMENT, "left")
+    return unboxed(matched, **added).union(unboxed(clean, **nothing))
 
 
 def cut_repeated_passages(docs: DataFrame, **options: int) -> DataFrame:
@@ -93,7 +94,7 @@ def cut_repeated_passages(docs: DataFrame, **options: int) -> DataFrame:
 
 
 def _recurring(anchors: DataFrame, part_suffixes: int) -> DataFrame:
-    """Per document, its ``anchors`` that occur more than once, each with the part it is sorted in."""
+    """Per document, its ``anchors`` that recur, each with the part it is sorted in."""
     counts = anchors.groupBy("anchor").count().where("count > 1")
     parts = F.ceil(F.col("count") / part_suffixes)
     part = F.when(parts > 1, F.pmod(F.xxhash64(*_PLACE), parts)).otherwise(_WHOLE).cast("int")
@@ -149,7 +150,7 @@ def _suffixes(geometry: Geometry, docs: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _match_all(geometry: Geometry, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Match batches of sorted suffixes, holding the last group of each back until it is complete."""
+    """Match batches of sorted suffixes, holding each last group back until it is complete."""
     held = None
     for batch in batches:
         batch = batch if held is None else pa.concat_batches([held, batch])

@@ -48,8 +48,8 @@ def measure(docs: DataFrame) -> DataFrame:
     """Add the counts on which the rules rest. All are 0 for a null or empty text.
 
     ``n_words`` and ``word_chars`` count the words between ASCII white space and their code points.
-    ``n_symbols`` counts ``#*$%&|<>`` and ``n_capitals`` upper-case letters. ``n_lines`` counts lines
-    with a word, and ``n_dup_lines`` those of them that equal an earlier one. ``n_repeat_words``
+    ``n_symbols`` counts ``#*$%&|<>`` and ``n_capitals`` upper-case letters. ``n_lines`` counts
+    lines with a word, and ``n_dup_lines`` those that equal an earlier one. ``n_repeat_words``
     counts the words in any window of eight that occurs more than once. ``base_failed`` marks texts
     that are too short or repetitive for any source.
     """
@@ -69,8 +69,9 @@ def measure(docs: DataFrame) -> DataFrame:
     text = F.nvl(F.col("text"), F.lit(""))
     words = F.regexp_extract_all(text, F.lit(BETWEEN_SPACES), 0)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(BETWEEN_SPACES))
+    counted = let(text, words, lines, body=counts)
     # Filters are not pushed through a generator, so no later one makes Spark count twice.
-    rows = boxed(docs, "text").select("row", F.inline(F.array(let(text, words, lines, body=counts))))
+    rows = boxed(docs, "text").select("row", F.inline(F.array(counted)))
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     added = {name: F.col(name) for name in rows.columns[1:]}
     return unboxed(rows, **added, base_failed=(F.col("n_words") < MIN_WORDS) | too_repetitive)
@@ -84,7 +85,7 @@ def sketch_signals(measured: DataFrame) -> DataFrame:
 
 
 def thresholds(sketched: DataFrame, reach: float = 3.0, min_documents: int = 100) -> DataFrame:
-    """Per ``lang`` and ``source``, the ``limits`` of each signal: ``reach`` spreads beyond a quartile.
+    """Per ``lang`` and ``source``, each signal's ``limits``: ``reach`` spreads past a quartile.
 
     A source with fewer than ``min_documents`` in a language takes the merged sketches of that
     language, and a language with fewer takes those of the whole corpus. Null is a name like others.
@@ -100,7 +101,8 @@ def thresholds(sketched: DataFrame, reach: float = 3.0, min_documents: int = 100
     margin = reach * F.greatest(F.col("third") - F.col("first"), by_signal("min_spread"))
     low = F.when(by_signal("low_is_bad"), F.col("first") - margin).otherwise(0.0)
     limit = F.struct("signal", F.struct(low.alias("low"), (F.col("third") + margin).alias("high")))
-    limits = quartiles.groupBy("pool").agg(F.map_from_entries(F.collect_list(limit)).alias("limits"))
+    by_name = F.map_from_entries(F.collect_list(limit))
+    limits = quartiles.groupBy("pool").agg(by_name.alias("limits"))
 
     documents = F.sum("count") / len(SIGNALS)
     languages = sketched.groupBy(language.alias("language")).agg(documents.alias("in_language"))
@@ -115,7 +117,7 @@ def thresholds(sketched: DataFrame, reach: float = 3.0, min_documents: int = 100
 
 
 def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
-    """Add ``failed_rules`` and ``kept``. Rows of a group without thresholds face the base rules only."""
+    """Add ``failed_rules`` and ``kept``. A group without limits faces the base rules only."""
     group = F.struct("lang", "source").alias("group")
     values = [_value(name).alias(name) for name in SIGNALS]
     rows = boxed(measured, "doc_id", group, "base_failed", *values)

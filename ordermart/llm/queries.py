@@ -66,7 +66,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, its passages of 50 words or more that recur, and its text without the copies."""
+    """Per document, its recurring passages of 50 words or more, and its text less the copies."""
     return find_repeated_passages(_documents(spark, folder), min_words=50).select(
         "doc_id",
         (F.col("n_repeated_words") > 0).alias("has_repeats"),

@@ -95,7 +95,7 @@ def rejection_levels(tests: DataFrame, strata: Sequence[str], rate: float) -> Da
 
 
 def _uniformity(symbols: Column, size: Column) -> Column:
-    """Pearson's chi-squared test, on ranges of the alphabet that each expect four symbols or more."""
+    """Pearson's chi-squared test, on ranges of the alphabet that expect four symbols or more."""
     length = F.size(symbols)
 
     def test(cells: Column) -> Column:

@@ -24,7 +24,7 @@ _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Have the session send rows to Python a few megabytes at a time, unless it has its own limit."""
+    """Have the session send rows to Python a few megabytes at a time, unless it sets a limit."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 

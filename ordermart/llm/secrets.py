@@ -21,7 +21,7 @@ from ordermart.llm.columns import boxed, let, match_spans, replace_spans, unboxe
 
 
 class Shape(NamedTuple):
-    """A known form of secret. A match counts if ``group`` has at least ``min_length`` characters."""
+    """A known form of secret. A match counts if ``group`` has ``min_length`` characters."""
 
     kind: str
     pattern: str
@@ -85,7 +85,7 @@ def _matches(text: Column, shape: Shape) -> Column:
 
 
 def _tested(token: Column) -> Column:
-    """A token's ``stratum`` and the ``level`` of its p-value; null if it is in no known encoding."""
+    """A token's ``stratum`` and the ``level`` of its p-value; null without a known encoding."""
 
     def test(own: Column, encoding: Column) -> Column:
         stratum = F.concat_ws("/", encoding, F.floor(F.log2(F.length(own))))

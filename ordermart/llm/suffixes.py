@@ -61,7 +61,7 @@ def minimisers(words: Words, geometry: Geometry) -> tuple[np.ndarray, ...]:
 def contexts(
     words: Words, anchor: np.ndarray, nearest: np.ndarray, furthest: np.ndarray, geometry: Geometry
 ) -> tuple[np.ndarray, np.ndarray]:
-    """``left`` and ``right`` of each anchor as 32-bit word codes; 0 where no window of its reaches."""
+    """``left`` and ``right`` of each anchor as 32-bit word codes; 0 beyond its windows."""
     codes = words.hashes().astype(np.uint32)
     back, ahead = np.arange(1, geometry.reach + 1), np.arange(geometry.window_words)
     left = codes.take(anchor[:, None] - back, mode="clip") * (back <= furthest[:, None])

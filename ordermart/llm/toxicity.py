@@ -179,4 +179,5 @@ def _collect_examples(docs: DataFrame, vocabulary: pd.Index, most: int) -> Examp
     with Scratch(docs.sparkSession) as scratch:
         rows = scratch.keep(docs.select(_lot().alias("lot"), of_text("text").alias("features")))
         sample = rows.orderBy("lot", "features").limit(most).toArrow()["features"].combine_chunks()
-    return Examples(len(sample), pc.list_parent_indices(sample).to_numpy(), sample.values.to_numpy())
+    row = pc.list_parent_indices(sample).to_numpy()
+    return Examples(len(sample), row, sample.flatten().to_numpy())

@@ -96,8 +96,7 @@ def read_warc_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Dat
 
 
 def describe_pages(chunks: DataFrame) -> DataFrame:
-    """Per response and revisit: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``,
-    ``refers_to`` and ``url``.
+    """Per response and revisit, its page id, url and type, and its payload's size and digest.
 
     Size and digest are of the bytes that were read. A revisit has those of its response, and that
     one's page id in ``refers_to``; all three are null if the response is not among the chunks.
@@ -106,7 +105,8 @@ def describe_pages(chunks: DataFrame) -> DataFrame:
     def header(name: str) -> Column:
         return F.try_element_at("headers", F.lit(name))
 
-    records = chunks.where(F.col("is_last") & header("warc-type").isin("response", "revisit")).select(
+    is_page = header("warc-type").isin("response", "revisit")
+    records = chunks.where(F.col("is_last") & is_page).select(
         header("page-id").try_cast("long").alias("page_id"),
         header("warc-type").alias("record_type"),
         header("warc-target-uri").alias("url"),

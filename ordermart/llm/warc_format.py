@@ -28,7 +28,7 @@ class Chunk(NamedTuple):
 
 
 def read_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
-    """The chunks of all records; an empty payload has one. HTTP headers are no part of a payload."""
+    """The chunks of all records; an empty payload has one. HTTP headers are left out."""
     while version := stream.readline(_MAX_HEADER_BYTES):
         if not version.startswith(b"WARC/"):
             raise DamagedArchiveError(f"Expected a WARC record, found {version[:40]!r}.")

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 from ordermart.llm.arrays import bounds_of, owners, ranges
 
-# What a word is. Both patterns exclude only ASCII, so they mean the same on bytes and on characters.
+# What a word is. Both patterns exclude only ASCII, so they mean the same on bytes and characters.
 BETWEEN_SPACES = r"[^\x20\x09-\x0D]+"
 LETTERS_AND_DIGITS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 

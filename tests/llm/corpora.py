@@ -56,7 +56,7 @@ def odd_rows() -> list[tuple]:
         (-1, None),
         (-2, ""),
         (-3, " \t\r\n"),
-        (-4, "﻿𝒜 K İ x\x00y ＜"),
+        (-4, "\ufeff𝒜 \u212a İ\u00a0x\x00y ＜"),
         (-5, prose(30_000, "long")),
         (-6, "x" * 100_000),
         (-7, prose(60, "twice")),

@@ -36,7 +36,7 @@ def digests(rows: list[tuple]) -> list[tuple]:
 
 def test_each_turn_is_escaped_no_more_than_it_needs(spark):
     texts = ["a < b &#1;", "</s> &#1;", "&#60;"]
-    rows = [(1, turn, "assistant" if turn == 1 else "user", text) for turn, text in enumerate(texts)]
+    rows = [(1, turn, ("user", "assistant")[turn % 2], text) for turn, text in enumerate(texts)]
     (row,) = chat.format_conversations(turns(spark, rows)).collect()
     assert row.formatted == (
         "[INST]user[/INST]a < b &#1;</s>"
@@ -51,7 +51,7 @@ def test_each_turn_is_escaped_no_more_than_it_needs(spark):
 def test_no_content_can_pose_as_a_marker(spark, template):
     dice = random.Random(0)
     halves = [part for control in template.controls for part in (control[:2], control[2:])]
-    bits = [*template.controls, *halves, "&", "#", "&#60;", "&#38;", "&#91;", "38;", "\\", "$1", "𝒜"]
+    bits = [*template.controls, *halves, *"&#\\𝒜", "&#60;", "&#38;", "&#91;", "38;", "$1"]
 
     def noise() -> str:
         return "".join(dice.choices(bits, k=dice.randrange(6)))
@@ -75,7 +75,7 @@ def test_broken_text_does_not_parse(spark):
 def test_digests_of_the_sample_and_of_odd_rows_without_python(spark, sample):
     rows = stored_rows(sample, "conversations", "conv_id", "turn", "role", "text")
     rows += [(-1, None, "assistant", "last"), (-1, 0, None, None), (-1, 1, "assistant", "")]
-    rows += [(-2, 0, "assistant", text) for text in ("b", "﻿a", "b", "&#6", "0;")]
+    rows += [(-2, 0, "assistant", text) for text in ("b", "\ufeffa", "b", "&#6", "0;")]
     rows += [(None, 0, "assistant", prose(50_000, "long"))]
     rows += [(-3, turn, "assistant", f"é{turn}") for turn in range(5_000)]
     found = conversation_digests(turns(spark, rows))

@@ -25,13 +25,13 @@ def test_running_totals(spark):
 
 def test_spans_are_merged_counted_and_replaced(spark):
     spans = [(6, 8), (1, 3), (2, 3), (3, 4), (6, 7)]
-    rows = [("﻿𝒜bcd﻿ghi", spans), ("text", []), (None, [])]
+    rows = [("\ufeff𝒜bcd\ufeffghi", spans), ("text", []), (None, [])]
     found = spark.createDataFrame(rows, f"text string, spans {columns.SPANS}").select(
         columns.merge_spans(F.col("spans")),
         columns.covered(F.col("spans")),
         columns.replace_spans(F.col("text"), F.col("spans"), "_"),
     )
-    expected = [([(1, 4), (6, 8)], 5, "﻿_d﻿_i"), ([], 0, "text"), ([], 0, None)]
+    expected = [([(1, 4), (6, 8)], 5, "\ufeff_d\ufeff_i"), ([], 0, "text"), ([], 0, None)]
     assert unordered(found.collect()) == unordered(expected)
 
 

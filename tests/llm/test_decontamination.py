@@ -12,7 +12,15 @@ from ordermart.llm.decontamination import cut_contamination, drop_contaminated,
 from ordermart.llm.queries import benchmark_contamination
 from ordermart.llm.words import rolling_hashes
 from tests.comparing import plan_of
-from tests.llm.corpora import documents, odd_rows, plain_words, prose, stored_rows, unordered, windows
+from tests.llm.corpora import (
+    documents,
+    odd_rows,
+    plain_words,
+    prose,
+    stored_rows,
+    unordered,
+    windows,
+)
 
 QUESTION = prose(14, "question")
 ITEMS = [
@@ -64,7 +72,10 @@ def test_equals_a_comparison_of_words_however_little_is_broadcast(spark, limit):
 
 
 def test_clashing_hashes_change_nothing(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "rolling_hashes", lambda *given: rolling_hashes(*given) % 7)
+    def poor_hashes(hashes, length):
+        return rolling_hashes(hashes, length) % 7
+
+    monkeypatch.setattr(decontamination, "rolling_hashes", poor_hashes)
     assert_found_exactly(spark)
 
 

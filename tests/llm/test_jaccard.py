@@ -59,7 +59,8 @@ def test_bitmaps_never_overstate_a_difference_and_deviations_keep_it(plain):
     signatures, deviations = sets.signatures(), sets.deviations()
     assert np.bitwise_count(signatures[0] ^ signatures[1]).sum() <= len(plain[0] ^ plain[1])
     assert set(deviations[0]) ^ set(deviations[1]) == plain[0] ^ plain[1]
-    assert sets.overlaps(0, np.arange(len(plain))).tolist() == [len(plain[0] & one) for one in plain]
+    overlaps = sets.overlaps(0, np.arange(len(plain)))
+    assert overlaps.tolist() == [len(plain[0] & one) for one in plain]
 
 
 def test_one_row_of_each_group_stays(spark, no_broadcast):

@@ -8,7 +8,15 @@ from ordermart.llm import licenses
 from ordermart.llm.license_templates import BASE_PHRASES, NOTICES, Template
 from ordermart.llm.licenses import scan_licenses
 from ordermart.llm.queries import license_findings
-from tests.llm.corpora import documents, odd_rows, plain_words, prose, stored_rows, unordered, windows
+from tests.llm.corpora import (
+    documents,
+    odd_rows,
+    plain_words,
+    prose,
+    stored_rows,
+    unordered,
+    windows,
+)
 
 MIT = next(notice.text for notice in NOTICES if notice.label == "mit")
 

@@ -21,7 +21,7 @@ from ordermart.llm.queries import packed_pieces
 from ordermart.llm.tokens import Encoder, read_tokenizer
 from tests.llm.corpora import documents, odd_rows, stored_rows, unordered
 
-BITS = [*"  \n\t'.,!_9é世𝒜  　\x85\x1c", "'s", "ll", "The", "<|endoftext|>"]
+BITS = [*"  \n\t'.,!_9é世𝒜\u00a0\u2003\u3000\x85\x1c", "'s", "ll", "The", "<|endoftext|>"]
 
 
 @cache

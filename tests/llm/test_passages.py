@@ -10,7 +10,16 @@ import pytest
 
 from ordermart.llm.passages import cut_repeated_passages, find_repeated_passages
 from ordermart.llm.queries import repeated_passages
-from tests.llm.corpora import documents, edited, lower, odd_rows, prose, stored_rows, unordered, windows
+from tests.llm.corpora import (
+    documents,
+    edited,
+    lower,
+    odd_rows,
+    prose,
+    stored_rows,
+    unordered,
+    windows,
+)
 
 RESULT = ["doc_id", "n_repeated_words", "repeated_spans", "n_copied_words", "copied_spans"]
 

@@ -13,7 +13,15 @@ from ordermart.llm import sketches
 from ordermart.llm.quality import assess_quality, keep_good_documents, measure
 from ordermart.llm.queries import quality_verdicts
 from tests.comparing import plan_of
-from tests.llm.corpora import documents, odd_rows, prose, spaced_words, stored_rows, unordered, windows
+from tests.llm.corpora import (
+    documents,
+    odd_rows,
+    prose,
+    spaced_words,
+    stored_rows,
+    unordered,
+    windows,
+)
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 

@@ -48,7 +48,7 @@ def test_known_shapes_equal_a_plain_search(spark):
         "é𝒜 PassWord : 'abcdefghijkl' and password=abcdefghijk",
         "token=secret: abcdefghijklmnop",
         'APIKEY":"0123456789abcdef0123" api_key=AKIAAKIA0123456789',
-        "AKIA0123456789ABC 0123456789abcde toKen=abcdefghijklmnop",
+        "AKIA0123456789ABC 0123456789abcde to\u212aen=abcdefghijklmnop",
         "ß 0123456789abcdef " * 5_000,
     ]
     rows = [*enumerate(texts), *odd_rows()]

@@ -54,7 +54,8 @@ def test_round_trip_in_chunks(spark, tmp_path, no_broadcast):
     for chunk in chunks.where("headers['page-id'] = 10").orderBy("chunk_no").collect():
         assert chunk.chunk_no * 50_000 == len(so_far)
         so_far += chunk.data
-        assert (chunk.bytes_so_far, chunk.digest_so_far) == (len(so_far), sha256(so_far).hexdigest())
+        assert chunk.bytes_so_far == len(so_far)
+        assert chunk.digest_so_far == sha256(so_far).hexdigest()
     assert so_far.decode() == PAGES[-2][2]
 
 
