@@ -4,8 +4,8 @@ Sums move by the difference between a line's new and old version. Order counts d
 order stays in a group for as long as any of its lines does. But only an order with a changed line
 can enter or leave a group, so those orders are counted again, and no month is summed anew.
 
-The table notes a checksum of the star that it rests on. That tells whether the star has stayed as it
-was, has moved by exactly its last upsert, or has to be summed again.
+The table notes a checksum of the star that it rests on. That tells whether the star has stayed as
+it was, has moved by exactly its last upsert, or has to be summed again.
 """
 
 from __future__ import annotations

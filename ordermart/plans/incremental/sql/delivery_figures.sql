@@ -4,7 +4,8 @@ WITH deliveries AS (
     SELECT *, 1 + (changed_at >= '2017-02-01')::INT + (changed_at >= '2017-03-01')::INT AS arrival
     FROM (SELECT * FROM order_feed WHERE COLUMNS(*) IS NOT NULL)
     WHERE quantity >= 1 AND sales_amount >= 0 AND discount BETWEEN 0 AND 1
-    QUALIFY row_number() OVER (PARTITION BY row_id, arrival ORDER BY changed_at DESC, feed_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY row_id, arrival ORDER BY changed_at DESC, feed_id DESC) = 1
 ), so_far AS (
     SELECT *, count(*) OVER (PARTITION BY delivery_no, row_id) AS versions,
            max(arrival) OVER (PARTITION BY delivery_no, row_id) = arrival AS is_latest
@@ -39,7 +40,8 @@ WITH deliveries AS (
     UNION ALL
     SELECT delivery_no,
            CASE WHEN arrival < delivery_no THEN NULL
-                WHEN versions > 1 OR row_id IN (SELECT source_row_id FROM fact_sales) THEN 'replaced'
+                WHEN versions > 1 OR row_id IN (SELECT source_row_id FROM fact_sales)
+                    THEN 'replaced'
                 ELSE 'inserted' END,
            year(order_date) * 100 + month(order_date), category, sub_category, sales_amount, profit,
            false

@@ -30,7 +30,8 @@ WITH stored AS (
                    ship_date_key]) AS key
     FROM fact_sales
 ), all_days AS (
-    SELECT unnest(generate_series(min(full_date), max(full_date), INTERVAL 1 DAY))::DATE AS full_date
+    SELECT unnest(generate_series(min(full_date), max(full_date), INTERVAL 1 DAY))::DATE
+               AS full_date
     FROM (SELECT full_date FROM dim_date UNION ALL SELECT full_date FROM calendar_days)
 ), judged AS (
     SELECT table_name, key,

@@ -69,8 +69,8 @@ def _reload(draft: Draft, dimension: Dimension, versions: DataFrame, scratch: Sc
         .when(F.isnotnull("line_count"), "held")
         .otherwise("deleted")
     )
-    known = stored.join(offers, list(dimension.natural_key), "left").join(usage, dimension.key, "left")
-    judged = known.select(
+    known = stored.join(offers, list(dimension.natural_key), "left")
+    judged = known.join(usage, dimension.key, "left").select(
         dimension.key,
         *(F.coalesce(f"offered.{name}", name).alias(name) for name in dimension.attributes),
         action.alias("merge_action"),

@@ -55,7 +55,7 @@ def judge_files(lines: DataFrame) -> DataFrame:
 
 
 def judge_headers(files: DataFrame) -> DataFrame:
-    """Put the verdict of ``judge_files`` in the place of each file's ``header``, a list of names."""
+    """Put the verdict of ``judge_files`` in place of each file's ``header``, a list of names."""
     header, required = F.col("header"), F.lit(list(SOURCE_HEADERS.values()))
     missing = F.array_except(required, header)
     known = F.size(F.filter(header, lambda name: F.array_contains(required, name)))

@@ -24,9 +24,9 @@ def register_tables(release: Release, database: str, names: Iterable[str]) -> No
     """Create the database and the named tables where absent, and point them at the release.
 
     The tables are external, so the catalog never touches their files. It cannot switch several
-    tables in one step. Partitioned tables, such as the fact, are therefore built under another name,
-    and lack their own while the others are switched. Whenever this stops, a query on the fact gives
-    the old star, the new one or an error. Tables must have no changes waiting to be folded in.
+    tables in one step. Partitioned tables, such as the fact, are therefore built under another
+    name, and lack their own while the others are switched. Whenever this stops, a query on the fact
+    gives the old star, the new one or an error. Tables must have no changes waiting to be folded.
     """
     warehouse = release.warehouse
     warehouse.spark.sql(
@@ -46,7 +46,7 @@ def register_tables(release: Release, database: str, names: Iterable[str]) -> No
 
 
 def _require_external(spark: SparkSession, table: str) -> None:
-    """The catalog deletes the files of a managed table that is dropped, so none is ever taken over."""
+    """The catalog deletes a dropped managed table's files, so none is ever taken over."""
     if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
         raise ConfigurationError(f"{table} exists and is no external table; name another database.")
 

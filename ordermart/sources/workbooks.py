@@ -87,7 +87,7 @@ class _Workbook:
         self._date_styles = {style for styles in sheets for style in _date_styles(styles)}
 
     def rows(self, sheet: str | None, date_headers: Collection[str]) -> Iterator[tuple]:
-        """Each row's number, its cells, at least as many as the header has, and its number cells."""
+        """Each row's number, its cells, no fewer than the header has, and its number cells."""
         part, header, number = self._sheet_part(sheet), [], 0
         for row in self._elements(part, "row"):
             number, texts, numbers = int(row.get("r", number + 1)), [], []

@@ -129,8 +129,8 @@ def test_workbooks_load_like_csv_files(spark, tmp_path, warehouse):
 
 def test_workbooks_are_staged_by_header_and_kind_of_cell(spark, tmp_path, warehouse, caplog):
     names, day = HEADER.split(","), date(2016, 3, 1)
-    cells = {"order_date": day, "ship_date": 42433, "city": day, "state": " a_x000D_", "profit": None}
-    rows = [names, line(1, **cells).values(), [None] * 21, line("2").values()]
+    cells = {"order_date": day, "ship_date": 42433, "city": day, "state": " a_x000D_"}
+    rows = [names, line(1, **cells, profit=None).values(), [None] * 21, line("2").values()]
     reordered = [["Remark", *reversed(list(row))] for row in rows]
     write_workbook(tmp_path / "a.xlsx", {"Cover": [["Hello"]], "Orders": reordered})
     write_workbook(tmp_path / "b.xlsx", {"Orders": [names[:-1], list(line(3).values())]})

@@ -48,7 +48,8 @@ def test_a_fact_is_published_only_under_its_own_members(spark, source, warehouse
 def test_a_reload_under_the_fact_holds_what_is_in_use(spark, source, warehouse):
     customers = [member(CUSTOMER, key, customer_id=f"C-{key}") for key in (1, 2, 3, 4)]
     fact = [fact_row(1), fact_row(2, customer_key=3), fact_row(3, customer_key=5)]
-    tables = star(fact, dim_customer=customers, dim_date=calendar(date(2016, 3, 1), date(2016, 3, 2)))
+    two_days = calendar(date(2016, 3, 1), date(2016, 3, 2))
+    tables = star(fact, dim_customer=customers, dim_date=two_days)
     export = [line(1), line(2, customer_id="C-2", segment="Trade"), line(3, customer_id="C-9")]
     folder = source(**tables, order_export=export)
 

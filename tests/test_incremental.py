@@ -68,7 +68,7 @@ def test_an_upsert_writes_only_what_changes_and_a_fold_only_those_years(spark, s
     moved = message(1, 1, order_date=date(2018, 1, 1), city="Oakby")
     jobs.upsert_fact_from_feed(spark, source(order_feed=[moved, message(2, None)]), warehouse.root)
     merged = warehouse.current()
-    rewritten = [name for name in STAR_TABLES if not files_of(loaded[name]) <= files_of(merged[name])]
+    rewritten = [name for name in STAR_TABLES if files_of(loaded[name]) - files_of(merged[name])]
     assert rewritten == ["dim_location", "dim_date"]
     assert merged.rows_written[FACT] + merged.rows_written["fact_sales_pending"] == 1
     assert rows_of(merged["unusable_feed_lines"], "reject_reasons") == [("missing_value",)]

@@ -21,7 +21,7 @@ EXPORT = [
     line(4, order_date="2016-02-30", profit="1e2", product_id="P-2", postal_code="𝒜" * 11),
 ]
 FILES = [
-    *csv_file("a", f"﻿{HEADER}\r", ""),
+    *csv_file("a", f"\ufeff{HEADER}\r", ""),
     *csv_file("b", f"{HEADER},Sales,,Note"),
     *csv_file("c", HEADER.replace("City", "city"), "x", "y"),
 ]
@@ -63,9 +63,12 @@ STAR = star(
         member(LOCATION, 3, state="Westmark"),
     ],
     dim_ship_mode=[
-        member(SHIP_MODE, key, ship_mode=name) for key, name in enumerate(["Ground", "Air", "Sea"], 1)
+        member(SHIP_MODE, 1),
+        member(SHIP_MODE, 2, ship_mode="Air"),
+        member(SHIP_MODE, 3, ship_mode="Sea"),
     ],
 )
+CONSTRAINTS = "discount", "quantity", "sales_amount"
 ODRA, ILO = ("Odra Venn", "Household"), ("Ilo Brand", "Trade")
 CABLE, DESK = ("Flat Cable", "Technology", "Cables"), ("Desk", "Furniture", "Cables")
 
@@ -102,7 +105,7 @@ EXPECTED = {
         ("order_id", 20, 1, 0, 4),
         ("postal_code", 10, 0, 1, 11),
     ],
-    "check_value_constraints": [(name, 4, 1, 2) for name in ("discount", "quantity", "sales_amount")],
+    "check_value_constraints": [(name, 4, 1, 2) for name in CONSTRAINTS],
     "check_natural_key_conflicts": [
         ("customer", "C-1", 2, 4),
         ("location", "Elmby|Eastmark|01234|Coast", 2, 3),
@@ -122,7 +125,7 @@ EXPECTED = {
         ("Non-positive Quantity", 1),
         ("Ship Date before Order Date", 1),
     ],
-    "audit_fact_constraints": [(name, 5, 1, 5) for name in ("discount", "quantity", "sales_amount")],
+    "audit_fact_constraints": [(name, 5, 1, 5) for name in CONSTRAINTS],
     "audit_warehouse_keys | status = 'FAIL'": [("dim_customer", "natural", 3, 2, 1, "FAIL")],
     "audit_warehouse_columns | too_long_rows > 0": [("dim_product", "product_id", 30, 0, 1, 31)],
     "total_sales": [(400,)],
