@@ -27,17 +27,20 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.arrays import bounds_of, sorted_distinct
 from ordermart.llm.columns import boxed, unboxed
-from ordermart.llm.runtime import Steps, deal, map_slabs, text_function
+from ordermart.llm.runtime import Steps, deal, map_slabs, sift, text_function
 from ordermart.llm.tiles import SortedSets, similar_sets
 from ordermart.llm.words import BETWEEN_SPACES, Words, rolling_hashes
 from ordermart.operators.components import connected_components
+from ordermart.operators.joins import Lookup, lookup
 from ordermart.sources.scratch import materialize
 
 _LARGEST_HASH = (1 << 63) - 1
 # A tile is one block or two, and a block has about this many sets or shingles at most.
-_BLOCK_SETS = 512
+_BLOCK_SETS = 1_024
 _BLOCK_SHINGLES = 500_000
 _PROFILES = "doc_id long, version long, fingerprint binary, size long, sample array<long>"
+# The version of a document is the hash of its text.
+_ROW = ["doc_id", "version"]
 _TILE = ["home", "band", "low_block", "high_block"]
 
 
@@ -67,9 +70,13 @@ def drop_near_duplicates(
     """
     groups = _groups(docs, shingle_words, threshold, _BLOCK_SETS)
     rows = boxed(docs, "doc_id", F.xxhash64("text").alias("version"))
-    later = groups.where("doc_id <> component_id").select("doc_id", "version")
-    firsts = rows.dropna(subset="doc_id").join(later, ["doc_id", "version"], "left_anti")
-    return unboxed(firsts.dropDuplicates(["doc_id", "version"]).union(rows.where("doc_id IS NULL")))
+    counted = groups.dropna().groupBy(*_ROW, F.expr("doc_id <> component_id AS later")).count()
+    involved = materialize(counted.where("later OR count > 1"))
+    suspects, alone = sift(rows, involved.select(*_ROW))
+    firsts = suspects.join(involved.where("later"), _ROW, "left_anti")
+    # Rows without an id are told apart by a number, so that all of them stay.
+    apart = firsts.withColumn("apart", F.when(F.isnull("doc_id"), F.monotonically_increasing_id()))
+    return unboxed(apart.dropDuplicates([*_ROW, "apart"]).drop("apart").unionByName(alone))
 
 
 def _groups(docs: DataFrame, shingle_words: int, threshold: float, block_sets: int) -> DataFrame:
@@ -81,17 +88,17 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float, block_sets: i
         profiles = steps.keep(map_slabs(docs, partial(_profiles, shingle_words, ratio), _PROFILES))
         sets = steps.keep(_distinct_sets(profiles))
         homes = steps.keep(_homes(sets, ratio, steps))
-        tiles = _tiles(docs, homes, shingle_words, ratio, block_sets)
-        found = deal(tiles, *_TILE).groupBy(*_TILE)
+        seated = steps.keep(_seats(homes, ratio, block_sets, steps))
+        tiles = deal(_tiles(docs, seated, shingle_words), *_TILE).groupBy(*_TILE)
         schema = "set_id long, doc_id long, joined_to long, links long"
-        found = steps.keep(found.applyInArrow(lambda tile: _join_tile(tile, ratio), schema))
+        found = steps.keep(tiles.applyInArrow(lambda tile: _join_tile(tile, ratio), schema))
 
         links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
         linked = sets.join(links, "set_id", "left").selectExpr(
             "fingerprint", "doc_id AS first_copy", "copies - 1 + nvl(links, 0) AS n_links"
         )
-        rows = profiles.drop("sample").join(linked.where("n_links > 0"), "fingerprint", "left")
-        rows = steps.keep(rows.drop("fingerprint"))
+        linked = Lookup(steps.keep(linked.where("n_links > 0")), ["fingerprint"], "left")
+        rows = steps.keep(lookup(profiles.drop("sample"), linked).drop("fingerprint"))
         edges = rows.select("doc_id", "first_copy").union(found.select("doc_id", "joined_to"))
         components = connected_components(edges, steps).toDF("doc_id", "component")
         return materialize(
@@ -137,7 +144,7 @@ def _homes(sets: DataFrame, threshold: Fraction, steps: Steps) -> DataFrame:
     shared = steps.keep(postings.where(~uncounted).groupBy("shingle").count().where("count > 1"))
     last = postings.where(uncounted).withColumn("count", F.lit(_LARGEST_HASH))
     ordered = F.sort_array(F.collect_list(F.struct("count", "shingle"))).shingle
-    others = postings.join(shared, "shingle").unionByName(last).groupBy("set_id")
+    others = lookup(postings, Lookup(shared, ["shingle"])).unionByName(last).groupBy("set_id")
     sizes = sets.select("set_id", (prefix - F.size("sample")).alias("missing"))
     ranked = others.agg(ordered.alias("ordered")).join(sizes, "set_id")
     # The shingles that no other set has come first of all, and use up that much of the prefix.
@@ -147,29 +154,36 @@ def _homes(sets: DataFrame, threshold: Fraction, steps: Steps) -> DataFrame:
     )
 
     holders = rarest.groupBy("shingle").agg(F.min("set_id").alias("home"), F.count("*").alias("n"))
-    visits = rarest.join(holders.where("n > 1"), "shingle").groupBy("set_id")
+    holders = steps.keep(holders.where("n > 1").drop("n"))
+    visits = lookup(rarest, Lookup(holders, ["shingle"])).groupBy("set_id")
     homes = visits.agg(F.sort_array(F.collect_set("home")).alias("homes"))
     return homes.join(sets.drop("fingerprint", "sample"), "set_id")
 
 
-def _tiles(
-    docs: DataFrame, homes: DataFrame, shingle_words: int, threshold: Fraction, block_sets: int
-) -> DataFrame:
-    """A row for each set and each of its tiles. In the band below its own, a set is a ``guest``."""
+def _seats(homes: DataFrame, threshold: Fraction, block_sets: int, steps: Steps) -> DataFrame:
+    """Add the ``seats`` of each set in bands with a partner. Below its own band, it is a guest."""
     # A little wider than the ratio of sizes that can be similar, so that rounding loses no pair.
     own_band = F.floor(F.log("size") / (0.001 - math.log(threshold)))
     seats = homes.select("set_id", "size", F.explode("homes").alias("home"))
     seats = seats.withColumn("band", F.explode(F.array(own_band, own_band - 1)))
     seats = seats.withColumn("guest", F.col("band") < own_band)
     blocks = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("size") / _BLOCK_SHINGLES))
-    has_pairs = (F.count("*") > 1) & ~F.bool_and("guest")
-    bands = seats.groupBy("home", "band").agg(F.when(has_pairs, blocks).alias("blocks")).dropna()
+    largest_host = F.max(F.when(~F.col("guest"), F.col("size"))).alias("largest_host")
+    bands = seats.groupBy("home", "band").agg(
+        F.when(F.count("*") > 1, blocks).alias("blocks"), largest_host
+    )
+    in_reach = F.col("size") * threshold.numerator <= F.col("largest_host") * threshold.denominator
     seat = F.struct("home", "band", "guest", "blocks")
-    seated = seats.join(bands, ["home", "band"]).groupBy("set_id")
-    seated = seated.agg(F.collect_list(seat).alias("seats")).join(homes, "set_id")
+    seated = lookup(seats, Lookup(steps.keep(bands.dropna()), ["home", "band"])).where(in_reach)
+    return seated.groupBy("set_id").agg(F.collect_list(seat).alias("seats")).join(homes, "set_id")
+
 
-    shingles = text_function(docs.sparkSession, partial(_shingle_lists, shingle_words), "array<long>")
-    members = docs.join(seated, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"])
+def _tiles(docs: DataFrame, seated: DataFrame, shingle_words: int) -> DataFrame:
+    """A row with all ``shingles`` of each seated set, for each pair of blocks that it is in."""
+    as_lists = partial(_shingle_lists, shingle_words)
+    shingles = text_function(docs.sparkSession, as_lists, "array<long>")
+    texts, _ = sift(docs, seated.select(*_ROW))
+    members = texts.join(seated, _ROW).dropDuplicates(_ROW)
     members = members.withColumn("shingles", shingles("text")).select(
         "set_id", "doc_id", "copies", "homes", "shingles", F.inline("seats")
     )
