@@ -17,31 +17,35 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.arrays import bounds_of, sorted_distinct
+from ordermart.llm import shingles
 from ordermart.llm.columns import boxed, unboxed
 from ordermart.llm.runtime import Steps, deal, map_slabs, sift, text_function
-from ordermart.llm.tiles import SortedSets, similar_sets
-from ordermart.llm.words import BETWEEN_SPACES, Words, rolling_hashes
+from ordermart.llm.tiles import join_tile
 from ordermart.operators.components import connected_components
 from ordermart.operators.joins import Lookup, lookup
 from ordermart.sources.scratch import materialize
 
-_LARGEST_HASH = (1 << 63) - 1
 # A tile is one block or two, and a block has about this many sets or shingles at most.
 _BLOCK_SETS = 1_024
 _BLOCK_SHINGLES = 500_000
 _PROFILES = "doc_id long, version long, fingerprint binary, size long, sample array<long>"
 # The version of a document is the hash of its text.
 _ROW = ["doc_id", "version"]
-_TILE = ["home", "band", "low_block", "high_block"]
+_BAND = ["home", "band"]
+_TILE = [*_BAND, "low_block", "high_block"]
+_LINKS = "set_id long, doc_id long, joined_to long, links long"
+
+
+class _Settings:
+    def __init__(self, shingle_words: int, threshold: float, block_sets: int):
+        if not 0 < threshold <= 1 or shingle_words < 1:
+            raise ValueError("A threshold is above 0 and at most 1, and a shingle has words.")
+        self.shingle_words, self.block_sets = shingle_words, block_sets
+        self.threshold = Fraction(threshold).limit_denominator(10_000)
 
 
 def near_duplicate_groups(
@@ -58,17 +62,19 @@ def near_duplicate_groups(
     and its component is null. Rows with the same id are in the same component, and a repeated row
     is linked to its copies. Other columns are ignored.
     """
-    return _groups(docs, shingle_words, threshold, block_sets).drop("version")
+    join = _Settings(shingle_words, threshold, block_sets)
+    return _groups(docs, join, count_links=True).drop("version")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_sets: int = _BLOCK_SETS
 ) -> DataFrame:
     """One unchanged row of each of the ``near_duplicate_groups``: that with the smallest id.
 
-    Of rows that repeat that id and text, one stays. Rows with a null id all stay.
+    Of rows that repeat that id and text, one stays. Rows with a null id all stay. Links are not
+    counted here, so the members of a large group are not compared once they are connected.
     """
-    groups = _groups(docs, shingle_words, threshold, _BLOCK_SETS)
+    groups = _groups(docs, _Settings(shingle_words, threshold, block_sets), count_links=False)
     rows = boxed(docs, "doc_id", F.xxhash64("text").alias("version"))
     counted = groups.dropna().groupBy(*_ROW, F.expr("doc_id <> component_id AS later")).count()
     involved = materialize(counted.where("later OR count > 1"))
@@ -79,19 +85,14 @@ def drop_near_duplicates(
     return unboxed(apart.dropDuplicates([*_ROW, "apart"]).drop("apart").unionByName(alone))
 
 
-def _groups(docs: DataFrame, shingle_words: int, threshold: float, block_sets: int) -> DataFrame:
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("The threshold must be above 0 and at most 1, and a shingle have words.")
-    ratio = Fraction(threshold).limit_denominator(10_000)
+def _groups(docs: DataFrame, join: _Settings, count_links: bool) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
     with Steps(docs.sparkSession) as steps:
-        profiles = steps.keep(map_slabs(docs, partial(_profiles, shingle_words, ratio), _PROFILES))
+        profile = partial(shingles.profiles, join.shingle_words, join.threshold)
+        profiles = steps.keep(map_slabs(docs, profile, _PROFILES))
         sets = steps.keep(_distinct_sets(profiles))
-        homes = steps.keep(_homes(sets, ratio, steps))
-        seated = steps.keep(_seats(homes, ratio, block_sets, steps))
-        tiles = deal(_tiles(docs, seated, shingle_words), *_TILE).groupBy(*_TILE)
-        schema = "set_id long, doc_id long, joined_to long, links long"
-        found = steps.keep(tiles.applyInArrow(lambda tile: _join_tile(tile, ratio), schema))
+        tiling = _Tiling(docs, steps.keep(_homes(sets, join.threshold, steps)), join, steps)
+        found = tiling.all_pairs() if count_links else tiling.with_first_blocks()
 
         links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
         linked = sets.join(links, "set_id", "left").selectExpr(
@@ -100,16 +101,22 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float, block_sets: i
         linked = Lookup(steps.keep(linked.where("n_links > 0")), ["fingerprint"], "left")
         rows = steps.keep(lookup(profiles.drop("sample"), linked).drop("fingerprint"))
         edges = rows.select("doc_id", "first_copy").union(found.select("doc_id", "joined_to"))
-        components = connected_components(edges, steps).toDF("doc_id", "component")
-        return materialize(
-            rows.join(components, "doc_id", "left").selectExpr(
-                "doc_id",
-                "size AS n_shingles",
-                "nvl(component, doc_id) AS component_id",
-                "nvl2(doc_id, nvl(n_links, 0), 0) AS n_links",
-                "version",
-            )
+        components = connected_components(edges, steps)
+        if not count_links and (more := tiling.across(components)) is not None:
+            edges = components.union(more.select("doc_id", "joined_to"))
+            components = connected_components(edges, steps)
+        groups = _with_component(rows, components).selectExpr(
+            *_ROW,
+            "size AS n_shingles",
+            "component_id",
+            "nvl2(doc_id, nvl(n_links, 0), 0) AS n_links",
         )
+        return materialize(groups if count_links else groups.drop("n_links"))
+
+
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    labelled = rows.join(components.toDF("doc_id", "component_id"), "doc_id", "left")
+    return labelled.withColumn("component_id", F.nvl("component_id", "doc_id"))
 
 
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
@@ -124,14 +131,6 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
     return merged.withColumn("set_id", F.monotonically_increasing_id())
 
 
-def _sampled_up_to(threshold: Fraction) -> int:
-    """Shingles are counted up to this hash, which gives a set twice as many as it must choose from.
-
-    Any fixed order of shingles keeps the join exact; the counts only make the choice a good one.
-    """
-    return int(min(2 * (1 - threshold), 1) * _LARGEST_HASH)
-
-
 def _homes(sets: DataFrame, threshold: Fraction, steps: Steps) -> DataFrame:
     """The sets that share one of their rarest shingles, with the sorted ``homes`` of these.
 
@@ -140,9 +139,9 @@ def _homes(sets: DataFrame, threshold: Fraction, steps: Steps) -> DataFrame:
     # A similar set lacks fewer than this many of a set's shingles.
     prefix = F.expr(f"size * {(1 - threshold).numerator} div {threshold.denominator} + 1")
     postings = sets.select("set_id", F.explode("sample").alias("shingle"))
-    uncounted = F.col("shingle") > _sampled_up_to(threshold)
+    uncounted = F.col("shingle") > shingles.sampled_up_to(threshold)
     shared = steps.keep(postings.where(~uncounted).groupBy("shingle").count().where("count > 1"))
-    last = postings.where(uncounted).withColumn("count", F.lit(_LARGEST_HASH))
+    last = postings.where(uncounted).withColumn("count", F.lit(shingles.LARGEST_HASH))
     ordered = F.sort_array(F.collect_list(F.struct("count", "shingle"))).shingle
     others = lookup(postings, Lookup(shared, ["shingle"])).unionByName(last).groupBy("set_id")
     sizes = sets.select("set_id", (prefix - F.size("sample")).alias("missing"))
@@ -160,104 +159,83 @@ def _homes(sets: DataFrame, threshold: Fraction, steps: Steps) -> DataFrame:
     return homes.join(sets.drop("fingerprint", "sample"), "set_id")
 
 
-def _seats(homes: DataFrame, threshold: Fraction, block_sets: int, steps: Steps) -> DataFrame:
-    """Add the ``seats`` of each set in bands with a partner. Below its own band, it is a guest."""
-    # A little wider than the ratio of sizes that can be similar, so that rounding loses no pair.
-    own_band = F.floor(F.log("size") / (0.001 - math.log(threshold)))
-    seats = homes.select("set_id", "size", F.explode("homes").alias("home"))
-    seats = seats.withColumn("band", F.explode(F.array(own_band, own_band - 1)))
-    seats = seats.withColumn("guest", F.col("band") < own_band)
-    blocks = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("size") / _BLOCK_SHINGLES))
-    largest_host = F.max(F.when(~F.col("guest"), F.col("size"))).alias("largest_host")
-    bands = seats.groupBy("home", "band").agg(
-        F.when(F.count("*") > 1, blocks).alias("blocks"), largest_host
-    )
-    in_reach = F.col("size") * threshold.numerator <= F.col("largest_host") * threshold.denominator
-    seat = F.struct("home", "band", "guest", "blocks")
-    seated = lookup(seats, Lookup(steps.keep(bands.dropna()), ["home", "band"])).where(in_reach)
-    return seated.groupBy("set_id").agg(F.collect_list(seat).alias("seats")).join(homes, "set_id")
-
-
-def _tiles(docs: DataFrame, seated: DataFrame, shingle_words: int) -> DataFrame:
-    """A row with all ``shingles`` of each seated set, for each pair of blocks that it is in."""
-    as_lists = partial(_shingle_lists, shingle_words)
-    shingles = text_function(docs.sparkSession, as_lists, "array<long>")
-    texts, _ = sift(docs, seated.select(*_ROW))
-    members = texts.join(seated, _ROW).dropDuplicates(_ROW)
-    members = members.withColumn("shingles", shingles("text")).select(
-        "set_id", "doc_id", "copies", "homes", "shingles", F.inline("seats")
-    )
-    block = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
-    met = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    blocks = {"low_block": F.least(block, "other"), "high_block": F.greatest(block, "other")}
-    return met.withColumns({"block": block, **blocks}).drop("other", "blocks")
-
-
-def _shingle_sets(shingle_words: int, texts: pa.Array) -> list[np.ndarray]:
-    words = Words(texts, BETWEEN_SPACES)
-    hashes = words.hashes()
-    shingles = rolling_hashes(hashes, shingle_words)
-    sets = []
-    for first, end in pairwise(words.bounds.tolist()):
-        if end - first >= shingle_words:
-            own = shingles[first : end - shingle_words + 1]
-        else:
-            own = rolling_hashes(hashes[first:end], max(end - first, 1))
-        sets.append(sorted_distinct(own & _LARGEST_HASH))
-    return sets
-
-
-def _as_lists(sets: list[np.ndarray]) -> pa.ListArray:
-    bounds = bounds_of(np.array(list(map(len, sets)), np.int64)).astype(np.int32)
-    return pa.ListArray.from_arrays(bounds, np.concatenate([np.empty(0, np.int64), *sets]))
-
-
-def _shingle_lists(shingle_words: int, texts: pa.Array) -> pa.ListArray:
-    return _as_lists(_shingle_sets(shingle_words, texts))
-
-
-def _profiles(shingle_words: int, threshold: Fraction, docs: pa.RecordBatch) -> pa.RecordBatch:
-    """Each set's ``sample``: its counted shingles, and more if these cannot fill its prefix."""
-    limit, spare = _sampled_up_to(threshold), 1 - threshold
-
-    def sample(own: np.ndarray) -> np.ndarray:
-        prefix = len(own) * spare.numerator // spare.denominator + 1
-        return own[: max(own.searchsorted(limit, "right"), prefix)]
-
-    sets = _shingle_sets(shingle_words, docs["text"])
-    return pa.record_batch(
-        {
-            "doc_id": docs["doc_id"],
-            "version": docs["version"],
-            "fingerprint": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
-            "size": pa.array(map(len, sets), pa.int64()),
-            "sample": _as_lists(list(map(sample, sets))),
-        }
-    )
+class _Tiling:
+    """Compares the sets of ``homes`` in tiles. A set has a seat in each band where it may link.
 
+    A comparison returns per tile and ``set_id`` its ``links``, and the ``doc_id`` of the set with
+    that of the first one that it is ``joined_to`` there.
+    """
 
-def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """For each set with links here, their number and the first set that they connect it to."""
-    guest, block, copies, doc_id = (
-        tile[name].to_numpy() for name in ("guest", "block", "copies", "doc_id")
-    )
-    home, low, high = (tile[name][0].as_py() for name in ("home", "low_block", "high_block"))
-    to_compare = np.triu(~np.outer(guest, guest) & (np.add.outer(block, block) == low + high), 1)
-    # A pair is compared only in the first home that its sets share.
-    homes = SortedSets.of(tile["homes"])
-    visitor = np.repeat(np.arange(len(tile)), homes.sizes)
-    earlier, visitors = np.unique(homes.values[homes.values < home], return_counts=True)
-    for shared in earlier[visitors > 1]:
-        met = visitor[homes.values == shared]
-        to_compare[np.ix_(met, met)] = False
-
-    links, group = np.zeros(len(tile), np.int64), doc_id.copy()
-    if to_compare.any():
-        for one, others in similar_sets(SortedSets.of(tile["shingles"]), to_compare, threshold):
-            links[one] += copies[others].sum()
-            links[others] += copies[one]
-            joined = sorted_distinct(np.append(group[others], group[one]))
-            if len(joined) > 1:
-                group[np.isin(group, joined)] = joined[0]
-    found = {"set_id": tile["set_id"], "doc_id": doc_id, "joined_to": group, "links": links}
-    return pa.table(found).filter(links > 0)
+    def __init__(self, docs: DataFrame, homes: DataFrame, join: _Settings, steps: Steps):
+        self._docs, self._homes, self._join, self._steps = docs, homes, join, steps
+        threshold = join.threshold
+        # A little wider than the ratio of sizes that can be similar, so rounding loses no pair.
+        own_band = F.floor(F.log("size") / (0.001 - math.log(threshold)))
+        seats = homes.select("set_id", "doc_id", "size", F.explode("homes").alias("home"))
+        seats = seats.withColumn("band", F.explode(F.array(own_band, own_band - 1)))
+        seats = seats.withColumn("guest", F.col("band") < own_band)
+        bands = seats.groupBy(*_BAND).agg(
+            F.when(F.count("*") > 1, self._blocks_for(F.lit(True))).alias("blocks"),
+            F.max(F.when(~F.col("guest"), F.col("size"))).alias("host_size"),
+        )
+        in_reach = F.col("size") * threshold.numerator <= F.col("host_size") * threshold.denominator
+        self._seats = self._per_band(seats, bands.dropna()).where(in_reach)
+
+    def all_pairs(self) -> DataFrame:
+        """Every block of a band meets every other."""
+        return self._compare(self._seats, _block_among("blocks"), F.col("blocks"))
+
+    def with_first_blocks(self) -> DataFrame:
+        """Every block of a band meets its first, which is enough to connect most near copies."""
+        block = _block_among("blocks")
+        return self._compare(self._seats, block, F.when(block == 0, F.col("blocks")).otherwise(1))
+
+    def across(self, components: DataFrame) -> DataFrame | None:
+        """What ``with_first_blocks`` left, but for pairs within a band's largest component."""
+        crowded = self._seats.where("blocks > 1")
+        if crowded.isEmpty():
+            return None
+        crowded = self._steps.keep(_with_component(crowded, components))
+        sizes = crowded.groupBy(*_BAND, "component_id").count()
+        largest = sizes.groupBy(*_BAND).agg(F.max_by("component_id", "count").alias("largest"))
+        seats, is_open = self._per_band(crowded, largest), F.expr("component_id <> largest")
+        counts = seats.groupBy(*_BAND).agg(
+            self._blocks_for(is_open).alias("open"), self._blocks_for(~is_open).alias("settled")
+        )
+        settled_block = F.col("open") + _block_among("settled")
+        return self._compare(
+            self._per_band(seats, counts.where("open > 0")),
+            F.when(is_open, _block_among("open")).otherwise(settled_block),
+            F.col("open") + F.when(is_open, F.col("settled")).otherwise(0),
+        )
+
+    def _per_band(self, seats: DataFrame, figures: DataFrame) -> DataFrame:
+        return lookup(seats, Lookup(self._steps.keep(figures), _BAND))
+
+    def _blocks_for(self, which: Column) -> Column:
+        by_shingles = F.sum(F.when(which, F.col("size"))) / _BLOCK_SHINGLES
+        return F.ceil(F.greatest(F.count_if(which) / self._join.block_sets, by_shingles))
+
+    def _compare(self, seats: DataFrame, block: Column, meets: Column) -> DataFrame:
+        """Put each seat in a ``block``, and in a tile with each of the first ``meets`` blocks."""
+        seat = F.struct(*_BAND, "guest", block.alias("block"), meets.alias("meets"))
+        seated = seats.groupBy("set_id").agg(F.collect_list(seat).alias("seats"))
+        seated = self._steps.keep(seated.join(self._homes, "set_id"))
+        texts, _ = sift(self._docs, seated.select(*_ROW))
+        as_lists = partial(shingles.shingle_lists, self._join.shingle_words)
+        of_text = text_function(texts.sparkSession, as_lists, "array<long>")
+        rows = (
+            texts.join(seated, _ROW)
+            .dropDuplicates(_ROW)
+            .withColumn("shingles", of_text("text"))
+            .select("set_id", "doc_id", "copies", "homes", "shingles", F.inline("seats"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
+            .withColumn("low_block", F.least("block", "other"))
+            .withColumn("high_block", F.greatest("block", "other"))
+        )
+        tiles, threshold = deal(rows, *_TILE).groupBy(*_TILE), self._join.threshold
+        return self._steps.keep(tiles.applyInArrow(lambda tile: join_tile(tile, threshold), _LINKS))
+
+
+def _block_among(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("set_id"), F.col(blocks))

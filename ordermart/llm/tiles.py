@@ -8,7 +8,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 
-from ordermart.llm.arrays import bounds_of, owners, ranges
+from ordermart.llm.arrays import bounds_of, owners, ranges, sorted_distinct
 
 
 class SortedSets:
@@ -52,6 +52,33 @@ class SortedSets:
         return SortedSets(np.concatenate(parts), np.array(list(map(len, parts))))
 
 
+def join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """For each set with links here, their number and the first set that they connect it to."""
+    guest, block, copies, doc_id = (
+        tile[name].to_numpy() for name in ("guest", "block", "copies", "doc_id")
+    )
+    home, low, high = (tile[name][0].as_py() for name in ("home", "low_block", "high_block"))
+    to_compare = np.triu(~np.outer(guest, guest) & (np.add.outer(block, block) == low + high), 1)
+    # A pair is compared only in the first home that its sets share.
+    homes = SortedSets.of(tile["homes"])
+    visitor = owners(homes.sizes)
+    earlier, visitors = np.unique(homes.values[homes.values < home], return_counts=True)
+    for shared in earlier[visitors > 1]:
+        met = visitor[homes.values == shared]
+        to_compare[np.ix_(met, met)] = False
+
+    links, group = np.zeros(len(tile), np.int64), doc_id.copy()
+    if to_compare.any():
+        for one, others in similar_sets(SortedSets.of(tile["shingles"]), to_compare, threshold):
+            links[one] += copies[others].sum()
+            links[others] += copies[one]
+            joined = sorted_distinct(np.append(group[others], group[one]))
+            if len(joined) > 1:
+                group[np.isin(group, joined)] = joined[0]
+    found = {"set_id": tile["set_id"], "doc_id": doc_id, "joined_to": group, "links": links}
+    return pa.table(found).filter(links > 0)
+
+
 def similar_sets(
     sets: SortedSets, to_compare: np.ndarray, threshold: Fraction
 ) -> Iterator[tuple[int, np.ndarray]]:

@@ -70,6 +70,12 @@ def test_one_row_of_each_group_stays(spark, no_broadcast):
     assert unordered(drop_near_duplicates(docs).collect()) == unordered(expected.collect())
 
 
+def test_skipping_connected_pairs_loses_no_member_of_a_group(spark):
+    rows = list(enumerate(related_texts()))
+    kept = drop_near_duplicates(documents(spark, rows), block_sets=3).collect()
+    assert {row.doc_id for row in kept} == {first for _, _, first, _ in by_all_pairs(rows, 5, 80)}
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
