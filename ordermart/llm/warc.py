@@ -10,6 +10,7 @@ Tasks open archives with ``pyarrow.fs``, so a folder is any URI that it supports
 from __future__ import annotations
 
 import io
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
@@ -192,7 +193,7 @@ def _header_block(first_line: str, fields: dict[str, Column | str]) -> Column:
 def _locate(uri: str) -> tuple[FileSystem, str]:
     if uri.startswith("file:"):
         return LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return FileSystem.from_uri(uri)
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
 def _write_archives(
