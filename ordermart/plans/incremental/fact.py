@@ -26,6 +26,7 @@ from ordermart.model import (
     Dimension,
 )
 from ordermart.operators.joins import Lookup, lookup
+from ordermart.operators.sieve import mark_possible
 from ordermart.plans.incremental import feed
 from ordermart.plans.incremental.dimensions import (
     missing_days,
@@ -122,18 +123,19 @@ def _set_aside(draft: Draft, unusable: DataFrame, scratch: Scratch) -> None:
 def _search_fact(
     fact: DataFrame, lines: DataFrame, new_days: DataFrame, scratch: Scratch
 ) -> DataFrame:
-    """The stored rows that a line replaces, marked ``is_replaced``, or that have a new day's key.
+    """Few stored rows, among them all with a new day's key and all marked ``is_replaced``.
 
-    A small feed finds them without a shuffle.
+    One scan finds them, without a shuffle of the fact.
     """
     ids, days = lines.selectExpr("row_id AS source_row_id"), new_days.select("date_key")
-    marked = fact.join(ids.withColumn("is_replaced", F.lit(True)), "source_row_id", "left")
+    marked = mark_possible(fact, ids, "may_be_replaced")
     for key in _DAY_KEYS:
         # The years 1 to 9999 have under four million days.
         new = F.broadcast(days.toDF(key).withColumn(f"is_new_{key}", F.lit(True)))
         marked = marked.join(new, key, "left")
-    flags = ["is_replaced", *(f"is_new_{key}" for key in _DAY_KEYS)]
-    return scratch.keep(marked.where(rules.any_of(flags)).select(*fact.columns, "is_replaced"))
+    flags = rules.any_of(["may_be_replaced", *(f"is_new_{key}" for key in _DAY_KEYS)])
+    suspects = scratch.keep(marked.where(flags).select(*fact.columns))
+    return suspects.join(ids.withColumn("is_replaced", F.lit(True)), "source_row_id", "left")
 
 
 def _extend_dimensions(
@@ -171,12 +173,6 @@ def _as_fact_rows(lines: DataFrame, draft: Draft) -> DataFrame:
     return renamed.select(*columns, F.year("order_date").alias(ORDER_YEAR))
 
 
-def _replaced_rows(fact: DataFrame, lines: DataFrame) -> DataFrame:
-    """The stored rows that the lines correct. A small feed finds them without a shuffle."""
-    stored = fact.selectExpr("source_row_id", "sales_key", f"{ORDER_YEAR} AS former_year")
-    return stored.join(lines.selectExpr("row_id AS source_row_id"), "source_row_id", "left_semi")
-
-
 def _with_actions(matched: DataFrame, greatest_key: int) -> DataFrame:
     replaced = matched.where("sales_key IS NOT NULL")
     inserted = with_sales_keys(matched.where("sales_key IS NULL").drop("sales_key"), greatest_key)

@@ -16,6 +16,7 @@ from ordermart.operators.keys import number_rows
 from ordermart.operators.pairs import pairs_in_blocks, repeated_pairs
 from ordermart.operators.repeats import mark_repeated
 from ordermart.operators.reshape import latest_per
+from ordermart.operators.sieve import sift
 from ordermart.operators.statistics import describe_exactly
 from tests.comparing import plan_of, rows_of
 
@@ -170,3 +171,9 @@ def test_a_large_basket_is_paired_by_many_tasks(spark, scratch, setting):
     basket = scratch.keep(spark.range(4_000).selectExpr("'SO-1' AS basket", "id AS item"))
     per_task = dict(rows_of(pairs_in_blocks(basket).groupBy(F.spark_partition_id()).count()))
     assert sum(per_task.values()) == 4_000 * 3_999 // 2 > 3 * max(per_task.values())
+
+
+def test_a_sieve_passes_every_match_and_few_other_rows(spark):
+    possible, others = sift(spark.range(100_000), spark.range(0, 100_000, 10))
+    assert others.where("id % 10 = 0").isEmpty()
+    assert 100_000 - others.count() == possible.count() < 10_100
