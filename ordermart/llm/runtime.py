@@ -18,8 +18,6 @@ from ordermart.sources.scratch import Scratch
 # Texts are handled in slabs of about this many bytes, whose working arrays fit the CPU's caches.
 _SLAB_BYTES = 1 << 19
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
-# The 64-bit words of the filter in ``sift``, which is sharp up to some ten million keys.
-_FILTER_WORDS = 1 << 20
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -66,25 +64,6 @@ def deal(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Divide rows into those that may have one of the ``keys``, and those that surely have none.
-
-    The keys are broadcast as a Bloom filter of bounded size. A join with them then has to shuffle
-    only the first part, which matters where the rows are texts.
-    """
-    code = F.xxhash64(*keys.columns)
-    word = F.pmod(F.shiftright(code, 12), F.lit(_FILTER_WORDS)).alias("_word")
-    first, second = (
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(part, F.lit(64)).cast("int"))
-        for part in (code, F.shiftright(code, 6))
-    )
-    bits = first.bitwiseOR(second)
-    words = keys.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
-    probed = rows.select("*", word).join(F.broadcast(words), "_word", "left")
-    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    return tuple(probed.where(side).select(*rows.columns) for side in (may_match, ~may_match))
-
-
 class Steps(Scratch):
     """Stored steps of an operator. Once a step is stored, its shuffle files are given up."""
 
