@@ -131,7 +131,7 @@ def with_text(rows: DataFrame, text: Column) -> DataFrame:
     """Unbox documents with a new ``text``. Where it differs, any ``n_chars`` follows."""
     rows = rows.select("row", text.alias("text"))
     added = {"text": F.col("text")}
-    if "n_chars" in rows.schema["row"].dataType.names:
+    if dict(rows.select("row.*").dtypes).get("n_chars") in ("int", "bigint"):
         same = F.col("text").eqNullSafe(F.col("row.text"))
         added["n_chars"] = F.when(same, F.col("row.n_chars")).otherwise(F.length("text"))
     return unboxed(rows, **added)

@@ -29,7 +29,7 @@ from ordermart.sources.scratch import materialize
 # Each exchange pools this many times more partitions than the one before.
 _POOL_GROWTH = 4
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-_PLACES = "key long, length long, partition long, bin long, offset long, bins long, bound long"
+_PLACES = "_row long, length long, partition long, bin long, offset long, bins long, bound long"
 
 
 def pack_documents(
@@ -73,10 +73,10 @@ def pack_pieces(
     packing of it has fewer than ``partition_bound``. A task holds the lengths of about
     ``partition_pieces`` times 4 to the power of ``exchanges`` pieces at most.
     """
-    keyed = materialize(pieces.withColumn("key", F.monotonically_increasing_id()))
+    keyed = materialize(pieces.withColumn("_row", F.monotonically_increasing_id()))
     partitions = max(math.ceil(keyed.count() / partition_pieces), 1)
-    partition = F.pmod(F.xxhash64("key"), F.lit(partitions)).alias("partition")
-    dealt = deal(keyed.select("key", "length", partition), "partition").groupBy("partition")
+    partition = F.pmod(F.xxhash64("_row"), F.lit(partitions)).alias("partition")
+    dealt = deal(keyed.select("_row", "length", partition), "partition").groupBy("partition")
     places = dealt.applyInPandas(lambda rows: _pack(rows, capacity), _PLACES)
 
     with Steps(pieces.sparkSession) as steps:
@@ -96,8 +96,8 @@ def pack_pieces(
         "partition_sequences": F.col("bins"),
         "partition_bound": F.col("bound"),
     }
-    places = places.select("key", *(column.alias(name) for name, column in added.items()))
-    return keyed.drop(*added).join(places, "key").drop("key")
+    places = places.select("_row", *(column.alias(name) for name, column in added.items()))
+    return keyed.drop(*added).join(places, "_row").drop("_row")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -148,14 +148,14 @@ def _cut(
 def _pack(pieces: pd.DataFrame, capacity: int) -> pd.DataFrame:
     if not pieces["length"].between(1, capacity).all():
         raise ValueError(f"Every piece must have a length from 1 to {capacity}.")
-    pieces = pieces.sort_values("key")
+    pieces = pieces.sort_values("_row")
     bins = best_fit_decreasing(pieces["length"].to_numpy(), capacity)
     return _certified(pieces.assign(bin=bins), capacity)
 
 
 def _exchange(pool: pd.DataFrame, capacity: int) -> pd.DataFrame:
     """The partitions of a pool as one that is packed anew, or as they were if that is no better."""
-    pool = pool.drop(columns="pool").sort_values("key")
+    pool = pool.drop(columns="pool").sort_values("_row")
     sequences = pool.groupby(["partition", "bin"])
     is_open = (sequences["length"].transform("sum") < capacity).to_numpy()
     bins = sequences.ngroup().to_numpy().copy()

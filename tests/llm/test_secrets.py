@@ -101,6 +101,11 @@ def test_redaction_changes_only_the_secrets_and_the_length(spark):
     assert unordered(redacted.collect()) == unordered(expected.collect())
 
 
+def test_a_column_that_is_only_named_like_the_length_is_left_alone(spark):
+    docs = documents(spark, [(1, "token=0123456789abcdef")]).withColumn("n_chars", F.lit("many"))
+    assert redact_secrets(docs).select("text", "n_chars").collect() == [("[SECRET]", "many")]
+
+
 def test_no_documents(spark):
     assert redact_secrets(documents(spark, [])).collect() == []
 
