@@ -36,12 +36,13 @@ from ordermart.llm.columns import (
 from ordermart.llm.runtime import Steps, deal, map_slabs, text_function
 from ordermart.llm.suffixes import Geometry, Suffixes
 from ordermart.llm.words import BETWEEN_SPACES, Words
+from ordermart.operators.joins import Lookup, lookup
 from ordermart.operators.sieve import sift
 from ordermart.sources.scratch import materialize
 
 _DOCUMENT = ["doc", "version"]
 _PLACE = [*_DOCUMENT, "place"]
-_ANCHORS = "anchor long, doc long, version long, place int, nearest int, furthest int"
+_ANCHORS = "doc long, version long, anchor long, place int, nearest int, furthest int"
 _SUFFIXES = f"{_ANCHORS}, part int, left binary, right binary"
 _MATCHES = "doc long, version long, start int, end int, is_later boolean, window long"
 # The part of suffixes whose anchor is sorted in one piece.
@@ -69,7 +70,7 @@ def find_repeated_passages(
     texts = rows.select(*_DOCUMENT, "row.text")
     with Steps(spark) as steps:
         anchors = steps.keep(map_slabs(texts, partial(_anchors, geometry), _ANCHORS))
-        wanted = steps.keep(_recurring(anchors, part_suffixes))
+        wanted = steps.keep(_recurring(anchors, part_suffixes, steps))
         sources, _ = sift(texts, wanted.select(*_DOCUMENT))
         sources = sources.join(wanted, _DOCUMENT).dropDuplicates(_DOCUMENT)
         sparse = deal(map_slabs(sources, partial(_suffixes, geometry), _SUFFIXES), "anchor", "part")
@@ -94,13 +95,13 @@ def cut_repeated_passages(docs: DataFrame, **options: int) -> DataFrame:
     return with_text(found, replace_spans(F.col("row.text"), F.col("copied_spans"), ""))
 
 
-def _recurring(anchors: DataFrame, part_suffixes: int) -> DataFrame:
+def _recurring(anchors: DataFrame, part_suffixes: int, steps: Steps) -> DataFrame:
     """Per document, its ``anchors`` that recur, each with the part it is sorted in."""
-    counts = anchors.groupBy("anchor").count().where("count > 1")
+    counts = steps.keep(anchors.groupBy("anchor").count().where("count > 1"))
     parts = F.ceil(F.col("count") / part_suffixes)
     part = F.when(parts > 1, F.pmod(F.xxhash64(*_PLACE), parts)).otherwise(_WHOLE).cast("int")
     anchor = F.struct("anchor", "place", "nearest", "furthest", part.alias("part"))
-    by_document = anchors.join(counts, "anchor").groupBy(*_DOCUMENT)
+    by_document = lookup(anchors, Lookup(counts, ["anchor"])).groupBy(*_DOCUMENT)
     return by_document.agg(F.collect_set(anchor).alias("anchors"))
 
 
@@ -128,8 +129,8 @@ def _anchors(geometry: Geometry, docs: pa.RecordBatch) -> pa.RecordBatch:
     text = words.text_of[word]
     small = {"place": word - words.bounds[text], "nearest": nearest, "furthest": furthest}
     return pa.record_batch(
-        {"anchor": anchor}
-        | {name: docs[name].take(text) for name in _DOCUMENT}
+        {name: docs[name].take(text) for name in _DOCUMENT}
+        | {"anchor": anchor}
         | {name: values.astype(np.int32) for name, values in small.items()}
     )
 
@@ -143,8 +144,8 @@ def _suffixes(geometry: Geometry, docs: pa.RecordBatch) -> pa.RecordBatch:
         pa.array(side.view(f"V{4 * side.shape[1]}").ravel().tolist(), pa.binary()) for side in sides
     )
     return pa.record_batch(
-        {"anchor": anchor}
-        | {name: docs[name].take(text) for name in _DOCUMENT}
+        {name: docs[name].take(text) for name in _DOCUMENT}
+        | {"anchor": anchor}
         | {"place": place, "nearest": nearest, "furthest": furthest, "part": part}
         | {"left": left, "right": right}
     )
