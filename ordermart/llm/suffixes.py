@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from ordermart.llm.arrays import run_starts
 from ordermart.llm.words import Words, mix, rolling_hashes
@@ -62,11 +63,11 @@ def contexts(
     words: Words, anchor: np.ndarray, nearest: np.ndarray, furthest: np.ndarray, geometry: Geometry
 ) -> tuple[np.ndarray, np.ndarray]:
     """``left`` and ``right`` of each anchor as 32-bit word codes; 0 beyond its windows."""
-    codes = words.hashes().astype(np.uint32)
-    back, ahead = np.arange(1, geometry.reach + 1), np.arange(geometry.window_words)
-    left = codes.take(anchor[:, None] - back, mode="clip") * (back <= furthest[:, None])
-    in_reach = ahead < geometry.window_words - nearest[:, None]
-    return left, codes.take(anchor[:, None] + ahead, mode="clip") * in_reach
+    reach, length = geometry.reach, geometry.window_words
+    codes = np.pad(words.hashes().astype(np.uint32), (reach, length))
+    before, after = np.hsplit(sliding_window_view(codes, reach + length)[anchor], [reach])
+    left = before[:, ::-1] * (np.arange(reach) < furthest[:, None])
+    return left, after * (np.arange(length) < length - nearest[:, None])
 
 
 def extend_matches(suffixes: Suffixes, geometry: Geometry) -> tuple[np.ndarray, np.ndarray]:
