@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.concurrency import run_together
 from ordermart.functions import rules
 from ordermart.functions.measures import TOTAL, line_count, total_profit, total_sales
 from ordermart.model import FACT, FEED, PRODUCT
@@ -49,12 +52,13 @@ def run_feed_cycle(
 
     changed_at = F.col("changed_at")
     begun = [F.lit(True), *(changed_at >= F.lit(time).cast("timestamp_ntz") for time in cutoffs)]
-    for number, (own, following) in enumerate(zip(begun, [*begun[1:], F.lit(False)]), 1):
+    for number, (own, following) in enumerate(pairwise([*begun, F.lit(False)]), 1):
         with Scratch(spark) as scratch, warehouse.update() as draft:
             apply_feed(draft, tables[FEED].where(own & ~following), scratch, adopt_days=True)
             follow_star(draft, Star(spark, draft), scratch)
-            _reconcile(draft, number)
-            _record(draft, number, scratch)
+            run_together(
+                spark, partial(_reconcile, draft, number), partial(_record, draft, number, scratch)
+            )
     return draft[DELIVERIES].orderBy("delivery_no")
 
 

@@ -90,21 +90,24 @@ def apply_feed(
     lines, fact = scratch.keep(feed.new_versions(change)), with_order_year(star)
     days = scratch.keep(missing_days(star.tables[CALENDAR], lines))
     greatest, affected = greatest_keys_of(draft, fact), _search_fact(fact, lines, days, scratch)
-    draft.write(LAST_REPLACED, affected.where("is_replaced").drop("is_replaced"))
 
     taken = star.tables[CALENDAR].select("date_key")
     if not adopt_days:
         taken = taken.union(affected.select(F.explode(F.array(*_DAY_KEYS))))
     days = with_free_keys(days, taken, floor=max(greatest[key] for key in _DAY_KEYS))
-    _extend_dimensions(draft, star, lines, days, greatest, scratch)
+    run_together(
+        spark,
+        lambda: draft.write(LAST_REPLACED, affected.where("is_replaced").drop("is_replaced")),
+        lambda: _extend_dimensions(draft, star, lines, days, greatest, scratch),
+    )
 
     sales_keys = draft[LAST_REPLACED].select("source_row_id", "sales_key")
     matched = scratch.keep(_as_fact_rows(lines, draft).join(sales_keys, "source_row_id", "left"))
     draft.write(LAST_MERGE, _with_actions(matched, greatest["sales_key"]))
     _merge_fact(draft, fact)
     added = draft[LAST_MERGE].agg(*greatest_keys()).first()
-    greatest = {key: max(value, added[key]) for key, value in greatest.items()}
-    draft.amend(FACT, notes={GREATEST_KEYS: greatest})
+    noted = {key: max(value, added[key]) for key, value in greatest.items()}
+    draft.amend(FACT, notes={GREATEST_KEYS: noted})
 
 
 def fact_with_ids(star: Star) -> DataFrame:

@@ -15,6 +15,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.concurrency import run_together
 from ordermart.functions.measures import (
     order_count,
     sum_of_units,
@@ -88,28 +89,32 @@ def _update(
 ) -> None:
     """Bring the table to the star plus the messages. Earlier ones last while the star stays put."""
     basis, nothing = draft.tables[MONTHLY].notes.get(_CHECKSUM), _no_lines(star)
-    earlier = draft.get(CORRECTIONS, nothing).select(*_LINE)
-    withdrawn = new = nothing
-    if basis != checksum or messages is None:
+    only_feed = basis == checksum and messages is not None
+    only_star = messages is None and CORRECTIONS not in draft
+    earlier, new = draft.get(CORRECTIONS, nothing), nothing
+    if not only_feed:
         draft.forget(CORRECTIONS)
-        withdrawn = earlier
     if messages is not None:
         new = feed.new_versions(feed.record_versions(draft, CORRECTIONS, messages, scratch))
     after = _CountedLines(star, star.fact, draft.get(CORRECTIONS, nothing), scratch)
+    draft.amend(MONTHLY, notes={_CHECKSUM: checksum})
 
-    if moved := _move_since(basis, checksum, star):
-        merged, replaced = moved
-        former_fact = star.fact.join(merged, "sales_key", "left_anti").unionByName(replaced)
-        before = _CountedLines(star, former_fact, earlier, scratch)
-        ids = union_all(rows.select("row_id") for rows in (new, withdrawn, _fact_lines(merged)))
-        # While nothing else moves, the new versions need not be looked up.
-        only_feed = basis == checksum and messages is not None
-        came = new if only_feed else after.sharing("row_id", ids)
-        _shift(draft, scratch.keep(_differences(came, before.sharing("row_id", ids))), before)
-    else:
+    moved = _move_since(basis, checksum, star)
+    if moved is None:
         log.info("the star was reloaded or changed several times, so it is summed again")
         _replace_differing(draft, scratch.keep(_totals(after.all())))
-    draft.amend(MONTHLY, notes={_CHECKSUM: checksum})
+        return
+    merged, replaced = moved
+    former_fact = star.fact.join(merged, "sales_key", "left_anti").unionByName(replaced)
+    before = _CountedLines(star, former_fact, earlier, scratch)
+    if only_feed:
+        came, went = new, before.sharing("row_id", new)
+    elif only_star:
+        came, went = (_with_grain(star, _fact_lines(rows)) for rows in moved)
+    else:
+        ids = union_all(rows.select("row_id") for rows in (new, earlier, _fact_lines(merged)))
+        came, went = after.sharing("row_id", ids), before.sharing("row_id", ids)
+    _shift(draft, scratch.keep(_differences(came, went)), before)
 
 
 def _checksum(star: Star, fact_rows: DataFrame) -> int:
@@ -128,8 +133,12 @@ def _move_since(basis: int | None, checksum: int, star: Star) -> tuple[DataFrame
     if LAST_MERGE not in star.tables or LAST_REPLACED not in star.tables:
         return None
     merged, replaced = star.tables[LAST_MERGE], star.tables[LAST_REPLACED]
-    former = checksum - _checksum(star, merged) + _checksum(star, replaced)
-    return (merged, replaced.select(*star.fact.columns)) if former == basis else None
+    came, went = run_together(
+        merged.sparkSession, lambda: _checksum(star, merged), lambda: _checksum(star, replaced)
+    )
+    if basis + came - went != checksum:
+        return None
+    return merged, replaced.select(*star.fact.columns)
 
 
 def _shift(draft: Draft, changes: DataFrame, before: _CountedLines) -> None:
