@@ -3,9 +3,10 @@
 Moderators confirm some toxic documents, but nobody vouches for the rest. So the model is trained on
 positives against the corpus as it is, with a risk that allows for the toxic share in it.
 
-Spark counts words over the whole corpus, and keeps as features those that are significantly more
-common in the confirmed examples. A numpy classifier is fitted on a bounded sample of these few
-features, and then scores every whole text. Only the text is an input of a score.
+Spark counts terms over the whole corpus, and keeps as features those that are significantly more
+common in the confirmed examples. A term is a word or the stem of several, so that forms of a word
+that nobody has confirmed are found too. A numpy classifier is fitted on a bounded sample of these
+few features, and then scores every whole text. Only the text is an input of a score.
 """
 
 from __future__ import annotations
@@ -29,20 +30,23 @@ from ordermart.llm.runtime import limit_batches, map_slabs, slabs, text_function
 from ordermart.llm.words import LETTERS_AND_DIGITS, Words
 from ordermart.sources.scratch import Scratch
 
-# A word is a feature if the log likelihood ratio of its excess in the confirmed examples is this
+# The lengths of stems. They are cut in bytes, which needs no knowledge of the language.
+_STEM_BYTES = (4, 6, 8)
+# A term is a feature if the log likelihood ratio of its excess in the confirmed examples is this
 # high, and this share of the documents that have it are estimated to be toxic.
 _MIN_EVIDENCE = 4.0
 _MIN_PRECISION = 0.3
-# So many of the confirmed examples' words are counted in the corpus for each feature wanted.
+# So many of the confirmed examples' terms are counted in the corpus for each feature wanted.
 _CANDIDATES_PER_FEATURE = 128
-# A weight is penalised by this over its word's evidence squared, so doubtful words are used last.
+# A weight is penalised by this over its term's evidence squared, so doubtful terms are used last.
 _PENALTY = 3.0
-# Further occurrences of a word in one text add nothing to its score.
+# Further occurrences of a term in one text add nothing to its score.
 _SATURATION = 3
+_TERM_COUNTS = "term long, count long, least_word long, greatest_word long"
 
 
 class ToxicityModel(NamedTuple):
-    """The hashes of the words that are features, and the classifier over them."""
+    """The hashes of the terms that are features, and the classifier over them."""
 
     vocabulary: pd.Index
     classifier: LinearModel
@@ -74,14 +78,14 @@ def fit_toxicity(
         if not n_positives:
             constant = LinearModel(np.zeros(0), np.log(prior / (1 - prior)))
             return ToxicityModel(pd.Index([], np.int64), constant)
-        words = _telling_words(positives, docs, n_positives / n_docs, prior, max_features)
-        vocabulary = pd.Index(words["word"].to_numpy())
+        terms = _telling_terms(positives, docs, n_positives / n_docs, prior, max_features)
+        vocabulary = pd.Index(terms["term"].to_numpy())
         sample = docs.where(_lot() < max_unlabelled / n_docs)
         examples = (
             _collect_examples(positives, vocabulary, max_positives),
             _collect_examples(sample, vocabulary, max_unlabelled),
         )
-    penalties = _PENALTY / words["evidence"].to_numpy() ** 2
+    penalties = _PENALTY / terms["evidence"].to_numpy() ** 2
     return ToxicityModel(vocabulary, pu_learning.fit(*examples, prior, penalties))
 
 
@@ -114,48 +118,69 @@ def _lot() -> Column:
     return F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
 
 
-def _telling_words(
+def _telling_terms(
     positives: DataFrame, docs: DataFrame, confirmed_share: float, prior: float, most: int
 ) -> pa.Table:
-    """The hash ``word`` and the ``evidence`` of the words that most mark the confirmed examples."""
+    """The hash ``term`` and the ``evidence`` of the terms that most mark the confirmed examples."""
 
     def excess(seen: Column, share: float) -> Column:
         return F.nvl(seen * F.log(F.try_divide(seen, F.col("documents") * share)), F.lit(0.0))
 
-    in_positives = map_slabs(positives, _distinct_words, "word long").groupBy("word").count()
-    candidates = in_positives.where("count > 1").orderBy(F.desc("count"), "word")
-    hashes = candidates.limit(most * _CANDIDATES_PER_FEATURE).toArrow()["word"].to_numpy()
+    in_positives = _recurring_terms(positives)
+    candidates = in_positives.orderBy(F.desc("count"), "term")
+    hashes = candidates.limit(most * _CANDIDATES_PER_FEATURE).toArrow()["term"].to_numpy()
     counter = partial(_count_documents, pd.Index(hashes))
     limit_batches(docs.sparkSession)
-    in_corpus = docs.select("text").mapInArrow(counter, "word long, documents long")
-    in_corpus = in_corpus.groupBy("word").agg(F.sum("documents").alias("documents"))
+    in_corpus = docs.select("text").mapInArrow(counter, "term long, documents long")
+    in_corpus = in_corpus.groupBy("term").agg(F.sum("documents").alias("documents"))
 
     hits, misses = F.col("count"), F.col("documents") - F.col("count")
     evidence = excess(hits, confirmed_share) + excess(misses, 1 - confirmed_share)
     precision = prior * hits / F.col("documents") / confirmed_share
     telling = (evidence >= _MIN_EVIDENCE) & (precision > max(_MIN_PRECISION, prior))
-    words = in_positives.join(in_corpus, "word").where(telling)
-    ranked = words.select("word", evidence.alias("evidence")).orderBy(F.desc("evidence"), "word")
+    terms = in_positives.join(in_corpus, "term").where(telling)
+    ranked = terms.select("term", evidence.alias("evidence")).orderBy(F.desc("evidence"), "term")
     return ranked.limit(most).toArrow()
 
 
-def _occurrences(words: Words, feature: np.ndarray, most: int) -> Examples:
-    """Each text's features, ``most`` times each at most, given every word's feature or -1."""
-    known = feature >= 0
-    pairs = np.sort(words.text_of[known] << 32 | feature[known])
-    pairs = np.append(pairs[:most], pairs[most:][pairs[most:] != pairs[:-most]])
-    return Examples(len(words.counts), pairs >> 32, pairs & 0xFFFFFFFF)
+def _recurring_terms(docs: DataFrame) -> DataFrame:
+    """Each ``term`` that several documents have, and their ``count``.
+
+    A stem of only one word is left out, since it would say nothing that the word does not.
+    """
+    least, greatest = F.min("least_word"), F.max("greatest_word")
+    is_useful = (least == F.col("term")) | (least != greatest)
+    terms = map_slabs(docs, _count_terms, _TERM_COUNTS).groupBy("term")
+    counted = terms.agg(F.sum("count").alias("count"), is_useful.alias("is_useful"))
+    return counted.where("count > 1 AND is_useful").drop("is_useful")
 
 
-def _examples(vocabulary: pd.Index, texts: pa.Array, most: int = _SATURATION) -> Examples:
-    words = Words(texts, LETTERS_AND_DIGITS)
-    return _occurrences(words, vocabulary.get_indexer(words.hashes().view(np.int64)), most)
+def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """For all words and then all their stems, the number of the word and the term's hash."""
+    whole = np.arange(len(words.text_of)), words.hashes()
+    word, term = map(np.concatenate, zip(whole, *map(words.stems, _STEM_BYTES), strict=True))
+    return word, term.view(np.int64)
 
 
-def _distinct_words(rows: pa.RecordBatch) -> pa.RecordBatch:
+def _count_terms(rows: pa.RecordBatch) -> pa.RecordBatch:
     words = Words(rows["text"], LETTERS_AND_DIGITS)
-    number, hashes = pd.factorize(words.hashes().view(np.int64))
-    return pa.record_batch({"word": hashes[_occurrences(words, number, 1).feature]})
+    word, term = _terms(words)
+    found = pd.DataFrame({"term": term, "text": words.text_of[word], "word": term[word]})
+    counts = found.groupby("term", as_index=False, sort=False).agg(
+        count=("text", "nunique"), least_word=("word", "min"), greatest_word=("word", "max")
+    )
+    return pa.RecordBatch.from_pandas(counts, preserve_index=False)
+
+
+def _examples(vocabulary: pd.Index, texts: pa.Array, most: int = _SATURATION) -> Examples:
+    """The terms of the vocabulary that each text has, ``most`` times each at most."""
+    words = Words(texts, LETTERS_AND_DIGITS)
+    word, term = _terms(words)
+    feature = vocabulary.get_indexer(term)
+    known = feature >= 0
+    pairs = np.sort(words.text_of[word[known]] << 32 | feature[known])
+    pairs = np.append(pairs[:most], pairs[most:][pairs[most:] != pairs[:-most]])
+    return Examples(len(texts), pairs >> 32, pairs & 0xFFFFFFFF)
 
 
 def _count_documents(

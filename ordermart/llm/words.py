@@ -72,6 +72,12 @@ class Words:
             hashes[long] = mix(hashes[long] + np.add.reduceat(rest, bounds_of(blocks)[:-1]))
         return hashes
 
+    def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words of at least ``size`` bytes, and a hash of that many of each: eight at most."""
+        word = np.flatnonzero(self._sizes >= size)
+        # Mixed once more, so that a stem differs from the word that is spelled like it.
+        return word, mix(self._block_hashes(self._starts[word], np.array([size])))
+
     def windows(self, length: int) -> np.ndarray:
         """The first word of every run of ``length`` words that lies within one text."""
         return ranges(self.bounds[:-1], np.maximum(self.counts - length + 1, 0))

@@ -36,6 +36,15 @@ def test_unconfirmed_toxic_documents_go_and_all_others_stay(spark):
     assert unordered(kept.collect()) == unordered(harmless)
 
 
+def test_unseen_forms_of_a_rude_word_are_found_by_their_stem(spark):
+    def forms(key: int) -> str:
+        return " ".join(f"grolch{prose(1, (key, form))}" for form in range(2 * (key in TOXIC)))
+
+    docs = documents(spark, [(key, f"{prose(40, key)} {forms(key)}") for key in range(1_000)])
+    model = fit_toxicity(docs, docs.where("doc_id % 30 = 0"), prior=0.1)
+    assert {row.doc_id for row in drop_toxic(docs, model).collect()} == {*range(1_000)} - TOXIC
+
+
 def test_bounds_limit_the_training_but_every_row_is_scored(spark):
     docs = documents(spark, corpus())
     bounds = {"max_positives": 30, "max_unlabelled": 400, "max_features": 5}
