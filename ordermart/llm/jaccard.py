@@ -9,6 +9,10 @@ without losing a link. Similar sets must share one of their rarest few shingles.
 has a home, named after the first set that has it among its rarest, and tiles are cut per home.
 Most sets share none of their rarest shingles, and so enter no tile.
 
+Very many near copies of one text would still fill a band, and its tiles would grow with its square.
+But sets within half the allowed distance of one centre are all linked to each other. They form a
+clique, whose members need only be compared with the sets outside it.
+
 Shingles are compared as 63-bit hashes, and whole sets by 128-bit fingerprints.
 """
 
@@ -33,6 +37,8 @@ from ordermart.sources.scratch import materialize
 # A tile is one block or two, and a block has about this many sets or shingles at most.
 _BLOCK_SETS = 1_024
 _BLOCK_SHINGLES = 500_000
+# The centre of a crowded home has the shingles that most of so many of its sets have.
+_CENTRE_VOTERS = 9
 _PROFILES = "doc_id long, version long, fingerprint binary, size long, sample array<long>"
 # The version of a document is the hash of its text.
 _ROW = ["doc_id", "version"]
@@ -183,29 +189,74 @@ class _Tiling:
         self._seats = self._per_band(seats, bands.dropna()).where(in_reach)
 
     def all_pairs(self) -> DataFrame:
-        """Every block of a band meets every other."""
-        return self._compare(self._seats, _block_among("blocks"), F.col("blocks"))
+        """Every link once: those within a clique by counting, and all others from the tiles."""
+        cliques = self._steps.keep(self._cliques(self._seats.where("blocks > 1")))
+        # A set outside the cliques is a party of its own, with a negative number.
+        party = F.nvl("clique", F.bitwise_not("set_id"))
+        seats = self._seats.join(cliques.select("set_id", "clique"), "set_id", "left")
+        around = self._around_largest(seats.where("blocks > 1").withColumn("party", party))
+        together = _placed(seats.where("blocks = 1"), party, F.lit(0), F.lit(1))
+        return self._compare(around.union(together)).union(self._links_within(cliques))
 
     def with_first_blocks(self) -> DataFrame:
         """Every block of a band meets its first, which is enough to connect most near copies."""
         block = _block_among("blocks")
-        return self._compare(self._seats, block, F.when(block == 0, F.col("blocks")).otherwise(1))
+        meets = F.when(block == 0, F.col("blocks")).otherwise(1)
+        return self._compare(_placed(self._seats, F.col("set_id"), block, meets))
 
     def across(self, components: DataFrame) -> DataFrame | None:
-        """What ``with_first_blocks`` left, but for pairs within a band's largest component."""
+        """What ``with_first_blocks`` left, but for pairs within a component."""
         crowded = self._seats.where("blocks > 1")
         if crowded.isEmpty():
             return None
-        crowded = self._steps.keep(_with_component(crowded, components))
-        sizes = crowded.groupBy(*_BAND, "component_id").count()
-        largest = sizes.groupBy(*_BAND).agg(F.max_by("component_id", "count").alias("largest"))
-        seats, is_open = self._per_band(crowded, largest), F.expr("component_id <> largest")
+        crowded = _with_component(crowded, components).withColumnRenamed("component_id", "party")
+        return self._compare(self._around_largest(crowded))
+
+    def _cliques(self, crowded: DataFrame) -> DataFrame:
+        """The sets near the centre of their most crowded home, which names their ``clique``.
+
+        Jaccard distance obeys the triangle inequality, so any centre gives a true clique. The vote
+        only makes it a large one.
+        """
+        home = F.max(F.struct("blocks", "home")).home.alias("clique")
+        members = crowded.groupBy("set_id").agg(home).join(self._homes.drop("homes"), "set_id")
+        members = self._steps.keep(members)
+        lots = members.groupBy("clique", F.pmod(F.xxhash64("set_id"), F.lit(_CENTRE_VOTERS)))
+        voters = lots.agg(F.min(F.struct(*_ROW)).alias("row")).select("clique", "row.*")
+        votes = self._with_shingles(voters).groupBy("clique")
+        votes = votes.agg(F.collect_list("shingles").alias("votes")).selectExpr(
+            "clique", "size(votes) AS voters", "explode(flatten(votes)) AS shingle"
+        )
+        usual = votes.groupBy(*votes.columns).count().where("2 * count > voters")
+        centres = usual.groupBy("clique").agg(F.collect_list("shingle").alias("centre"))
+        centres = Lookup(self._steps.keep(centres), ["clique"])
+
+        shared = F.size(F.array_intersect("shingles", "centre")).cast("long")
+        both, near = F.col("size") + F.size("centre"), (1 + self._join.threshold) / 2
+        is_near = shared * (near.denominator + near.numerator) >= both * near.numerator
+        measured = lookup(self._with_shingles(members), centres, keys_from=members)
+        return measured.where(is_near).select("set_id", "doc_id", "copies", "clique")
+
+    def _links_within(self, cliques: DataFrame) -> DataFrame:
+        totals = cliques.groupBy("clique").agg(
+            F.min("doc_id").alias("joined_to"), F.sum("copies").alias("rows")
+        )
+        members = lookup(cliques, Lookup(self._steps.keep(totals), ["clique"]))
+        return members.selectExpr("set_id", "doc_id", "joined_to", "rows - copies AS links")
+
+    def _around_largest(self, seats: DataFrame) -> DataFrame:
+        """Place seats so that all meet, but for those within the largest ``party`` of a band."""
+        seats = self._steps.keep(seats)
+        sizes = seats.groupBy(*_BAND, "party").count()
+        largest = sizes.groupBy(*_BAND).agg(F.max_by("party", "count").alias("largest"))
+        seats, is_open = self._per_band(seats, largest), F.expr("party <> largest")
         counts = seats.groupBy(*_BAND).agg(
             self._blocks_for(is_open).alias("open"), self._blocks_for(~is_open).alias("settled")
         )
         settled_block = F.col("open") + _block_among("settled")
-        return self._compare(
+        return _placed(
             self._per_band(seats, counts.where("open > 0")),
+            F.col("party"),
             F.when(is_open, _block_among("open")).otherwise(settled_block),
             F.col("open") + F.when(is_open, F.col("settled")).otherwise(0),
         )
@@ -217,18 +268,17 @@ class _Tiling:
         by_shingles = F.sum(F.when(which, F.col("size"))) / _BLOCK_SHINGLES
         return F.ceil(F.greatest(F.count_if(which) / self._join.block_sets, by_shingles))
 
-    def _compare(self, seats: DataFrame, block: Column, meets: Column) -> DataFrame:
-        """Put each seat in a ``block``, and in a tile with each of the first ``meets`` blocks."""
-        seat = F.struct(*_BAND, "guest", block.alias("block"), meets.alias("meets"))
-        seated = seats.groupBy("set_id").agg(F.collect_list(seat).alias("seats"))
-        seated = self._steps.keep(seated.join(self._homes, "set_id"))
-        texts, _ = sift(self._docs, seated.select(*_ROW))
+    def _with_shingles(self, sets: DataFrame) -> DataFrame:
+        texts, _ = sift(self._docs, sets.select(*_ROW))
         as_lists = partial(shingles.shingle_lists, self._join.shingle_words)
         of_text = text_function(texts.sparkSession, as_lists, "array<long>")
+        own = texts.join(sets, _ROW).dropDuplicates(_ROW)
+        return own.select(*sets.columns, of_text("text").alias("shingles"))
+
+    def _compare(self, placed: DataFrame) -> DataFrame:
+        seated = placed.groupBy("set_id").agg(F.collect_list("seat").alias("seats"))
         rows = (
-            texts.join(seated, _ROW)
-            .dropDuplicates(_ROW)
-            .withColumn("shingles", of_text("text"))
+            self._with_shingles(self._steps.keep(seated.join(self._homes, "set_id")))
             .select("set_id", "doc_id", "copies", "homes", "shingles", F.inline("seats"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
             .withColumn("low_block", F.least("block", "other"))
@@ -238,5 +288,14 @@ class _Tiling:
         return self._steps.keep(tiles.applyInArrow(lambda tile: join_tile(tile, threshold), _LINKS))
 
 
+def _placed(seats: DataFrame, party: Column, block: Column, meets: Column) -> DataFrame:
+    """Put each seat in a ``block``, and in a tile with each of the first ``meets`` blocks.
+
+    Sets of the same ``party`` are not compared with each other.
+    """
+    place = party.alias("party"), block.alias("block"), meets.alias("meets")
+    return seats.select("set_id", F.struct(*_BAND, "guest", *place).alias("seat"))
+
+
 def _block_among(blocks: str) -> Column:
     return F.pmod(F.xxhash64("set_id"), F.col(blocks))

@@ -54,11 +54,12 @@ class SortedSets:
 
 def join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """For each set with links here, their number and the first set that they connect it to."""
-    guest, block, copies, doc_id = (
-        tile[name].to_numpy() for name in ("guest", "block", "copies", "doc_id")
+    guest, party, block, copies, doc_id = (
+        tile[name].to_numpy() for name in ("guest", "party", "block", "copies", "doc_id")
     )
     home, low, high = (tile[name][0].as_py() for name in ("home", "low_block", "high_block"))
     to_compare = np.triu(~np.outer(guest, guest) & (np.add.outer(block, block) == low + high), 1)
+    to_compare &= np.not_equal.outer(party, party)
     # A pair is compared only in the first home that its sets share.
     homes = SortedSets.of(tile["homes"])
     visitor = owners(homes.sizes)

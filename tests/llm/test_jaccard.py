@@ -10,9 +10,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from ordermart.llm import jaccard
 from ordermart.llm.jaccard import drop_near_duplicates, near_duplicate_groups
 from ordermart.llm.queries import near_duplicates
-from ordermart.llm.tiles import SortedSets
+from ordermart.llm.tiles import SortedSets, join_tile
 from tests.llm import corpora
 from tests.llm.corpora import documents, edited, odd_rows, prose, stored_rows, unordered
 
@@ -53,6 +54,23 @@ def test_equals_comparing_all_pairs(spark, length, percent, block_sets):
     assert unordered(found.collect()) == unordered(by_all_pairs(rows, length, percent))
 
 
+def test_close_copies_are_counted_without_meeting_each_other(spark, monkeypatch, no_broadcast):
+    seats = spark.sparkContext.accumulator(0)
+
+    def counting(tile, threshold):
+        seats.add(len(tile))
+        return join_tile(tile, threshold)
+
+    monkeypatch.setattr(jaccard, "join_tile", counting)
+    base = prose(200, "base")
+    texts = [edited(base, 1, seed) for seed in [*range(400), 0, 0]]
+    rows = list(enumerate([*texts, edited(base, 3, "further"), edited(base, 4, "furthest")]))
+    found = near_duplicate_groups(documents(spark, rows), 4, 0.85, block_sets=8)
+    assert unordered(found.collect()) == unordered(by_all_pairs(rows, 4, 85))
+    # If all fifty blocks met each other, each set would sit in fifty tiles for each of its homes.
+    assert 0 < seats.value < 10 * len(rows)
+
+
 @given(st.lists(st.sets(st.integers(0, 300), min_size=1), min_size=2, max_size=6))
 def test_bitmaps_never_overstate_a_difference_and_deviations_keep_it(plain):
     sets = SortedSets(np.concatenate(list(map(sorted, plain))), np.array(list(map(len, plain))))
