@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.arrays import lists, ranges, run_starts, span_structs, structs
+from ordermart.llm.arrays import lists, ranges, run_starts, sorted_distinct, span_structs, structs
 from ordermart.llm.columns import (
     SPANS,
     boxed,
@@ -100,12 +100,29 @@ def _hash_sets(benchmark: DataFrame, window_words: int, max_bytes: int) -> Itera
         parts = math.ceil((size or 1) / max_bytes)
         for part in range(parts):
             own = windows.where(F.pmod(F.xxhash64("hash", "item_id"), F.lit(parts)) == part)
-            table = own.toArrow().sort_by("hash").combine_chunks()
-            hashes = table["hash"].to_numpy()
-            starts = np.flatnonzero(run_starts(hashes))
-            lengths = pc.unique(table["length"]).to_pylist()
-            index = pd.Index(hashes[starts]), np.append(starts, len(table)), lengths, table
-            yield spark.sparkContext.broadcast(index)
+            yield spark.sparkContext.broadcast(_index(own.toArrow()))
+
+
+def _index(windows: pa.Table) -> dict:
+    """Lead from each hash to its phrases, and from each phrase to the numbers of its items.
+
+    A phrase that many items share, such as a prompt, is listed once, and so verified once per hit.
+    """
+    windows = windows.sort_by([("hash", "ascending"), ("phrase", "ascending")])
+    phrases = windows["phrase"].combine_chunks().dictionary_encode()
+    items = windows["item_id"].combine_chunks().dictionary_encode("encode")
+    first_item = np.flatnonzero(run_starts(phrases.indices.to_numpy()))
+    hashes = windows["hash"].to_numpy()[first_item]
+    first_phrase = np.flatnonzero(run_starts(hashes))
+    return {
+        "lengths": pc.unique(windows["length"]).to_pylist(),
+        "hashes": pd.Index(hashes[first_phrase]),
+        "phrase_bounds": np.append(first_phrase, len(hashes)),
+        "phrases": phrases.dictionary,
+        "item_bounds": np.append(first_item, len(windows)),
+        "items": items.indices.to_numpy(),
+        "item_ids": items.dictionary,
+    }
 
 
 def _item_windows(window_words: int, items: pa.RecordBatch) -> pa.RecordBatch:
@@ -126,26 +143,39 @@ def _item_windows(window_words: int, items: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _scan(known: Broadcast, texts: pa.Array) -> pa.Array:
-    hash_set, bounds, lengths, windows = known.value
-    words = Words(texts, LETTERS_AND_DIGITS)
-    hashes = words.hashes()
+    index, words = known.value, Words(texts, LETTERS_AND_DIGITS)
+    hashes, bounds = words.hashes(), index["phrase_bounds"]
     hits = [np.empty((3, 0), np.int64)]
-    for length in lengths:
+    for length in index["lengths"]:
         first = words.windows(length)
-        entry = hash_set.get_indexer(rolling_hashes(hashes, length)[first])
+        entry = index["hashes"].get_indexer(rolling_hashes(hashes, length)[first])
         first, entry = first[entry >= 0], entry[entry >= 0]
         sharing = bounds[entry + 1] - bounds[entry]
-        first, window = np.repeat(first, sharing), ranges(bounds[entry], sharing)
-        same = pc.equal(words.phrases(first, length), windows["phrase"].take(window))
-        hits.append(np.stack([first, first + length, window])[:, np.asarray(same, bool)])
+        first, phrase = np.repeat(first, sharing), ranges(bounds[entry], sharing)
+        same = pc.equal(words.phrases(first, length), index["phrases"].take(phrase))
+        hits.append(np.stack([first, first + length, phrase])[:, np.asarray(same, bool)])
 
     hits = np.concatenate(hits, axis=1)
-    first, end, window = hits[:, np.argsort(hits[0])]
+    first, end, phrase = hits[:, np.argsort(hits[0])]
     text = words.text_of[first]
     per_text = partial(lists, owner=text, count=len(texts))
     found = structs(
         words=per_text(span_structs(first - words.bounds[text], end - words.bounds[text])),
         spans=per_text(span_structs(*words.char_spans(first, end))),
-        item_ids=per_text(windows["item_id"].take(window).combine_chunks()),
+        item_ids=_items_of(index, text, phrase, len(texts)),
     )
     return structs(n_words=words.counts, found=found)
+
+
+def _items_of(index: dict, text: np.ndarray, phrase: np.ndarray, count: int) -> pa.ListArray:
+    """For each of ``count`` texts, the distinct ids of the items that have one of its phrases."""
+    bounds, starts = index["item_bounds"], np.flatnonzero(run_starts(text))
+
+    def items(hit: np.ndarray) -> np.ndarray:
+        hit = sorted_distinct(hit)
+        return sorted_distinct(index["items"][ranges(bounds[hit], bounds[hit + 1] - bounds[hit])])
+
+    # One text at a time never needs more room than the index itself. The first part is empty.
+    found = [items(hit) for hit in np.split(phrase, starts)]
+    owner = np.repeat(text[starts], [len(own) for own in found[1:]])
+    return lists(index["item_ids"].take(np.concatenate(found)), owner, count)

@@ -102,3 +102,12 @@ def test_the_sample_is_scanned_once_without_a_shuffle(spark, sample):
     result = benchmark_contamination(spark, sample)
     assert unordered(result.collect()) == unordered(expected)
     assert "Exchange" not in plan_of(result) and plan_of(result).count("by_slabs(") == 1
+
+
+def test_a_prompt_of_many_items_may_recur_many_times(spark):
+    prompt = prose(12, "prompt")
+    items = [(key, f"{prompt} {prose(3, key)}") for key in range(3_000)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = documents(spark, [(1, f"{prompt} and " * 5_000), (2, prose(40, "clean"))])
+    found = find_contamination(docs, benchmark).selectExpr("doc_id", "n_hit", "size(item_ids)")
+    assert unordered(found.collect()) == [(1, 60_000, 3_000), (2, 0, 0)]
