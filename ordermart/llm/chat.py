@@ -83,7 +83,10 @@ HEADER_TEMPLATE = ChatTemplate("<|im_start|>", "<|im_sep|>", "<|im_end|>", ("<|e
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE, learner: str = "assistant"
+    turns: DataFrame,
+    template: ChatTemplate = INSTRUCTION_TEMPLATE,
+    learner: str = "assistant",
+    segment_turns: int | None = None,
 ) -> DataFrame:
     """Make one row per ``conv_id`` of rows with ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -93,7 +96,15 @@ def format_conversations(
     Null roles and texts are empty. Turns are ordered by number, null last, and then by role and
     text; repeated rows are repeated turns. Rows with a null id form one conversation. Turns are
     escaped where they lie, and only then gathered, so a conversation need only fit in its row.
+
+    For conversations that might not, ``segment_turns`` gives one row per ``segment`` of so many
+    turn numbers, each on any task. In their order, null last, the segments make up the same text.
     """
+    keys = {"conv_id": F.col("conv_id")}
+    if segment_turns is not None:
+        if segment_turns < 1:
+            raise ValueError("A segment has at least one turn.")
+        keys["segment"] = F.floor(F.col("turn") / segment_turns)
     source = _turn(*(F.nvl(F.col(name), F.lit("")) for name in ("role", "text")))
     entry = F.struct(
         F.isnull("turn").alias("unnumbered"),
@@ -101,8 +112,8 @@ def format_conversations(
         source.alias("source"),
         let(source, body=lambda own: _least_escaped(own, template)).alias("safe"),
     )
-    gathered = turns.select("conv_id", entry.alias("entry")).groupBy("conv_id")
-    entries = gathered.agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+    escaped = turns.select(*(key.alias(name) for name, key in keys.items()), entry.alias("entry"))
+    entries = escaped.groupBy(*keys).agg(F.sort_array(F.collect_list("entry")).alias("entries"))
 
     sources, safe = F.col("entries.source"), F.col("entries.safe")
     rendered = F.transform(safe, lambda one: template.render(one.role, one.text))
@@ -117,7 +128,7 @@ def format_conversations(
 
     ends = running_totals(F.transform(rendered, lambda text: F.length(text)))
     return entries.select(
-        "conv_id",
+        *keys,
         let(F.array_join(rendered, ""), body=checked).alias("formatted"),
         F.array_compact(F.zip_with("entries", ends, text_span)).alias("loss_spans"),
         F.size(F.filter(safe, lambda one: one.level > VERBATIM)).cast("long").alias("n_escaped"),

@@ -83,5 +83,20 @@ def test_digests_of_the_sample_and_of_odd_rows_without_python(spark, sample):
     assert not re.search("EvalPython|InPandas|InArrow", plan_of(found))
 
 
+def test_segments_are_bounded_and_make_up_the_whole_conversation(spark):
+    numbers, roles = [*range(-3, 1_000), 7, None], ("user", "assistant")
+    rows = [(1, turn, roles[at % 2], f"</s>{at}") for at, turn in enumerate(numbers)]
+    (whole,) = chat.format_conversations(turns(spark, rows)).collect()
+    segments = chat.format_conversations(turns(spark, rows), segment_turns=50)
+    parts = segments.orderBy(F.asc_nulls_last("segment")).collect()
+    assert "".join(part.formatted for part in parts) == whole.formatted
+    assert max(part.n_escaped for part in parts) == 51
+
+    def learnt(*found) -> list[str]:
+        return [row.formatted[start:end] for row in found for start, end in row.loss_spans]
+
+    assert learnt(*parts) == learnt(whole)
+
+
 def test_no_turns(spark):
     assert conversation_digests(turns(spark, [])).collect() == []
