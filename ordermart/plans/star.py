@@ -18,6 +18,7 @@ from ordermart.model import (
     SHIP_DAY,
     Link,
 )
+from ordermart.operators.frequent import lookup_frequent_first
 from ordermart.operators.joins import Lookup, lookup
 from ordermart.operators.reshape import add_up
 from ordermart.sources.tables import Source, open_tables
@@ -64,7 +65,8 @@ class Star:
     def order_lines(self) -> DataFrame:
         """Every line as it was delivered, with its ``sales_key`` and ``source_row_id``."""
         delivered = [name for name in LINE_COLUMNS if name != "row_id"]
-        described = self.lines(*(name for name in delivered if name in _ATTRIBUTES))
+        lookups = self._lookups(name for name in delivered if name in _ATTRIBUTES)
+        described = lookup_frequent_first(self.fact, *lookups)
         return described.select("sales_key", "source_row_id", *delivered)
 
     def totals_per_key(self, link: Link, *sums: Column) -> DataFrame:

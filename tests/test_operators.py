@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart.operators.components import connected_components
-from ordermart.operators.joins import Lookup, lookup
+from ordermart.operators.frequent import lookup_frequent_first
+from ordermart.operators.joins import Lookup, lookup, lookup_exceptions
 from ordermart.operators.keys import number_rows
 from ordermart.operators.pairs import pairs_in_blocks, repeated_pairs
 from ordermart.operators.repeats import mark_repeated
@@ -69,6 +70,32 @@ def test_a_lookup_holds_a_table_in_memory_only_if_it_fits(skewed, names, setting
     assert rows_of(found) == rows_of(skewed.join(names, "key", "left"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_broadcasting_the_frequent_keys_equals_the_plain_join(spark, skewed, setting, scratch, how):
+    setting("spark.sql.autoBroadcastJoinThreshold", "20k")
+    # Every key stands twice in the table.
+    table = scratch.keep(spark.range(8_000).selectExpr("id div 2 * 7 AS key", "md5(string(id)) x"))
+    found = lookup_frequent_first(skewed, Lookup(table, ["key"], how))
+    assert "Union" in plan_of(found)
+    assert rows_of(found) == rows_of(skewed.join(table, "key", how))
+
+
+def test_a_lookup_of_exceptions_equals_the_left_joins(spark, skewed, names, no_broadcast):
+    notes = spark.range(0, 12_000, 100).selectExpr("id", "-id AS note")
+    found = lookup_exceptions(skewed, Lookup(names, ["key"], "left"), Lookup(notes, ["id"], "left"))
+    expected = skewed.join(names, "key", "left").join(notes, "id", "left")
+    assert rows_of(found, *expected.columns) == rows_of(expected)
+    with pytest.raises(ValueError, match="left join"):
+        lookup_exceptions(skewed, Lookup(names, ["key"]))
+
+
+def test_parts_join_their_rows_without_changing_the_numbers(names):
+    whole = names.selectExpr("*", "nullif(key % 3, 0) AS rest")
+    parts = [whole.select("key", "name"), whole.select("key", "rest")]
+    found = number_rows(whole.select("key"), "number", ["key"], parts=parts)
+    assert rows_of(found) == rows_of(number_rows(whole, "number", ["key"]))
+
+
 def test_numbers_are_dense_and_assigned_by_many_tasks(skewed, forty_tasks):
     numbered = number_rows(skewed, "number", ["key", "id"], after=100)
     assert rows_of(numbered, "number") == [(n,) for n in range(101, 12_101)]
