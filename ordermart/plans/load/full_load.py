@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,9 +83,14 @@ class FullLoad:
         with Scratch(self._spark) as scratch:
             return self.run_parsed(self.parse(staged, scratch), max_rejected_pct)
 
-    def parse(self, staged: DataFrame, scratch: Scratch) -> ParsedExport:
-        """Read the staged lines, once for all steps."""
-        parsed = parse_once(staged, scratch, self._days_of_valid_lines)
+    def parse(
+        self,
+        staged: DataFrame,
+        scratch: Scratch,
+        cleanse: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> ParsedExport:
+        """Read the staged lines, once for all steps, and as ``cleanse`` changes them if given."""
+        parsed = parse_once(staged, scratch, self._days_of_valid_lines, cleanse)
         if self._needs_lines and parsed.figures.staged_lines == 0:
             raise EmptyStagingError
         return parsed

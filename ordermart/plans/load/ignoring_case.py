@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.parsing import folded
 from ordermart.model import DIMENSIONS, EXPORT
-from ordermart.operators.joins import Lookup, lookup
-from ordermart.plans.load.full_load import load_star_schema
+from ordermart.operators.joins import Lookup, lookup_exceptions
+from ordermart.plans.load.full_load import FullLoad
 from ordermart.plans.profiling.spellings import spelling_groups
+from ordermart.plans.star import Star
 from ordermart.sources.files import Folder
 from ordermart.sources.scratch import Scratch
 from ordermart.sources.tables import Source, open_tables
+from ordermart.sources.warehouse import Warehouse
 
 _MEMBER_TEXTS = [name for dimension in DIMENSIONS for name in dimension.attributes]
 
@@ -25,13 +29,15 @@ def load_star_ignoring_case(
     ``'Ground'`` and ``'ground '`` then give one member, and a name in two such spellings is no
     conflict. The member gets the spelling that most lines use.
     """
+    staged, load = open_tables(spark, source)[EXPORT], FullLoad(Warehouse(spark, target))
     with Scratch(spark) as scratch:
-        unified = scratch.keep(with_usual_spellings(open_tables(spark, source)[EXPORT], scratch))
-        return load_star_schema(spark, {EXPORT: unified}, target)
+        respell = partial(with_usual_spellings, variants=find_variants(staged, scratch))
+        report = load.run_parsed(load.parse(staged, scratch, respell))
+    return Star(spark, report.release).order_lines()
 
 
-def with_usual_spellings(staged: DataFrame, scratch: Scratch) -> DataFrame:
-    """The staged lines with each variant of a member's text replaced by its usual spelling."""
+def find_variants(staged: DataFrame, scratch: Scratch) -> dict[str, Lookup]:
+    """For each of the members' columns that has variants, the lookup of their usual spellings."""
     path = scratch.new_path()
     variants = spelling_groups(staged, _MEMBER_TEXTS)
     # Stored per column, each column's variants have a size of their own, and most can be broadcast.
@@ -46,6 +52,11 @@ def with_usual_spellings(staged: DataFrame, scratch: Scratch) -> DataFrame:
         table = reader.parquet(f"{path}/column_name={name}")
         return Lookup(table.toDF(f"folded_{name}", f"usual_{name}"), [f"folded_{name}"], "left")
 
-    keyed = staged.withColumns({f"folded_{name}": folded(name) for name in affected})
-    usual = {name: F.coalesce(f"usual_{name}", name) for name in affected}
-    return lookup(keyed, *map(usual_spellings, affected)).withColumns(usual).select(*staged.columns)
+    return {name: usual_spellings(name) for name in affected}
+
+
+def with_usual_spellings(staged: DataFrame, variants: dict[str, Lookup]) -> DataFrame:
+    """The staged lines with each variant of a member's text replaced by its usual spelling."""
+    keyed = staged.withColumns({f"folded_{name}": folded(name) for name in variants})
+    usual = {name: F.coalesce(f"usual_{name}", name) for name in variants}
+    return lookup_exceptions(keyed, *variants.values()).withColumns(usual).select(*staged.columns)

@@ -101,3 +101,11 @@ def test_members_that_share_a_fingerprint_are_told_apart(spark, source, no_broad
         (1, "C-1", "P-1"),
         (2, "C-2", "P-2"),
     ]
+
+
+def test_ignoring_case_stores_the_text_of_the_lines_once(spark, source, written):
+    lines = [line(1), line(2), line(3, ship_mode="GROUND ")]
+    found = jobs.load_star_ignoring_case(spark, source(order_export=lines))
+    assert rows_of(found, "ship_mode") == [("Ground",)] * 3
+    with_text = [names for names, _ in written if {"order_id", "product_name"} <= set(names)]
+    assert len([names for names in with_text if "reject_reasons" not in names]) == 1
