@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from ordermart.concurrency import run_together
 from ordermart.errors import IntegrityError
 from ordermart.functions.measures import line_count, total_profit, total_sales
-from ordermart.model import EXPORT, FACT, STAR_TABLES
+from ordermart.model import CUSTOMER, EXPORT, FACT, STAR_TABLES
+from ordermart.operators.reshape import add_up
 from ordermart.plans.load.fact import with_order_year, write_fact
 from ordermart.plans.load.full_load import FullLoad
 from ordermart.plans.star import Star
@@ -35,12 +36,22 @@ def reload_after_stop(spark: SparkSession, source: Source, target: str | None =
         stopped.load_dimensions(stopped.parse(staged, scratch))
     if warehouse.current().tables != before.tables:
         raise IntegrityError("The stopped load has changed what readers see.")
-    reloaded = FullLoad(warehouse, run_id).run(staged).release
+    return monthly_totals(Star(spark, FullLoad(warehouse, run_id).run(staged).release))
 
+
+def monthly_totals(loaded: Star) -> DataFrame:
+    """Lines, customers, sales and profit per order month of a star that a full load has written.
+
+    Lines are summed per customer and month before they meet the customers. A load gives each
+    customer id one member, so each of those sums stands for one distinct id in its month.
+    """
     month = "year_number", "month_number"
-    lines = Star(spark, reloaded).lines(*month, "customer_id")
-    customers = F.count_distinct("customer_id").alias("customer_count")
-    return lines.groupBy(*month).agg(line_count(), customers, total_sales(), total_profit())
+    per_key = loaded.lines(*month).groupBy(*month, CUSTOMER.key)
+    sums = per_key.agg(line_count(), total_sales(), total_profit())
+    totals = loaded.describe(sums, "customer_id")
+    customers = F.lit(1).cast("bigint").alias("customer_count")
+    counted = totals.select(*month, "line_count", customers, "total_sales", "total_profit")
+    return add_up(counted, month)
 
 
 def copy_star(star: Star, warehouse: Warehouse) -> Release:

@@ -109,3 +109,10 @@ def test_ignoring_case_stores_the_text_of_the_lines_once(spark, source, written)
     assert rows_of(found, "ship_mode") == [("Ground",)] * 3
     with_text = [names for names, _ in written if {"order_id", "product_name"} <= set(names)]
     assert len([names for names in with_text if "reject_reasons" not in names]) == 1
+
+
+def test_a_reload_sums_its_lines_before_they_meet_the_customers(spark, many_members, written):
+    found = jobs.reload_after_stop(spark, many_members)
+    assert not shuffles_by_member(plan_of(found))
+    assert not [step for _, plan in written for step in shuffles_by_member(plan)]
+    assert_matches_sql(found, many_members, expected_sql("loaded_months"))
