@@ -116,3 +116,11 @@ def test_a_reload_sums_its_lines_before_they_meet_the_customers(spark, many_memb
     assert not shuffles_by_member(plan_of(found))
     assert not [step for _, plan in written for step in shuffles_by_member(plan)]
     assert_matches_sql(found, many_members, expected_sql("loaded_months"))
+
+
+def test_a_deployment_sends_no_whole_lines_to_the_members(
+    spark, many_members, target, database, written
+):
+    found = jobs.deploy_and_load(spark, many_members, target, database)
+    assert not [step for _, plan in written for step in shuffles_by_member(plan)]
+    assert_matches_sql(found, many_members, expected_sql("deployed_row_counts"))
