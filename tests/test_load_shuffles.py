@@ -124,3 +124,9 @@ def test_a_deployment_sends_no_whole_lines_to_the_members(
     found = jobs.deploy_and_load(spark, many_members, target, database)
     assert not [step for _, plan in written for step in shuffles_by_member(plan)]
     assert_matches_sql(found, many_members, expected_sql("deployed_row_counts"))
+
+
+def test_control_totals_send_no_whole_lines_to_the_members(spark, many_members, written):
+    found = jobs.validate_control_totals(spark, many_members)
+    assert not [step for _, plan in written for step in shuffles_by_member(plan)]
+    assert_matches_sql(found, many_members, expected_sql("control_totals"))
