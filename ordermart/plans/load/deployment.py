@@ -20,7 +20,7 @@ from ordermart.plans.reporting.catalog_objects import create_view_and_reports
 from ordermart.plans.reporting.performance import SALES_PERFORMANCE
 from ordermart.plans.staging.lines import parse
 from ordermart.sources.catalog import quoted_name, register_tables
-from ordermart.sources.scratch import new_folder
+from ordermart.sources.scratch import COMPACT, new_folder
 from ordermart.sources.tables import Source, open_tables
 from ordermart.sources.upserts import fold
 from ordermart.sources.warehouse import Release, Warehouse
@@ -49,7 +49,7 @@ class Deployment:
 
     def __init__(self, spark: SparkSession, root: str, database: str = DATABASE):
         self.spark = spark
-        self.staging = Warehouse(spark, f"{root}/staging")
+        self.staging = Warehouse(spark, f"{root}/staging", COMPACT)
         self.warehouse = Warehouse(spark, f"{root}/warehouse")
         self.database = database
         self.staging_database = f"{database}_staging"
@@ -67,7 +67,8 @@ class Deployment:
 
     def load(self, export: DataFrame) -> None:
         """Replace the staging table by an export, and the star by what is then staged."""
-        FullLoad(self.warehouse).run(self.staging.replace(EXPORT, export.select(*LINE_COLUMNS)))
+        staged = self.staging.replace(EXPORT, export.select(*LINE_COLUMNS))
+        FullLoad(self.warehouse, in_place=True).run(staged)
         self.refresh_catalog()
 
     def refresh_catalog(self) -> None:

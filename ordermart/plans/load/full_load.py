@@ -61,7 +61,8 @@ class FullLoad:
     """One load into a warehouse. Other tables written to its ``draft`` are published with it.
 
     An export without lines is an error. ``may_start_empty`` accepts it for a warehouse that has no
-    fact yet, where there is nothing to lose.
+    fact yet, where there is nothing to lose. ``in_place`` saves the working copy of the lines. It
+    is for a stored table that cannot change during the load, such as one of a release.
     """
 
     def __init__(
@@ -71,11 +72,13 @@ class FullLoad:
         *,
         days_of_valid_lines: bool = False,
         may_start_empty: bool = False,
+        in_place: bool = False,
     ):
         self.draft = warehouse.draft(run_id)
         self._spark = warehouse.spark
         self._run_id = run_id
         self._days_of_valid_lines = days_of_valid_lines
+        self._in_place = in_place
         self._needs_lines = not may_start_empty or FACT in self.draft
 
     def run(self, staged: DataFrame, max_rejected_pct: float | None = None) -> LoadReport:
@@ -89,8 +92,8 @@ class FullLoad:
         scratch: Scratch,
         cleanse: Callable[[DataFrame], DataFrame] | None = None,
     ) -> ParsedExport:
-        """Read the staged lines, once for all steps, and as ``cleanse`` changes them if given."""
-        parsed = parse_once(staged, scratch, self._days_of_valid_lines, cleanse)
+        """Prepare the staged lines for all steps, and as ``cleanse`` changes them if given."""
+        parsed = parse_once(staged, scratch, self._days_of_valid_lines, cleanse, self._in_place)
         if self._needs_lines and parsed.figures.staged_lines == 0:
             raise EmptyStagingError
         return parsed

@@ -130,3 +130,11 @@ def test_control_totals_send_no_whole_lines_to_the_members(spark, many_members,
     found = jobs.validate_control_totals(spark, many_members)
     assert not [step for _, plan in written for step in shuffles_by_member(plan)]
     assert_matches_sql(found, many_members, expected_sql("control_totals"))
+
+
+def test_a_deployment_stores_the_text_of_the_lines_once(spark, source, target, database, written):
+    folder = source(order_export=[line(1), line(1), line(2), line(3, quantity="many")])
+    found = jobs.deploy_and_load(spark, folder, target, database)
+    assert_matches_sql(found, folder, expected_sql("deployed_row_counts"))
+    with_text = [names for names, _ in written if {"order_id", "product_name"} <= set(names)]
+    assert len([names for names in with_text if "reject_reasons" not in names]) == 1
