@@ -18,6 +18,7 @@ from ordermart.sources.scratch import Scratch, materialize
 from ordermart.sources.tables import Source, Tables, open_tables
 from ordermart.sources.warehouse import Warehouse
 
+ORDERS = "Distinct Orders"
 CUSTOMERS = "Distinct Customers"
 PRODUCTS = "Distinct Products (natural ProductID count)"
 TOLERANCE = Decimal("0.01")
@@ -59,18 +60,15 @@ def validate_stated_totals(
 
 def source_totals(parsed: DataFrame) -> DataFrame:
     """``metric`` and ``value`` over all valid staged lines, whether or not they can be loaded."""
-    members = {
-        CUSTOMERS: F.count_distinct("customer_id"),
-        PRODUCTS: F.count_distinct("product_id"),
-    }
-    return _measure(parsed.where(IS_VALID), _line_metrics() | members)
+    ids = {ORDERS: "order_id", CUSTOMERS: "customer_id", PRODUCTS: "product_id"}
+    return _line_totals(parsed.where(IS_VALID), ids)
 
 
 def warehouse_totals(tables: Tables) -> DataFrame:
     """``metric`` and ``value`` over the fact, and the sizes of the two largest dimensions."""
     return union_all(
         [
-            _measure(tables[FACT], _line_metrics()),
+            _line_totals(tables[FACT], {ORDERS: "order_id"}),
             _measure(tables[CUSTOMER.table], {CUSTOMERS: F.count("*")}),
             _measure(tables[PRODUCT.table], {PRODUCTS: F.count("*")}),
         ]
@@ -96,15 +94,21 @@ def compare_totals(
     return both.withColumn("status", F.coalesce(status, F.lit("FAIL")))
 
 
-def _line_metrics() -> dict[str, Column]:
-    return {
+def _line_totals(lines: DataFrame, ids: dict[str, str]) -> DataFrame:
+    """The sums over the lines, and per metric in ``ids`` the distinct values of its column.
+
+    In one aggregate, Spark would hold and shuffle a set of partial sums for every distinct id.
+    Taken apart, the sums are one row per task and the ids travel alone.
+    """
+    sums = {
         "Row Count (FactSales)": F.count("*"),
         "Total Sales": total("sales_amount"),
         "Total Profit": total("profit"),
         "Total Quantity": F.sum("quantity"),
         "Average Discount": rounded_ratio(total("discount"), F.count("*"), places=6),
-        "Distinct Orders": F.count_distinct("order_id"),
     }
+    counts = {metric: F.count_distinct(column) for metric, column in ids.items()}
+    return union_all([_measure(lines, sums), _measure(lines, counts)])
 
 
 def _measure(rows: DataFrame, metrics: dict[str, Column]) -> DataFrame:

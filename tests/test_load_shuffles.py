@@ -138,3 +138,15 @@ def test_a_deployment_stores_the_text_of_the_lines_once(spark, source, target, d
     assert_matches_sql(found, folder, expected_sql("deployed_row_counts"))
     with_text = [names for names, _ in written if {"order_id", "product_name"} <= set(names)]
     assert len([names for names in with_text if "reject_reasons" not in names]) == 1
+
+
+def test_control_totals_shuffle_no_sums_along_with_the_ids(spark, source, written):
+    lines = [line(1), line(1), line(2, order_id="SO-2"), line(3, order_id=None, product_id="P-3")]
+    folder = source(order_export=lines)
+    found = jobs.validate_control_totals(spark, folder)
+    assert_matches_sql(found, folder, expected_sql("control_totals"))
+    (plan,) = (plan for names, plan in written if "source_value" in names)
+    shuffle = r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning.*order_id"
+    by_id = re.findall(shuffle, plan)
+    assert len(by_id) == 2
+    assert not [columns for columns in by_id if "sum#" in columns]
